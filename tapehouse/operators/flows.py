@@ -96,7 +96,7 @@ def totals(links: DataFrame) -> DataFrame:
     is_final_cost = F.isnull("outflow") & kind_of("label").isin("cost", "other")
     as_bottom_line = F.when(contains_any(F.lower("label"), BOTTOM_LINE_PHRASES), F.col("appearance"))
     sums = (
-        facts.join(inflows, [*DIAGRAM, "label"], "left")
+        facts.join(inflows, [*DIAGRAM, "label"], "full")
         .groupBy(DIAGRAM)
         .agg(
             _sum_where(~F.col("is_target"), "outflow").alias("total_revenue"),

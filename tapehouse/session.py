@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the data is small and the file system quick to list.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
 
 
 def build_session(
@@ -25,7 +30,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session; without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
