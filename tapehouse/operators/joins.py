@@ -19,7 +19,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str | None = None,
-    rows_per_slice: int = 500_000,
+    rows_per_slice: int = 100_000,
 ) -> DataFrame:
     """An inner or left equi-join in which `many` may repeat a key very often and `few` may not.
 
@@ -28,24 +28,25 @@ def spread_join(
     execution cannot do this where `few` is an aggregate that is already partitioned by the keys.
     Lower `rows_per_slice` where each row finds many partners.
     """
-    keys = list(keys)
+    few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
+    # Hot keys are known by their hash, which keeps the list narrow and covers null keys too.
+    many, few = (side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few))
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     hot = F.broadcast(
-        many.groupBy(keys)
+        many.groupBy("_key")
         .count()
         .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
+        .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
-        .select(*keys, slices.alias("_slices"))
+        .select("_key", slices.alias("_slices"))
     )
     slice_count = F.coalesce("_slices", F.lit(1))
     dealer = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    dealt = many.join(hot, keys, "left").withColumn("_slice", F.pmod(dealer, slice_count))
-    copied = few.join(hot, keys, "left").withColumn(
+    dealt = many.join(hot, "_key", "left").withColumn("_slice", F.pmod(dealer, slice_count))
+    copied = few.join(hot, "_key", "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slice_count - 1))
     )
-    joined = dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_key", "_slices", "_slice")
 
 
 def as_of_join(

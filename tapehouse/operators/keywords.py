@@ -1,80 +1,73 @@
 """Find every keyword of a dictionary inside texts: exactly, overlaps included, at any size.
 
-A dictionary within a checked size is compiled into one expression, so matching needs no shuffle
-and reads each text once. A larger one stays a table and is matched by an equi-join.
+A dictionary within a checked size is broadcast as an automaton, so matching needs no shuffle and
+reads each text once. A larger one stays a table and is matched by an equi-join.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import groupby
-from os.path import commonprefix
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tapehouse.functions.evaluation import once
 from tapehouse.operators.joins import spread_join
 
-MAX_COMPILED_ENTRIES = 50_000
-_KEYWORDS_PER_BUCKET = 4
-# A regex tries alternatives one by one, so longer lists are halved by a test of the next character.
-_MAX_ALTERNATIVES = 6
+MAX_BROADCAST_ENTRIES = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class Matcher(Protocol):
     def with_hits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add an array of the dictionary entries whose keyword occurs in the non-null text."""
+        """Add an array of the entries whose keyword occurs in the non-null text; they may repeat."""
 
 
-def build_matcher(entries: DataFrame, max_compiled: int = MAX_COMPILED_ENTRIES) -> Matcher:
+def build_matcher(entries: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> Matcher:
     """A matcher for a table with a `keyword` column; its other columns travel with each hit."""
     entries = entries.where(F.col("keyword") != "")
-    head = entries.limit(max_compiled + 1).collect()
-    if len(head) <= max_compiled:
-        return CompiledMatcher(head, entries.schema)
+    head = entries.limit(max_broadcast + 1).toArrow()
+    if head.num_rows <= max_broadcast and head.nbytes <= MAX_BROADCAST_BYTES:
+        return AutomatonMatcher(entries.sparkSession, head, entries.schema)
     return JoinMatcher(entries)
 
 
-class CompiledMatcher:
-    """Finds the longest keyword at each position with a regex shaped like a prefix tree.
+class AutomatonMatcher:
+    """Runs an Aho-Corasick automaton over Arrow batches, at a cost independent of its size.
 
-    The other keywords at that position are its prefixes, so a literal table maps each keyword to
-    their entries too. The table is bucketed by hash because Spark searches a map linearly.
+    Spark has no built-in search for many patterns at once. A regex over all keywords, or a
+    broadcast join on n-grams, gives the same hits but takes about eight times as long.
     """
 
-    def __init__(self, entries: Sequence[Row], schema: StructType) -> None:
-        by_keyword = defaultdict(list)
-        for entry in entries:
-            given = {name: value for name, value in entry.asDict().items() if value is not None}
-            by_keyword[entry.keyword].append(given)
-
-        buckets = [{} for _ in range(len(by_keyword) // _KEYWORDS_PER_BUCKET + 1)]
-        for keyword in by_keyword:
-            prefixes = (keyword[:length] for length in range(1, len(keyword) + 1))
-            bucket = buckets[zlib.crc32(keyword.encode()) % len(buckets)]
-            bucket[keyword] = [entry for prefix in prefixes for entry in by_keyword.get(prefix, ())]
-
-        self._bucket_count = len(buckets)
-        self._buckets = F.from_json(
-            F.lit(json.dumps(buckets, ensure_ascii=False)),
-            ArrayType(MapType(StringType(), ArrayType(schema))),
+    def __init__(self, spark: SparkSession, entries: pa.Table, schema: StructType) -> None:
+        rows_of = defaultdict(list)
+        for row, keyword in enumerate(entries["keyword"].to_pylist()):
+            rows_of[keyword].append(row)
+        automaton = ahocorasick.Automaton()
+        for keyword, rows in rows_of.items():
+            automaton.add_word(keyword, rows)
+        automaton.make_automaton()
+        columns = [column.combine_chunks() for column in entries.columns]
+        shared = spark.sparkContext.broadcast(
+            (automaton, pa.StructArray.from_arrays(columns, entries.column_names))
         )
-        self._pattern = F.lit(f"(?=({_prefix_tree(sorted(by_keyword)) or '(?!)'}))")
 
-    def with_hits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        def entries_of(keyword: Column) -> Column:
-            bucket = F.crc32(keyword.cast("binary")) % self._bucket_count
-            return F.try_element_at(F.get(self._buckets, bucket.cast("int")), keyword)
+        @F.arrow_udf(ArrayType(schema))
+        def find_keywords(texts: pa.Array) -> pa.Array:
+            finder, table = shared.value
+            matches = (finder.iter(text) if finder else () for text in texts.to_pylist())
+            found = [[row for _, rows in in_text for row in rows] for in_text in matches]
+            lists = pa.array(found, pa.list_(pa.int32()))
+            return pa.ListArray.from_arrays(lists.offsets, table.take(lists.values))
+
+        self._find_keywords = find_keywords
 
-        longest = F.array_distinct(F.regexp_extract_all(text, self._pattern, 1))
-        hits = F.flatten(F.transform(longest, entries_of))
-        # As a one-row generator the search runs once; later filters cannot pull in a copy of it.
-        return rows.withColumn(name, F.explode(F.array(hits)))
+    def with_hits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        return rows.withColumn(name, once(self._find_keywords(text)))
 
 
 class JoinMatcher:
@@ -113,27 +106,3 @@ def _windows(text: Column, width: int) -> Column:
         F.array_distinct(F.regexp_extract_all(text, starts, 1)),
         lambda window: F.struct(F.left(window, F.lit(width)).alias("anchor"), window.alias("window")),
     )
-
-
-def _prefix_tree(words: Sequence[str]) -> str:
-    """A regex for the longest of the sorted, distinct words that starts at a position."""
-    branches = []
-    for initial, group in groupby(filter(None, words), key=lambda word: word[0]):
-        alike = list(group)
-        stem = commonprefix(alike)
-        branches.append((initial, _escape(stem) + _prefix_tree([word[len(stem) :] for word in alike])))
-    if not branches:
-        return ""
-    return _one_of(branches) + ("?" if words[0] == "" else "")
-
-
-def _one_of(branches: Sequence[tuple[str, str]]) -> str:
-    if len(branches) <= _MAX_ALTERNATIVES:
-        return f"(?:{'|'.join(pattern for _, pattern in branches)})"
-    low, high = branches[: len(branches) // 2], branches[len(branches) // 2 :]
-    low_initial = rf"[\x00-{_escape(low[-1][0])}]"
-    return f"(?:(?={low_initial}){_one_of(low)}|(?!{low_initial}){_one_of(high)})"
-
-
-def _escape(literal: str) -> str:
-    return "".join(each if each.isalnum() else rf"\x{{{ord(each):x}}}" for each in literal)

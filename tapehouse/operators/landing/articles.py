@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import markup, variants
 from tapehouse.functions.dates import LOCAL_OFFSET, local_clock, local_iso, local_text_to_iso
+from tapehouse.functions.evaluation import once
 from tapehouse.functions.markup import LINK, selector
 from tapehouse.functions.text import (
     SPACE,
@@ -78,13 +79,11 @@ def rss_articles(payloads: DataFrame) -> DataFrame:
 
 def card_articles(payloads: DataFrame) -> DataFrame:
     """The cards of a paged news site: a heading or link for the title, and a local time."""
-    cards = each(pages(payloads, "card_list"), markup.elements("page", selector("article")), "card")
-    cards = cards.withColumns(
-        {
-            "title": markup.text(markup.first("card", selector("h2|h3"), LINK)),
-            "href": markup.attribute(markup.first("card", LINK), "href"),
-            "stamp": or_empty(markup.text(markup.first("card", selector("time|span")))),
-        }
+    cards = (
+        each(pages(payloads, "card_list"), markup.elements("page", selector("article")), "card")
+        .withColumn("title", once(markup.text(markup.first("card", selector("h2|h3"), LINK))))
+        .withColumn("href", once(markup.attribute(markup.first("card", LINK), "href")))
+        .withColumn("stamp", or_empty(markup.text(markup.first("card", selector("time|span")))))
     )
     columns = {
         "source": F.lit("cards"),
@@ -156,13 +155,13 @@ def legal_acts(payloads: DataFrame) -> DataFrame:
     """The acts in the legal register's listings, dated and typed by their Russian description."""
     holders = markup.elements("page", selector("div", "post_holder"))
     headings = F.array_join(markup.elements("holder", selector("h4")), "")
-    acts = each(pages(payloads, "legal_list"), holders, "holder").withColumns(
-        {
-            "link": markup.first(headings, LINK),
-            "description": or_empty(markup.text(markup.first("holder", selector("p")))),
-        }
+    acts = (
+        each(pages(payloads, "legal_list"), holders, "holder")
+        .withColumn("link", once(markup.first(headings, LINK)))
+        .withColumn("description", or_empty(markup.text(markup.first("holder", selector("p")))))
+        .withColumn("wording", F.lower("description"))
     )
-    wording = F.lower("description")
+    wording = F.col("wording")
     columns = {
         "source": F.lit("legal"),
         "source_type": F.lit("legal"),

@@ -21,7 +21,7 @@ from tapehouse.sources.files import checkpointed
 ANY = ""
 
 _PAGE_ROWS = 128
-_REQUESTS_PER_SLICE = 5_000
+_REQUESTS_PER_SLICE = 1_000
 _OPEN_END = 2**31 - 1
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import markup, variants
-from tapehouse.functions.dates import utc_day
+from tapehouse.functions.dates import utc_day, utc_midnight
 
 
 def of_kind(payloads: DataFrame, kind: str) -> DataFrame:
@@ -14,6 +16,12 @@ def of_kind(payloads: DataFrame, kind: str) -> DataFrame:
     return payloads.where(F.col("kind") == kind).withColumn("run_date", utc_day("fetched_at"))
 
 
+def fetched_on(payloads: DataFrame, day: date) -> DataFrame:
+    """The payloads fetched on one UTC day, as a range that the scan can skip files by."""
+    start, end = (utc_midnight(F.date_add(F.lit(day), days)) for days in (0, 1))
+    return payloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+
+
 def documents(payloads: DataFrame, kind: str) -> DataFrame:
     """JSON payloads, with the body parsed into the variant `doc`; null if it is invalid."""
     parsed = variants.parse_document(F.col("body"))

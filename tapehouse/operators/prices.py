@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import leading_day, month_key
+from tapehouse.functions.evaluation import once
 from tapehouse.functions.numbers import finite, percent_change
 from tapehouse.operators.calendar import in_calendar
 from tapehouse.operators.ranking import keep_first, last_landed_first
@@ -24,7 +25,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "run_date",
         "ticker",
-        leading_day("date").alias("date"),
+        once(leading_day("date")).alias("date"),
         *[finite(F.col(name)).alias(name) for name in PRICE_FIELDS],
         F.col("volume").try_cast("bigint").alias("volume"),
         F.when(F.col("feed") == "global", "USD").otherwise("KZT").alias("currency"),

@@ -10,6 +10,7 @@ from tapehouse.functions.text import or_empty
 from tapehouse.operators.paging import newest_in_range
 from tapehouse.operators.prices import BAR_VALUES, day_change
 from tapehouse.operators.requests import deliver, ticker_requests, to_endpoint, watchlists
+from tapehouse.sources.files import checkpointed
 
 # Sectors of the ticker book that are not companies.
 INSTRUMENT_SECTORS = ("Commodity", "FX")
@@ -167,11 +168,10 @@ def trailing_year_ranges(bars: DataFrame) -> DataFrame:
 
 def trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """The calendar from the first bar to the last, with the tickers and volume traded each day."""
-    first = bars.agg(F.min("date")).scalar()
-    last = bars.agg(F.max("date")).scalar()
-    daily = bars.groupBy("date").agg(
-        F.count("*").alias("tickers"), F.try_sum("volume").alias("volume")
+    daily = checkpointed(
+        bars.groupBy("date").agg(F.count("*").alias("tickers"), F.try_sum("volume").alias("volume"))
     )
+    first, last = (daily.agg(end("date")).scalar() for end in (F.min, F.max))
     return (
         calendar.where(F.col("date").between(first, last))
         .join(daily, "date", "left")

@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 _EARLY_LIMIT_RANK = 1_000
 _TOP_ROWS_SLICES = 128
 # The largest group that one task is asked to sort and number.
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 50_000
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

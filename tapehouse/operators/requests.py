@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.joins import spread_join
 
 # An answer can run to tens of rows, so a popular question is split early.
-_REQUESTS_PER_SLICE = 50_000
+_REQUESTS_PER_SLICE = 10_000
 
 
 def to_endpoint(requests: DataFrame, endpoint: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.evaluation import once
 from tapehouse.functions.text import WORD_CHARACTER, or_empty
-from tapehouse.operators.keywords import MAX_COMPILED_ENTRIES, build_matcher
+from tapehouse.operators.keywords import MAX_BROADCAST_ENTRIES, build_matcher
 
 # A tagger takes articles with `title`, `source` and `source_type` and adds the eight columns of
 # `schemas.TAGS`. Every job takes its tagger as an argument, so any such function can be swapped in.
@@ -24,16 +25,21 @@ _LOOKUP_KINDS = ("sector", "country", "topic", "positive", "negative", "authorit
 
 
 def keyword_entries(ticker_book: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The tagging dictionary: one row per keyword and code, with its kind and authority weight."""
-    companies = ticker_book.select(
-        F.explode("keywords").alias("keyword"),
-        F.lit("company").alias("kind"),
-        F.col("ticker").alias("code"),
+    """The tagging dictionary: each row is a keyword and, in the column of its kind, what it gives."""
+    kind = F.col("kind")
+    gives = {"positive": F.lit(True), "negative": F.lit(True), "authority": F.col("weight")}
+    terms = (
+        lookups.where(kind.isin(*_LOOKUP_KINDS))
+        .withColumn("code", F.explode_outer("codes"))
+        .select(
+            F.col("term").alias("keyword"),
+            *[F.when(kind == name, gives.get(name, F.col("code"))).alias(name) for name in _LOOKUP_KINDS],
+        )
     )
-    others = lookups.where(F.col("kind").isin(*_LOOKUP_KINDS)).select(
-        F.col("term").alias("keyword"), "kind", F.explode_outer("codes").alias("code"), "weight"
+    companies = ticker_book.select(
+        F.explode("keywords").alias("keyword"), F.col("ticker").alias("company")
     )
-    return others.unionByName(companies, allowMissingColumns=True)
+    return terms.unionByName(companies, allowMissingColumns=True)
 
 
 class KeywordTagger:
@@ -48,32 +54,37 @@ class KeywordTagger:
         ticker_book: DataFrame,
         lookups: DataFrame,
         whole_words: bool = False,
-        max_compiled: int = MAX_COMPILED_ENTRIES,
+        max_broadcast: int = MAX_BROADCAST_ENTRIES,
     ) -> None:
         self._whole_words = whole_words
         entries = keyword_entries(ticker_book, lookups)
         if whole_words:
             entries = entries.where(F.col("keyword").rlike(WORD_CHARACTER))
             entries = entries.withColumn("keyword", _spaced_words(F.col("keyword")))
-        self._matcher = build_matcher(entries, max_compiled)
+        self._matcher = build_matcher(entries, max_broadcast)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         title = or_empty("title")
         with_source = self._searchable(F.concat_ws(" ", title, "source"))
-        matched = self._matcher.with_hits(
-            articles.withColumn("_title", self._searchable(title)), with_source, "_hits"
+        matched = (
+            self._matcher.with_hits(articles, with_source, "_hits")
+            .withColumn("_title", once(self._searchable(title)))
+            .withColumn(
+                "_in_title", once(F.filter("_hits", lambda hit: F.contains("_title", hit["keyword"])))
+            )
         )
+        good, bad = (F.array_max(f"_in_title.{kind}") for kind in ("positive", "negative"))
+        impact = F.when(good & bad, "mixed").when(good, "positive").when(bad, "negative")
         is_legal = F.col("source_type").eqNullSafe("legal")
-        authorities = F.filter("_hits", lambda hit: hit["kind"] == "authority")
         least_weight = F.when(is_legal, LEGAL_WEIGHT).otherwise(BASE_WEIGHT)
         tags = {
-            **{column: _codes(kind) for kind, column in _LISTS.items()},
-            "impact": _impact(),
-            "weight": F.greatest(least_weight, F.array_max(authorities["weight"])),
+            **{column: _joined(f"_in_title.{kind}") for kind, column in _LISTS.items()},
+            "impact": impact.otherwise("unknown"),
+            "weight": F.greatest(least_weight, F.array_max("_hits.authority")),
             "is_legal": is_legal,
         }
         categories = [F.when(F.col(_LISTS[kind]) != "", kind) for kind in _CATEGORIES]
-        tagged = matched.withColumns(tags).drop("_title", "_hits")
+        tagged = matched.withColumns(tags).drop("_title", "_hits", "_in_title")
         return tagged.withColumn("category", F.coalesce(*categories, F.lit("general")))
 
     def _searchable(self, text: Column) -> Column:
@@ -86,17 +97,5 @@ def _spaced_words(text: Column) -> Column:
     return F.regexp_replace(padded, f"[^{WORD_CHARACTER}]+", " ")
 
 
-def _in_title(kind: str) -> Column:
-    return F.filter(
-        "_hits", lambda hit: (hit["kind"] == kind) & F.contains("_title", hit["keyword"])
-    )
-
-
-def _codes(kind: str) -> Column:
-    return F.array_join(F.sort_array(F.array_distinct(_in_title(kind)["code"])), ",")
-
-
-def _impact() -> Column:
-    good, bad = (F.size(_in_title(kind)) > 0 for kind in ("positive", "negative"))
-    if_good = F.when(bad, "mixed").otherwise("positive")
-    return F.when(good, if_good).when(bad, "negative").otherwise("unknown")
+def _joined(codes: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(codes)), ",")

@@ -19,6 +19,11 @@ def macro_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.side_by_side(Views(spark, data_dir).fact_macro())
 
 
+def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of all indicators, numbered in sorted order, for a picker."""
+    return macro.indicators(Views(spark, data_dir).fact_macro())
+
+
 def macro_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator with each country's newest year and value."""
     return macro.latest_points(Views(spark, data_dir).fact_macro())

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import flows
-from tapehouse.sources.inputs import Inputs
+from tapehouse.queries.views import Views
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current links of every ticker and year, largest first."""
-    return flows.current_links(Inputs(spark, data_dir)["fin_flows"])
+    return flows.current_links(Views(spark, data_dir).flows())
 
 
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

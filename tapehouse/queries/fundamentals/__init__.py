@@ -26,7 +26,7 @@ def annual_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def fundamentals_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers have extracted statements, and for which years they have income flows."""
     views = Views(spark, data_dir)
-    return statements.coverage(views["fin_statements"], views["fin_flows"], views["ticker_book"])
+    return statements.coverage(views.readings(), views.flows(), views["ticker_book"])
 
 
 def margin_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def map_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.map_assets.read()
 
 
+def rail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the rail layer, apart from its hubs, with all their coordinates."""
+    return assets.rail_lines(assets.features(Views(spark, data_dir)["raw_payloads"]))
+
+
 def asset_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest articles about the owner of every asset on the map."""
     views = Views(spark, data_dir)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators import calendar, causality, companies, quotes, signals
+from tapehouse.operators.prices import BAR_KEY, BAR_VALUES
 from tapehouse.queries.views import Views
-from tapehouse.sources.files import checkpointed
 
 
 def companies_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def watchlist_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price request, the newest 2,000 bars of its ticker and days."""
     views = Views(spark, data_dir)
-    return quotes.histories_on_request(views["api_requests"], checkpointed(views.bars()))
+    bars = views.bars(reread=[*BAR_KEY, *BAR_VALUES])
+    return quotes.histories_on_request(views["api_requests"], bars)
 
 
 def range_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators import briefing, search, signals
+from tapehouse.operators import briefing, prompts, search, signals
 from tapehouse.plans import training
 from tapehouse.queries.views import Views
-from tapehouse.sources.files import checkpointed, scratch_folder
+from tapehouse.sources.files import scratch_folder
 
 
 def news_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each news request, the newest articles by ticker, topic, source and days."""
     views = Views(spark, data_dir)
-    articles = checkpointed(views.articles().select(search.SEARCH_COLUMNS))
+    articles = views.articles(reread=search.SEARCH_COLUMNS)
     return search.articles_on_request(views["api_requests"], articles)
 
 
@@ -28,6 +28,11 @@ def briefing_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefing.contexts(briefing_candidates(spark, data_dir))
 
 
+def briefing_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole prompt for each day's briefing, in English and in Russian."""
+    return prompts.briefing_prompts(briefing_context(spark, data_dir))
+
+
 def briefing_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bullet of the model's briefings, linked to the article it cites."""
     payloads = Views(spark, data_dir)["raw_payloads"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import catalog, extraction
 from tapehouse.plans import reports
+from tapehouse.queries.views import Views
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
 
@@ -75,7 +76,7 @@ def backfill_ebitda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings whose balance sheet does not add up."""
-    return extraction.balance_gaps(Inputs(spark, data_dir)["fin_statements"])
+    return extraction.balance_gaps(Views(spark, data_dir).readings())
 
 
 def _with_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[Inputs, Lakehouse]:

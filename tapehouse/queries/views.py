@@ -1,7 +1,8 @@
-"""The gold tables as views that are computed straight from the input tables."""
+"""The tables that the ready-made queries read."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,21 @@ from pyspark.sql import DataFrame
 from tapehouse.operators import companies, macro, news, prices, statements
 from tapehouse.operators.tagging import KeywordTagger, Tagger
 from tapehouse.sources.bronze import BronzeTables, Dataset
+from tapehouse.sources.files import checkpointed
 from tapehouse.sources.inputs import Inputs
+from tapehouse.sources.lakehouse import Lakehouse
 
 
 class Views(Inputs):
-    """The input tables by name, and the gold tables derived from them without storing anything."""
+    """The input tables by name, and the gold tables.
+
+    A gold table is read from storage if the jobs have built a lakehouse in the same folder.
+    Otherwise it is derived from the bronze tables on the fly, by the operators that the jobs use.
+    """
+
+    @property
+    def lake(self) -> Lakehouse:
+        return Lakehouse(self.spark, self.root)
 
     def bronze(self, before: date | None = None) -> BronzeTables:
         return BronzeTables(self, before)
@@ -24,27 +35,57 @@ class Views(Inputs):
     def tagger(self) -> Tagger:
         return KeywordTagger(self["ticker_book"], self["lookups"])
 
-    def bars(self) -> DataFrame:
-        return prices.latest_revisions(prices.calendar_lines(self["bronze_prices"]))
+    def bars(self, reread: Sequence[str] = ()) -> DataFrame:
+        """One bar per ticker and day. Name the columns to `reread` if several passes need them."""
+        if self.lake.fact_prices.exists():
+            return self.lake.fact_prices.read()
+        return _kept(prices.latest_revisions(prices.calendar_lines(self["bronze_prices"])), reread)
 
     def latest_bars(self) -> DataFrame:
-        return prices.latest_bars(prices.calendar_lines(self["bronze_prices"]))
-
-    def articles(self) -> DataFrame:
-        return self.tagger()(news.first_copies(news.clean_lines(self["bronze_news"])))
+        """Each ticker's newest bar. Finding it does not need the older days deduplicated."""
+        return prices.latest_bars(
+            self._stored_or("fact_prices", lambda: prices.calendar_lines(self["bronze_prices"]))
+        )
+
+    def articles(self, reread: Sequence[str] = ()) -> DataFrame:
+        """One tagged row per article. Name the columns to `reread` if several passes need them."""
+        if self.lake.news_articles.exists():
+            return news.newest_copies(self.lake.news_articles.read())
+        first_copies = news.first_copies(news.clean_lines(self["bronze_news"]))
+        return _kept(self.tagger()(first_copies), reread)
 
     def dim_company(self) -> DataFrame:
-        daily = companies.snapshots_with_stubs(self["bronze_companies"], self["ticker_book"])
-        return companies.versions(daily)
+        def derive() -> DataFrame:
+            lines, ticker_book = self["bronze_companies"], self["ticker_book"]
+            return companies.versions(companies.snapshots_with_stubs(lines, ticker_book))
+
+        return self._stored_or("dim_company", derive)
 
     def fact_macro(self) -> DataFrame:
-        return macro.facts(macro.clean_lines(self["bronze_macro"]))
+        return self._stored_or(
+            "fact_macro", lambda: macro.facts(macro.clean_lines(self["bronze_macro"]))
+        )
+
+    def readings(self) -> DataFrame:
+        """Every stored reading of every report's statements."""
+        return self._stored_or("fin_statements", lambda: self["fin_statements"])
+
+    def flows(self) -> DataFrame:
+        return self._stored_or("fin_flows", lambda: self["fin_flows"])
 
     def statements(self) -> DataFrame:
-        return statements.current_statements(self["fin_statements"], self["ticker_book"])
+        return statements.current_statements(self.readings(), self["ticker_book"])
 
     def annual_statements(self) -> DataFrame:
         return statements.annual_statements(self.statements())
 
     def financials(self) -> DataFrame:
         return statements.in_billions(self.annual_statements())
+
+    def _stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        stored = getattr(self.lake, table).current()
+        return stored.read() if stored else derive()
+
+
+def _kept(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return checkpointed(rows.select(*columns)) if columns else rows

@@ -48,6 +48,8 @@ class Lakehouse:
             reports / "statements", schemas.FIN_STATEMENTS, **by_issuer
         )
         self.fin_flows = VersionedTable(reports / "flows", schemas.FIN_FLOWS, **by_issuer)
+        self.report_files = Table(reports / "files", schemas.REPORT_FILES)
+        self.model_replies = Table(self.root / "model_replies", schemas.RAW_PAYLOADS)
 
         layers = self.root / "map"
         self.map_assets = VersionedTable(layers / "assets", schemas.MAP_ASSETS)

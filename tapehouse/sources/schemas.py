@@ -271,6 +271,10 @@ NEWS_BY_DAY = struct(
     required(INT, "month_key"),
 )
 
+# Downloaded reports
+
+REPORT_FILES = struct(required(STRING, "report_id", "source_url"), required(T.BinaryType(), "pdf"))
+
 # Price files delivered from outside
 
 PRICE_FILE_RECORDS = struct(

@@ -139,6 +139,15 @@ def map_assets(folder):
             }
 
 
+def rail_lines(folder):
+    layers = {row["payload_id"]: parse_json(row["body"]) for row in payloads(folder, "geo_layer")}
+    for asset in map_assets(folder):
+        if (asset["layer"], asset["geometry_type"]) == ("rail", "LineString"):
+            feature = layers[asset["payload_id"]]["features"][asset["position"]]
+            points = [list(map(number, point)) for point in feature["geometry"]["coordinates"]]
+            yield {**pick(asset, "payload_id", "position", "asset_id", "name"), "coordinates": points}
+
+
 def asset_news(folder):
     newest_first = f"FROM ({sql_for('company_mentions')}) ORDER BY pub_date DESC, article_id"
     about = defaultdict(list)

@@ -6,12 +6,14 @@ import pytest
 
 from tapehouse.session import build_session
 from tapehouse.sources.lakehouse import Lakehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -26,6 +28,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))

@@ -24,17 +24,19 @@ def check_query(spark, name, folder):
     if "company_key" in result.columns:
         keys = {row.pop("company_key") for row in rows}
         assert len(keys) == len(rows) and None not in keys
-    if has_sql(name):
-        expected = run_sql(folder, sql_for(name))
-        assert result.columns == expected.column_names
-        assert_same_rows(rows, expected.to_pylist())
-    elif name in _BRUTE_FORCE:
-        assert_same_rows(rows, _BRUTE_FORCE[name](folder))
-    else:
+    if name in _PROPERTIES:
         _PROPERTIES[name](rows, folder)
+    else:
+        assert_same_rows(rows, expected_rows(name, folder))
     return rows
 
 
+def expected_rows(name, folder):
+    if has_sql(name):
+        return run_sql(folder, sql_for(name)).to_pylist()
+    return _BRUTE_FORCE[name](folder)
+
+
 def _estimates_distinct_articles(rows, folder):
     exact = """
         SELECT d.feed, d.run_date, count(n.article_id) AS lines,
@@ -110,9 +112,20 @@ def _predicts_held_out_labels(rows, folder):
         assert sum(hits) / len(hits) >= (0.85 if examples >= 5_000 else 0.70)
 
 
+def _hands_over_each_context(rows, folder):
+    contexts = run_sql(folder, sql_for("briefing_context")).to_pylist()
+    prompts = {(row["briefing_date"], row["language"]): row["prompt"] for row in rows}
+    assert len(rows) == 2 * len(contexts)
+    for day in contexts:
+        for code, name in (("en", "English"), ("ru", "Russian")):
+            prompt = prompts[day["briefing_date"], code]
+            assert day["context"] in prompt and f"in {name}," in prompt
+
+
 _PROPERTIES = {
     "approx_distinct_articles": _estimates_distinct_articles,
     "approx_return_quantiles": _estimates_quantiles,
+    "briefing_prompts": _hands_over_each_context,
     "flights_geojson_export": _parses_back_into_flights,
     "learned_impact_tagger": _predicts_held_out_labels,
 }

@@ -1,7 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +57,40 @@ def tuples(result, *columns):
     return sorted((tuple(row.values()) for row in rows_of(chosen)), key=_sort_key)
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings that are otherwise at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner, name, after=False):
+    """Make a function or method stop the job when it is called, or `after` it has done its work."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stopped(name)
+
+    return mock.patch.object(owner, name, stop)
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
