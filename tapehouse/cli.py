@@ -22,7 +22,7 @@ from tapehouse.plans import gold, landing, maps, reports, runs, silver, training
 from tapehouse.plans.outcome import Outcome, log
 from tapehouse.queries.listing import QUERIES
 from tapehouse.session import build_session
-from tapehouse.sources import schemas
+from tapehouse.sources import documents, schemas
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES, BronzeTables, Load
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
@@ -38,6 +38,7 @@ TICKER = ("--ticker", {"help": "only this ticker"})
 YEAR = ("--year", {"type": int, "help": "only this fiscal year"})
 LIMIT = ("--limit", {"type": int, "help": "only the first so many"})
 DRY_RUN = ("--dry-run", {"action": "store_true", "help": "show the rows and write nothing"})
+FILES = ("--files", {"help": "read the files below this folder, not the fetched payloads"})
 IMPACT_MODEL = ("--impact-model", {"help": "judge impact with this saved model, not by keywords"})
 
 
@@ -54,6 +55,9 @@ class Context:
         fetched = self.inputs["raw_payloads"].unionByName(self.lake.model_replies.read())
         return fetched_on(fetched, run_date) if run_date else fetched
 
+    def files_or_payloads(self, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return read(self.spark, self.options.files) if self.options.files else self.payloads()
+
     def tagger(self) -> Tagger:
         by_keywords = KeywordTagger(self.inputs["ticker_book"], self.inputs["lookups"])
         path = self.options.impact_model
@@ -118,10 +122,10 @@ def refile_prices(call: Context) -> Outcome:
     return landing.refile_price_archive(call.lake, call.payloads())
 
 
-@command("check-price-files")
+@command("check-price-files", FILES)
 def check_price_files(call: Context) -> Outcome:
     """Type the records of delivered price files and quarantine the corrupt ones."""
-    return landing.check_price_files(call.lake, call.payloads())
+    return landing.check_price_files(call.lake, call.files_or_payloads(documents.price_files))
 
 
 SILVER_TABLE = one_of("table", "prices", "companies", "macro", "news")
@@ -232,10 +236,10 @@ def backfill_ebitda(call: Context) -> Outcome:
     )
 
 
-@command("publish-map")
+@command("publish-map", FILES)
 def publish_map(call: Context) -> Outcome:
     """Store the map's assets, rail lines and rail hubs."""
-    return maps.publish_layers(call.lake, call.payloads())
+    return maps.publish_layers(call.lake, call.files_or_payloads(documents.map_layers))
 
 
 @command("export-flights", ("folder", {"help": "a folder that does not exist yet"}), ONE_DAY)
@@ -253,7 +257,7 @@ def train_impact(call: Context) -> Outcome:
 @command(
     "stream",
     one_of("job", "quotes", "companies", "articles", "late-news", "aircraft"),
-    ("--every", {"metavar": "INTERVAL", "help": "such as '30 seconds' (default: catch up and stop)"}),
+    ("--every", {"help": "an interval such as '30 seconds' (default: catch up and stop)"}),
     IMPACT_MODEL,
 )
 def stream(call: Context) -> Outcome:

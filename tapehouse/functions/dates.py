@@ -11,11 +11,11 @@ SECONDS_PER_DAY = 86_400
 LOCAL_OFFSET_HOURS = 5
 LOCAL_OFFSET = f"+{LOCAL_OFFSET_HOURS:02d}:00"
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_YEAR = r"(?!0000)\d{4}"
+_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_INSTANT = rf"\A{_DAY}T\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
-_MAIL_INSTANT = (
-    r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d\d [A-Z][a-z]{2} (?!0000)\d{4} \d\d:\d\d:\d\d [+-]\d{4}\z"
-)
+_WEEKDAY = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
+_MAIL_INSTANT = rf"\A{_WEEKDAY}, \d\d [A-Z][a-z][a-z] {_YEAR} \d\d:\d\d:\d\d [+-]\d{{4}}\z"
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.text import strip
 
-# Character references in decoding order: the ampersand comes last, so nothing is decoded twice.
+# HTML entities in decoding order: the ampersand comes last, so nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\xa0", "&amp;": "&"}
 
 # How deeply an element may nest others of its own name. Other names do not count.
@@ -109,12 +109,12 @@ def attribute(element: Column | str, name: str) -> Column:
 
 
 def text(element: Column | str) -> Column:
-    """An element's text: tags removed, character references decoded and ends trimmed."""
+    """An element's text: tags removed, entities decoded and ends trimmed."""
     return strip(decode(F.regexp_replace(element, _ANY_TAG, "")))
 
 
 def decode(encoded: Column) -> Column:
-    """Resolve the character references listed in `ENTITIES`."""
+    """Replace the `ENTITIES` by their characters."""
     for entity, character in ENTITIES.items():
         encoded = F.replace(encoded, F.lit(entity), F.lit(character))
     return encoded

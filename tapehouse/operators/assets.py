@@ -51,7 +51,7 @@ CATEGORIES = {
 
 
 def features(payloads: DataFrame) -> DataFrame:
-    """Every feature of every layer. `points` lists its [lon, lat] pairs, be it a point or a line."""
+    """Every feature of every layer, point or line, with its [lon, lat] pairs as `points`."""
     layers = documents(payloads, "geo_layer").withColumnRenamed("subject", "layer")
     shape = variants.text("feature", "$.geometry.type")
     point = F.try_variant_get("feature", "$.geometry.coordinates", "array<double>")

@@ -27,16 +27,17 @@ def candidates(articles: DataFrame, runs: DataFrame) -> DataFrame:
     `ref` numbers them from 0; it is how the model cites them.
     """
     shown = ["article_id", "title", "source", "impact", "weight", "pub_date", "url"]
+    order = [importance()]
     spans = articles.select(
         *shown, "run_date", F.date_add(utc_day("pub_date"), FRESH_DAYS).alias("fresh_until")
     ).where(F.col("run_date") <= F.col("fresh_until"))
     # Articles with the same span compete on the same days, so only each span's best can win any.
-    contenders = top_rows(spans, ["run_date", "fresh_until"], [importance()], MAX_CANDIDATES, "rank")
+    contenders = top_rows(spans, ["run_date", "fresh_until"], order, MAX_CANDIDATES, "rank")
     in_span = F.filter("days", lambda day: day.between(F.col("run_date"), F.col("fresh_until")))
     entered = contenders.withColumn("days", runs.agg(F.collect_set("run_date")).scalar()).select(
         F.explode(in_span).alias("briefing_date"), *shown
     )
-    return top_rows(entered, ["briefing_date"], [importance()], MAX_CANDIDATES, "rank").select(
+    return top_rows(entered, ["briefing_date"], order, MAX_CANDIDATES, "rank").select(
         "briefing_date", (F.col("rank") - 1).alias("ref"), *shown
     )
 
@@ -69,10 +70,10 @@ def cited_bullets(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
     bullets = each(replies, F.col("bullets"), "bullet").withColumns(
         {
             "text": or_empty(variants.text("bullet", "$.text")),
-            "ref": F.coalesce(variants.integer("bullet", "$.ref"), F.lit(-1)),
+            "ref": variants.integer("bullet", "$.ref"),
         }
     )
-    cited = chosen.select("briefing_date", F.col("ref").cast("bigint"), "url", "source")
+    cited = chosen.select("briefing_date", "ref", "url", "source")
     return spread_join(bullets, cited, ["briefing_date", "ref"], "left").select(
         "payload_id",
         "section",
@@ -81,6 +82,6 @@ def cited_bullets(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
         "language",
         "headline",
         "text",
-        or_empty("url").alias("url"),
+        F.when(F.isnull("source"), "").otherwise(F.col("url")).alias("url"),
         or_empty("source").alias("source"),
     )

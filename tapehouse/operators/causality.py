@@ -60,9 +60,8 @@ def bundles_on_request(
         .groupBy("year")
         .agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("macro"))
     )
-    answered = deliver(asked, prices.join(news, _QUESTION, "left"), _QUESTION)
-    years = asked.select("request_id", F.year("on_date").alias("year"))
-    return answered.join(deliver(years, economy, ["year"]), "request_id", "left").select(
+    dated = deliver(asked.withColumn("year", F.year("on_date")), economy, ["year"], "left")
+    return deliver(dated, prices.join(news, _QUESTION, "left"), _QUESTION).select(
         "request_id",
         *_QUESTION,
         "price",

@@ -126,4 +126,5 @@ def profiles_on_request(requests: DataFrame, dimension: DataFrame) -> DataFrame:
         F.col("day") < F.col("version.valid_to")
     )
     shown = [f"version.{name}" for name in (*PROFILE, "valid_from", "valid_to")]
-    return deliver(asked, answers, ["ticker", "day"]).select("request_id", "on_date", "ticker", *shown)
+    answered = deliver(asked, answers, ["ticker", "day"])
+    return answered.select("request_id", "on_date", "ticker", *shown)

@@ -38,7 +38,7 @@ def unusable_replies(reports: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def flows_from_replies(reports: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The complete links in each report's latest flow reply. A link's direction is its sign."""
+    """The complete links in each report's latest flow reply. Amounts lose their sign."""
     return (
         reports.select("report_id", "ticker", "fiscal_year")
         .join(latest_per_report(payloads, "flows_reply"), "report_id")
@@ -90,7 +90,9 @@ def ebitda_candidates(
         .distinct()
         .join(catalog.where(F.col("stored_path") != ""), "report_id", "left_semi")
     )
-    return found if limit is None else found.orderBy("ticker", "fiscal_year", *READING_KEY).limit(limit)
+    if limit is None:
+        return found
+    return found.orderBy("ticker", "fiscal_year", *READING_KEY).limit(limit)
 
 
 def ebitda_from_replies(candidates: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def ebitda_from_replies(candidates: DataFrame, payloads: DataFrame) -> DataFrame
         variants.number("doc", "$.depreciation_amortization").alias("written_off"),
     )
     direct = convert_units(F.col("stated"), "reply_units", "units")
-    derived = F.col("operating_profit") + convert_units(F.col("written_off"), "reply_units", "units")
+    written_off = convert_units(F.col("written_off"), "reply_units", "units")
+    derived = F.col("operating_profit") + written_off
     method = F.when(direct.isNotNull(), "direct").when(derived.isNotNull(), "derived")
     return spread_join(candidates, readings, ["report_id"], "left").select(
         *READING_KEY,

@@ -94,14 +94,16 @@ def totals(links: DataFrame) -> DataFrame:
         .agg(F.sum("value").alias("inflow"))
     )
     is_final_cost = F.isnull("outflow") & kind_of("label").isin("cost", "other")
-    as_bottom_line = F.when(contains_any(F.lower("label"), BOTTOM_LINE_PHRASES), F.col("appearance"))
+    is_bottom_line = contains_any(F.lower("label"), BOTTOM_LINE_PHRASES)
+    net_income = F.min_by(F.zeroifnull("inflow"), F.when(is_bottom_line, F.col("appearance")))
+    # Folding can add a label that is no node of the raw diagram, hence the full join.
     sums = (
         facts.join(inflows, [*DIAGRAM, "label"], "full")
         .groupBy(DIAGRAM)
         .agg(
             _sum_where(~F.col("is_target"), "outflow").alias("total_revenue"),
             _sum_where(is_final_cost, "inflow").alias("total_costs"),
-            F.min_by(F.zeroifnull("inflow"), as_bottom_line).alias("net_income"),
+            net_income.alias("net_income"),
         )
     )
     scales = links.where(F.col("position") == 1).select(*DIAGRAM, "currency", "units")
@@ -126,6 +128,7 @@ def _node_facts(links: DataFrame) -> DataFrame:
 
 
 def _fold(links: DataFrame, facts: DataFrame) -> DataFrame:
+    """Both inputs are checkpoints, so adaptive execution can split the joins of a busy label."""
     for end in ("source", "target"):
         outflows = facts.select(
             *DIAGRAM, F.col("label").alias(f"{end}_label"), F.col("outflow").alias(f"{end}_outflow")

@@ -1,7 +1,8 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Each pass is written to shared storage, which keeps plans short and survives lost executors.
-Only counts are brought back to decide when to stop.
+Only counts are brought back to decide when to stop. Where a hub meets a plain join, both sides are
+freshly shuffled, so adaptive execution splits it; joins against an aggregate are spread by hand.
 """
 
 from __future__ import annotations
@@ -49,13 +50,14 @@ def follow_to_the_top(parents: DataFrame) -> DataFrame:
             )
         )
         chains, counts = materialized(chains.where("settled").unionByName(jumped), **still_open)
-    return chains.select(
-        "node", "parent", *[F.when(F.col("settled"), F.col(name)).alias(name) for name in ("top", "depth")]
-    )
+    ends = {name: F.when(F.col("settled"), F.col(name)) for name in ("top", "depth")}
+    return chains.withColumns(ends).drop("settled")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges (`a`, `b`): every `node` but the least of its `component`, with that one.
+    """For undirected edges (`a`, `b`), each `node` with its `component`: the least node in it.
+
+    That least node itself gets no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The edges never grow in number, and a hub's neighbours are
@@ -105,8 +107,10 @@ def walk_from_roots(edges: DataFrame, max_steps: int) -> DataFrame:
     edges, _ = materialized(edges)
     edges = edges.dropna()
     fed = edges.select(F.col("target").alias("source"))
-    front = edges.join(fed, "source", "left_anti").select(
-        F.col("source").alias("root"), F.col("target").alias("node"), "weight", F.lit(1).alias("steps")
+    front = (
+        edges.join(fed, "source", "left_anti")
+        .withColumnsRenamed({"source": "root", "target": "node"})
+        .withColumn("steps", F.lit(1))
     )
     onward = edges.select(F.col("source").alias("node"), "target", F.col("weight").alias("factor"))
     reached = [front]
@@ -122,13 +126,17 @@ def walk_from_roots(edges: DataFrame, max_steps: int) -> DataFrame:
             )
             fronts.append(front)
         is_last = F.col("steps") == last
-        walked, counts = materialized(reduce(DataFrame.unionByName, fronts), going=F.count_if(is_last))
+        walked, counts = materialized(_union(fronts), going=F.count_if(is_last))
         reached.append(walked)
         if not counts["going"]:
             break
         front = walked.where(is_last)
     return (
-        reduce(DataFrame.unionByName, reached)
+        _union(reached)
         .groupBy("root", "node")
         .agg(F.sum("weight").alias("weight"), F.min("steps").alias("steps"))
     )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # less than a thousandth of the rows and is joined in one piece.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 1_000
+# At eight bytes each, this many key hashes are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def spread_join(
@@ -49,6 +51,19 @@ def spread_join(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_key", "_slices", "_slice")
 
 
+def prefiltered(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Spare a later shuffle the rows whose keys are not in `wanted`, if that is small enough.
+
+    This is only a saving: it may let other rows through, and beyond `max_keys` it drops none.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, on_day: str, valid_from: str
 ) -> DataFrame:

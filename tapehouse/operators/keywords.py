@@ -24,7 +24,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 class Matcher(Protocol):
     def with_hits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Add an array of the entries whose keyword occurs in the non-null text; they may repeat."""
+        """Add an array of the entries whose keyword is in the non-null text. They may repeat."""
 
 
 def build_matcher(entries: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> Matcher:
@@ -101,8 +101,9 @@ class JoinMatcher:
 
 def _windows(text: Column, width: int) -> Column:
     """Every stretch of text that could hold a keyword whose anchor has this width."""
+    # The first test keeps a window from starting in the middle of an emoji's surrogate pair.
     starts = F.lit(rf"(?s)(?![\x{{DC00}}-\x{{DFFF}}])(?=(.{{{width},{2 * width - 1}}}))")
     return F.transform(
         F.array_distinct(F.regexp_extract_all(text, starts, 1)),
-        lambda window: F.struct(F.left(window, F.lit(width)).alias("anchor"), window.alias("window")),
+        lambda found: F.struct(F.left(found, F.lit(width)).alias("anchor"), found.alias("window")),
     )

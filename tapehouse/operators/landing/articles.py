@@ -54,18 +54,21 @@ MESSAGE_DESCRIPTION_LENGTH = 500
 ORIGIN = ["payload_id", "position"]
 
 _RSS_SCHEMA = """
-    channel struct<item: array<struct<
-        title: array<string>, link: array<string>, pubDate: array<string>, description: array<string>
-    >>>
+    channel array<struct<item: array<struct<
+        title: array<string>, link: array<string>,
+        pubDate: array<string>, description: array<string>
+    >>>>
 """
+_RSS_END = r"(?s)</rss\s*>(?:\s|<!--.*?-->)*+\z"
 
 
 def rss_articles(payloads: DataFrame) -> DataFrame:
     """The items of per-ticker RSS feeds. An article listed for two tickers keeps the earlier."""
     as_written = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
     # Spark's XML reader stops at the end of the root element and would overlook junk after it.
-    feeds = of_kind(payloads, "rss").where(F.col("body").rlike(r"(?s)</rss\s*>(?:\s|<!--.*?-->)*+\z"))
-    items = each(feeds, F.from_xml("body", _RSS_SCHEMA, as_written)["channel"]["item"], "item")
+    feeds = of_kind(payloads, "rss").where(F.col("body").rlike(_RSS_END))
+    channels = F.from_xml("body", _RSS_SCHEMA, as_written)["channel"]
+    items = each(feeds, F.flatten(F.array_compact(channels["item"])), "item")
     link = F.get("item.link", 0)
     columns = {
         "ticker": F.col("subject"),
@@ -244,5 +247,5 @@ def _adoption_day(wording: Column) -> Column:
     phrase = rf"от{SPACE}+(\d\d?){SPACE}+({WORD_CHARACTER}+){SPACE}+(\d{{4}})"
     day, month_name, year = (F.regexp_extract(wording, phrase, group) for group in (1, 2, 3))
     month = F.greatest(F.array_position(F.lit(list(GENITIVE_MONTHS)), month_name), F.lit(1))
-    spelled = F.format_string(f"%s-%02d-%sT00:00:00{LOCAL_OFFSET}", year, month, F.lpad(day, 2, "0"))
-    return F.when(year != "", spelled)
+    midnight = f"%s-%02d-%sT00:00:00{LOCAL_OFFSET}"
+    return F.when(year != "", F.format_string(midnight, year, month, F.lpad(day, 2, "0")))

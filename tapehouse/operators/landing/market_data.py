@@ -82,7 +82,8 @@ def global_bars(payloads: DataFrame) -> DataFrame:
         cells.dropna(subset=["entry", "ticker", "value"])
         .groupBy("payload_id", "run_date", "entry", "ticker")
         .agg(*values)
-        .select("payload_id", "ticker", leading_day("entry").alias("date"), *QUOTE_FIELDS, "run_date")
+        .withColumn("date", leading_day("entry"))
+        .select("payload_id", "ticker", "date", *QUOTE_FIELDS, "run_date")
     )
     return _with_whole_volume(bars)
 
@@ -90,12 +91,13 @@ def global_bars(payloads: DataFrame) -> DataFrame:
 def macro_points(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """One point per record of each indicator page, stamped with the indicator's name."""
     responses = documents(payloads, "macro_page").withColumnRenamed("subject", "indicator_code")
+    names = labels(lookups, "indicator", "indicator_code", "indicator_name")
     country = F.when(
         F.isnotnull(variants.fields("record", "$.country")), variants.text("record", "$.country.id")
     ).otherwise(variants.text("record", "$.countryiso3code"))
     return (
         each(responses, variants.items("doc", "$[1]"), "record")
-        .join(labels(lookups, "indicator", "indicator_code", "indicator_name"), "indicator_code", "left")
+        .join(names, "indicator_code", "left")
         .select(
             "payload_id",
             "position",

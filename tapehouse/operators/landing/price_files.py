@@ -40,11 +40,12 @@ def records(price_files: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     is_array = body.startswith("[")
+    whole_array = F.when(is_array, _without_nan(body))
     elements = F.transform(variants.items("array"), lambda element: F.to_json(element))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     texts = F.when(is_array, F.coalesce(elements, F.array(body))).otherwise(lines)
     parsed = (
-        price_files.withColumn("array", variants.parse_document(F.when(is_array, _without_nan(body))))
+        price_files.withColumn("array", variants.parse_document(whole_array))
         .withColumn("raw", F.explode(texts))
         .withColumn("record", variants.parse_document(_without_nan(F.col("raw"))))
     )

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import spread_join
+from tapehouse.operators.joins import prefiltered, spread_join
 from tapehouse.operators.ranking import Order, top_rows
 from tapehouse.sources.files import checkpointed
 
@@ -45,28 +45,28 @@ def newest_in_range(
     listed = rows.withColumn("_period", period)
     for name, values in filters.items():
         listed = listed.withColumn(name, F.explode(F.array_union(F.array(F.lit(ANY)), values)))
+    listed = prefiltered(listed, requests, series)
     requests = requests.withColumn("_period", F.coalesce("to_period", F.lit(_OPEN_END)))
     slot = [*series, "_period"]
     index = checkpointed(_period_index(listed, requests, series, max_rows))
 
     # A request starts where a period starts, so it cannot reach past max_rows into any period.
     numbered = (
-        top_rows(listed, slot, order, max_rows, "_place")
+        top_rows(prefiltered(listed, index, slot), slot, order, max_rows, "_place")
         .join(index, slot)
         .withColumn("_number", F.col("_newer") + F.col("_place"))
-        .select(*series, *rows.columns, "_period", "_number", _page(F.col("_number")).alias("_page"))
+        .withColumn("_page", _page(F.col("_number")))
+        .drop("_newer", "_place")
     )
     pages = F.sequence(_page(F.col("_newer") + 1), _page(F.col("_newer") + F.col("row_limit")))
-    wanted = checkpointed(
-        spread_join(requests, index, slot, spread_by="request_id").select(
-            "request_id", *series, "from_period", "row_limit", "_newer"
-        )
-    ).withColumn("_page", F.explode(pages))
+    starts = requests.join(index, slot).drop("_period", "to_period")
+    wanted = checkpointed(starts).withColumn("_page", F.explode(pages))
 
+    page = [*series, "_page"]
     position = F.col("_number") - F.col("_newer")
     in_range = F.col("from_period").isNull() | (F.col("_period") >= F.col("from_period"))
     return (
-        spread_join(wanted, numbered, [*series, "_page"], "inner", "request_id", _REQUESTS_PER_SLICE)
+        spread_join(wanted, numbered, page, "inner", "request_id", _REQUESTS_PER_SLICE)
         .where(position.between(1, F.col("row_limit")) & in_range)
         .select("request_id", position.cast("int").alias("position"), *rows.columns)
     )

@@ -64,7 +64,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for index, first_id, count in spans:
         shifts[index] = next_number - first_id
         next_number += count
-    return ranges.withColumn(name, F.col("_id") + F.get(F.lit(shifts), "_range")).drop("_range", "_id")
+    number = F.col("_id") + F.get(F.lit(shifts), "_range")
+    return ranges.withColumn(name, number).drop("_range", "_id")
 
 
 def number_within(

@@ -118,7 +118,7 @@ def valuations(latest_bars: DataFrame, financials: DataFrame, ticker_book: DataF
         last_book_year["book_value_ps"].alias("book_value_ps"),
         last_book_year["dps"].alias("dps"),
     )
-    price = non_zero(F.col("close"))
+    price, ebitda = non_zero(F.col("close")), F.col("ebitda_bn")
     market_cap = price * non_zero(F.col("shares_outstanding")) / 1e9
     enterprise_value = market_cap + F.zeroifnull("total_debt_bn") - F.zeroifnull("cash_bn")
     return (
@@ -132,7 +132,7 @@ def valuations(latest_bars: DataFrame, financials: DataFrame, ticker_book: DataF
             F.try_divide(price, "eps").alias("pe"),
             F.try_divide(price, "book_value_ps").alias("pb"),
             percent(non_zero(F.col("dps")), price).alias("dividend_yield_pct"),
-            F.when(F.col("ebitda_bn") > 0, enterprise_value / F.col("ebitda_bn")).alias("ev_ebitda"),
+            F.when(ebitda > 0, enterprise_value / ebitda).alias("ev_ebitda"),
         )
     )
 
@@ -181,7 +181,8 @@ def labelled_kpis(ticker_book: DataFrame, lookups: DataFrame) -> DataFrame:
     return (
         kpis.where(F.isnotnull("kpi"))
         .join(labels(lookups, "kpi", "kpi", "label"), "kpi", "left")
-        .select("ticker", "position", "sector", "kpi", F.coalesce("label", "kpi").alias("label"), "value")
+        .withColumn("label", F.coalesce("label", "kpi"))
+        .select("ticker", "position", "sector", "kpi", "label", "value")
     )
 
 

@@ -77,7 +77,8 @@ def summary_table(statements: DataFrame) -> DataFrame:
 
 def annual_statements(statements: DataFrame) -> DataFrame:
     """One full-year statement per ticker and fiscal year."""
-    return keep_first(statements.where(F.isnull("quarter")), ["ticker", "fiscal_year"], ["report_id"])
+    full_years = statements.where(F.isnull("quarter"))
+    return keep_first(full_years, ["ticker", "fiscal_year"], ["report_id"])
 
 
 def top_line() -> Column:

@@ -21,20 +21,24 @@ LEGAL_WEIGHT = 2
 # The tag lists, by the kind of keyword that feeds them.
 _LISTS = {"company": "companies", "sector": "sectors", "country": "countries", "topic": "topics"}
 _CATEGORIES = ("company", "sector", "country")
-_LOOKUP_KINDS = ("sector", "country", "topic", "positive", "negative", "authority")
 
 
 def keyword_entries(ticker_book: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The tagging dictionary: each row is a keyword and, in the column of its kind, what it gives."""
-    kind = F.col("kind")
-    gives = {"positive": F.lit(True), "negative": F.lit(True), "authority": F.col("weight")}
+    """The dictionary: each row is a keyword and, in the column of its kind, the tag it gives."""
+    kind, code = F.col("kind"), F.col("code")
+    tags = {
+        "sector": code,
+        "country": code,
+        "topic": code,
+        "positive": F.lit(True),
+        "negative": F.lit(True),
+        "authority": F.col("weight"),
+    }
     terms = (
-        lookups.where(kind.isin(*_LOOKUP_KINDS))
+        lookups.where(kind.isin(*tags))
         .withColumn("code", F.explode_outer("codes"))
-        .select(
-            F.col("term").alias("keyword"),
-            *[F.when(kind == name, gives.get(name, F.col("code"))).alias(name) for name in _LOOKUP_KINDS],
-        )
+        .withColumns({name: F.when(kind == name, tag) for name, tag in tags.items()})
+        .select(F.col("term").alias("keyword"), *tags)
     )
     companies = ticker_book.select(
         F.explode("keywords").alias("keyword"), F.col("ticker").alias("company")
@@ -66,12 +70,11 @@ class KeywordTagger:
     def __call__(self, articles: DataFrame) -> DataFrame:
         title = or_empty("title")
         with_source = self._searchable(F.concat_ws(" ", title, "source"))
+        in_title = F.filter("_hits", lambda hit: F.contains("_title", hit["keyword"]))
         matched = (
             self._matcher.with_hits(articles, with_source, "_hits")
             .withColumn("_title", once(self._searchable(title)))
-            .withColumn(
-                "_in_title", once(F.filter("_hits", lambda hit: F.contains("_title", hit["keyword"])))
-            )
+            .withColumn("_in_title", once(in_title))
         )
         good, bad = (F.array_max(f"_in_title.{kind}") for kind in ("positive", "negative"))
         impact = F.when(good & bad, "mixed").when(good, "positive").when(bad, "negative")

@@ -87,11 +87,12 @@ def vessels(payloads: DataFrame) -> DataFrame:
         return or_empty(F.coalesce(own, variants.text("ship", f"$.{alternative}"))).alias(field)
 
     listed = F.coalesce(variants.items("doc"), variants.items("doc", "$.vessels"))
+    digits = variants.number("ship", "$.mmsi", "bigint").cast("string")
     return (
         each(documents(payloads, "vessels"), listed, "ship")
         .select(
             *_SIGHTING,
-            or_empty(variants.text("ship", "$.mmsi")).alias("mmsi"),
+            or_empty(F.coalesce(digits, variants.text("ship", "$.mmsi"))).alias("mmsi"),
             text("name", "shipname"),
             number("lat", "latitude"),
             number("lon", "longitude"),
@@ -156,7 +157,8 @@ def flight_collections(payloads: DataFrame) -> DataFrame:
 
 def last_positions(positions: DataFrame) -> DataFrame:
     """Each identified aircraft's last position and number of sightings. Works on a stream too."""
-    fix = F.struct(F.col("fetched_at").alias("last_seen"), "callsign", "lat", "lon", "alt", "seen_pos")
+    last_seen = F.col("fetched_at").alias("last_seen")
+    fix = F.struct(last_seen, "callsign", "lat", "lon", "alt", "seen_pos")
     return (
         positions.where(F.col("icao") != "")
         .groupBy("icao")

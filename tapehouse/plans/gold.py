@@ -98,8 +98,8 @@ def rebuild_news(lake: Lakehouse) -> Outcome:
 def append_news(lake: Lakehouse, run_date: date) -> Outcome:
     """Append one run's articles, except those stored with a recent publication date."""
     candidates = lake.silver_news.read_partition(run_date)
-    new = checkpointed(news.not_stored_recently(candidates, lake.news_articles.read(), run_date))
-    return finished("news_articles", {"rows": 0} if new.isEmpty() else lake.news_articles.append(new))
+    new = news.not_stored_recently(candidates, lake.news_articles.read(), run_date)
+    return finished("news_articles", lake.news_articles.append_if_any(new))
 
 
 def _calendar(lake: Lakehouse) -> DataFrame:

@@ -63,10 +63,11 @@ def land_news(
             log.exception("News feed %s failed", name)
             failed[name] = str(error)
 
-    feed_of_kind = F.coalesce(*[F.when(F.col("kind") == feed.kind, name) for name, feed in feeds.items()])
+    names = {feed.kind: name for name, feed in feeds.items()}
     fetched = (
-        payloads.where(F.col("kind").isin([feed.kind for feed in feeds.values()]))
-        .groupBy(feed_of_kind.alias("feed"), utc_day("fetched_at").alias("run_date"))
+        payloads.where(F.col("kind").isin(*names))
+        .replace(names, subset="kind")
+        .groupBy(F.col("kind").alias("feed"), utc_day("fetched_at").alias("run_date"))
         .agg(F.count("*").alias("payloads"))
     )
     filed = (
@@ -102,7 +103,10 @@ def refile_price_archive(lake: Lakehouse, payloads: DataFrame) -> Outcome:
 
     The outcome's rows describe each history file.
     """
-    parsed = {"global": market_data.global_bars(payloads), "local": market_data.local_bars(payloads)}
+    parsed = {
+        "global": market_data.global_bars(payloads),
+        "local": market_data.local_bars(payloads),
+    }
     bars = checkpointed(_merge_feeds(parsed).dropna(subset=["ticker", "date"]))
     last_days = archives.last_trading_days(bars)
     history = archives.price_history(bars, last_days).withColumn("is_backfill", F.lit(True))

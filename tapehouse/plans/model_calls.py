@@ -42,7 +42,8 @@ def write_briefings(
         F.lit(None).cast("binary").alias("pdf"),
     )
     answered = usable_replies(lake.model_replies.read(), "briefing_reply")
-    return _ask(lake, without_stored(questions, answered, ["subject", "fetched_at"]), model, concurrency)
+    unanswered = without_stored(questions, answered, ["subject", "fetched_at"])
+    return _ask(lake, unanswered, model, concurrency)
 
 
 def download_reports(
@@ -54,8 +55,9 @@ def download_reports(
         without_stored(reports, lake.report_files.read(), ["report_id"])
         .repartition(concurrency, "report_id")
         .withColumn("pdf", fetch("source_url"))
+        .where(F.startswith("pdf", F.lit(b"%PDF")))
     )
-    return finished("report files", lake.report_files.append(fetched.where(F.startswith("pdf", F.lit(b"%PDF")))))
+    return finished("report files", lake.report_files.append(fetched))
 
 
 def read_reports(
@@ -66,10 +68,11 @@ def read_reports(
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> Outcome:
     """Have the model read the stored files of the given reports, once for each kind of reply."""
+    subjects = reports.select(F.col("report_id").alias("subject"))
     counts = {}
     for kind in kinds:
         answered = usable_replies(lake.model_replies.read(), kind)
-        wanted = without_stored(reports.select(F.col("report_id").alias("subject")), answered, ["subject"])
+        wanted = without_stored(subjects, answered, ["subject"])
         questions = lake.report_files.read().select(
             F.lit(kind).alias("kind"),
             F.col("report_id").alias("subject"),

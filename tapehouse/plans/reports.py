@@ -72,13 +72,13 @@ def load_statements(
     pending = catalog.pending(lake.fin_reports.read(), ticker, year, limit)
     statements = checkpointed(extraction.statements_from_replies(pending, payloads))
     new = without_stored(statements, lake.fin_statements.read(), READING_KEY)
+    unbalanced = extraction.balance_gaps(statements)
+    unusable = extraction.unusable_replies(pending, payloads)
     metrics = {
         "rows": _append(lake.fin_statements, new.withColumn("model", F.lit(None)), dry_run),
-        "unbalanced": extraction.balance_gaps(statements).count(),
-        "unusable_replies": extraction.unusable_replies(pending, payloads).count(),
+        "unbalanced": _warn(unbalanced, "Statements whose assets are not equity plus liabilities"),
+        "unusable_replies": _warn(unusable, "Replies without usable JSON"),
     }
-    if metrics["unbalanced"]:
-        log.warning("In %d statements, assets are not equity plus liabilities", metrics["unbalanced"])
     return finished("fin_statements", metrics, statements)
 
 
@@ -120,7 +120,12 @@ def backfill_ebitda(
 
 
 def _append(table: VersionedTable, rows: DataFrame, dry_run: bool) -> int:
-    if dry_run:
-        return 0
-    rows = checkpointed(rows)
-    return 0 if rows.isEmpty() else table.append(rows)["rows"]
+    return 0 if dry_run else table.append_if_any(rows)["rows"]
+
+
+def _warn(rows: DataFrame, problem: str) -> int:
+    """Log how many rows have a problem, naming one report to start from."""
+    count, example = rows.agg(F.count("*"), F.min("report_id")).first()
+    if count:
+        log.warning("%s: %d, for instance of report %s", problem, count, example)
+    return count

@@ -51,7 +51,8 @@ def land_lines(source: Bronze, lake: Lakehouse, run_date: date | None = None) ->
     counts = {}
     for dataset in DATASETS:
         with _named_step(dataset.table):
-            counts[dataset.table] = lake.bronze.write(dataset, source.lines(dataset, run_date))["rows"]
+            lines = source.lines(dataset, run_date)
+            counts[dataset.table] = lake.bronze.write(dataset, lines)["rows"]
     return finished("bronze", counts)
 
 
@@ -127,8 +128,8 @@ def full_backfill(
 
     def tally(step: Step) -> DataFrame:
         run_dates = F.count_distinct("run_date") if step.stage is Stage.SILVER else F.lit(None)
-        stored = getattr(lake, step.table).read()
-        return stored.agg(F.count("*").alias("row_count"), run_dates.cast("bigint").alias("run_dates"))
+        counts = F.count("*").alias("row_count"), run_dates.cast("bigint").alias("run_dates")
+        return getattr(lake, step.table).read().agg(*counts)
 
     return _run(steps, stages, tally)
 

@@ -43,7 +43,9 @@ def backfill_companies(bronze: Bronze, lake: Lakehouse, ticker_book: DataFrame)
     snapshots = companies.snapshots_with_stubs(bronze.lines(COMPANIES), ticker_book)
     metrics = lake.silver_companies.replace_partitions(snapshots)
     days = lake.silver_companies.read().groupBy("run_date").agg(F.count("*"), F.count_if("is_stub"))
-    per_date = {str(day): {"rows": rows, "stubs": stubs} for day, rows, stubs in sorted(days.collect())}
+    per_date = {
+        str(day): {"rows": rows, "stubs": stubs} for day, rows, stubs in sorted(days.collect())
+    }
     return finished("silver_companies", {**metrics, "per_date": per_date})
 
 

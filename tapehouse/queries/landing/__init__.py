@@ -26,7 +26,8 @@ def land_global_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_macro_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro points from paged indicator responses."""
-    points = market_data.macro_points(_payloads(spark, data_dir), Inputs(spark, data_dir)["lookups"])
+    inputs = Inputs(spark, data_dir)
+    points = market_data.macro_points(inputs["raw_payloads"], inputs["lookups"])
     return landing.land(Lakehouse.temporary(spark), MACRO, "indicators", points).rows
 
 

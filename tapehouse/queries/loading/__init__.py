@@ -46,5 +46,5 @@ def news_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and run date, the lines of the last two weeks and about how many articles they are."""
+    """Per feed and run date, the last two weeks' lines and about how many articles they are."""
     return news.distinct_in_lookback(Views(spark, data_dir)["bronze_news"])

@@ -64,8 +64,8 @@ def mark_reports_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = _with_tables(spark, data_dir, "fin_reports")
     marked = reports.mark_extracted(lake, _answered_reports(inputs)).rows
     queue = catalog.queue(lake.fin_reports.read()).select("report_id", "queue_position")
-    shown = marked.select("report_id", "ticker", "fiscal_year", "extracted", "stored_path", "updated")
-    return shown.join(queue, "report_id", "left")
+    shown = ["report_id", "ticker", "fiscal_year", "extracted", "stored_path", "updated"]
+    return marked.select(shown).join(queue, "report_id", "left")
 
 
 def backfill_ebitda(spark: SparkSession, data_dir: str) -> DataFrame:

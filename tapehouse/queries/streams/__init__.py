@@ -33,7 +33,8 @@ def stream_late_news_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's latest quote."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
-    replay(views["bronze_prices"], F.col("run_date"), partial(jobs.latest_quotes, lake=lake))
+    job, cores = partial(jobs.latest_quotes, lake=lake), spark.sparkContext.defaultParallelism
+    replay(views["bronze_prices"], F.col("run_date"), job, state_partitions=cores)
     return lake.latest_quotes.read()
 
 
@@ -41,7 +42,8 @@ def stream_aircraft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aircraft's last known position and how stale it is."""
     lake = Lakehouse.temporary(spark)
     polls = Views(spark, data_dir)["raw_payloads"].where(F.col("kind") == "aircraft")
-    replay(polls, utc_day("fetched_at"), partial(jobs.aircraft_positions, lake=lake))
+    job, cores = partial(jobs.aircraft_positions, lake=lake), spark.sparkContext.defaultParallelism
+    replay(polls, utc_day("fetched_at"), job, state_partitions=cores)
     return traffic.with_staleness(lake.aircraft_positions.read())
 
 

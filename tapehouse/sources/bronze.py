@@ -69,7 +69,9 @@ _ARTICLE = (
     "reviewed_impact",
 )
 
-PRICES = Dataset("prices", {"global": (*_BAR, "adj_close"), "local": (*_BAR, "currency", "exchange")})
+PRICES = Dataset(
+    "prices", {"global": (*_BAR, "adj_close"), "local": (*_BAR, "currency", "exchange")}
+)
 COMPANIES = Dataset("companies", {"profiles": _PROFILE})
 MACRO = Dataset("macro", {"indicators": _POINT, "policy_rates": _POINT})
 NEWS = Dataset(
@@ -164,7 +166,8 @@ class LandingZone:
             if run_date:
                 folders = [folder / f"period={run_date}" for folder in folders]
             schema = dataset.file_schema(feed.name.removeprefix("feed="))
-            merged = merged.unionByName(self._read(dataset, folders, schema), allowMissingColumns=True)
+            own = self._read(dataset, folders, schema)
+            merged = merged.unionByName(own, allowMissingColumns=True)
         return _as_lines(dataset, merged)
 
     def run_dates(self, *datasets: Dataset) -> list[date]:

@@ -77,10 +77,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine may a temporary one stand in."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if configured is None and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tapehouse-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tapehouse-"))
+    return configured or context.getCheckpointDir()

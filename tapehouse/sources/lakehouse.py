@@ -70,6 +70,12 @@ class Lakehouse:
         """An empty lakehouse in shared scratch space, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    def register_views(self) -> None:
+        """Make every table, as it stands now, available to `spark.sql` under its name here."""
+        for name, table in vars(self).items():
+            if isinstance(table, Table | VersionedTable):
+                table.read().createOrReplaceTempView(name)
+
     def stream_progress(self, name: str) -> str:
         """The folder in which a stream saves its progress."""
         return (self.root / "progress" / name).path

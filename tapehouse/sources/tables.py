@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tapehouse.sources.files import Location, scratch_folder
+from tapehouse.sources.files import Location, checkpointed, scratch_folder
 
 Metrics = dict[str, Any]
 
@@ -149,6 +149,11 @@ class VersionedTable:
         current = self.current()
         return current.append(rows, **metrics) if current else self.replace(rows, **metrics)
 
+    def append_if_any(self, rows: DataFrame) -> Metrics:
+        """Like `append`, but without rows it leaves no trace, not even an empty file."""
+        rows = checkpointed(rows)
+        return {"rows": 0} if rows.isEmpty() else self.append(rows)
+
     def rewrite_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> Metrics:
         """Make `rows` the content of the named partitions; those without rows become empty.
 

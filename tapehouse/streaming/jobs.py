@@ -16,7 +16,6 @@ from tapehouse.operators import companies, news, prices, traffic
 from tapehouse.operators.joins import without_stored
 from tapehouse.operators.ranking import keep_first
 from tapehouse.operators.tagging import Tagger
-from tapehouse.sources.files import checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import VersionedTable
 from tapehouse.streaming.late_news import merge_late_news
@@ -65,9 +64,8 @@ def new_articles(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStrea
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         landed = news.first_copies(news.clean_lines(batch))
-        new = checkpointed(without_stored(landed, lake.news_articles.read(), ["article_id"]))
-        if not new.isEmpty():
-            lake.news_articles.append(tagger(new))
+        new = without_stored(landed, lake.news_articles.read(), ["article_id"])
+        lake.news_articles.append_if_any(tagger(new))
 
     return _writer(lines, lake, "new_articles", append)
 

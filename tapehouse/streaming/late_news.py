@@ -12,42 +12,44 @@ from tapehouse.sources.tables import VersionedTable
 
 
 def merge_late_news(table: VersionedTable, lines: DataFrame, batch_id: int) -> None:
-    """Fold a batch of lines into the table, rewriting only the months that an article enters or leaves.
+    """Fold a batch into the table, rewriting only the months that an article enters or leaves.
 
     Each row records the last batch folded into it, so a replayed batch counts no copy twice.
     """
     table.finish_rewrites()
     stored = table.read()
-    copies = news.clean_lines(lines).withColumns(
-        {"first_run_date": F.col("run_date"), "last_run_date": F.col("run_date"), "copies": F.lit(1)}
+    run_date = F.col("run_date")
+    landed = news.clean_lines(lines).withColumns(
+        {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
     )
-    landed = checkpointed(_combine(copies))
-    earlier = checkpointed(stored.join(landed.select("article_id"), "article_id", "left_semi"))
-    if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
-        return
-
+    earlier = stored.join(landed.select("article_id").distinct(), "article_id", "left_semi")
     merged = checkpointed(_combine(earlier.unionByName(landed, allowMissingColumns=True)))
-    touched = earlier.select("month_key").union(merged.select("month_key")).distinct()
-    months = [row.month_key for row in touched.collect()]
-    if months:
-        others = stored.where(F.col("month_key").isin(months)).join(landed, "article_id", "left_anti")
-        table.rewrite_partitions(others.unionByName(merged.withColumn("batch_id", F.lit(batch_id))), months)
+
+    old_months, new_months, last_batch = merged.agg(
+        F.collect_set("old_month"), F.collect_set("month_key"), F.max("batch_id")
+    ).first()
+    months = sorted({*old_months, *new_months})
+    if months and last_batch != batch_id:
+        others = stored.where(F.col("month_key").isin(months)).join(merged, "article_id", "anti")
+        changed = merged.withColumn("batch_id", F.lit(batch_id)).drop("old_month")
+        table.rewrite_partitions(others.unionByName(changed), months)
 
 
 def _combine(copies: DataFrame) -> DataFrame:
-    """One row per article from lines or earlier results, in whatever order they are combined."""
-    newest = F.max_by(
-        F.struct("source", "title", "url", "pub_date", "line_id"), F.struct("last_run_date", "line_id")
-    )
+    """One row per article from its new lines and its stored row, in whatever order they came."""
+    content = F.struct("source", "title", "url", "pub_date", "line_id")
     return (
         copies.groupBy("article_id")
         .agg(
-            newest.alias("newest"),
+            F.max_by(content, F.struct("last_run_date", "line_id")).alias("newest"),
             F.min("first_run_date").alias("first_run_date"),
             F.max("last_run_date").alias("last_run_date"),
             F.sum("copies").alias("copies"),
+            F.max("month_key").alias("old_month"),
+            F.max("batch_id").alias("batch_id"),
         )
-        .select("article_id", "newest.*", "first_run_date", "last_run_date", "copies")
+        .select("*", "newest.*")
+        .drop("newest")
         .withColumn("pub_day", utc_day("pub_date"))
         .withColumn("month_key", month_key("pub_day"))
     )

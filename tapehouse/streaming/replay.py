@@ -25,8 +25,18 @@ class Inbox:
     def deliver(self, rows: DataFrame) -> None:
         rows.write.json(self.folder.path, mode="append", timestampFormat=JSON_TIMESTAMP_FORMAT)
 
-    def stream(self) -> DataFrame:
-        return self.folder.spark.readStream.json(self.folder.path, self.schema, mode="FAILFAST")
+    def stream(self, state_partitions: int | None = None) -> DataFrame:
+        """The delivered rows as a stream.
+
+        A stateful stream keeps, for good, one state store per shuffle partition that it first
+        started with, and pays for each in every batch. `state_partitions` sets their number
+        without touching the caller's session.
+        """
+        session = self.folder.spark
+        if state_partitions:
+            session = session.newSession()
+            session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        return session.readStream.json(self.folder.path, self.schema, mode="FAILFAST")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -39,6 +49,7 @@ def replay(
     day: Column,
     job: Callable[[DataFrame], DataStreamWriter],
     batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> None:
     """Send stored rows through a stream in order of `day`, in batches of whole days.
 
@@ -47,7 +58,7 @@ def replay(
     inbox = Inbox(scratch_folder(rows.sparkSession), rows.schema)
     days = sorted(row[0] for row in rows.select(day).distinct().collect())
     size = max(1, math.ceil(len(days) / batches))
-    writer = job(inbox.stream())
+    writer = job(inbox.stream(state_partitions))
     for start in range(0, len(days), size):
         batch_days = days[start : start + size]
         inbox.deliver(rows.where(day.between(batch_days[0], batch_days[-1])))

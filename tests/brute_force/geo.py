@@ -63,14 +63,15 @@ def vessels_conform(folder):
 
 
 def flight_status(folder):
-    airlines = labels(folder, "airline")
+    known = labels(folder, "airline")
+    airlines = {prefix: name for prefix, name in known.items() if name is not None}
     for flight in flights_conform(folder):
         callsign = "".join(flight["callsign"].split()).upper()
         climb, age = flight["vert_rate"] or 0, flight["seen_pos"]
         freshness = {15: "just_now", 90: "seconds", 3600: "minutes", math.inf: "stale"}
         yield {
             **pick(flight, "payload_id", "position", "icao", "callsign"),
-            "airline": airlines.get(callsign[:3]) or airlines.get(callsign[:2]),
+            "airline": airlines.get(callsign[:3], airlines.get(callsign[:2])),
             "is_emergency": flight["squawk"] in ("7500", "7600", "7700"),
             "trend": "climbing" if climb > 200 else "descending" if climb < -200 else "level",
             "is_live": age is not None and age < 60,
@@ -113,7 +114,8 @@ def map_assets(folder):
         layer = payload["subject"]
         for position, feature in enumerate(listed(dig(parse_json(payload["body"]), "features"))):
             traits = dig(feature, "properties") or {}
-            shape, points = dig(feature, "geometry", "type"), dig(feature, "geometry", "coordinates")
+            shape = dig(feature, "geometry", "type")
+            points = dig(feature, "geometry", "coordinates")
             points = [points] if shape == "Point" else points
             size_class = category = None
             if layer in sizes and shape != "LineString":
@@ -145,7 +147,9 @@ def rail_lines(folder):
         if (asset["layer"], asset["geometry_type"]) == ("rail", "LineString"):
             feature = layers[asset["payload_id"]]["features"][asset["position"]]
             points = [list(map(number, point)) for point in feature["geometry"]["coordinates"]]
-            yield {**pick(asset, "payload_id", "position", "asset_id", "name"), "coordinates": points}
+            yield {
+                **pick(asset, "payload_id", "position", "asset_id", "name"), "coordinates": points
+            }
 
 
 def asset_news(folder):

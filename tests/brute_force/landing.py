@@ -136,7 +136,8 @@ def land_card_news(folder):
     def cards(payload):
         for card in below(parse_html(payload["body"]), "article"):
             links = below(card, "a")
-            if links and links[0].get("href") and (title := text_of(below(card, "h2", "h3", "a")[0])):
+            title = next(map(text_of, below(card, "h2", "h3", "a")), "")
+            if links and links[0].get("href") and title:
                 href = links[0].get("href")
                 stamp = next(map(text_of, below(card, "time", "span")), "")
                 yield {
@@ -260,7 +261,9 @@ def run_news_landing(folder):
 
 
 def news_archive_backfill(folder):
-    rows = [(feed, row) for feed in ("exchange", "sections", "legal") for row in FEEDS[feed][1](folder)]
+    rows = [
+        (feed, row) for feed in ("exchange", "sections", "legal") for row in FEEDS[feed][1](folder)
+    ]
     end = max((row["run_date"] for _, row in rows), default=None)
     filed = {}
     for feed, row in sorted(rows, key=lambda pair: pair[1]["run_date"]):

@@ -27,7 +27,8 @@ def index_reports(folder):
         filings = listed(body) or listed(dig(body, "results")) or listed(dig(body, "data"))
         by_link = {}
         for filing in filings:
-            is_own = payload["subject"] is not None and dig(filing, "org_code") == payload["subject"]
+            issuer = dig(filing, "org_code")
+            is_own = issuer is not None and issuer == payload["subject"]
             is_pdf = (dig(filing, "link") or "").lower().endswith(".pdf")
             if is_own and is_pdf and filing.get("category_id") == 3:
                 by_link.setdefault(filing["link"], filing)
@@ -39,7 +40,9 @@ def index_reports(folder):
                 year -= bool(filed and filed.year == year and filed.month <= 6)
                 language = "en" if _mentions(name, ["english", " en "]) else "ru"
                 rank = (order, "консолидированной" not in link.lower(), place)
-                found.append((rank, payload, year, link, {"filing_date": filed, "language": language}))
+                found.append(
+                    (rank, payload, year, link, {"filing_date": filed, "language": language})
+                )
     return _best_per_year(folder, found)
 
 
@@ -116,9 +119,12 @@ def backfill_ebitda(folder):
 
     replies = _latest_replies(folder, "ebitda_reply")
     on_file = {row["report_id"] for row in read_input(folder, "fin_reports") if row["stored_path"]}
-    readings = {(r["report_id"], r["extracted_at"]): r for r in read_input(folder, "fin_statements")}
+    readings = {
+        (r["report_id"], r["extracted_at"]): r for r in read_input(folder, "fin_statements")
+    }
     for row in readings.values():
-        if row["ebitda"] is None and row["operating_profit"] is not None and row["report_id"] in on_file:
+        is_lacking = row["ebitda"] is None and row["operating_profit"] is not None
+        if is_lacking and row["report_id"] in on_file:
             _, reply = replies.get(row["report_id"], (None, {}))
             factor = scale(reply.get("units")) / scale(row["units"])
             ebitda, method = None, "skipped"
@@ -146,8 +152,8 @@ def briefing_enrich(folder):
                     "language": payload["subject"],
                     "headline": reply.get("headline") or "",
                     "text": dig(bullet, "text") or "",
-                    "url": dig(cited, "url") or "",
-                    "source": dig(cited, "source") or "",
+                    "url": cited["url"] if cited else "",
+                    "source": cited["source"] if cited else "",
                 }
 
 
@@ -183,4 +189,6 @@ def _usable_replies(folder, kind):
 
 
 def _latest_replies(folder, kind):
-    return {payload["subject"]: (payload, reply) for payload, reply in _usable_replies(folder, kind)}
+    return {
+        payload["subject"]: (payload, reply) for payload, reply in _usable_replies(folder, kind)
+    }

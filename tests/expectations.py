@@ -89,7 +89,9 @@ def _parses_back_into_flights(rows, folder):
     fetched_at = {poll["payload_id"]: poll["fetched_at"] for poll in polls}
     for row in rows:
         features = flights[row["payload_id"]]
-        assert (row["fetched_at"], row["features"]) == (fetched_at[row["payload_id"]], len(features))
+        assert (row["fetched_at"], row["features"]) == (
+            fetched_at[row["payload_id"]], len(features)
+        )
         assert json.loads(row["geojson"]) == {"type": "FeatureCollection", "features": features}
 
 

@@ -142,9 +142,13 @@ MACRO = [
 
 NEWS = [
     article("a1", "ALPHA BETA gains", "2026-01-02T02:00:00+05:00", reviewed_impact="positive"),
-    article("a1", "A later line of the same run", "2026-01-01", feed="rss", link="https://a.example"),
+    article(
+        "a1", "A later line of the same run", "2026-01-01", feed="rss", link="https://a.example"
+    ),
     article("a1", "Alpha, edited", "2025-11-30", LAST),
-    article("a2", "Альфа: war and gain 📈", "Thu, 01 Jan 2026 23:30:00 -0500", description="я" * 600),
+    article(
+        "a2", "Альфа: war and gain 📈", "Thu, 01 Jan 2026 23:30:00 -0500", description="я" * 600
+    ),
     article("a3", "", "2026-02-30T10:00:00+05:00", feed="legal"),
     article("a4", "Award for alpha", "2026-01-01T10:00:00Z", SECOND, source="Central Desk"),
     article("a5", "Alpha at the central", "2026-01-05", SECOND, source="desk", source_type="legal"),
@@ -220,7 +224,9 @@ STATEMENTS = [
     statement("r2", "AB", 2022, units="Thousands of KZT", revenue=1e6, operating_profit=5.0),
     statement("r6", "AB", 2022, units="units", revenue=7.0),
     statement("r7", "AB", 2025, quarter=1, **{**_UNBALANCED, "total_assets": -100.0}),
-    statement("r5", "AB", 2021, revenue=500.0, operating_profit=1.0, operating_cash_flow=9.0, capex=-2.0),
+    statement(
+        "r5", "AB", 2021, revenue=500.0, operating_profit=1.0, operating_cash_flow=9.0, capex=-2.0
+    ),
     statement("r3", "ABC", 2024, revenue=9.0, net_interest_income=0.0, operating_profit=3.0),
     statement("r8", "STRAY", 2019, units="млрд", ebitda=0.0, total_debt=1.0),
 ]
@@ -274,7 +280,9 @@ REQUESTS = [
         request(endpoint, ticker=ticker, from_date=start, to_date=end)
         for endpoint in ("prices", "range", "news")
         for ticker in ("ab", "ABC", "A", "", None)
-        for start, end in [(None, None), (FIRST, SECOND), (SECOND, FIRST), (FIRST, FIRST), (None, FIRST)]
+        for start, end in [
+            (None, None), (FIRST, SECOND), (SECOND, FIRST), (FIRST, FIRST), (None, FIRST)
+        ]
     ],
     *[request("news", row_limit=limit) for limit in (-1, 0, 1, 2, 200, 201)],
     request("news", topic="POLITICS", ticker="ab", source="CARDS"),
@@ -313,7 +321,8 @@ PAGES = [
     payload(
         "section_list",
         """<article><h3><a href="/0">Before any date</a></h3></article><h2>January 9, 2026</h2>
-        <h2>Opinion</h2><article><div class="date">May 1, 2020</div><h2><a href="/1">One</a></h2></article>
+        <h2>Opinion</h2>
+        <article><div class="date">May 1, 2020</div><h2><a href="/1">One</a></h2></article>
         <h2><a href="/x">January 1, 2026</a></h2><h2>February 30, 2026</h2>
         <article><p><a href="/skip">x</a></p><h3><a href="/2">Two</a></h3></article>""",
     ),
@@ -322,29 +331,36 @@ PAGES = [
         """<h2>January 2, 2026</h2><article class="wide paged"><div class="meta">
         <div class="date"><div>January 8,</div> 2025</div></div></article>
         <article><h3><a href="/3">Date of a skipped article</a></h3></article>
-        <article class="paged"><div class="date">Yesterday</div><h2><a href="/4">Four</a></h2></article>
-        <article class="paged"><div class="update">x</div><h2><a href="/5">Five</a></h2></article>""",
+        <article class="paged"><div class="date">Yesterday</div>
+        <h2><a href="/4">Four</a></h2></article>
+        <article class="paged"><div class="update">x</div>
+        <h2><a href="/5">Five</a></h2></article>""",
     ),
     payload(
         "legal_list",
         """<div class="post_holder"><div class="head"><h4><a href="/d/1"></a></h4></div>
-        <span class="status_newer"></span><p>ЗАКОН и Приказ ОТ&nbsp;6 апр 2026, от 7 мая 2026</p></div>
+        <span class="status_newer"></span>
+        <p>ЗАКОН и Приказ ОТ&nbsp;6 апр 2026, от 7 мая 2026</p></div>
         <div class="x post_holder"><h4><a href="d/2">Two</a></h4><span class="a status_new"></span>
-        <p>Кодекс от 31 ноября 2025</p></div><div class="post_holder"><h4><a href="/d/3">Bare</a></h4></div>
+        <p>Кодекс от 31 ноября 2025</p></div>
+        <div class="post_holder"><h4><a href="/d/3">Bare</a></h4></div>
         <div class="post_holder"><h4>No link</h4><a href="/d/4">x</a></div>""",
     ),
     payload(
         "rate_table",
-        """<table><tr><th>Date</th></tr><tr><td>01.12.2024&nbsp;</td><td> </td><td><b>1</b>5,25</td></tr>
+        """<table><tr><th>Date</th></tr>
+        <tr><td>01.12.2024&nbsp;</td><td> </td><td><b>1</b>5,25</td></tr>
         <tr><td>01.12.2024</td><td>15.5</td><td>30.12.2024</td><td>16</td></tr>
-        <tr><td>32.12.2024</td><td>1.0</td><td>01.01.2025</td><td>2.0</td><td>31.12.2024</td></tr></table>
+        <tr><td>32.12.2024</td><td>1.0</td><td>01.01.2025</td><td>2.0</td>
+        <td>31.12.2024</td></tr></table>
         <table><tr><td>31.12.2024</td><td>9.9</td></tr></table>""",
         "2024",
     ),
     payload(
         "rss",
         """<rss version="2.0"><channel><link>https://feed.example</link>
-        <item><title><![CDATA[<b>A</b> &amp;]]> &amp; B </title><link>https://f.example/1</link></item>
+        <item><title><![CDATA[<b>A</b> &amp;]]> &amp; B </title>
+        <link>https://f.example/1</link></item>
         <item><title>Second copy</title><link>https://f.example/1</link></item>
         <item><link></link></item><item><title/><link>https://f.example/2</link></item>
         </channel></rss>""",
@@ -389,7 +405,11 @@ DOCUMENTS = [
         [
             {"id": 1, "date": "2026-01-08T19:00:00+00:00", "message": "я abc"},
             {"id": 2, "date": "2026-01-09T23:59:59+05:00", "message": " яя 📈" * 150},
-            {"id": 3, "date": "2026-01-09T19:00:00+00:00", "message": "Tomorrow by the local clock"},
+            {
+                "id": 3,
+                "date": "2026-01-09T19:00:00+00:00",
+                "message": "Tomorrow by the local clock",
+            },
             {"id": 4, "date": "2026-01-09T10:00:00+00:00", "message": " \xa0\n"},
             {"id": 5, "message": "No date"},
         ],
@@ -404,7 +424,12 @@ DOCUMENTS = [
                 {**_FILING, "name": "Auditor report 2022", "link": "/taken.pdf"},
                 {**_FILING, "name": "Auditor\xa0 REPORT 2024", "link": "/plain.pdf"},
                 {**_FILING, "name": "auditor report EN 2023", "link": "/Консолидированной.PDF"},
-                {**_FILING, "name": "auditor report 2021г 2020", "link": "http://x/a.pdf", "date0": None},
+                {
+                    **_FILING,
+                    "name": "auditor report 2021г 2020",
+                    "link": "http://x/a.pdf",
+                    "date0": None,
+                },
                 {**_FILING, "name": "auditor report 2019", "link": "/b.pdf", "category_id": "3"},
                 {**_FILING, "name": "auditor report 2018", "link": "/c.pdf", "org_code": "ABC"},
             ],
@@ -418,13 +443,20 @@ DOCUMENTS = [
                 {**_CRAFT, "alt_baro": "ground"},
                 {**_CRAFT, "alt_baro": "100"},
                 {**_CRAFT, "lat": 39.99},
-                {**_CRAFT, "flight": " k cq1 ", "desc": "O'MARA ZR-2neo ÉCLAIR a_b", "squawk": "7700"},
+                {
+                    **_CRAFT,
+                    "flight": " k cq1 ",
+                    "desc": "O'MARA ZR-2neo ÉCLAIR a_b",
+                    "squawk": "7700",
+                },
                 {**_CRAFT, "hex": None, "flight": "KCX1", "desc": "", "baro_rate": -201},
                 None,
             ]
         },
     ),
-    payload("aircraft", {"ac": [{**_CRAFT, "hex": "b", "seen_pos": None}]}, None, instant("2026-01-10")),
+    payload(
+        "aircraft", {"ac": [{**_CRAFT, "hex": "b", "seen_pos": None}]}, None, instant("2026-01-10")
+    ),
     payload(
         "state_vectors",
         {"states": [["a", None, "KZ", 1, 1, 0, 0.0], ["b", "X ", "KZ", 1, 1, None, 1.0], None]},
@@ -462,7 +494,9 @@ DOCUMENTS = [
         '{"ticker": "A", "close": NaN}\n{"ticker": "A", "close": 1} x\n{}\n{"ticker": "A", "clo',
         "raw/local/2026-01-09.json",
     ),
-    payload("price_file", '[{"ticker": "A", "close": 1}, null, 5]', "raw/global/backfill/2025.json"),
+    payload(
+        "price_file", '[{"ticker": "A", "close": 1}, null, 5]', "raw/global/backfill/2025.json"
+    ),
     payload("price_file", "[]", "raw/global/2026-02-30.json"),
     payload("price_file", '[{"ticker": ', "cut.json"),
     payload("price_file", None, "raw/global/missing.json"),
@@ -472,7 +506,9 @@ DOCUMENTS = [
 _LINK = {"source": "A", "target": "B", "value": -1}
 REPLIES = [
     payload("statement_reply", {"revenue": 1}, "r1"),
-    payload("statement_reply", ' ```json\n{"revenue": "7", "eps": 2, "capex": true}``` Done.', "r1"),
+    payload(
+        "statement_reply", ' ```json\n{"revenue": "7", "eps": 2, "capex": true}``` Done.', "r1"
+    ),
     payload("statement_reply", "I cannot read this.", "r1", LATE),
     payload("statement_reply", "```{}```", "r3"),
     payload("statement_reply", "```\n" + json.dumps(_UNBALANCED), "r4"),
@@ -480,7 +516,15 @@ REPLIES = [
     payload("statement_reply", {"revenue": 1}, "unknown"),
     payload(
         "flows_reply",
-        {"flows": [{**_LINK, "source": ""}, _LINK, _LINK, {**_LINK, "value": 0}, {**_LINK, "value": "1"}]},
+        {
+            "flows": [
+                {**_LINK, "source": ""},
+                _LINK,
+                _LINK,
+                {**_LINK, "value": 0},
+                {**_LINK, "value": "1"},
+            ]
+        },
         "r1",
     ),
     payload("flows_reply", {"flows": [_LINK]}, "r3"),
@@ -490,7 +534,11 @@ REPLIES = [
     payload("ebitda_reply", {"ebitda": "n/a", "depreciation_amortization": 3}, "r2"),
     payload(
         "briefing_reply",
-        {"kz_bullets": [{"text": "x", "ref": ref} for ref in (0, 0.0, "0", -1, 99, None, False)] + [7]},
+        {
+            "kz_bullets": [
+                {"text": "x", "ref": ref} for ref in (0, 0.0, "0", -1, 99, None, False)
+            ] + [7]
+        },
         "en",
         instant("2026-01-02T23:59"),
     ),

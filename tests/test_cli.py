@@ -49,6 +49,23 @@ def test_refiled_history_is_picked_up_by_the_backfill(run):
     assert run("gold-rebuild fact_prices") == {"rows": loaded["rows"], "quarantined": 0}
 
 
+def test_loose_files_are_read_like_payloads(run, tmp_path):
+    def feature(shape, coordinates):
+        return {"geometry": {"type": shape, "coordinates": coordinates}}
+
+    drop = tmp_path / "drop"
+    (drop / "raw/local").mkdir(parents=True)
+    bar = {"ticker": "AB", "close": 1}
+    # The cut-off second line is made up for the test.
+    (drop / "raw/local/2026-01-09.json").write_text(json.dumps(bar) + '\n{"ticker": "A')
+    (drop / "raw/local/sample.json").write_text(json.dumps([bar, bar], indent=1))
+    rail = [feature("Point", [1, 2]), feature("LineString", [[1, 2], [3, 4]])]
+    (drop / "rail.geojson").write_text(json.dumps({"features": rail}, indent=1))
+
+    assert run(f"check-price-files --files {drop}") == {"rows": 3, "corrupt": 1}
+    assert run(f"publish-map --files {drop}") == {"assets": 2, "rail_lines": 1, "rail_hubs": 1}
+
+
 def test_a_failed_step_sets_the_exit_status(run):
     with stopping(silver, "load_prices"):
         assert run("daily --run-date 2026-01-09", status=1) == {"failed": "silver_prices"}

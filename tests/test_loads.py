@@ -56,7 +56,9 @@ def test_upserts_in_any_order_and_repeated_equal_a_rebuild(odd, lake):
         gold.upsert_fact_prices(lake, run_date)
     stored = rows_of(lake.fact_prices.read().drop("month_key"))
     assert_same_rows(stored, expected_rows("gold_fact_prices", odd.root))
-    assert tuples(lake.quarantined_bars.read(), "date") == [(day("1999-12-31"),), (day("2031-01-01"),)]
+    assert tuples(lake.quarantined_bars.read(), "date") == [
+        (day("1999-12-31"),), (day("2031-01-01"),)
+    ]
 
 
 def test_an_upsert_leaves_the_files_of_other_months_alone(odd, lake):
@@ -95,7 +97,9 @@ def test_merging_a_day_again_changes_nothing_and_a_correction_replaces_its_versi
 
 def test_appending_a_day_again_writes_nothing(odd, lake):
     silver.backfill_news(odd.bronze(), lake, odd.tagger())
-    appended = [gold.append_news(lake, run_date).metrics["rows"] for run_date in (*RUNS, LAST, FIRST)]
+    appended = [
+        gold.append_news(lake, run_date).metrics["rows"] for run_date in (*RUNS, LAST, FIRST)
+    ]
     assert appended == [3, 3, 4, 0, 0]
 
 

@@ -8,7 +8,9 @@ from tests.support import physical_plan, settings
 
 @pytest.fixture
 def plan_of(spark, odd_dir):
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
     with settings(spark, large):
         yield lambda name: physical_plan(QUERIES[name](spark, odd_dir))
 
@@ -40,7 +42,8 @@ def test_payloads_are_filtered_in_the_scan_and_parsed_once_without_a_shuffle(pla
 
 
 @pytest.mark.parametrize(
-    ("name", "unused"), [("rolling_year_range", "volume"), ("ticker_daily_sentiment", "description")]
+    ("name", "unused"),
+    [("rolling_year_range", "volume"), ("ticker_daily_sentiment", "description")],
 )
 def test_unused_columns_are_not_read(plan_of, name, unused):
     assert unused not in plan_of(name)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import as_of_join, spread_join, without_stored
+from tapehouse.operators.joins import as_of_join, prefiltered, spread_join, without_stored
 from tapehouse.operators.paging import ANY, newest_in_range
 from tapehouse.operators.ranking import keep_first, number_rows, number_within, top_rows
 from tests.support import physical_plan, settings, tuples
@@ -51,7 +51,9 @@ def test_keep_first_drops_copies_before_the_shuffle(skewed):
 @pytest.mark.parametrize("n", [3, 1_500])
 def test_top_rows_equal_a_plain_window(skewed, n):
     order = [F.desc("value"), "id"]
-    plain = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    plain = skewed.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    )
     top = top_rows(skewed, ["key"], order, n, "rank")
     assert tuples(top) == tuples(plain.where(F.col("rank") <= n))
 
@@ -77,11 +79,19 @@ def test_number_within_splits_a_large_group_of_identical_rows(spark, skewed):
 
 def test_as_of_join_takes_the_version_that_began_last(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("a", 9), ("b", 9)], "key string, day int")
-    versions = spark.createDataFrame([("a", 2, "x"), ("a", 5, None)], "key string, since int, v string")
+    versions = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 5, None)], "key string, since int, v string"
+    )
     joined = as_of_join(rows, versions, "key", "day", "since")
     assert tuples(joined, "key", "day", "version.v") == [("a", 2, "x"), ("a", 9, None)]
 
 
+def test_prefiltering_broadcasts_only_within_its_bound(spark):
+    rows, wanted = spark.range(9), spark.range(2, 5)
+    assert tuples(prefiltered(rows, wanted, ["id"], max_keys=3)) == tuples(wanted)
+    assert prefiltered(rows, wanted, ["id"], max_keys=2) is rows
+
+
 def test_without_stored_keeps_only_new_keys(spark):
     assert tuples(without_stored(spark.range(3, 7), spark.range(5), ["id"])) == [(5,), (6,)]
 
@@ -89,12 +99,21 @@ def test_without_stored_keeps_only_new_keys(spark):
 def test_paged_answers_equal_filtering_and_sorting_for_each_request(spark):
     chance = random.Random(7)
     rows = [
-        (number, chance.choice([5, 5, chance.randint(-3, 12)]), chance.sample("abc", chance.randint(0, 2)))
+        (
+            number,
+            chance.choice([5, 5, chance.randint(-3, 12)]),
+            chance.sample("abc", chance.randint(0, 2)),
+        )
         for number in range(1_500)
     ]
     bounds = [None, -9, 0, 4, 5, 6, 20]
     requests = [
-        (number, chance.choice([ANY, "a", "b", "z"]), *chance.choices(bounds, k=2), chance.randint(1, 300))
+        (
+            number,
+            chance.choice([ANY, "a", "b", "z"]),
+            *chance.choices(bounds, k=2),
+            chance.randint(1, 300),
+        )
         for number in range(200)
     ]
     answers = newest_in_range(
@@ -112,7 +131,9 @@ def test_paged_answers_equal_filtering_and_sorting_for_each_request(spark):
         matches = sorted(
             (-day, number)
             for number, day, tags in rows
-            if tag in (ANY, *tags) and (first is None or day >= first) and (last is None or day <= last)
+            if tag in (ANY, *tags)
+            and (first is None or day >= first)
+            and (last is None or day <= last)
         )
         expected += [(request_id, place, row[1]) for place, row in enumerate(matches[:limit], 1)]
     assert tuples(answers, "request_id", "position", "id") == expected

@@ -72,8 +72,17 @@ def test_an_interrupted_rewrite_is_finished_from_its_staged_copy(folder, rows):
     assert tuples(table.read()) == [(2, 21), (3, 3), (4, 40)]
 
 
+def test_tables_can_be_queried_in_sql(spark, lake):
+    lake.dim_country.replace(spark.createDataFrame([("KZ", None)], schemas.DIM_COUNTRY))
+    lake.register_views()
+    joined = "SELECT country, year FROM dim_country LEFT JOIN fact_macro ON country_code = country"
+    assert tuples(spark.sql(joined)) == [("KZ", None)]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert scratch_folder(spark).path.startswith(spark.sparkContext.getCheckpointDir())
+    scratch = scratch_folder(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert scratch.path.startswith(shared)
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)

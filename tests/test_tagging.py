@@ -30,7 +30,9 @@ def test_matcher_finds_exactly_the_contained_keywords(spark, limit, kind):
 
     texts = [gibberish(40) for _ in range(150)] + [gibberish(20_000) + "the very end"]
     keywords = {gibberish(9) for _ in range(200)} | {"very end", texts[0]}
-    matcher = build_matcher(spark.createDataFrame([(k,) for k in keywords], "keyword string"), limit)
+    matcher = build_matcher(
+        spark.createDataFrame([(k,) for k in keywords], "keyword string"), limit
+    )
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     found = matcher.with_hits(rows, F.col("text"), "hits")
 
