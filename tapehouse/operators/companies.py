@@ -89,7 +89,8 @@ def merge_snapshots(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     both = stored.unionByName(incoming.drop("is_stub"), allowMissingColumns=True)
     is_incoming = F.isnull("company_key")
-    daily = both.groupBy("ticker", "run_date").agg(
+    # One shuffle by ticker serves both this aggregation and the windows of `versions`.
+    daily = both.repartition("ticker").groupBy("ticker", "run_date").agg(
         F.max("company_key").alias("company_key"),
         F.max_by(F.struct(*PROFILE), is_incoming).alias("profile"),
     )

@@ -11,15 +11,15 @@ from typing import Protocol
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from tapehouse.functions.evaluation import once
 from tapehouse.operators.joins import spread_join
 
 MAX_BROADCAST_ENTRIES = 500_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 class Matcher(Protocol):
@@ -30,9 +30,9 @@ class Matcher(Protocol):
 def build_matcher(entries: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> Matcher:
     """A matcher for a table with a `keyword` column; its other columns travel with each hit."""
     entries = entries.where(F.col("keyword") != "")
-    head = entries.limit(max_broadcast + 1).toArrow()
-    if head.num_rows <= max_broadcast and head.nbytes <= MAX_BROADCAST_BYTES:
-        return AutomatonMatcher(entries.sparkSession, head, entries.schema)
+    count, size = entries.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("keyword")))).first()
+    if count <= max_broadcast and size <= MAX_BROADCAST_BYTES:
+        return AutomatonMatcher(entries)
     return JoinMatcher(entries)
 
 
@@ -43,20 +43,21 @@ class AutomatonMatcher:
     broadcast join on n-grams, gives the same hits but takes about eight times as long.
     """
 
-    def __init__(self, spark: SparkSession, entries: pa.Table, schema: StructType) -> None:
+    def __init__(self, entries: DataFrame) -> None:
+        dictionary = entries.toArrow()
         rows_of = defaultdict(list)
-        for row, keyword in enumerate(entries["keyword"].to_pylist()):
+        for row, keyword in enumerate(dictionary["keyword"].to_pylist()):
             rows_of[keyword].append(row)
         automaton = ahocorasick.Automaton()
         for keyword, rows in rows_of.items():
             automaton.add_word(keyword, rows)
         automaton.make_automaton()
-        columns = [column.combine_chunks() for column in entries.columns]
-        shared = spark.sparkContext.broadcast(
-            (automaton, pa.StructArray.from_arrays(columns, entries.column_names))
+        columns = [column.combine_chunks() for column in dictionary.columns]
+        shared = entries.sparkSession.sparkContext.broadcast(
+            (automaton, pa.StructArray.from_arrays(columns, entries.columns))
         )
 
-        @F.arrow_udf(ArrayType(schema))
+        @F.arrow_udf(ArrayType(entries.schema))
         def find_keywords(texts: pa.Array) -> pa.Array:
             finder, table = shared.value
             matches = (finder.iter(text) if finder else () for text in texts.to_pylist())

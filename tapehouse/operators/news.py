@@ -72,15 +72,17 @@ def newest_copies(stored: DataFrame) -> DataFrame:
 def not_stored_recently(candidates: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
     """The candidates without a copy published within the lookback or stored by this same run."""
     cutoff = utc_midnight(F.date_sub(F.lit(run_date), LOOKBACK_DAYS))
-    recent = stored.where((F.col("pub_date") >= cutoff) | (F.col("run_date") == F.lit(run_date)))
-    return without_stored(candidates, recent, ["article_id"])
+    # As two scans, one skips files by their statistics and the other by partition.
+    recent = stored.where(F.col("pub_date") >= cutoff)
+    same_run = stored.where(F.col("run_date") == F.lit(run_date))
+    return without_stored(candidates, recent.union(same_run), ["article_id"])
 
 
 def appended_on(stored: DataFrame, run_date: date) -> DataFrame:
     """The articles that one run stored, and `was_stored`: whether an earlier run had them too."""
-    older = stored.where(F.col("run_date") < F.lit(run_date))
-    known = older.select("article_id", F.lit(True).alias("was_stored")).distinct()
     appended = stored.where(F.col("run_date") == F.lit(run_date))
+    older = stored.where(F.col("run_date") < F.lit(run_date)).join(appended, "article_id", "semi")
+    known = older.select("article_id", F.lit(True).alias("was_stored")).distinct()
     return appended.join(known, "article_id", "left").fillna({"was_stored": False})
 
 

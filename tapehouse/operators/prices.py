@@ -52,10 +52,18 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return keep_first(bars, ["ticker"], [F.desc("date"), *last_landed_first(bars)]).drop("line_id")
 
 
-def with_date_keys(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The bars inside the calendar as fact rows. A calendar has one row per day, so is small."""
+def as_facts(bars: DataFrame, calendar: DataFrame, bucket_count: int) -> DataFrame:
+    """The bars inside the calendar, with their date key and the partition they are stored in.
+
+    A calendar has one row per day, so it is always small enough to broadcast.
+    """
+    layout = {
+        "month_key": month_key("date"),
+        "ticker_bucket": F.pmod(F.hash("ticker"), F.lit(bucket_count)),
+        "bucket_count": F.lit(bucket_count),
+    }
     keyed = bars.join(F.broadcast(calendar.select("date", "date_key")), "date")
-    return keyed.withColumn("month_key", month_key("date")).select(FACT_PRICES.names)
+    return keyed.withColumns(layout).select(FACT_PRICES.names)
 
 
 def outside_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
 
+# Price facts are partitioned by month and by a hash of the ticker. Feeds resend old bars of single
+# tickers, and by month alone that would have every daily run rewrite the whole history.
+TICKERS_PER_BUCKET = 25_000
+MAX_BUCKETS = 1_024
+
 
 def rebuild_dim_date(
     lake: Lakehouse, first: date = calendar.FIRST_DAY, last: date = calendar.LAST_DAY
@@ -56,12 +61,13 @@ def rebuild_fact_prices(lake: Lakehouse, bars: DataFrame | None = None) -> Outco
     set_aside = lake.quarantined_bars.replace(
         prices.latest_revisions(prices.outside_calendar(bars, days))
     )
-    metrics = lake.fact_prices.replace(prices.with_date_keys(prices.latest_revisions(bars), days))
+    facts = prices.as_facts(prices.latest_revisions(bars), days, _buckets_needed(bars))
+    metrics = lake.fact_prices.replace(facts)
     return finished("fact_prices", {**metrics, "quarantined": set_aside["rows"]})
 
 
 def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
-    """Add one run's bars to the facts, rewriting only the months they fall in.
+    """Add one run's bars to the facts, rewriting only the partitions they fall in.
 
     The outcome's rows tell for each bar whether it was inserted, updated or unchanged. Repeating
     an old run never undoes what a later one revised.
@@ -72,16 +78,21 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
     if quarantined:
         lake.quarantined_bars.replace(_upserted(lake.quarantined_bars.read(), outside))
 
-    incoming = prices.with_date_keys(bars, days)
-    bars_per_month = dict(incoming.groupBy("month_key").count().collect())
     lake.fact_prices.finish_rewrites()
-    stored = lake.fact_prices.read().where(F.col("month_key").isin(list(bars_per_month)))
+    facts = lake.fact_prices.read()
+    # The number of buckets stays as it is until the next rebuild.
+    layout = facts.select("bucket_count").first()
+    incoming = prices.as_facts(bars, days, layout.bucket_count if layout else _buckets_needed(bars))
+    partition = F.col("month_key") * MAX_BUCKETS + F.col("ticker_bucket")
+    touched = dict(incoming.groupBy(partition).count().collect())
+
+    stored = facts.where(partition.isin(list(touched)))
     changes = checkpointed(prices.compare_with_stored(incoming, stored))
-    if bars_per_month:
-        lake.fact_prices.rewrite_partitions(_upserted(stored, incoming), bars_per_month)
+    if touched:
+        lake.fact_prices.rewrite_partitions(_upserted(stored, incoming))
     metrics = {
-        "rows": sum(bars_per_month.values()),
-        "months": len(bars_per_month),
+        "rows": sum(touched.values()),
+        "partitions": len(touched),
         "quarantined": quarantined,
     }
     return finished("fact_prices", metrics, changes)
@@ -108,6 +119,11 @@ def _calendar(lake: Lakehouse) -> DataFrame:
     return lake.dim_date.read()
 
 
+def _buckets_needed(bars: DataFrame) -> int:
+    tickers = bars.agg(F.approx_count_distinct("ticker")).first()[0]
+    return min(tickers // TICKERS_PER_BUCKET + 1, MAX_BUCKETS)
+
+
 def _upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))

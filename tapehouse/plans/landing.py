@@ -17,6 +17,7 @@ from tapehouse.operators.landing import archives, market_data, price_files
 from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed
 from tapehouse.operators.news import BACKFILL_MONTHS
 from tapehouse.plans.outcome import Outcome, finished, log
+from tapehouse.plans.parallel import for_each
 from tapehouse.sources.bronze import MACRO, NEWS, PRICES, Dataset, Load
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
@@ -27,7 +28,7 @@ ARCHIVED_FEEDS = ("exchange", "sections", "legal")
 
 def land(lake: Lakehouse, dataset: Dataset, feed: str, records: DataFrame) -> Outcome:
     """File one feed's records by run date."""
-    metrics = lake.bronze.write(dataset, records.withColumn("feed", F.lit(feed)))
+    metrics = {"rows": _file(lake, dataset, feed, records)}
     filed = lake.bronze.records(dataset, records.schema, feed=feed).select(records.columns)
     return finished(f"{dataset.name}/{feed}", metrics, filed)
 
@@ -40,11 +41,12 @@ def land_market_data(lake: Lakehouse, payloads: DataFrame, lookups: DataFrame) -
         "indicators": (MACRO, market_data.macro_points(payloads, lookups)),
         "policy_rates": (MACRO, market_data.policy_rates(payloads)),
     }
-    counts = {
-        feed: land(lake, dataset, feed, records).metrics["rows"]
-        for feed, (dataset, records) in feeds.items()
-    }
-    return finished("market data", counts)
+
+    def land_feed(feed: str) -> int:
+        dataset, records = feeds[feed]
+        return _file(lake, dataset, feed, records)
+
+    return finished("market data", for_each(lake.spark, feeds, land_feed))
 
 
 def land_news(
@@ -54,14 +56,18 @@ def land_news(
 
     The outcome's rows count the payloads and the filed articles of each feed and day.
     """
-    articles, failed = {}, {}
-    for name, feed in feeds.items():
+    failed = {}
+
+    def land_feed(name: str) -> int | None:
         try:
-            parsed = feed.parse(payloads).withColumn("feed", F.lit(name))
-            articles[name] = lake.bronze.write(NEWS, parsed)["rows"]
+            return _file(lake, NEWS, name, feeds[name].parse(payloads))
         except Exception as error:
             log.exception("News feed %s failed", name)
             failed[name] = str(error)
+            return None
+
+    landed = for_each(lake.spark, feeds, land_feed)
+    articles = {name: count for name, count in landed.items() if name not in failed}
 
     names = {feed.kind: name for name, feed in feeds.items()}
     fetched = (
@@ -140,6 +146,10 @@ def check_price_files(lake: Lakehouse, payloads: DataFrame) -> Outcome:
     return finished("price files", metrics, price_files.summary(files, checked))
 
 
+def _file(lake: Lakehouse, dataset: Dataset, feed: str, records: DataFrame) -> int:
+    return lake.bronze.write(dataset, records.withColumn("feed", F.lit(feed)))["rows"]
+
+
 def _merge_feeds(records: Mapping[str, DataFrame]) -> DataFrame:
     named = (rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items())
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import assets, traffic
 from tapehouse.plans.outcome import Outcome, finished
+from tapehouse.plans.parallel import for_each
 from tapehouse.sources.files import JSON_TIMESTAMP_FORMAT, checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import observed
@@ -15,12 +16,17 @@ from tapehouse.sources.tables import observed
 def publish_layers(lake: Lakehouse, payloads: DataFrame) -> Outcome:
     """Store all assets as markers, and the rail lines and hubs with their full coordinates."""
     features = checkpointed(assets.features(payloads))
-    metrics = {
-        "assets": lake.map_assets.replace(assets.markers(features))["rows"],
-        "rail_lines": lake.rail_lines.replace(assets.rail_lines(features))["rows"],
-        "rail_hubs": lake.rail_hubs.replace(assets.rail_hubs(features))["rows"],
+    layers = {
+        "assets": (lake.map_assets, assets.markers),
+        "rail_lines": (lake.rail_lines, assets.rail_lines),
+        "rail_hubs": (lake.rail_hubs, assets.rail_hubs),
     }
-    return finished("map layers", metrics)
+
+    def publish(name: str) -> int:
+        table, select = layers[name]
+        return table.replace(select(features))["rows"]
+
+    return finished("map layers", for_each(lake.spark, layers, publish))
 
 
 def export_flights(payloads: DataFrame, folder: str) -> Outcome:

@@ -1,0 +1,22 @@
+"""Run independent writes at the same time, so that one's last tasks do not leave a cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
+) -> dict[str, Result]:
+    """The job's result for every name. All jobs end before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread gets its own copy of the caller's job group and scheduler pool.
+        started = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: future.result() for name, future in started.items()}

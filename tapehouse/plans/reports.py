@@ -15,6 +15,7 @@ from tapehouse.operators import catalog, extraction
 from tapehouse.operators.extraction import READING_KEY
 from tapehouse.operators.joins import without_stored
 from tapehouse.plans.outcome import Outcome, finished, log
+from tapehouse.plans.parallel import for_each
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
@@ -25,9 +26,12 @@ REPORT_TABLES = ("fin_reports", "fin_statements", "fin_flows")
 
 def create_tables(lake: Lakehouse, inputs: Inputs, names: Sequence[str] = REPORT_TABLES) -> Outcome:
     """Create each missing report table from the input of its name. Existing ones are left alone."""
+
+    def create(name: str) -> int:
+        return getattr(lake, name).replace(inputs[name])["rows"]
+
     missing = [name for name in names if not getattr(lake, name).exists()]
-    created = {name: getattr(lake, name).replace(inputs[name])["rows"] for name in missing}
-    return finished("report tables", {"created": created})
+    return finished("report tables", {"created": for_each(lake.spark, missing, create)})
 
 
 def index_reports(

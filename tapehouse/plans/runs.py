@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.tagging import KeywordTagger, Tagger
 from tapehouse.plans import gold, silver
 from tapehouse.plans.outcome import Outcome, finished
+from tapehouse.plans.parallel import for_each
 from tapehouse.sources.bronze import DATASETS, Bronze
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
@@ -48,12 +49,14 @@ class StepFailed(RuntimeError):
 
 def land_lines(source: Bronze, lake: Lakehouse, run_date: date | None = None) -> Outcome:
     """Copy bronze lines into the lakehouse's landing zone, filed by feed and run date."""
-    counts = {}
-    for dataset in DATASETS:
-        with _named_step(dataset.table):
-            lines = source.lines(dataset, run_date)
-            counts[dataset.table] = lake.bronze.write(dataset, lines)["rows"]
-    return finished("bronze", counts)
+    datasets = {dataset.table: dataset for dataset in DATASETS}
+
+    def copy(table: str) -> int:
+        dataset = datasets[table]
+        with _named_step(table):
+            return lake.bronze.write(dataset, source.lines(dataset, run_date))["rows"]
+
+    return finished("bronze", for_each(lake.spark, datasets, copy))
 
 
 def daily_load(

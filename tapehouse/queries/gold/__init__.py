@@ -12,6 +12,7 @@ from tapehouse.plans import gold, silver
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
 from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
 
 
 def gold_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def gold_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     silver.load_prices(Views(spark, data_dir).bronze(), lake, load=None)
     gold.rebuild_fact_prices(lake)
-    return lake.fact_prices.read().drop("month_key")
+    return lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT)
 
 
 def gold_fact_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,11 @@ class Lakehouse:
         self.root = Location(spark, root)
         self.bronze = LandingZone(self.root / "bronze")
 
-        silver = self.root / "silver"
-        self.silver_prices = Table(silver / "prices", schemas.SILVER_PRICES, "run_date")
-        self.silver_companies = Table(silver / "companies", schemas.SILVER_COMPANIES, "run_date")
-        self.silver_macro = Table(silver / "macro", schemas.SILVER_MACRO, "run_date")
-        self.silver_news = Table(silver / "news", schemas.SILVER_NEWS, "run_date")
+        silver, by_run = self.root / "silver", ("run_date",)
+        self.silver_prices = Table(silver / "prices", schemas.SILVER_PRICES, by_run)
+        self.silver_companies = Table(silver / "companies", schemas.SILVER_COMPANIES, by_run)
+        self.silver_macro = Table(silver / "macro", schemas.SILVER_MACRO, by_run)
+        self.silver_news = Table(silver / "news", schemas.SILVER_NEWS, by_run)
         self.price_file_records = VersionedTable(silver / "price_files", schemas.PRICE_FILE_RECORDS)
 
         gold = self.root / "gold"
@@ -31,10 +31,13 @@ class Lakehouse:
         self.dim_company = VersionedTable(gold / "dim_company", schemas.DIM_COMPANY)
         self.fact_macro = VersionedTable(gold / "fact_macro", schemas.FACT_MACRO)
         self.fact_prices = VersionedTable(
-            gold / "fact_prices", schemas.FACT_PRICES, "month_key", cluster_by=("ticker", "date")
+            gold / "fact_prices",
+            schemas.FACT_PRICES,
+            partition_by=("month_key", "ticker_bucket"),
+            cluster_by=("ticker", "date"),
         )
         self.news_articles = VersionedTable(
-            gold / "news_articles", schemas.NEWS_ARTICLES, "run_date", cluster_by=("pub_date",)
+            gold / "news_articles", schemas.NEWS_ARTICLES, by_run, cluster_by=("pub_date",)
         )
 
         quarantine = self.root / "quarantine"
@@ -62,7 +65,7 @@ class Lakehouse:
             live / "aircraft_positions", schemas.AIRCRAFT_POSITIONS
         )
         self.news_by_day = VersionedTable(
-            live / "news_by_day", schemas.NEWS_BY_DAY, "month_key", cluster_by=("pub_day",)
+            live / "news_by_day", schemas.NEWS_BY_DAY, ("month_key",), cluster_by=("pub_day",)
         )
 
     @classmethod

@@ -226,13 +226,15 @@ DIM_COMPANY = struct(
     required(DATE, "valid_from", "valid_to"),
     required(BOOLEAN, "is_current"),
 )
+# The columns that say where a bar is stored, not what it is.
+FACT_PRICES_LAYOUT = ("month_key", "ticker_bucket", "bucket_count")
 FACT_PRICES = struct(
     required(INT, "date_key"),
     required(DATE, "date"),
     required(STRING, "ticker"),
     _BAR,
     required(DATE, "run_date"),
-    required(INT, "month_key"),
+    required(INT, *FACT_PRICES_LAYOUT),
 )
 FACT_MACRO = struct(
     required(STRING, "country_code", "indicator_name"),

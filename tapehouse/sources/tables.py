@@ -45,12 +45,12 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Metrics
 class Table:
     """A folder of Parquet files. Every write returns its row count and any other metrics asked for.
 
-    `partition_by` names the column that splits the folder; `cluster_by` orders the rows within it.
+    `partition_by` names the columns that split the folder; `cluster_by` orders the rows within it.
     """
 
     folder: Location
     schema: StructType
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
@@ -58,12 +58,16 @@ class Table:
         return self._read(self.folder)
 
     def read_partition(self, value: object) -> DataFrame:
-        """The rows of one partition, without listing the files of the others."""
-        return self._read(self.folder / f"{self.partition_by}={value}")
+        """The rows of one top-level partition, without listing the files of the others."""
+        return self._read(self.partition(value))
+
+    def partition(self, value: object) -> Location:
+        """The folder for a value of the first partition column."""
+        return self.folder / f"{self.partition_by[0]}={value}"
 
     def partitions(self) -> dict[str, Location]:
-        """The folder of every stored partition, by its value."""
-        prefix = f"{self.partition_by}="
+        """The folder of every stored top-level partition, by its value."""
+        prefix = f"{self.partition_by[0]}="
         return {part.name.removeprefix(prefix): part for part in self.folder.children(prefix)}
 
     def append(self, rows: DataFrame, **metrics: Column) -> Metrics:
@@ -72,8 +76,6 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Replace the partitions that occur in `rows`, and no others."""
-        if self.partition_by is None:
-            raise ValueError(f"{self.folder.path} is not partitioned")
         return self._write(rows, "overwrite", metrics)
 
     def _read(self, folder: Location) -> DataFrame:
@@ -86,20 +88,22 @@ class Table:
         rows = rows.select([self._checked(column) for column in self.schema])
         if self.partition_by:
             # Few files per partition, while a very large partition is still split over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
         elif self.cluster_by:
             # The row hash lets one crowded key span several files.
             rows = rows.repartitionByRange(*self.cluster_by, F.xxhash64(*rows.columns))
         rows, observation = observed(rows, **metrics)
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(*filter(None, (self.partition_by, *self.cluster_by)))
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         self.save(rows, mode)
         return observation.get
 
     def save(self, rows: DataFrame, mode: str) -> None:
         """Store rows that are already checked and laid out for this table."""
+        if mode == "overwrite" and not self.partition_by:
+            raise ValueError(f"{self.folder.path} has no partitions to replace")
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, partitionBy=self.partition_by)
+        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 
     @staticmethod
     def _checked(column: StructField) -> Column:
@@ -114,13 +118,13 @@ class VersionedTable:
     """A table that is replaced by writing the next numbered folder: v000001, v000002 and so on.
 
     Readers take the newest folder that Spark has marked with _SUCCESS, so a stop during a write
-    leaves the old content readable. Old versions stay until the storage's retention removes them.
+    leaves the old content readable. Older versions are kept, since a query may still be on them.
     One job at a time may write a table.
     """
 
     folder: Location
     schema: StructType
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
     def current(self) -> Table | None:
@@ -154,8 +158,8 @@ class VersionedTable:
         rows = checkpointed(rows)
         return {"rows": 0} if rows.isEmpty() else self.append(rows)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> Metrics:
-        """Make `rows` the content of the named partitions; those without rows become empty.
+    def rewrite_partitions(self, rows: DataFrame, vacated: Iterable[int] = ()) -> Metrics:
+        """Replace the partitions that occur in `rows`, and empty the `vacated` ones that do not.
 
         Spark swaps partitions one by one, so the new content is staged first. If the swap is
         interrupted, `finish_rewrites` completes it from the staged copy.
@@ -166,8 +170,8 @@ class VersionedTable:
         staging = self._staging(current).new_child("rewrite")
         staged = self._at(staging)
         metrics = staged.append(rows)
-        for emptied in set(map(str, partitions)) - set(staged.partitions()):
-            (staging / f"{self.partition_by}={emptied}" / "_EMPTY").touch()
+        for emptied in set(map(str, vacated)) - set(staged.partitions()):
+            (staged.partition(emptied) / "_EMPTY").touch()
         (staging / "_READY").touch()
         self.finish_rewrites()
         staging.remove_on_exit()
@@ -186,7 +190,7 @@ class VersionedTable:
 
     def _publish(self, staged: Table, current: Table) -> None:
         current.save(staged.read(), "overwrite")
-        no_rows = empty_frame(self.folder.spark, self.schema).drop(self.partition_by)
+        no_rows = empty_frame(self.folder.spark, self.schema).drop(*self.partition_by)
         for partition in staged.partitions().values():
             if (partition / "_EMPTY").exists():
                 no_rows.write.mode("overwrite").parquet((current.folder / partition.name).path)

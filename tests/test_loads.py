@@ -8,9 +8,10 @@ from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed, channel_a
 from tapehouse.plans import gold, landing, runs, silver
 from tapehouse.plans.runs import Stage, StepFailed
 from tapehouse.queries.views import Views
-from tapehouse.sources.bronze import COMPANIES, NEWS
+from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
+from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
 from tests.expectations import expected_rows
-from tests.odd_tables import FIRST, LAST, RUNS, SECOND, profile
+from tests.odd_tables import FIRST, LAST, RUNS, SECOND, price, profile
 from tests.support import assert_same_rows, day, frame, rows_of, stopping, tuples
 
 HOLIDAY = day("2026-01-04")
@@ -50,11 +51,12 @@ def test_a_preview_writes_nothing(odd, lake):
     assert not lake.root.exists()
 
 
-def test_upserts_in_any_order_and_repeated_equal_a_rebuild(odd, lake):
+def test_upserts_in_any_order_and_repeated_equal_a_rebuild(odd, lake, monkeypatch):
+    monkeypatch.setattr(gold, "TICKERS_PER_BUCKET", 2)
     silver.load_prices(odd.bronze(), lake, load=None)
     for run_date in (FIRST, LAST, SECOND, LAST, FIRST):
         gold.upsert_fact_prices(lake, run_date)
-    stored = rows_of(lake.fact_prices.read().drop("month_key"))
+    stored = rows_of(lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT))
     assert_same_rows(stored, expected_rows("gold_fact_prices", odd.root))
     assert tuples(lake.quarantined_bars.read(), "date") == [
         (day("1999-12-31"),), (day("2031-01-01"),)
@@ -73,6 +75,22 @@ def test_an_upsert_leaves_the_files_of_other_months_alone(odd, lake):
     assert {name.split("/")[0] for name in files() ^ before} == {"month_key=202601"}
 
 
+def test_resent_history_rewrites_only_that_tickers_bucket(spark, lake, monkeypatch):
+    monkeypatch.setattr(gold, "TICKERS_PER_BUCKET", 10)
+    days = ("2025-11-03", "2025-12-01")
+    lines = [price(f"T{number}", text, 1.0) for number in range(35) for text in days]
+    resent = [price("T7", text, 2.0, SECOND) for text in days]
+    lake.bronze.write(PRICES, frame(spark, "bronze_prices", lines + resent))
+    silver.load_prices(lake.bronze, lake)
+    gold.upsert_fact_prices(lake, FIRST)
+    before = set(lake.fact_prices.read().inputFiles())
+
+    assert gold.upsert_fact_prices(lake, SECOND).metrics["partitions"] == 2
+    facts = lake.fact_prices.read()
+    assert (len(before), len(before - set(facts.inputFiles()))) == (8, 2)
+    assert tuples(facts.groupBy("close").count()) == [(2.0, 2), (1.0, 68)]
+
+
 def test_a_wider_calendar_takes_in_quarantined_bars(odd, lake):
     silver.load_prices(odd.bronze(), lake)
     gold.rebuild_dim_date(lake, day("1999-01-01"), day("2031-12-31"))

@@ -27,7 +27,7 @@ def folder(spark, tmp_path):
 
 
 def test_a_table_that_was_never_written_is_empty(folder):
-    for table in (Table(folder, SCHEMA, "month"), VersionedTable(folder, SCHEMA)):
+    for table in (Table(folder, SCHEMA, ("month",)), VersionedTable(folder, SCHEMA)):
         assert (table.read().columns, tuples(table.read())) == (SCHEMA.names, [])
 
 
@@ -41,7 +41,7 @@ def test_a_damaged_table_is_not_mistaken_for_a_missing_one(folder, rows):
 
 
 def test_replacing_partitions_leaves_the_others(folder, rows):
-    table = Table(folder, SCHEMA, "month")
+    table = Table(folder, SCHEMA, ("month",))
     table.replace_partitions(rows((1, 1), (2, 2)))
     assert table.replace_partitions(rows((2, 3)), top=F.max("value")) == {"rows": 1, "top": 3}
     assert table.replace_partitions(rows()) == {"rows": 0}
@@ -60,7 +60,7 @@ def test_a_refused_write_leaves_the_old_version_readable(folder, rows):
 
 
 def test_an_interrupted_rewrite_is_finished_from_its_staged_copy(folder, rows):
-    table = VersionedTable(folder, SCHEMA, "month")
+    table = VersionedTable(folder, SCHEMA, ("month",))
     table.replace(rows((1, 1), (2, 2), (3, 3)))
     with stopping(VersionedTable, "_publish"), pytest.raises(Stopped):
         table.rewrite_partitions(rows((2, 20), (4, 40)), [1, 2, 4])
