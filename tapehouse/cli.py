@@ -284,7 +284,7 @@ def stream(call: Context) -> Outcome:
     ("--output", {"help": "write all rows as Parquet to this new folder (default: show a few)"}),
 )
 def query(call: Context) -> Outcome:
-    """Run a ready-made query."""
+    """Run a ready-made query on the --data folder, and on the lakehouse if it lies there."""
     rows = QUERIES[call.options.name](call.spark, call.options.data)
     if call.options.output:
         rows.write.parquet(call.options.output)

@@ -7,8 +7,12 @@ freshly shuffled, so adaptive execution splits it; joins against an aggregate ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,25 +63,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That least node itself gets no row.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and a hub's neighbours are
-    only ever reduced to their minimum, never gathered.
+    Each batch of edges is first collapsed where it lies, which settles the components that are
+    stored together. The rest is joined up by alternating the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
+    number, and a hub's neighbours are only ever reduced to their minimum, never gathered.
     """
-    pairs = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    )
-    stars, counts = materialized(pairs.distinct(), moved=F.count("*"))
-    while counts["moved"]:
+    stars, _ = materialized(_collapse_batches(edges.select("a", "b")))
+    while not _are_stars(stars):
         lifted, _ = materialized(_large_star(stars))
-        stars, counts = materialized(_small_star(lifted), moved=F.count_if("moved"))
-    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        stars, _ = materialized(_small_star(lifted))
+    return stars.toDF("node", "component")
+
+
+def _collapse_batches(edges: DataFrame) -> DataFrame:
+    """Within each Arrow batch, tie every node (`high`) to the least one it reaches (`low`)."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            nodes = ends.unique().sort()
+            a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            least = np.arange(len(nodes))
+            while (least[a] != least[b]).any():
+                np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+                while (least != least[least]).any():
+                    least = least[least]
+            yield pa.record_batch([nodes, nodes.take(least)], batch.schema)
+
+    collapsed = edges.mapInArrow(collapse, edges.schema).toDF("high", "low")
+    return collapsed.where(F.col("high") != F.col("low"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a lesser neighbour has no other edge: the work is then done."""
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("edges"))
+    return nodes.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))
     return spread_join(edges.withColumnRenamed("low", "hub"), least, ["hub"], "left").select(
-        "high", F.coalesce("least", "hub").alias("low"), F.isnotnull("least").alias("moved")
+        "high", F.coalesce("least", "hub").alias("low")
     )
 
 
@@ -90,10 +118,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
         .select(
             F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
-            (F.col("moved") | handed_over).alias("moved"),
         )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+        .distinct()
     )
 
 

@@ -1,7 +1,7 @@
 """Find every keyword of a dictionary inside texts: exactly, overlaps included, at any size.
 
 A dictionary within a checked size is broadcast as an automaton, so matching needs no shuffle and
-reads each text once. A larger one stays a table and is matched by an equi-join.
+reads each text once. A larger one stays a table and is matched by equi-joins.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType
 
 from tapehouse.functions.evaluation import once
 from tapehouse.operators.joins import spread_join
+from tapehouse.operators.ranking import keep_first
+from tapehouse.sources.files import checkpointed
 
 MAX_BROADCAST_ENTRIES = 500_000
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -72,36 +74,53 @@ class AutomatonMatcher:
 
 
 class JoinMatcher:
-    """Joins short windows of the distinct texts to the keywords on their leading characters.
+    """Searches the texts' distinct words, which are far fewer than the texts, by equi-joins.
 
-    A keyword is anchored by its first 1, 2, 4, 8, ... characters, always more than half of it,
-    so a few window widths serve all keyword lengths and few candidates fail the final check.
+    A keyword can only occur where its rarest word does, and that lies inside one word of the
+    text. Such a piece is anchored by its first 1, 2, 4, 8, ... characters, always more than half
+    of it, so a few window widths serve all lengths. Candidates are then checked in the whole text.
     """
 
     def __init__(self, entries: DataFrame) -> None:
-        width = F.pow(F.lit(2), F.length(F.bin(F.length("keyword"))) - 1).cast("int")
-        self._anchored = entries.select(
-            F.left("keyword", width).alias("anchor"), F.struct("*").alias("entry")
+        pieces = entries.select("keyword", F.explode(_words(F.col("keyword"))).alias("piece"))
+        uses = spread_join(pieces, pieces.groupBy("piece").count(), ["piece"])
+        most_telling = [F.col("piece") == " ", "count", F.desc(F.length("piece")), "piece"]
+        width = F.pow(F.lit(2), F.length(F.bin(F.length("piece"))) - 1).cast("int")
+        self._anchored = checkpointed(
+            keep_first(uses, ["keyword"], most_telling)
+            .join(entries.select("keyword", F.struct("*").alias("entry")), "keyword")
+            .select(F.left("piece", width).alias("anchor"), "piece", "entry")
         )
-        self._widths = [row[0] for row in entries.select(width).distinct().collect()]
+        self._widths = self._anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
 
     def with_hits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        keyed = rows.withColumn("_text_id", F.unhex(F.sha1(text)))
-        texts = keyed.select("_text_id", text.alias("text")).distinct()
-        windows = F.concat(*[_windows(F.col("text"), width) for width in self._widths])
-        hits = (
-            texts.select("_text_id", F.inline(windows))
+        keyed = checkpointed(rows.withColumn("_text_id", F.unhex(F.sha1(text))))
+        words = keyed.select("_text_id", F.explode(_words(text)).alias("word"))
+        windows = F.concat(*[_windows(F.col("word"), width) for width in self._widths])
+        per_word = (
+            words.select("word")
+            .distinct()
+            .select("word", F.inline(windows))
             .join(self._anchored, "anchor")
-            .where(F.startswith("window", "entry.keyword"))
+            .where(F.startswith("window", "piece"))
+        )
+        candidates = (
+            spread_join(words, per_word, ["word"])
             .groupBy("_text_id")
             .agg(F.collect_set("entry").alias(name))
         )
-        matched = spread_join(keyed, hits, ["_text_id"], "left").drop("_text_id")
-        return matched.withColumn(name, F.coalesce(name, F.array()))
+        hits = F.filter(name, lambda entry: text.contains(entry["keyword"]))
+        matched = spread_join(keyed, candidates, ["_text_id"], "left").drop("_text_id")
+        return matched.withColumn(name, F.coalesce(hits, F.array()))
+
+
+def _words(text: Column) -> Column:
+    """The distinct stretches between spaces, and the space itself, which a keyword might be."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("[^ ]+| "), 0))
 
 
 def _windows(text: Column, width: int) -> Column:
-    """Every stretch of text that could hold a keyword whose anchor has this width."""
+    """Every stretch of text that could hold a piece whose anchor has this width."""
     # The first test keeps a window from starting in the middle of an emoji's surrogate pair.
     starts = F.lit(rf"(?s)(?![\x{{DC00}}-\x{{DFFF}}])(?=(.{{{width},{2 * width - 1}}}))")
     return F.transform(

@@ -81,8 +81,12 @@ def not_stored_recently(candidates: DataFrame, stored: DataFrame, run_date: date
 def appended_on(stored: DataFrame, run_date: date) -> DataFrame:
     """The articles that one run stored, and `was_stored`: whether an earlier run had them too."""
     appended = stored.where(F.col("run_date") == F.lit(run_date))
-    older = stored.where(F.col("run_date") < F.lit(run_date)).join(appended, "article_id", "semi")
-    known = older.select("article_id", F.lit(True).alias("was_stored")).distinct()
+    known = (
+        stored.where(F.col("run_date") < F.lit(run_date))
+        .join(appended, "article_id", "left_semi")
+        .select("article_id", F.lit(True).alias("was_stored"))
+        .distinct()
+    )
     return appended.join(known, "article_id", "left").fillna({"was_stored": False})
 
 

@@ -190,9 +190,11 @@ class LandingZone:
         return self._read(dataset, [each / f"load={load}" for each in feeds], schema).drop("load")
 
     def stream(self, dataset: Dataset) -> DataFrame:
-        """The lines of all feeds as a stream of newly landed files."""
+        """The lines of all feeds as a stream of newly landed files. It may start before any."""
+        folder = self.root / dataset.name
+        folder.make()
         reader = self.root.spark.readStream.schema(_with_folder_levels(dataset.file_schema()))
-        return _as_lines(dataset, reader.json((self.root / dataset.name).path, mode="FAILFAST"))
+        return _as_lines(dataset, reader.json(folder.path, mode="FAILFAST"))
 
     def _read(self, dataset: Dataset, folders: list[Location], schema: StructType) -> DataFrame:
         schema = _with_folder_levels(schema)

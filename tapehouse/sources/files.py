@@ -38,6 +38,11 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        file_system, path = self._hadoop()
+        file_system.mkdirs(path)
+
     def touch(self) -> None:
         """Create an empty marker file, and any folders above it."""
         file_system, path = self._hadoop()
@@ -46,8 +51,7 @@ class Location:
     def new_child(self, prefix: str) -> OwnFolder:
         """Make a uniquely named folder in this one."""
         child = OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
-        file_system, path = child._hadoop()
-        file_system.mkdirs(path)
+        child.make()
         return child
 
     def _hadoop(self):

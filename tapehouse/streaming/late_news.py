@@ -30,7 +30,8 @@ def merge_late_news(table: VersionedTable, lines: DataFrame, batch_id: int) -> N
     ).first()
     months = sorted({*old_months, *new_months})
     if months and last_batch != batch_id:
-        others = stored.where(F.col("month_key").isin(months)).join(merged, "article_id", "anti")
+        in_months = stored.where(F.col("month_key").isin(months))
+        others = in_months.join(merged, "article_id", "left_anti")
         changed = merged.withColumn("batch_id", F.lit(batch_id)).drop("old_month")
         table.rewrite_partitions(others.unionByName(changed), months)
 

@@ -32,6 +32,7 @@ class Inbox:
         started with, and pays for each in every batch. `state_partitions` sets their number
         without touching the caller's session.
         """
+        self.folder.make()
         session = self.folder.spark
         if state_partitions:
             session = session.newSession()

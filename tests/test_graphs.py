@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tapehouse.operators.graphs import connected_components, follow_to_the_top, walk_from_roots
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def test_a_long_chain_is_followed_to_its_top_beside_a_cycle(spark):
@@ -17,11 +17,14 @@ def test_a_long_chain_is_followed_to_its_top_beside_a_cycle(spark):
     ]
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
+@pytest.mark.parametrize("batch_edges", ["1", "25", "10000"])
+def test_components_of_a_shuffled_chain_and_a_hub(spark, batch_edges):
     chain = random.Random(1).sample(range(120), 120)
     hub = [(999, node) for node in range(500, 800)]
     edges = [*zip(chain, chain[1:]), *hub, (7_000, 7_000), (500, 999)]
-    components = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        components = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    assert components.count() == 419
     assert dict(tuples(components)) == {
         **dict.fromkeys(range(1, 120), 0),
         **dict.fromkeys([*range(501, 800), 999], 500),

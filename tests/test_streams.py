@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import traffic
 from tapehouse.queries.views import Views
+from tapehouse.sources.bronze import PRICES
 from tapehouse.sources.tables import VersionedTable
 from tapehouse.streaming import jobs
 from tapehouse.streaming.late_news import merge_late_news
@@ -68,6 +69,18 @@ def test_late_news_survives_reversed_arrival_and_a_replay(odd, lake):
     assert_same_rows(rows_of(stored), expected_rows("stream_late_news_merge", odd.root))
 
 
+def test_a_running_stream_picks_up_the_first_files_to_land(odd, lake):
+    running = jobs.latest_quotes(lake.bronze.stream(PRICES), lake).start()
+    try:
+        running.processAllAvailable()
+        lake.bronze.write(PRICES, odd["bronze_prices"])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = lake.latest_quotes.read()
+    assert_same_rows(rows_of(stored), expected_rows("stream_latest_quotes", odd.root))
+
+
 def test_an_edited_article_leaves_its_old_month_and_other_months_stay_untouched(spark, lake):
     table = lake.news_by_day
     landed = [article("moves", "Title", "2025-10-31"), article("stays", "Title", "2025-06-01")]
