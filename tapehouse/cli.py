@@ -18,7 +18,7 @@ from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed, channel_a
 from tapehouse.operators.news import BACKFILL_MONTHS
 from tapehouse.operators.payloads import fetched_on
 from tapehouse.operators.tagging import KeywordTagger, Tagger
-from tapehouse.plans import gold, landing, maps, reports, runs, silver, training
+from tapehouse.plans import bootstrap, gold, landing, maps, reports, runs, silver, training
 from tapehouse.plans.outcome import Outcome, log
 from tapehouse.queries.listing import QUERIES
 from tapehouse.session import build_session
@@ -203,6 +203,12 @@ def backfill(call: Context) -> Outcome:
     return runs.full_backfill(call.lake, call.inputs, stages=call.stages(), tagger=call.tagger())
 
 
+@command("bootstrap", IMPACT_MODEL)
+def bootstrap_gold(call: Context) -> Outcome:
+    """Build gold straight from the bronze input tables, without storing their history."""
+    return bootstrap.all_tables(BronzeTables(call.inputs), call.lake, call.inputs, call.tagger())
+
+
 @command("setup-reports")
 def setup_reports(call: Context) -> Outcome:
     """Create the report tables that are missing."""
@@ -256,7 +262,7 @@ def train_impact(call: Context) -> Outcome:
 
 @command(
     "stream",
-    one_of("job", "quotes", "companies", "articles", "late-news", "aircraft"),
+    one_of("job", "quotes", "companies", "articles", "wire", "late-news", "aircraft"),
     ("--every", {"help": "an interval such as '30 seconds' (default: catch up and stop)"}),
     IMPACT_MODEL,
 )
@@ -268,6 +274,7 @@ def stream(call: Context) -> Outcome:
         "quotes": lambda: jobs.latest_quotes(landed(PRICES), lake),
         "companies": lambda: jobs.company_history(landed(COMPANIES), lake),
         "articles": lambda: jobs.new_articles(landed(NEWS), lake, call.tagger()),
+        "wire": lambda: jobs.news_wire(landed(NEWS), lake, call.tagger()),
         "late-news": lambda: jobs.late_news(landed(NEWS), lake),
         "aircraft": lambda: jobs.aircraft_positions(polls.stream(), lake),
     }[call.options.job]()
@@ -280,7 +287,7 @@ def stream(call: Context) -> Outcome:
 
 @command(
     "query",
-    ("name", {"choices": list(QUERIES), "metavar": "NAME", "help": ", ".join(QUERIES)}),
+    ("name", {"choices": list(QUERIES), "metavar": "NAME", "help": "one of the queries below"}),
     ("--output", {"help": "write all rows as Parquet to this new folder (default: show a few)"}),
 )
 def query(call: Context) -> Outcome:
@@ -304,6 +311,9 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(handler=handler, dry_run=False)
         for flag, settings in arguments:
             subcommand.add_argument(flag, **settings)
+    query_parser = subcommands.choices["query"]
+    query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_parser.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in QUERIES.items())
     return parser
 
 

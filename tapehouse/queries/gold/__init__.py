@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import companies, news, prices
-from tapehouse.plans import gold, silver
+from tapehouse.plans import bootstrap, gold, silver
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
 from tapehouse.sources.lakehouse import Lakehouse
@@ -43,9 +43,7 @@ def gold_dim_company_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company history after merging the latest run, with what happened to each version."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     run_date = views.last_run_date(COMPANIES)
-    earlier = views.bronze(before=run_date).lines(COMPANIES)
-    snapshots = companies.snapshots_with_stubs(earlier, views["ticker_book"])
-    lake.dim_company.replace(companies.versions(snapshots))
+    bootstrap.dim_company(views.bronze(before=run_date), lake, views["ticker_book"])
 
     silver.load_companies(views.bronze(), lake, run_date)
     gold.merge_dim_company(lake, run_date)
@@ -64,7 +62,7 @@ def gold_fact_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run's bars, with whether each was inserted, updated or already stored."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     run_date = views.last_run_date(PRICES)
-    gold.rebuild_fact_prices(lake, prices.clean_lines(views.bronze(before=run_date).lines(PRICES)))
+    bootstrap.fact_prices(views.bronze(before=run_date), lake)
 
     silver.load_prices(views.bronze(), lake, run_date)
     changes = gold.upsert_fact_prices(lake, run_date).rows
@@ -83,8 +81,7 @@ def gold_news_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that the latest run appends, with whether an older copy was stored already."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     run_date, tagger = views.last_run_date(NEWS), views.tagger()
-    earlier = news.clean_lines(views.bronze(before=run_date).lines(NEWS))
-    lake.news_articles.replace(tagger(news.first_copies(earlier)))
+    bootstrap.news_articles(views.bronze(before=run_date), lake, tagger)
 
     silver.load_news(views.bronze(), lake, tagger, run_date)
     gold.append_news(lake, run_date)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators import news, quality
-from tapehouse.plans import runs
+from tapehouse.plans import bootstrap, runs
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import DATASETS
 from tapehouse.sources.lakehouse import Lakehouse
@@ -17,10 +17,10 @@ from tapehouse.sources.lakehouse import Lakehouse
 def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest run date into a lakehouse built from the earlier ones; one row per step."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
-    run_date = views.last_run_date(*DATASETS)
-    runs.full_backfill(lake, views, views.bronze(before=run_date))
+    run_date, tagger = views.last_run_date(*DATASETS), views.tagger()
+    bootstrap.all_tables(views.bronze(before=run_date), lake, views, tagger)
     runs.land_lines(views.bronze(), lake, run_date)
-    return runs.daily_load(lake, views, run_date).rows
+    return runs.daily_load(lake, views, run_date, tagger=tagger).rows
 
 
 def run_full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

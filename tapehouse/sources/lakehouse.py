@@ -64,6 +64,7 @@ class Lakehouse:
         self.aircraft_positions = VersionedTable(
             live / "aircraft_positions", schemas.AIRCRAFT_POSITIONS
         )
+        self.news_wire = Table(live / "news_wire", schemas.NEWS_WIRE, ("batch_id",))
         self.news_by_day = VersionedTable(
             live / "news_by_day", schemas.NEWS_BY_DAY, ("month_key",), cluster_by=("pub_day",)
         )

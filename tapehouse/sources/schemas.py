@@ -262,6 +262,7 @@ AIRCRAFT_POSITIONS = struct(
     optional(DOUBLE, "seen_pos"),
     required(LONG, "sightings"),
 )
+NEWS_WIRE = struct(NEWS_ARTICLES.fields, required(LONG, "batch_id"))
 NEWS_BY_DAY = struct(
     required(STRING, "article_id"),
     required(DATE, "pub_day"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapehouse.functions.dates import utc_midnight
 from tapehouse.operators import companies, news, prices, traffic
 from tapehouse.operators.joins import without_stored
 from tapehouse.operators.ranking import keep_first
@@ -70,6 +71,26 @@ def new_articles(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStrea
     return _writer(lines, lake, "new_articles", append)
 
 
+def news_wire(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStreamWriter:
+    """Pass on tagged articles, holding back copies that land within the lookback of one passed on.
+
+    Unlike `new_articles` it never reads a table, and a watermark bounds its state, so a batch costs
+    the same after years. In return, any one of a batch's copies may be the one that passes, and
+    lines of a run that is more than the lookback behind the newest are dropped.
+    """
+    fresh = (
+        news.clean_lines(lines)
+        .withColumn("landed_at", utc_midnight("run_date"))
+        .withWatermark("landed_at", f"{news.LOOKBACK_DAYS} days")
+        .dropDuplicatesWithinWatermark(["article_id"])
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lake.news_wire.replace_partitions(tagger(batch).withColumn("batch_id", F.lit(batch_id)))
+
+    return _writer(fresh, lake, "news_wire", store)
+
+
 def late_news(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Keep every article's newest copy under its day of publication, however late it comes."""
 

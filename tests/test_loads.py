@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed, channel_articles
-from tapehouse.plans import gold, landing, runs, silver
+from tapehouse.plans import bootstrap, gold, landing, runs, silver
 from tapehouse.plans.runs import Stage, StepFailed
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
+from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
 from tests.expectations import expected_rows
 from tests.odd_tables import FIRST, LAST, RUNS, SECOND, price, profile
@@ -126,6 +127,16 @@ def test_an_empty_silver_table_leaves_gold_news_unwritten(lake):
     assert not lake.root.exists()
 
 
+def test_bootstrapping_gives_the_same_gold_as_a_full_backfill(spark, odd, lake):
+    runs.full_backfill(lake, odd, odd.bronze())
+    direct = Lakehouse.temporary(spark)
+    bootstrap.all_tables(odd.bronze(), direct, odd, odd.tagger())
+    names = [table.name for table in (lake.root / "gold").children()]
+    assert len(names) == 6
+    for name in [*names, "quarantined_bars"]:
+        assert tuples(getattr(direct, name).read()) == tuples(getattr(lake, name).read()), name
+
+
 def test_a_stopped_daily_load_names_its_step_and_a_restart_completes_it(odd, lake):
     runs.full_backfill(lake, odd, odd.bronze(before=LAST), stages=[Stage.SILVER])
     assert not lake.fact_prices.exists()

@@ -13,7 +13,7 @@ from tapehouse.sources.bronze import PRICES
 from tapehouse.sources.tables import VersionedTable
 from tapehouse.streaming import jobs
 from tapehouse.streaming.late_news import merge_late_news
-from tapehouse.streaming.replay import Inbox, drain
+from tapehouse.streaming.replay import Inbox, drain, replay
 from tests.expectations import expected_rows
 from tests.odd_tables import LAST, SECOND, article
 from tests.support import assert_same_rows, day, frame, rows_of, stopping, tuples
@@ -69,6 +69,24 @@ def test_late_news_survives_reversed_arrival_and_a_replay(odd, lake):
     assert_same_rows(rows_of(stored), expected_rows("stream_late_news_merge", odd.root))
 
 
+def test_the_wire_holds_back_copies_only_while_it_remembers_them(spark, odd, lake):
+    landings = [
+        ("2026-01-01", ["a", "a"]),
+        ("2026-01-15", ["a", "b"]),
+        ("2026-02-10", ["b", "c"]),
+        ("2026-02-11", ["a", "c"]),
+    ]
+    lines = [article(name, "Alpha", None, day(run)) for run, names in landings for name in names]
+    job = partial(jobs.news_wire, lake=lake, tagger=odd.tagger())
+    replay(frame(spark, "bronze_news", lines), F.col("run_date"), job, 4, state_partitions=2)
+    assert tuples(lake.news_wire.read(), "run_date", "article_id", "companies") == [
+        (day("2026-01-01"), "a", "AB"),
+        (day("2026-01-15"), "b", "AB"),
+        (day("2026-02-10"), "c", "AB"),
+        (day("2026-02-11"), "a", "AB"),
+    ]
+
+
 def test_a_running_stream_picks_up_the_first_files_to_land(odd, lake):
     running = jobs.latest_quotes(lake.bronze.stream(PRICES), lake).start()
     try:
