@@ -25,6 +25,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id",
         "run_date",
+        "is_backfill",
         "country",
         "indicator_name",
         year.alias("year"),

@@ -24,6 +24,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id",
         "run_date",
+        "is_backfill",
         "ticker",
         once(leading_day("date")).alias("date"),
         *[finite(F.col(name)).alias(name) for name in PRICE_FIELDS],

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
+from tapehouse.functions.evaluation import once
 from tapehouse.functions.numbers import band, non_zero
 from tapehouse.functions.text import SPACE, non_empty, or_empty, strip
 from tapehouse.operators.lookups import labels
@@ -39,18 +40,19 @@ def flights(payloads: DataFrame) -> DataFrame:
         return variants.text("craft", f"$.{field}")
 
     sighted = each(documents(payloads, "aircraft"), variants.items("doc", "$.ac"), "craft")
-    airborne = sighted.where(
-        number("lat").between(*LATITUDES)
-        & number("lon").between(*LONGITUDES)
-        & number("alt_baro").isNotNull()
+    fix = F.struct(*[number(field).alias(field) for field in ("lat", "lon", "alt_baro")])
+    airborne = sighted.withColumn("fix", once(fix)).where(
+        F.col("fix.lat").between(*LATITUDES)
+        & F.col("fix.lon").between(*LONGITUDES)
+        & F.isnotnull("fix.alt_baro")
     )
     return airborne.select(
         *_SIGHTING,
         or_empty(text("hex")).alias("icao"),
         or_empty(strip(text("flight"))).alias("callsign"),
-        number("lat").alias("lat"),
-        number("lon").alias("lon"),
-        F.floor(number("alt_baro") * METRES_PER_FOOT + 0.5).try_cast("int").alias("alt"),
+        "fix.lat",
+        "fix.lon",
+        F.floor(F.col("fix.alt_baro") * METRES_PER_FOOT + 0.5).try_cast("int").alias("alt"),
         number("gs").alias("speed"),
         number("track").alias("heading"),
         text("r").alias("reg"),

@@ -72,7 +72,8 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
     The outcome's rows tell for each bar whether it was inserted, updated or unchanged. Repeating
     an old run never undoes what a later one revised.
     """
-    bars, days = lake.silver_prices.read_partition(run_date), _calendar(lake)
+    bars = checkpointed(prices.latest_revisions(lake.silver_prices.read_partition(run_date)))
+    days = _calendar(lake)
     outside = prices.outside_calendar(bars, days)
     quarantined = outside.count()
     if quarantined:
@@ -83,6 +84,7 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
     # The number of buckets stays as it is until the next rebuild.
     layout = facts.select("bucket_count").first()
     incoming = prices.as_facts(bars, days, layout.bucket_count if layout else _buckets_needed(bars))
+    # At most one count per calendar month and bucket comes back.
     partition = F.col("month_key") * MAX_BUCKETS + F.col("ticker_bucket")
     touched = dict(incoming.groupBy(partition).count().collect())
 

@@ -87,7 +87,10 @@ def read_reports(
 
 
 def _ask(lake: Lakehouse, questions: DataFrame, model: Model, concurrency: int) -> Outcome:
-    """The number of tasks is the number of calls in flight, which keeps within a rate limit."""
+    """Make one call per row. The number of tasks is the number of calls in flight at a time.
+
+    The time goes into waiting for the model, so batching rows through Arrow would gain nothing.
+    """
     answer = F.udf(model, "string").asNondeterministic()
     payload_id = F.xxhash64("kind", "subject", "fetched_at", "body")
     replies = (

@@ -1,7 +1,7 @@
 """Silver jobs: clean bronze lines into tables partitioned by run date.
 
 A job replaces only the partitions of the run dates it loads: one if `run_date` is given, else all
-that have landed. A day without input writes nothing.
+that have landed. Daily and history rows lie side by side. A day without input writes nothing.
 """
 
 from __future__ import annotations

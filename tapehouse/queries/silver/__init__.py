@@ -16,14 +16,14 @@ def silver_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily run's bars from both feeds."""
     lake = Lakehouse.temporary(spark)
     silver.load_prices(Views(spark, data_dir).bronze(), lake)
-    return lake.silver_prices.read()
+    return lake.silver_prices.read().drop("is_backfill")
 
 
 def silver_prices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the history files, in its latest revision."""
     lake = Lakehouse.temporary(spark)
     silver.backfill_prices(Views(spark, data_dir).bronze(), lake)
-    stored = lake.silver_prices.read()
+    stored = lake.silver_prices.read().drop("is_backfill")
     return stored.select(*stored.drop("run_date").columns, "run_date")
 
 
@@ -45,7 +45,7 @@ def silver_macro_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily run's macro points."""
     lake = Lakehouse.temporary(spark)
     silver.load_macro(Views(spark, data_dir).bronze(), lake)
-    return lake.silver_macro.read()
+    return lake.silver_macro.read().drop("is_backfill")
 
 
 def silver_macro_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,11 @@ class Lakehouse:
         self.bronze = LandingZone(self.root / "bronze")
 
         silver, by_run = self.root / "silver", ("run_date",)
-        self.silver_prices = Table(silver / "prices", schemas.SILVER_PRICES, by_run)
+        # History can land on the day of a daily run, and neither load may replace the other.
+        by_load = ("run_date", "is_backfill")
+        self.silver_prices = Table(silver / "prices", schemas.SILVER_PRICES, by_load)
         self.silver_companies = Table(silver / "companies", schemas.SILVER_COMPANIES, by_run)
-        self.silver_macro = Table(silver / "macro", schemas.SILVER_MACRO, by_run)
+        self.silver_macro = Table(silver / "macro", schemas.SILVER_MACRO, by_load)
         self.silver_news = Table(silver / "news", schemas.SILVER_NEWS, by_run)
         self.price_file_records = VersionedTable(silver / "price_files", schemas.PRICE_FILE_RECORDS)
 

@@ -195,14 +195,13 @@ LOOKUPS = struct(
 
 # Silver
 
-SILVER_PRICES = struct(
-    required(DATE, "run_date"), required(STRING, "ticker"), required(DATE, "date"), _BAR
-)
+_RUN = required(DATE, "run_date") + required(BOOLEAN, "is_backfill")
+SILVER_PRICES = struct(_RUN, required(STRING, "ticker"), required(DATE, "date"), _BAR)
 SILVER_COMPANIES = struct(
     required(DATE, "run_date"), required(STRING, "ticker"), _PROFILE, required(BOOLEAN, "is_stub")
 )
 SILVER_MACRO = struct(
-    required(DATE, "run_date"),
+    _RUN,
     required(STRING, "country", "indicator_name"),
     required(INT, "year"),
     optional(STRING, "indicator_code"),

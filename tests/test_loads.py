@@ -8,7 +8,7 @@ from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed, channel_a
 from tapehouse.plans import bootstrap, gold, landing, runs, silver
 from tapehouse.plans.runs import Stage, StepFailed
 from tapehouse.queries.views import Views
-from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
+from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES, Load
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
 from tests.expectations import expected_rows
@@ -39,6 +39,17 @@ def test_a_day_without_input_ends_cleanly_with_empty_tables(odd, lake):
     assert not lake.news_articles.exists()
 
 
+def test_daily_and_history_loads_of_one_run_date_keep_each_other(odd, lake):
+    for load in (Load.DAILY, Load.BACKFILL, Load.DAILY):
+        silver.load_prices(odd.bronze(), lake, load=load)
+        silver.load_macro(odd.bronze(), lake, load=load)
+    gold.rebuild_fact_prices(lake)
+    gold.rebuild_fact_macro(lake)
+    bars = lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT)
+    assert_same_rows(rows_of(bars), expected_rows("gold_fact_prices", odd.root))
+    assert_same_rows(rows_of(lake.fact_macro.read()), expected_rows("gold_fact_macro", odd.root))
+
+
 def test_backfills_report_on_their_dates(odd, lake):
     news = silver.backfill_news(odd.bronze(), lake, odd.tagger()).metrics
     assert (news["dates_written"], news["dates_skipped"]) == (list(map(str, RUNS)), ["2026-01-03"])

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def test_replacing_partitions_leaves_the_others(folder, rows):
     assert tuples(table.read_partition(2)) == [(2, 3)]
 
 
+@pytest.mark.parametrize("partition_by", [(), ("month",)])
+def test_rows_are_stored_in_cluster_order(spark, folder, partition_by):
+    shuffled = spark.range(500).selectExpr("id % 2 AS month", "hash(id) AS value")
+    table = Table(folder, SCHEMA, partition_by, cluster_by=("value",))
+    table.append(shuffled)
+    files = [pq.read_table(path)["value"].to_pylist() for path in Path(folder.path).rglob("part-*")]
+    assert sum(map(len, files)) == 500
+    assert files == list(map(sorted, files))
+
+
 def test_a_refused_write_leaves_the_old_version_readable(folder, rows):
     table = VersionedTable(folder, SCHEMA)
     table.replace(rows((1, 1)))
