@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # less than a thousandth of the rows and is joined in one piece.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 1_000
+ROWS_PER_SLICE = 100_000
 # At eight bytes each, this many key hashes are safe to broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -21,7 +22,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str | None = None,
-    rows_per_slice: int = 100_000,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which `many` may repeat a key very often and `few` may not.
 
@@ -30,6 +31,7 @@ def spread_join(
     execution cannot do this where `few` is an aggregate that is already partitioned by the keys.
     Lower `rows_per_slice` where each row finds many partners.
     """
+    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
     # Hot keys are known by their hash, which keeps the list narrow and covers null keys too.
     many, few = (side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few))
@@ -51,15 +53,13 @@ def spread_join(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_key", "_slices", "_slice")
 
 
-def prefiltered(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose keys are not in `wanted`, if that is small enough.
 
-    This is only a saving: it may let other rows through, and beyond `max_keys` it drops none.
+    This is only a saving: it may let other rows through, and beyond the size bound it drops none.
     """
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if hashes.count() > max_keys:
+    if hashes.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 

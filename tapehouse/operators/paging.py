@@ -20,8 +20,10 @@ from tapehouse.sources.files import checkpointed
 # The value of a filter that lets every row through.
 ANY = ""
 
-_PAGE_ROWS = 128
-_REQUESTS_PER_SLICE = 1_000
+# Every request for a page meets all of its rows, so a popular page is split early.
+PAGE_ROWS = 128
+REQUESTS_PER_SLICE = 1_000
+
 _OPEN_END = 2**31 - 1
 
 
@@ -66,7 +68,7 @@ def newest_in_range(
     position = F.col("_number") - F.col("_newer")
     in_range = F.col("from_period").isNull() | (F.col("_period") >= F.col("from_period"))
     return (
-        spread_join(wanted, numbered, page, "inner", "request_id", _REQUESTS_PER_SLICE)
+        spread_join(wanted, numbered, page, "inner", "request_id", REQUESTS_PER_SLICE)
         .where(position.between(1, F.col("row_limit")) & in_range)
         .select("request_id", position.cast("int").alias("position"), *rows.columns)
     )
@@ -98,4 +100,4 @@ def _period_index(
 
 
 def _page(number: Column) -> Column:
-    return F.floor((number - 1) / _PAGE_ROWS)
+    return F.floor((number - 1) / PAGE_ROWS)

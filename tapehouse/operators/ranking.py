@@ -72,19 +72,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranges.withColumn(name, number).drop("_range", "_id")
 
 
-def number_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of every non-null key from 1 in `order`, however large its group.
 
     A plain window does it after a check of the group sizes. If a group is too large for that,
     all rows are numbered at once and each key's first number is subtracted.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
+    if rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
         return _ranked(rows, keys, order, name)
     # A pinned serial number tells identical rows apart, so that even they can be split up.
     unique = checkpointed(rows.withColumn("_serial", F.monotonically_increasing_id()))

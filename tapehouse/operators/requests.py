@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.joins import spread_join
 
 # An answer can run to tens of rows, so a popular question is split early.
-_REQUESTS_PER_SLICE = 10_000
+REQUESTS_PER_SLICE = 10_000
 
 
 def to_endpoint(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -36,4 +36,4 @@ def deliver(
     asked: DataFrame, answers: DataFrame, question: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join requests to the answers of their question, spreading popular questions over tasks."""
-    return spread_join(asked, answers, question, how, "request_id", _REQUESTS_PER_SLICE)
+    return spread_join(asked, answers, question, how, "request_id", REQUESTS_PER_SLICE)

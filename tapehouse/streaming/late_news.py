@@ -15,6 +15,7 @@ def merge_late_news(table: VersionedTable, lines: DataFrame, batch_id: int) -> N
     """Fold a batch into the table, rewriting only the months that an article enters or leaves.
 
     Each row records the last batch folded into it, so a replayed batch counts no copy twice.
+    The table and the stream's saved progress therefore belong together: reset both or neither.
     """
     table.finish_rewrites()
     stored = table.read()

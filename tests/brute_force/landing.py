@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta, timezone
+from functools import cache
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -155,9 +156,10 @@ def land_exchange_news(folder):
     def links(payload):
         page = parse_html(payload["body"])
         parent_of = {child: parent for parent in page.iter() for child in parent}
+        times_in = cache(lambda node: re.findall(r"\d\d\.\d\d\.\d\d\s+\d\d:\d\d", text_of(node)))
         for link in below(page, "a"):
             if "/news/show/" in link.get("href") and text_of(link):
-                stamps = re.findall(r"\d\d\.\d\d\.\d\d\s+\d\d:\d\d", text_of(parent_of[link]))
+                stamps = times_in(parent_of[link])
                 stamp = stamps[0] if stamps else str(payload["run_date"])
                 yield {
                     "source": "exchange",

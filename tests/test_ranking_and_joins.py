@@ -69,12 +69,14 @@ def test_number_rows_accepts_no_rows(skewed):
     assert tuples(number_rows(skewed.where("id < 0"), ["id"], "number")) == []
 
 
-def test_number_within_splits_a_large_group_of_identical_rows(spark, skewed):
+def test_number_within_splits_a_large_group_of_identical_rows(spark, skewed, monkeypatch):
     copies = skewed.drop("id")
+    by_window = number_within(copies, ["key"], [F.desc("value")], "number")
+    monkeypatch.setattr("tapehouse.operators.ranking.MAX_GROUP_ROWS", 100)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        split = number_within(copies, ["key"], [F.desc("value")], "number", max_group_rows=100)
+        split = number_within(copies, ["key"], [F.desc("value")], "number")
     assert "Window" not in physical_plan(split)
-    assert tuples(split) == tuples(number_within(copies, ["key"], [F.desc("value")], "number"))
+    assert tuples(split) == tuples(by_window)
 
 
 def test_as_of_join_takes_the_version_that_began_last(spark):
@@ -86,10 +88,11 @@ def test_as_of_join_takes_the_version_that_began_last(spark):
     assert tuples(joined, "key", "day", "version.v") == [("a", 2, "x"), ("a", 9, None)]
 
 
-def test_prefiltering_broadcasts_only_within_its_bound(spark):
+def test_prefiltering_broadcasts_only_within_its_bound(spark, monkeypatch):
+    monkeypatch.setattr("tapehouse.operators.joins.MAX_BROADCAST_KEYS", 3)
     rows, wanted = spark.range(9), spark.range(2, 5)
-    assert tuples(prefiltered(rows, wanted, ["id"], max_keys=3)) == tuples(wanted)
-    assert prefiltered(rows, wanted, ["id"], max_keys=2) is rows
+    assert tuples(prefiltered(rows, wanted, ["id"])) == tuples(wanted)
+    assert prefiltered(rows, spark.range(4), ["id"]) is rows
 
 
 def test_without_stored_keeps_only_new_keys(spark):
