@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.joins import as_of_join
 from tapehouse.operators.ranking import keep_first, number_rows
 from tapehouse.operators.requests import deliver, ticker_requests
+from tapehouse.sources.files import checkpointed
 from tapehouse.sources.schemas import DIM_COMPANY
 
 # A change in any of these opens a new version. A new name alone does not.
@@ -53,19 +54,14 @@ def _last_of_day(profiles: DataFrame) -> DataFrame:
 
 
 def versions(daily: DataFrame) -> DataFrame:
-    """The full history in one pass: a version opens wherever a snapshot differs from the last.
+    """The snapshots that differ from their ticker's previous one, with the days they are valid.
 
-    A ticker has at most one snapshot per day, so its window is bounded by the calendar. The key
-    is a hash of ticker and opening day, so rebuilds and merges agree on it without coordination.
+    A ticker has at most one snapshot per day, so its window is bounded by the calendar.
     """
     timeline = Window.partitionBy("ticker").orderBy("run_date")
     tracked = F.struct(*TRACKED)
-    key = F.xxhash64("ticker", "run_date")
-    if "company_key" in daily.columns:
-        key = F.coalesce("company_key", key)
     next_opening = F.lead("run_date").over(timeline)
     validity = {
-        "company_key": key,
         "valid_from": F.col("run_date"),
         "valid_to": F.coalesce(next_opening, F.lit(END_OF_TIME)),
         "is_current": next_opening.isNull(),
@@ -74,10 +70,15 @@ def versions(daily: DataFrame) -> DataFrame:
         daily.withColumn("_opens", ~tracked.eqNullSafe(F.lag(tracked).over(timeline)))
         .where("_opens")
         .withColumns(validity)
-        .select(DIM_COMPANY.names)
+        .drop("_opens", "run_date", "is_stub")
     )
 
 
+def build_dimension(daily: DataFrame) -> DataFrame:
+    """The whole dimension in one pass. It equals merging the snapshots day by day, keys too."""
+    return _with_new_keys(versions(daily), after=F.lit(0))
+
+
 def merge_snapshots(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
     """The dimension after the snapshots of one or more later days.
 
@@ -88,13 +89,27 @@ def merge_snapshots(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
         "company_key", "ticker", *PROFILE, F.col("valid_from").alias("run_date")
     )
     both = stored.unionByName(incoming.drop("is_stub"), allowMissingColumns=True)
-    is_incoming = F.isnull("company_key")
+    has_no_key = F.isnull("company_key")
     # One shuffle by ticker serves both this aggregation and the windows of `versions`.
-    daily = both.repartition("ticker").groupBy("ticker", "run_date").agg(
-        F.max("company_key").alias("company_key"),
-        F.max_by(F.struct(*PROFILE), is_incoming).alias("profile"),
+    daily = (
+        both.repartition("ticker")
+        .groupBy("ticker", "run_date")
+        .agg(
+            F.max("company_key").alias("company_key"),
+            F.max_by(F.struct(*PROFILE), has_no_key).alias("profile"),
+        )
+        .select("company_key", "ticker", "run_date", "profile.*")
     )
-    return versions(daily.select("company_key", "ticker", "run_date", "profile.*"))
+    merged = checkpointed(versions(daily))
+    last_key = dimension.agg(F.zeroifnull(F.max("company_key"))).scalar()
+    opened = _with_new_keys(merged.where(has_no_key), after=last_key)
+    return opened.unionByName(merged.where(~has_no_key))
+
+
+def _with_new_keys(opened: DataFrame, after: Column) -> DataFrame:
+    """Count the keys up in order of opening. Hashed keys would collide among billions of rows."""
+    numbered = number_rows(opened, ["valid_from", "ticker"], "number")
+    return numbered.withColumn("company_key", after + F.col("number")).select(DIM_COMPANY.names)
 
 
 def actions_on(dimension: DataFrame, run_date: date) -> DataFrame:

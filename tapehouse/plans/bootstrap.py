@@ -31,7 +31,7 @@ def all_tables(bronze: Bronze, lake: Lakehouse, inputs: Inputs, tagger: Tagger)
 def dim_company(bronze: Bronze, lake: Lakehouse, ticker_book: DataFrame) -> Outcome:
     """Write the company history."""
     snapshots = companies.snapshots_with_stubs(bronze.lines(COMPANIES), ticker_book)
-    return finished("dim_company", lake.dim_company.replace(companies.versions(snapshots)))
+    return finished("dim_company", lake.dim_company.replace(companies.build_dimension(snapshots)))
 
 
 def fact_prices(bronze: Bronze, lake: Lakehouse) -> Outcome:

@@ -39,7 +39,7 @@ def rebuild_fact_macro(lake: Lakehouse) -> Outcome:
 
 def rebuild_dim_company(lake: Lakehouse) -> Outcome:
     """Write the whole company history from all daily snapshots."""
-    history = companies.versions(lake.silver_companies.read())
+    history = companies.build_dimension(lake.silver_companies.read())
     return finished("dim_company", lake.dim_company.replace(history))
 
 

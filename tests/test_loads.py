@@ -125,6 +125,15 @@ def test_merging_a_day_again_changes_nothing_and_a_correction_replaces_its_versi
     assert merge(SECOND, "Oil") == first_only
 
 
+def test_merging_day_by_day_equals_a_rebuild_keys_included(odd, lake):
+    silver.load_companies(odd.bronze(), lake)
+    for run_date in RUNS:
+        gold.merge_dim_company(lake, run_date)
+    merged = tuples(lake.dim_company.read())
+    gold.rebuild_dim_company(lake)
+    assert tuples(lake.dim_company.read()) == merged
+
+
 def test_appending_a_day_again_writes_nothing(odd, lake):
     silver.backfill_news(odd.bronze(), lake, odd.tagger())
     appended = [
