@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -103,6 +104,9 @@ class Table:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.folder.path} has no partitions to replace")
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Hadoop's committer publishes all it finds in its attempt's folder. Under the default
+        # attempt number, that would include the finished tasks of a write that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)
 
     @staticmethod

@@ -23,18 +23,27 @@ def merge_late_news(table: VersionedTable, lines: DataFrame, batch_id: int) -> N
     landed = news.clean_lines(lines).withColumns(
         {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
     )
-    earlier = stored.join(landed.select("article_id").distinct(), "article_id", "left_semi")
+    ids = landed.select("article_id").distinct()
+    # Only the ids of the whole table are scanned; whole rows are read from the months they are in.
+    old_months, last_batch = (
+        stored.join(ids, "article_id", "left_semi")
+        .agg(F.collect_set("month_key"), F.max("batch_id"))
+        .first()
+    )
+    if last_batch == batch_id:
+        return
+
+    earlier = _in_months(stored, old_months).join(ids, "article_id", "left_semi")
     merged = checkpointed(_combine(earlier.unionByName(landed, allowMissingColumns=True)))
+    new_months = merged.agg(F.collect_set("month_key")).first()[0]
+    if new_months:
+        others = _in_months(stored, old_months + new_months).join(merged, "article_id", "left_anti")
+        changed = merged.withColumn("batch_id", F.lit(batch_id))
+        table.rewrite_partitions(others.unionByName(changed), vacated=old_months)
+
 
-    old_months, new_months, last_batch = merged.agg(
-        F.collect_set("old_month"), F.collect_set("month_key"), F.max("batch_id")
-    ).first()
-    months = sorted({*old_months, *new_months})
-    if months and last_batch != batch_id:
-        in_months = stored.where(F.col("month_key").isin(months))
-        others = in_months.join(merged, "article_id", "left_anti")
-        changed = merged.withColumn("batch_id", F.lit(batch_id)).drop("old_month")
-        table.rewrite_partitions(others.unionByName(changed), months)
+def _in_months(stored: DataFrame, months: list[int]) -> DataFrame:
+    return stored.where(F.col("month_key").isin(months))
 
 
 def _combine(copies: DataFrame) -> DataFrame:
@@ -47,8 +56,6 @@ def _combine(copies: DataFrame) -> DataFrame:
             F.min("first_run_date").alias("first_run_date"),
             F.max("last_run_date").alias("last_run_date"),
             F.sum("copies").alias("copies"),
-            F.max("month_key").alias("old_month"),
-            F.max("batch_id").alias("batch_id"),
         )
         .select("*", "newest.*")
         .drop("newest")

@@ -70,6 +70,17 @@ def test_a_refused_write_leaves_the_old_version_readable(folder, rows):
     assert tuples(table.read()) == [(1, 1), (2, 2)]
 
 
+def test_an_append_does_not_adopt_the_output_of_a_killed_one(folder, rows):
+    table = Table(folder, SCHEMA)
+    table.append(rows((1, 1)))
+    # Made up for the test: what a job leaves behind if it is killed after a task has finished.
+    leftover = Path(folder.path, "_temporary/0/task_202601010000_0001_m_000000")
+    leftover.mkdir(parents=True)
+    pq.write_table(rows((2, 2)).toArrow(), leftover / "part-00000-killed.parquet")
+    table.append(rows((2, 2)))
+    assert tuples(table.read()) == [(1, 1), (2, 2)]
+
+
 def test_an_interrupted_rewrite_is_finished_from_its_staged_copy(folder, rows):
     table = VersionedTable(folder, SCHEMA, ("month",))
     table.replace(rows((1, 1), (2, 2), (3, 3)))
