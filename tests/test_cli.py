@@ -66,6 +66,21 @@ def test_loose_files_are_read_like_payloads(run, tmp_path):
     assert run(f"publish-map --files {drop}") == {"assets": 2, "rail_lines": 1, "rail_hubs": 1}
 
 
+def test_tables_can_be_loaded_one_at_a_time(run):
+    run("import-lines --run-date 2026-01-01")
+    assert run("preview-news --run-date 2026-01-01") == {"rows": 0}
+    assert run("silver news --run-date 2026-01-01") == {"rows": 3}
+    assert run("gold news --run-date 2026-01-01") == {"rows": 3}
+
+
+def test_report_commands_pass_their_options_on(run):
+    run("setup-reports")
+    assert run("index-reports issuer-pages --dry-run") == {"rows": 0}
+    assert run("index-reports issuer-pages --ticker AB") == {"rows": 2}
+    assert run("backfill-ebitda --limit 2 --dry-run") == {"filled": 1, "candidates": 2}
+    assert run("extract-reports --ticker ABC --year 2023")["marked"] == 1
+
+
 def test_a_failed_step_sets_the_exit_status(run):
     with stopping(silver, "load_prices"):
         assert run("daily --run-date 2026-01-09", status=1) == {"failed": "silver_prices"}
