@@ -23,23 +23,27 @@ def spread_join(
     how: str = "inner",
     spread_by: str | None = None,
     rows_per_slice: int | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which `many` may repeat a key very often and `few` may not.
 
     The rows of each hot key are dealt into slices, by the `spread_by` column or else by the
     partition they come from, and only that key's rows of `few` are copied to every slice. Adaptive
     execution cannot do this where `few` is an aggregate that is already partitioned by the keys.
-    Lower `rows_per_slice` where each row finds many partners.
+    Lower `rows_per_slice` where each row finds many partners. If `few` has one row per key and
+    already knows how often `many` holds it, name that column as `counted` to save a pass.
     """
     rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
     # Hot keys are known by their hash, which keeps the list narrow and covers null keys too.
     many, few = (side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few))
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
+    if counted:
+        counts = few.select("_key", F.col(counted).alias("count"))
+    else:
+        counts = many.groupBy("_key").count()
     hot = F.broadcast(
-        many.groupBy("_key")
-        .count()
-        .where(F.col("count") > rows_per_slice)
+        counts.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
         .select("_key", slices.alias("_slices"))

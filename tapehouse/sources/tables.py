@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tapehouse.session import temporary_setting
 from tapehouse.sources.files import Location, checkpointed, scratch_folder
 
 Metrics = dict[str, Any]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
@@ -34,11 +37,13 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Metrics
     """Write the rows to shared scratch space and read them back, with their metrics.
 
     Loops use this in place of a checkpoint: the files give Spark true sizes to plan the next
-    pass with, whereas a checkpoint keeps estimates that multiply with every join.
+    pass with, whereas a checkpoint keeps estimates that multiply with every join. The shuffle
+    files behind the rows are released as soon as these are written.
     """
     folder = (scratch_folder(rows.sparkSession) / "rows").path
     measured, observation = observed(rows, **metrics)
-    measured.write.parquet(folder)
+    with temporary_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        measured.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 
