@@ -18,7 +18,8 @@ IMPACTS = ["unknown", "positive", "negative", "mixed"]
 # Article ids are hashes, so these first characters hold out a fixed quarter of the articles.
 TEST_ID_INITIALS = ("0", "1", "2", "3")
 
-_MAX_VOCABULARY = 2**18
+# Words are hashed into this many features, which bounds the model without dropping any by rank.
+WORD_BUCKETS = 2**20
 # An L1 penalty drops the many names and places that say nothing about tone.
 _PENALTY = 0.01
 _ITERATIONS = 25
@@ -43,11 +44,14 @@ class ImpactModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> ImpactModel:
-        """Learn from `title` and `reviewed_impact`. The examples are read several times."""
+        """Learn from `title` and `reviewed_impact`. The examples are read several times.
+
+        Every feature that occurs in two titles takes part; one title alone shows no pattern.
+        """
         label = F.array_position(F.lit(IMPACTS), F.col("reviewed_impact")) - 1
         worded = examples.select(_words().alias("words"), label.alias("label"))
         vocabulary = CountVectorizer(
-            inputCol="words", outputCol="features", minDF=2, binary=True, vocabSize=_MAX_VOCABULARY
+            inputCol="words", outputCol="features", minDF=2, binary=True, vocabSize=WORD_BUCKETS
         ).fit(worded)
         if not vocabulary.vocabulary:
             return cls(PipelineModel([]))
@@ -83,5 +87,6 @@ class ImpactModel:
 
 
 def _words() -> Column:
-    """Upper-casing first also equates pairs such as 'ß' and 'SS'."""
-    return F.regexp_extract_all(F.lower(F.upper(or_empty("title"))), F.lit(r"\p{L}+"), 0)
+    """A title's words as features. Upper-casing first also equates pairs such as 'ß' and 'SS'."""
+    words = F.regexp_extract_all(F.lower(F.upper(or_empty("title"))), F.lit(r"\p{L}+"), 0)
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)).cast("string"))

@@ -1,11 +1,12 @@
 """Keyword matching at both dictionary sizes, and the learned impact model."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.operators import news
+from tapehouse.operators import impact, news
 from tapehouse.operators.impact import ImpactModel
 from tapehouse.operators.keywords import AutomatonMatcher, JoinMatcher, build_matcher
 from tapehouse.operators.tagging import KeywordTagger
@@ -105,3 +106,15 @@ def test_a_single_class_is_learned_as_a_constant(spark, label):
     lines = [article(name, "Same words", None, reviewed_impact=label) for name in "abc"]
     examples = frame(spark, "bronze_news", lines)
     assert set(tuples(ImpactModel.train(examples).with_impact(examples), "impact")) == {(label,)}
+
+
+def test_no_training_word_is_dropped_by_rank(spark):
+    spelled = "translate(string(id % 300 * 1000 + n), '0123456789', 'abcdefghij')"
+    examples = spark.range(600).selectExpr(
+        f"array_join(transform(sequence(0, 999), n -> {spelled}), ' ') AS title",
+        "'unknown' AS reviewed_impact",
+    )
+    with mock.patch.object(impact, "LogisticRegression"):
+        vocabulary = ImpactModel.train(examples).pipeline.stages[0]
+    titles = vocabulary.transform(examples.select(F.array_distinct(impact._words()).alias("words")))
+    assert all(len(words) == features.numNonzeros() for words, features in titles.take(300))
