@@ -1,6 +1,7 @@
 """Control and families, by walking the graph one entity at a time."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 from tests.support import read_input
 
@@ -8,9 +9,9 @@ from tests.support import read_input
 def ownership_ultimate_controller(folder):
     parents = {}
     for entity in read_input(folder, "entities"):
-        stakes = defaultdict(float)
+        stakes = defaultdict(Decimal)
         for owner_id, stake in _owners(entity):
-            stakes[owner_id] += stake or 0
+            stakes[owner_id] += Decimal(str(stake or 0))
         stakes.pop(entity["entity_id"], None)
         majorities = sorted((-stake, owner_id) for owner_id, stake in stakes.items() if stake > 50)
         parents[entity["entity_id"]] = majorities[0][1] if majorities else None

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from tapehouse.operators.graphs import connected_components, follow_to_the_top, walk_from_roots
-from tests.support import settings, tuples
+from tapehouse.operators.ownership import ultimate_controllers
+from tests.odd_tables import entity
+from tests.support import frame, settings, tuples
 
 
 def test_a_long_chain_is_followed_to_its_top_beside_a_cycle(spark):
@@ -37,3 +39,10 @@ def test_walks_go_on_through_a_cycle_for_the_given_steps(spark, steps):
     edges = spark.createDataFrame(links, "source string, target string, weight double")
     weights = tuples(walk_from_roots(edges, steps), "weight")
     assert sum(weight for (weight,) in weights) == sum(0.5**step for step in range(steps))
+
+
+def test_tranches_that_add_up_to_exactly_half_are_no_majority(spark):
+    half = [("fund", 17.1), ("fund", 17.8), ("fund", 15.1)]
+    entities = [entity("half", *half), entity("more", *half, ("fund", 1e-9))]
+    controlled = ultimate_controllers(frame(spark, "entities", entities))
+    assert tuples(controlled, "entity_id", "parent_id") == [("half", None), ("more", "fund")]
