@@ -1,7 +1,9 @@
 """Pick elements out of well-nested HTML with regular expressions that run inside the JVM.
 
-An element is passed around as a string: its start tag followed by its content. Attributes are
-expected in double quotes. All repetition is possessive, so odd pages cause no backtracking.
+`prepared` first marks every tag with its depth among the tags of its name: `<div@0>...</div@0>`.
+An element then ends at the next end tag with the same mark, however deeply it nests. It is passed
+around as a string: its start tag followed by its content. Attributes are expected in double
+quotes. All repetition is possessive, so odd pages cause no backtracking.
 """
 
 from __future__ import annotations
@@ -9,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapehouse.functions.evaluation import let
 from tapehouse.functions.text import strip
 
 # HTML entities in decoding order: the ampersand comes last, so nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\xa0", "&amp;": "&"}
 
-# How deeply an element may nest others of its own name. Other names do not count.
-_SAME_NAME_DEPTH = 16
-
 _VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _NAME_END = r"(?![\w-])"
 _TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
 _ANY_TAG = rf"</?[a-zA-Z!]{_TAG_REST}"
+_NAME = r"[a-z][\w-]*+"
+_PAIRED_TAG = rf"</?(?!(?:{_VOID_NAMES}){_NAME_END}){_NAME}{_TAG_REST}(?<!/>)"
 
 
 def selector(names: str, css_class: str | None = None, href: str | None = None) -> str:
@@ -41,23 +43,45 @@ LINK = selector("a", href="")
 
 
 def _element(group: str) -> str:
-    """Any element that can have content, up to its end tag; `group` captures its name."""
-    name = rf"\k<{group}>{_NAME_END}"
-    flat = f"[^<]++|<(?!/?{name})"
-    content = f"(?:{flat})*+"
-    for _ in range(_SAME_NAME_DEPTH):
-        content = f"(?:{flat}|<{name}{content}</)*+"
-    start_tag = rf"<(?!(?:{_VOID_NAMES}){_NAME_END})(?<{group}>[a-z][\w-]*+){_TAG_REST}(?<!/>)"
-    return start_tag + content
+    """Any element that can have content, up to its end tag; `group` captures its name and mark."""
+    start_tag = rf"<(?<{group}>{_NAME}@-?\d++){_TAG_REST}"
+    return rf"{start_tag}(?:[^<]++|<(?!/\k<{group}>{_NAME_END}))*+"
 
 
 def _matching(selectors: tuple[str, ...]) -> str:
     return f"(?=(?:{'|'.join(selectors)})){_element('name')}"
 
 
-def visible(page: Column | str) -> Column:
-    """The page without comments, scripts and styles."""
-    return F.regexp_replace(page, r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)", "")
+def prepared(page: Column | str) -> Column:
+    """The page without comments, scripts and styles, and with the depth of every tag marked."""
+    shown = F.regexp_replace(page, r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)", "")
+    up_to_next = f"(?i){_PAIRED_TAG}(?:[^<]++|(?!{_PAIRED_TAG})(?:{_ANY_TAG}|<))*+"
+    tags = F.transform(F.regexp_extract_all(shown, F.lit(up_to_next), 0), _tag)
+    return F.array_join(let(F.sort_array(tags), _marked_in_page_order), "")
+
+
+def _tag(piece: Column, place: Column) -> Column:
+    """A tag with the text that follows it, in a struct that sorts by name and then by place."""
+    name = F.lower(F.regexp_extract(piece, r"[\w-]+", 0))
+    return F.struct(name.alias("name"), place.alias("place"), piece.alias("piece"))
+
+
+def _marked_in_page_order(by_name: Column) -> Column:
+    """A tag's depth is the start tags before it less the end tags, which two ranks tell."""
+    ranked = F.transform(by_name, lambda tag, rank: tag.withField("rank", rank))
+
+    def marked(closing: bool) -> Column:
+        def mark(tag: Column, alike_before: Column) -> Column:
+            surplus = 2 * alike_before - tag["rank"]
+            depth = -surplus - 1 if closing else surplus
+            after_name = F.length(tag["name"]) + (3 if closing else 2)
+            piece = F.overlay(tag["piece"], F.concat(F.lit("@"), depth), after_name, 0)
+            return F.struct(tag["place"], piece.alias("piece"))
+
+        alike = F.filter(ranked, lambda tag: tag["piece"].startswith("</") == closing)
+        return F.transform(alike, mark)
+
+    return F.sort_array(F.concat(marked(False), marked(True)))["piece"]
 
 
 def elements(html: Column | str, *selectors: str) -> Column:
@@ -96,11 +120,12 @@ def children(element: Column | str, wanted: str) -> Column:
 def number_links(html: Column, attribute_name: str) -> Column:
     """Give every link an attribute that holds its place on the page, from 0."""
 
-    def reopened(piece: Column, index: Column) -> Column:
-        start = F.format_string(f'<a {attribute_name}="%d"', index - 1)
-        return F.when(index == 0, piece).otherwise(F.concat(start, piece))
+    def numbered(piece: Column, index: Column) -> Column:
+        place = F.format_string(f' {attribute_name}="%d"', index - 1)
+        return F.when(index == 0, piece).otherwise(F.concat(place, piece))
 
-    return F.array_join(F.transform(F.split(html, r"<[aA](?=\s)"), reopened), "")
+    after_link_name = r"(?=\s)(?<=\d)(?<=<[aA]@-?\d{1,10})"
+    return F.array_join(F.transform(F.split(html, after_link_name), numbered), "")
 
 
 def attribute(element: Column | str, name: str) -> Column:

@@ -1,31 +1,68 @@
 """Typed access to loosely typed JSON through Spark's VARIANT type.
 
 Providers send a number in one response and "n/a" in the next. A variant keeps each value's JSON
-type, so one odd field becomes a null without costing the rest of the record.
+type, so one odd field becomes a null without costing the rest of the record. One variant holds
+128 MiB at most, so lists that grow are read with `document`, as one variant per record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+from tapehouse.functions.evaluation import let, once
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+# No JSON text this short can outgrow a variant.
+_ALWAYS_FITS_BYTES = 2**23
 
-def parse_document(body: Column) -> Column:
-    """A generator of one variant if the whole text is valid JSON, and of one null otherwise.
 
-    Spark's parser stops after the first value and would accept trailing junk, so the text is
-    parsed as the first of two array elements. Being a generator, the parse runs once per row;
-    a plain expression would be copied into every filter that Spark pushes beneath it.
+def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column of parsed JSON that is computed once per row.
+
+    JSON may repeat a key, and the last value wins. Spark only offers that as a session setting,
+    which it reads when the query runs, so the setting is switched on and stays on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    return F.explode(
-        F.transform(
-            F.array(wrapped),
-            lambda pair: F.when(text(pair, "$[1]") == _END_MARK, child(pair, "$[0]")),
-        )
-    )
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, once(parsed))
+
+
+def document(body: Column | str, shape: str) -> Column:
+    """A JSON text read as the SQL type `shape`; null if it is invalid or has another shape.
+
+    Spark's parser stops after the first value and would accept trailing junk, so the text is read
+    as one field of an object that has to be closed properly.
+    """
+    fields_around = f"doc {shape}, closed boolean, broken string"
+    return let(_enclosed(body, fields_around), lambda read: F.when(_is_whole(read), read["doc"]))
+
+
+def records(body: Column | str, field: str | None = None) -> Column:
+    """One variant per element of a JSON array, which is the whole text or the `field` of it."""
+    if field is None:
+        return document(body, "array<variant>")
+    return document(body, f"struct<{field}: array<variant>>")[field]
+
+
+def record(body: Column) -> Column:
+    """A whole JSON text as one variant, or null if it is invalid. One too large is an error."""
+    is_large = F.octet_length(body) > _ALWAYS_FITS_BYTES
+    is_valid = _is_whole(_enclosed(body, "closed boolean, broken string"))
+    refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
+    return F.coalesce(document(body, "variant"), F.when(is_large & is_valid, refusal))
+
+
+def _enclosed(body: Column | str, schema: str) -> Column:
+    enclosed = F.concat(F.lit('{"doc":'), body, F.lit(',"closed":true}'))
+    return F.from_json(enclosed, schema, _STRICT_JSON)
+
+
+def _is_whole(read: Column) -> Column:
+    return read["closed"] & read["broken"].isNull()
 
 
 def child(node: Column | str, path: str) -> Column:

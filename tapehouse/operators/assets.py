@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
-from tapehouse.operators.payloads import documents, each
+from tapehouse.operators.payloads import listed
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,14 @@ CATEGORIES = {
 
 def features(payloads: DataFrame) -> DataFrame:
     """Every feature of every layer, point or line, with its [lon, lat] pairs as `points`."""
-    layers = documents(payloads, "geo_layer").withColumnRenamed("subject", "layer")
+    found = listed(payloads, "geo_layer", variants.records("body", "features"), "feature")
     shape = variants.text("feature", "$.geometry.type")
     point = F.try_variant_get("feature", "$.geometry.coordinates", "array<double>")
     line = F.try_variant_get("feature", "$.geometry.coordinates", "array<array<double>>")
     points = F.when((shape == "Point") & point.isNotNull(), F.array(point)).otherwise(line)
     size_class = _by_layer({layer: scale.size_class() for layer, scale in SIZE_SCALES.items()})
     category = _by_layer({layer: choice.category() for layer, choice in CATEGORIES.items()})
-    return each(layers, variants.items("doc", "$.features"), "feature").select(
+    return found.withColumnRenamed("subject", "layer").select(
         "payload_id",
         "position",
         "layer",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
 from tapehouse.functions.dates import leading_day
+from tapehouse.functions.evaluation import let
 from tapehouse.functions.text import (
     WORD_CHARACTER,
     absolute_unless_http,
@@ -16,7 +17,7 @@ from tapehouse.functions.text import (
     contains_any,
 )
 from tapehouse.operators.lookups import contains_term, terms
-from tapehouse.operators.payloads import documents, each, of_kind
+from tapehouse.operators.payloads import each, listed, of_kind
 from tapehouse.operators.ranking import keep_first, number_rows
 
 ANNUAL_DOC_TYPE = "annual_ifrs"
@@ -32,12 +33,10 @@ QUEUE_ORDER = ["ticker", "fiscal_year", "report_id"]
 
 def reports_in_filings(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """One audited annual report per issuer and fiscal year from the exchange's filing lists."""
-    results = variants.items("doc", "$.results")
-    listed = F.coalesce(
-        variants.items("doc"), F.when(F.size(results) > 0, results), variants.items("doc", "$.data")
-    )
+    bare, results, data = (variants.records("body", field) for field in (None, "results", "data"))
+    filings = F.coalesce(bare, let(results, lambda found: F.when(F.size(found) > 0, found)), data)
     own_statements = (
-        each(documents(payloads, "filings"), listed, "filing")
+        listed(payloads, "filings", filings, "filing")
         .withColumn("link", variants.text("filing", "$.link"))
         .where(variants.text("filing", "$.org_code") == F.col("subject"))
         .where(variants.number("filing", "$.category_id") == STATEMENTS_CATEGORY)
@@ -93,8 +92,8 @@ def reports_on_issuer_pages(
 
 def flag_unlisted(found: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `inserted`: whether the catalog lacks the report."""
-    listed = catalog.select("report_id", F.lit(False).alias("inserted"))
-    return found.join(listed, "report_id", "left").fillna({"inserted": True})
+    known = catalog.select("report_id", F.lit(False).alias("inserted"))
+    return found.join(known, "report_id", "left").fillna({"inserted": True})
 
 
 def as_catalog_rows(found: DataFrame, indexed_at: datetime) -> DataFrame:

@@ -25,7 +25,7 @@ from tapehouse.functions.text import (
     collapse_spaces,
     or_empty,
 )
-from tapehouse.operators.payloads import documents, each, of_kind, pages
+from tapehouse.operators.payloads import each, listed, of_kind, pages
 from tapehouse.operators.ranking import keep_first
 
 # Russian month names as they are written in dates, January to December.
@@ -54,20 +54,35 @@ MESSAGE_DESCRIPTION_LENGTH = 500
 ORIGIN = ["payload_id", "position"]
 
 _RSS_SCHEMA = """
-    channel array<struct<item: array<struct<
+    rss array<struct<channel: array<struct<item: array<struct<
         title: array<string>, link: array<string>,
         pubDate: array<string>, description: array<string>
-    >>>>
+    >>>>>>,
+    closed boolean
 """
-_RSS_END = r"(?s)</rss\s*>(?:\s|<!--.*?-->)*+\z"
+# What XML allows around the root element: white space, comments and processing instructions.
+_XML_MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
+_XML_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
+_RSS_START = rf"(?s)\A\x{{FEFF}}?({_XML_MISC}(?:{_XML_DOCTYPE}{_XML_MISC})?)(?=<rss[\s>])"
+_RSS_END = rf"(?s)</rss\s*>{_XML_MISC}\z"
 
 
 def rss_articles(payloads: DataFrame) -> DataFrame:
-    """The items of per-ticker RSS feeds. An article listed for two tickers keeps the earlier."""
+    """The items of per-ticker RSS feeds. An article listed for two tickers keeps the earlier.
+
+    Spark's XML reader stops at the end of the root element. So a feed is put inside another root,
+    which makes the reader check all of it, and must prove to be the only element there.
+    """
     as_written = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
-    # Spark's XML reader stops at the end of the root element and would overlook junk after it.
-    feeds = of_kind(payloads, "rss").where(F.col("body").rlike(_RSS_END))
-    channels = F.from_xml("body", _RSS_SCHEMA, as_written)["channel"]
+    opened = F.regexp_replace("body", _RSS_START, "$1<payload>")
+    enclosed = F.concat(opened, F.lit("<closed>true</closed></payload>"))
+    feeds = (
+        of_kind(payloads, "rss")
+        .where(F.col("body").rlike(_RSS_START) & F.col("body").rlike(_RSS_END))
+        .withColumn("xml", once(F.from_xml(enclosed, _RSS_SCHEMA, as_written)))
+        .where(F.col("xml.closed") & (F.size("xml.rss") == 1))
+    )
+    channels = F.get("xml.rss", 0)["channel"]
     items = each(feeds, F.flatten(F.array_compact(channels["item"])), "item")
     link = F.get("item.link", 0)
     columns = {
@@ -180,7 +195,7 @@ def legal_acts(payloads: DataFrame) -> DataFrame:
 
 def channel_articles(payloads: DataFrame, history: bool = False) -> DataFrame:
     """Chat messages posted on the run date by the local clock, or with `history` on any day."""
-    messages = each(documents(payloads, "channel"), variants.items("doc"), "message").withColumns(
+    messages = listed(payloads, "channel", variants.records("body"), "message").withColumns(
         {
             "id": variants.text("message", "$.id"),
             "text": variants.text("message", "$.message"),

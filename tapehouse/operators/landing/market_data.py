@@ -9,7 +9,7 @@ from tapehouse.functions import markup, variants
 from tapehouse.functions.dates import epoch_day, leading_day
 from tapehouse.functions.text import or_empty
 from tapehouse.operators.lookups import labels
-from tapehouse.operators.payloads import documents, each, pages
+from tapehouse.operators.payloads import documents, each, listed, pages
 
 # The columns of a bar, by their names in the local exchange's chart responses.
 CHART_ARRAYS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
@@ -29,10 +29,11 @@ BASE_RATE = {"country": "KZ", "indicator_code": "NBK.BASE.RATE", "indicator_name
 def local_bars(payloads: DataFrame) -> DataFrame:
     """One bar per time in each chart response. A response with a short array is dropped whole."""
     arrays = {"time": "t", **CHART_ARRAYS}
+    lists = ", ".join(f"{key}: array<variant>" for key in arrays.values())
     charts = (
-        documents(payloads, "chart")
-        .where(variants.text("doc", "$.s") == "ok")
-        .withColumns({name: variants.items("doc", f"$.{key}") for name, key in arrays.items()})
+        documents(payloads, "chart", variants.document("body", f"struct<s: string, {lists}>"))
+        .where(F.col("doc.s") == "ok")
+        .withColumns({name: F.col("doc")[key] for name, key in arrays.items()})
     )
     shortest = F.least(*[F.zeroifnull(F.array_size(name)) for name in CHART_ARRAYS])
     times = F.array_size("time")
@@ -51,16 +52,12 @@ def local_bars(payloads: DataFrame) -> DataFrame:
 
 def global_bars(payloads: DataFrame) -> DataFrame:
     """One bar per ticker and day of each wide download, unless all its cells are empty."""
-    frames = documents(payloads, "quotes").select(
+    shape = "struct<columns: array<array<string>>, index: array<variant>, data: array<variant>>"
+    frames = documents(payloads, "quotes", variants.document("body", shape)).select(
         "payload_id",
         "run_date",
-        F.try_variant_get("doc", "$.columns", "array<array<string>>").alias("heading"),
-        F.inline(
-            F.arrays_zip(
-                variants.items("doc", "$.index").alias("entry"),
-                variants.items("doc", "$.data").alias("row"),
-            )
-        ),
+        F.col("doc.columns").alias("heading"),
+        F.inline(F.arrays_zip(F.col("doc.index").alias("entry"), F.col("doc.data").alias("row"))),
     )
     cells = frames.select(
         "payload_id",
@@ -90,13 +87,14 @@ def global_bars(payloads: DataFrame) -> DataFrame:
 
 def macro_points(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """One point per record of each indicator page, stamped with the indicator's name."""
-    responses = documents(payloads, "macro_page").withColumnRenamed("subject", "indicator_code")
+    page_records = variants.items(variants.record(F.col("body")), "$[1]")
     names = labels(lookups, "indicator", "indicator_code", "indicator_name")
     country = F.when(
         F.isnotnull(variants.fields("record", "$.country")), variants.text("record", "$.country.id")
     ).otherwise(variants.text("record", "$.countryiso3code"))
     return (
-        each(responses, variants.items("doc", "$[1]"), "record")
+        listed(payloads, "macro_page", page_records, "record")
+        .withColumnRenamed("subject", "indicator_code")
         .join(names, "indicator_code", "left")
         .select(
             "payload_id",

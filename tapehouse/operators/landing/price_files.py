@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
 from tapehouse.functions.dates import leading_day
+from tapehouse.functions.evaluation import let
 from tapehouse.functions.text import SPACE
 from tapehouse.sources.schemas import PRICE_FIELDS
 
@@ -19,7 +20,10 @@ NUMBER_FIELDS = (*PRICE_FIELDS, "volume")
 
 
 def files(payloads: DataFrame) -> DataFrame:
-    """The finished price files, with what their path raw/<feed>/... says about them."""
+    """The finished price files, with what their path raw/<feed>/... says about them.
+
+    A file of JSON lines may come in several rows with one `payload_id`.
+    """
     path = F.col("subject")
     name = F.substring_index(path, "/", -1)
     return payloads.where((F.col("kind") == "price_file") & path.endswith(".json")).select(
@@ -41,14 +45,12 @@ def records(price_files: DataFrame) -> DataFrame:
     body = F.col("body")
     is_array = body.startswith("[")
     whole_array = F.when(is_array, _without_nan(body))
-    elements = F.transform(variants.items("array"), lambda element: F.to_json(element))
+    elements = F.transform("array", lambda element: F.to_json(element))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     texts = F.when(is_array, F.coalesce(elements, F.array(body))).otherwise(lines)
-    parsed = (
-        price_files.withColumn("array", variants.parse_document(whole_array))
-        .withColumn("raw", F.explode(texts))
-        .withColumn("record", variants.parse_document(_without_nan(F.col("raw"))))
-    )
+    split = variants.with_document(price_files, "array", variants.records(whole_array))
+    record = let(_without_nan(F.col("raw")), variants.record)
+    parsed = variants.with_document(split.withColumn("raw", F.explode(texts)), "record", record)
     numbers = {name: variants.number("record", f"$.{name}") for name in NUMBER_FIELDS}
     misfits = [
         F.isnull(number) & F.isnotnull(variants.text("record", f"$.{name}"))
@@ -75,7 +77,7 @@ def summary(price_files: DataFrame, checked: DataFrame) -> DataFrame:
         F.min(usable_day).alias("first_date"),
         F.max(usable_day).alias("last_date"),
     )
-    described = price_files.select("payload_id", "feed", "file_date", "is_backfill")
+    described = price_files.select("payload_id", "feed", "file_date", "is_backfill").distinct()
     return described.join(counts, "payload_id", "left").fillna(0, ["records", "corrupt", "usable"])
 
 

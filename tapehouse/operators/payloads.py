@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import markup, variants
 from tapehouse.functions.dates import utc_day, utc_midnight
+from tapehouse.functions.evaluation import once
 
 
 def of_kind(payloads: DataFrame, kind: str) -> DataFrame:
@@ -22,16 +23,20 @@ def fetched_on(payloads: DataFrame, day: date) -> DataFrame:
     return payloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
 
 
-def documents(payloads: DataFrame, kind: str) -> DataFrame:
-    """JSON payloads, with the body parsed into the variant `doc`; null if it is invalid."""
-    parsed = variants.parse_document(F.col("body"))
-    return of_kind(payloads, kind).withColumn("doc", parsed).drop("body")
+def documents(payloads: DataFrame, kind: str, parsed: Column) -> DataFrame:
+    """JSON payloads, with what is `parsed` from their `body` in its place, as `doc`."""
+    return variants.with_document(of_kind(payloads, kind), "doc", parsed).drop("body")
+
+
+def listed(payloads: DataFrame, kind: str, records: Column, name: str) -> DataFrame:
+    """One row for each of the `records` in the JSON payloads, as `name`, with its `position`."""
+    return each(documents(payloads, kind, records), F.col("doc"), name).drop("doc")
 
 
 def pages(payloads: DataFrame, kind: str) -> DataFrame:
     """HTML payloads, with the visible markup as `page` and their address as `page_url`."""
     fetched = of_kind(payloads, kind).withColumnRenamed("url", "page_url")
-    return fetched.withColumn("page", markup.visible("body")).drop("body")
+    return fetched.withColumn("page", once(markup.prepared("body"))).drop("body")
 
 
 def each(rows: DataFrame, array: Column, name: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
+from tapehouse.functions.evaluation import let
 from tapehouse.functions.text import strip
-from tapehouse.operators.payloads import of_kind
+from tapehouse.operators.payloads import documents
 from tapehouse.operators.ranking import keep_first
 
 _FENCE = "```"
@@ -15,9 +16,9 @@ _FENCE = "```"
 
 def parsed_replies(payloads: DataFrame, kind: str) -> DataFrame:
     """The replies of one kind with `doc`, and `is_usable`: it is an object with some field."""
-    parsed = of_kind(payloads, kind).withColumn("doc", variants.parse_document(_unfenced("body")))
+    parsed = documents(payloads, kind, let(_unfenced("body"), variants.record))
     is_usable = F.coalesce(F.size(variants.fields("doc")) > 0, F.lit(False))
-    return parsed.drop("body").withColumn("is_usable", is_usable)
+    return parsed.withColumn("is_usable", is_usable)
 
 
 def usable_replies(payloads: DataFrame, kind: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tapehouse.functions.evaluation import once
 from tapehouse.functions.numbers import band, non_zero
 from tapehouse.functions.text import SPACE, non_empty, or_empty, strip
 from tapehouse.operators.lookups import labels
-from tapehouse.operators.payloads import documents, each, of_kind
+from tapehouse.operators.payloads import listed, of_kind
 from tapehouse.operators.ranking import collect_in_order
 
 # The region whose flights are shown, in degrees north and east.
@@ -39,7 +39,7 @@ def flights(payloads: DataFrame) -> DataFrame:
     def text(field: str) -> Column:
         return variants.text("craft", f"$.{field}")
 
-    sighted = each(documents(payloads, "aircraft"), variants.items("doc", "$.ac"), "craft")
+    sighted = listed(payloads, "aircraft", variants.records("body", "ac"), "craft")
     fix = F.struct(*[number(field).alias(field) for field in ("lat", "lon", "alt_baro")])
     airborne = sighted.withColumn("fix", once(fix)).where(
         F.col("fix.lat").between(*LATITUDES)
@@ -66,7 +66,7 @@ def flights(payloads: DataFrame) -> DataFrame:
 
 def state_vectors(payloads: DataFrame) -> DataFrame:
     """The second provider's positional arrays as named columns, for aircraft with a position."""
-    states = each(documents(payloads, "state_vectors"), variants.items("doc", "$.states"), "state")
+    states = listed(payloads, "state_vectors", variants.records("body", "states"), "state")
     places = {"lat": 6, "lon": 5, "alt": 7, "speed": 9, "heading": 10}
     return states.select(
         *_SIGHTING,
@@ -88,10 +88,10 @@ def vessels(payloads: DataFrame) -> DataFrame:
         own = F.when(~is_zero, non_empty(variants.text("ship", f"$.{field}")))
         return or_empty(F.coalesce(own, variants.text("ship", f"$.{alternative}"))).alias(field)
 
-    listed = F.coalesce(variants.items("doc"), variants.items("doc", "$.vessels"))
+    ships = F.coalesce(variants.records("body"), variants.records("body", "vessels"))
     digits = variants.number("ship", "$.mmsi", "bigint").cast("string")
     return (
-        each(documents(payloads, "vessels"), listed, "ship")
+        listed(payloads, "vessels", ships, "ship")
         .select(
             *_SIGHTING,
             or_empty(F.coalesce(digits, variants.text("ship", "$.mmsi"))).alias("mmsi"),

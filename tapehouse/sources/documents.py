@@ -7,26 +7,49 @@ from pyspark.sql import functions as F
 
 
 def price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in raw/<feed>/ folders anywhere below a folder: JSON lines or JSON arrays."""
-    return _as_payloads(spark, folder, "*.json", "price_file", r".*/(raw/.+)")
+    """The files in raw/<feed>/ folders anywhere below a folder: JSON lines or JSON arrays.
+
+    JSON lines are read in splits and give a row per line, so a file may have any size. An array
+    is only valid as a whole, so it is one row and has to fit into a task's memory.
+    """
+    lines = _texts(spark, folder, "*.json", whole=False)
+    first_character = F.min_by(F.substring("body", 1, 1), "line")
+    beginnings = (
+        lines.where(F.col("split_start") == 0)
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("url")
+        .agg(first_character.alias("first"))
+    )
+    # One path per file at most, like the listing that Spark itself holds.
+    is_array = F.col("url").isin([url for url, _ in beginnings.where("first = '['").collect()])
+    # The line break keeps a line that starts with a bracket from passing for an array file.
+    pieces = lines.where(~is_array).withColumn("body", F.concat(F.lit("\n"), "body"))
+    arrays = _texts(spark, folder, "*.json", whole=True).where(is_array)
+    return _as_payloads(pieces.unionByName(arrays), "price_file", r".*/(raw/.+)")
 
 
 def map_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """The GeoJSON files below a folder, each named after its layer."""
-    return _as_payloads(spark, folder, "*.geojson", "geo_layer", r".*/(.+)\.geojson")
+    """The GeoJSON files below a folder, each named after its layer and read as one row."""
+    layers = _texts(spark, folder, "*.geojson", whole=True)
+    return _as_payloads(layers, "geo_layer", r".*/(.+)\.geojson")
 
 
-def _as_payloads(
-    spark: SparkSession, folder: str, glob: str, kind: str, subject_pattern: str
-) -> DataFrame:
-    """Each file becomes one row, so it has to fit into a task's memory."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
+def _texts(spark: SparkSession, folder: str, glob: str, whole: bool) -> DataFrame:
+    files = spark.read.text(folder, wholetext=whole, pathGlobFilter=glob, recursiveFileLookup=True)
     return files.select(
-        F.xxhash64(path).alias("payload_id"),
-        F.lit(kind).alias("kind"),
-        F.regexp_extract(path, subject_pattern, 1).alias("subject"),
-        path.alias("url"),
+        F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("body"),
     )
+
+
+def _as_payloads(texts: DataFrame, kind: str, subject_pattern: str) -> DataFrame:
+    return texts.select(
+        F.xxhash64("url").alias("payload_id"),
+        F.lit(kind).alias("kind"),
+        F.regexp_extract("url", subject_pattern, 1).alias("subject"),
+        "url",
+        "fetched_at",
+        "body",
+    )

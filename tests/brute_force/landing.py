@@ -10,7 +10,6 @@ from xml.etree import ElementTree
 
 import pandas as pd
 
-from tapehouse.operators.landing.articles import ACT_TYPES, GENITIVE_MONTHS
 from tests.brute_force.common import (
     below,
     dig,
@@ -28,6 +27,10 @@ from tests.brute_force.common import (
 )
 
 LOCAL = timezone(timedelta(hours=5))
+ACT_TYPES = ("постановление", "приказ", "закон", "кодекс")
+GENITIVE_MONTHS = (
+    "января февраля марта апреля мая июня июля августа сентября октября ноября декабря"
+).split()
 
 
 def land_local_prices(folder):

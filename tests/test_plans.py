@@ -34,11 +34,13 @@ def test_ranges_and_grids_need_no_nested_loops(plan_of, name):
     assert not [node for node in ("Cartesian", "NestedLoop", "BatchEvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", ["flights_conform", "vessels_conform", "rail_lines"])
-def test_payloads_are_filtered_in_the_scan_and_parsed_once_without_a_shuffle(plan_of, name):
+@pytest.mark.parametrize(
+    ("name", "shapes"), [("flights_conform", 1), ("vessels_conform", 2), ("rail_lines", 1)]
+)
+def test_payloads_are_filtered_in_the_scan_and_parsed_once_per_shape(plan_of, name, shapes):
     plan = plan_of(name)
     assert "EqualTo(kind," in plan
-    assert (plan.count("parseJson"), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("from_json("), plan.count("Exchange")) == (shapes, 0)
 
 
 @pytest.mark.parametrize(
