@@ -209,6 +209,18 @@ def bootstrap_gold(call: Context) -> Outcome:
     return bootstrap.all_tables(BronzeTables(call.inputs), call.lake, call.inputs, call.tagger())
 
 
+@command("compact", one_of("table", "dim_company", "fact_prices", "news_by_day"))
+def compact(call: Context) -> Outcome:
+    """Rewrite a table with its upserted changes worked in, which makes it quicker to read."""
+    return Outcome(getattr(call.lake, call.options.table).compact())
+
+
+@command("list-superseded")
+def list_superseded(call: Context) -> Outcome:
+    """List the table versions that can be removed once running queries have ended."""
+    return Outcome({"superseded": call.lake.superseded()})
+
+
 @command("setup-reports")
 def setup_reports(call: Context) -> Outcome:
     """Create the report tables that are missing."""
@@ -262,7 +274,7 @@ def train_impact(call: Context) -> Outcome:
 
 @command(
     "stream",
-    one_of("job", "quotes", "companies", "articles", "wire", "late-news", "aircraft"),
+    one_of("job", "quotes", "companies", "articles", "late-news", "aircraft"),
     ("--every", {"help": "an interval such as '30 seconds' (default: catch up and stop)"}),
     IMPACT_MODEL,
 )
@@ -274,7 +286,6 @@ def stream(call: Context) -> Outcome:
         "quotes": lambda: jobs.latest_quotes(landed(PRICES), lake),
         "companies": lambda: jobs.company_history(landed(COMPANIES), lake),
         "articles": lambda: jobs.new_articles(landed(NEWS), lake, call.tagger()),
-        "wire": lambda: jobs.news_wire(landed(NEWS), lake, call.tagger()),
         "late-news": lambda: jobs.late_news(landed(NEWS), lake),
         "aircraft": lambda: jobs.aircraft_positions(polls.stream(), lake),
     }[call.options.job]()

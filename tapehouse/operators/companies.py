@@ -54,24 +54,8 @@ def _last_of_day(profiles: DataFrame) -> DataFrame:
 
 
 def versions(daily: DataFrame) -> DataFrame:
-    """The snapshots that differ from their ticker's previous one, with the days they are valid.
-
-    A ticker has at most one snapshot per day, so its window is bounded by the calendar.
-    """
-    timeline = Window.partitionBy("ticker").orderBy("run_date")
-    tracked = F.struct(*TRACKED)
-    next_opening = F.lead("run_date").over(timeline)
-    validity = {
-        "valid_from": F.col("run_date"),
-        "valid_to": F.coalesce(next_opening, F.lit(END_OF_TIME)),
-        "is_current": next_opening.isNull(),
-    }
-    return (
-        daily.withColumn("_opens", ~tracked.eqNullSafe(F.lag(tracked).over(timeline)))
-        .where("_opens")
-        .withColumns(validity)
-        .drop("_opens", "run_date", "is_stub")
-    )
+    """The snapshots that differ from their ticker's previous one, with the days they are valid."""
+    return _with_validity(daily).where("_opens").drop("_opens", "run_date", "is_stub")
 
 
 def build_dimension(daily: DataFrame) -> DataFrame:
@@ -79,31 +63,56 @@ def build_dimension(daily: DataFrame) -> DataFrame:
     return _with_new_keys(versions(daily), after=F.lit(0))
 
 
-def merge_snapshots(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The dimension after the snapshots of one or more later days.
+def changed_versions(dimension: DataFrame, incoming: DataFrame, first_day: date) -> DataFrame:
+    """The versions that snapshots from `first_day` on open, close, correct or mark `is_removed`.
 
-    Each stored version stands in for the snapshot that opened it. Snapshots that were merged
-    before change nothing, and a corrected one replaces the version it opened that day.
+    For its tickers, `incoming` must hold every day from then to the last one merged. Only their
+    versions that reach that day are read, each standing in for the snapshot that opened it. So
+    snapshots merged before change nothing, and a corrected one replaces the version it opened.
     """
-    stored = dimension.select(
-        "company_key", "ticker", *PROFILE, F.col("valid_from").alias("run_date")
+    reaching = dimension.where(F.col("valid_to") >= first_day).join(incoming, "ticker", "left_semi")
+    stored = reaching.select(
+        "ticker",
+        *PROFILE,
+        F.col("valid_from").alias("run_date"),
+        F.struct(*DIM_COMPANY.names).alias("stored"),
     )
     both = stored.unionByName(incoming.drop("is_stub"), allowMissingColumns=True)
-    has_no_key = F.isnull("company_key")
-    # One shuffle by ticker serves both this aggregation and the windows of `versions`.
+    # One shuffle by ticker serves both this aggregation and the windows that follow.
     daily = (
         both.repartition("ticker")
         .groupBy("ticker", "run_date")
         .agg(
-            F.max("company_key").alias("company_key"),
-            F.max_by(F.struct(*PROFILE), has_no_key).alias("profile"),
+            F.max("stored").alias("stored"),
+            F.max_by(F.struct(*PROFILE), F.isnull("stored")).alias("profile"),
         )
-        .select("company_key", "ticker", "run_date", "profile.*")
+        .select("ticker", "run_date", "profile.*", "stored", "stored.company_key")
     )
-    merged = checkpointed(versions(daily))
+    after = F.when(F.col("_opens"), F.struct(*DIM_COMPANY.names))
+    changes = checkpointed(_with_validity(daily).where(~after.eqNullSafe(F.col("stored"))))
     last_key = dimension.agg(F.zeroifnull(F.max("company_key"))).scalar()
-    opened = _with_new_keys(merged.where(has_no_key), after=last_key)
-    return opened.unionByName(merged.where(~has_no_key))
+    opened = _with_new_keys(changes.where(F.isnull("stored")), after=last_key)
+    revised = changes.where(F.isnotnull("stored")).select(
+        *DIM_COMPANY.names, (~F.col("_opens")).alias("is_removed")
+    )
+    return opened.withColumn("is_removed", F.lit(False)).unionByName(revised)
+
+
+def _with_validity(daily: DataFrame) -> DataFrame:
+    """Add whether each snapshot `_opens` a version, and the days until the next one that does.
+
+    A ticker has at most one snapshot per day, so its window is bounded by the calendar.
+    """
+    by_ticker, tracked = Window.partitionBy("ticker"), F.struct(*TRACKED)
+    opens = ~tracked.eqNullSafe(F.lag(tracked).over(by_ticker.orderBy("run_date")))
+    later = by_ticker.orderBy(F.desc("run_date")).rowsBetween(Window.unboundedPreceding, -1)
+    next_opening = F.min(F.when(F.col("_opens"), F.col("run_date"))).over(later)
+    validity = {
+        "valid_from": F.col("run_date"),
+        "valid_to": F.coalesce(next_opening, F.lit(END_OF_TIME)),
+        "is_current": next_opening.isNull(),
+    }
+    return daily.withColumn("_opens", opens).withColumns(validity)
 
 
 def _with_new_keys(opened: DataFrame, after: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Articles from the six news feeds' pages.
 
-Every parser returns one row per run date and article, with the `payload_id` and `position` it
-came from. An article's id is the MD5 of its address.
+Every parser returns one row per run date and article, with the `ORIGIN` that it came from.
+An article's id is the MD5 of its address.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ EXCHANGE_ARTICLE_PATH = "/news/show/"
 MESSAGE_TITLE_LENGTH = 200
 MESSAGE_DESCRIPTION_LENGTH = 500
 
-ORIGIN = ["payload_id", "position"]
+ORIGIN = ["fetched_at", "payload_id", "position"]
 
 _RSS_SCHEMA = """
     rss array<struct<channel: array<struct<item: array<struct<
@@ -243,7 +243,7 @@ def _one_per_day(
 ) -> DataFrame:
     """Pages overlap, so keep a day's last sighting of an article, or with `F.asc` its first."""
     articles = found.withColumns(columns).withColumn("article_id", F.md5(address))
-    order = [keep(name) for name in ("fetched_at", *ORIGIN)]
+    order = [keep(name) for name in ORIGIN]
     kept = keep_first(articles, ["run_date", "article_id"], order)
     return kept.select("run_date", "article_id", *columns, *ORIGIN)
 

@@ -25,6 +25,8 @@ QUOTE_FIELDS = {
 # How the central bank's base rate is filed among the macro indicators.
 BASE_RATE = {"country": "KZ", "indicator_code": "NBK.BASE.RATE", "indicator_name": "interest_rate"}
 
+_FETCH = ["run_date", "fetched_at"]
+
 
 def local_bars(payloads: DataFrame) -> DataFrame:
     """One bar per time in each chart response. A response with a short array is dropped whole."""
@@ -45,7 +47,7 @@ def local_bars(payloads: DataFrame) -> DataFrame:
         epoch_day(variants.number("bar.time")).alias("date"),
         *[variants.number(f"bar.{name}").alias(name) for name in CHART_ARRAYS],
         F.lit("KZT").alias("currency"),
-        "run_date",
+        *_FETCH,
     )
     return _with_whole_volume(bars)
 
@@ -55,13 +57,13 @@ def global_bars(payloads: DataFrame) -> DataFrame:
     shape = "struct<columns: array<array<string>>, index: array<variant>, data: array<variant>>"
     frames = documents(payloads, "quotes", variants.document("body", shape)).select(
         "payload_id",
-        "run_date",
+        *_FETCH,
         F.col("doc.columns").alias("heading"),
         F.inline(F.arrays_zip(F.col("doc.index").alias("entry"), F.col("doc.data").alias("row"))),
     )
     cells = frames.select(
         "payload_id",
-        "run_date",
+        *_FETCH,
         variants.text("entry").alias("entry"),
         F.explode(F.arrays_zip("heading", variants.items("row").alias("value"))).alias("cell"),
     ).withColumns(
@@ -77,10 +79,10 @@ def global_bars(payloads: DataFrame) -> DataFrame:
     ]
     bars = (
         cells.dropna(subset=["entry", "ticker", "value"])
-        .groupBy("payload_id", "run_date", "entry", "ticker")
+        .groupBy("payload_id", *_FETCH, "entry", "ticker")
         .agg(*values)
         .withColumn("date", leading_day("entry"))
-        .select("payload_id", "ticker", "date", *QUOTE_FIELDS, "run_date")
+        .select("payload_id", "ticker", "date", *QUOTE_FIELDS, *_FETCH)
     )
     return _with_whole_volume(bars)
 
@@ -104,7 +106,7 @@ def macro_points(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
             "indicator_name",
             variants.text("record", "$.date").alias("date"),
             variants.number("record", "$.value").alias("value"),
-            "run_date",
+            *_FETCH,
         )
     )
 
@@ -129,7 +131,7 @@ def policy_rates(payloads: DataFrame) -> DataFrame:
         F.col("subject").alias("date"),
         "value",
         "decision_date",
-        "run_date",
+        *_FETCH,
     )
 
 

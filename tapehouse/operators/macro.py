@@ -36,7 +36,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def points_per_run(clean: DataFrame) -> DataFrame:
     """What each run says about each point: the line that landed last."""
-    return keep_first(clean, ["run_date", *POINT_KEY], [F.desc("line_id")]).drop("line_id")
+    return keep_first(clean, ["run_date", *POINT_KEY], [F.desc("line_id")])
 
 
 def coverage(points: DataFrame) -> DataFrame:

@@ -64,9 +64,31 @@ def first_copies(copies: DataFrame) -> DataFrame:
     return keep_first(copies, ["article_id"], first_landed_first(copies)).drop("line_id", "feed")
 
 
-def newest_copies(stored: DataFrame) -> DataFrame:
-    """One row per article of a table grown by daily appends, which can store an article twice."""
-    return keep_first(stored, ["article_id"], [F.desc("pub_date"), F.desc("run_date")])
+def as_originals(articles: DataFrame) -> DataFrame:
+    """Mark articles for storage as the first copies of their ids."""
+    return articles.withColumn("is_repeat", F.lit(False))
+
+
+def originals(stored: DataFrame) -> DataFrame:
+    """Every stored article as it first landed, without the repeats of daily appends."""
+    return stored.where(~F.col("is_repeat")).drop("is_repeat")
+
+
+def with_original_run(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `original_run`, the run that stored each candidate's first copy, and `is_repeat`."""
+    known = originals(stored).join(candidates, "article_id", "left_semi")
+    runs = known.select("article_id", F.col("run_date").alias("original_run"))
+    is_repeat = F.coalesce(F.col("original_run") < F.col("run_date"), F.lit(False))
+    return candidates.join(runs, "article_id", "left").withColumn("is_repeat", is_repeat)
+
+
+def with_earlier_originals(stored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The stored rows and `earlier` first copies, which make repeats of their ids' other rows."""
+    displaced = earlier.select("article_id", F.lit(True).alias("is_displaced"))
+    marked = stored.join(displaced, "article_id", "left").withColumn(
+        "is_repeat", F.coalesce("is_displaced", "is_repeat")
+    )
+    return marked.select(stored.columns).union(earlier.select(stored.columns))
 
 
 def not_stored_recently(candidates: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
@@ -81,13 +103,7 @@ def not_stored_recently(candidates: DataFrame, stored: DataFrame, run_date: date
 def appended_on(stored: DataFrame, run_date: date) -> DataFrame:
     """The articles that one run stored, and `was_stored`: whether an earlier run had them too."""
     appended = stored.where(F.col("run_date") == F.lit(run_date))
-    known = (
-        stored.where(F.col("run_date") < F.lit(run_date))
-        .join(appended, "article_id", "left_semi")
-        .select("article_id", F.lit(True).alias("was_stored"))
-        .distinct()
-    )
-    return appended.join(known, "article_id", "left").fillna({"was_stored": False})
+    return appended.withColumnRenamed("is_repeat", "was_stored")
 
 
 def mentions(articles: DataFrame) -> DataFrame:

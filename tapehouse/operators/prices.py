@@ -40,12 +40,12 @@ def calendar_lines(lines: DataFrame) -> DataFrame:
 
 def bars_per_run(clean: DataFrame) -> DataFrame:
     """What each run says about each bar: the line that landed last."""
-    return keep_first(clean, ["run_date", *BAR_KEY], [F.desc("line_id")]).drop("line_id")
+    return keep_first(clean, ["run_date", *BAR_KEY], [F.desc("line_id")])
 
 
 def latest_revisions(bars: DataFrame) -> DataFrame:
     """One bar per ticker and day, from clean lines or silver rows: the one that landed last."""
-    return keep_first(bars, BAR_KEY, last_landed_first(bars)).drop("line_id")
+    return keep_first(bars, BAR_KEY, last_landed_first(bars))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
@@ -53,38 +53,54 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return keep_first(bars, ["ticker"], [F.desc("date"), *last_landed_first(bars)]).drop("line_id")
 
 
-def as_facts(bars: DataFrame, calendar: DataFrame, bucket_count: int) -> DataFrame:
-    """The bars inside the calendar, with their date key and the partition they are stored in.
+def as_facts(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The bars inside the calendar, with their date key and the month they are stored under.
 
     A calendar has one row per day, so it is always small enough to broadcast.
     """
-    layout = {
-        "month_key": month_key("date"),
-        "ticker_bucket": F.pmod(F.hash("ticker"), F.lit(bucket_count)),
-        "bucket_count": F.lit(bucket_count),
-    }
     keyed = bars.join(F.broadcast(calendar.select("date", "date_key")), "date")
-    return keyed.withColumns(layout).select(FACT_PRICES.names)
+    return keyed.withColumn("month_key", month_key("date")).select(FACT_PRICES.names)
 
 
 def outside_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The bars that `with_date_keys` leaves out."""
-    return bars.join(F.broadcast(calendar.select("date")), "date", "left_anti")
+    """The bars that `as_facts` leaves out. As a range, the test lets a scan skip most files."""
+    first, last = calendar.agg(F.min("date"), F.max("date")).first()
+    return bars.where(~F.col("date").between(first, last))
+
+
+def in_months_of(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored facts of just those months in which a `date` of `days` falls."""
+    months = days.agg(F.collect_set(month_key("date"))).first()[0]
+    return facts.where(F.col("month_key").isin(months))
 
 
 def compare_with_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Mark each incoming bar as inserted, updated or unchanged, beside the close stored so far."""
-    before = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
-    action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.col("stored").eqNullSafe(F.struct(*BAR_VALUES)), "unchanged")
-        .otherwise("updated")
+    """Mark each incoming bar as inserted, updated or unchanged, beside the close stored so far.
+
+    It `supersedes` the stored bar unless that is from a later run, or is the very same.
+    """
+    before = stored.join(incoming, BAR_KEY, "left_semi").select(
+        *BAR_KEY, F.struct(*BAR_VALUES).alias("stored"), F.col("run_date").alias("stored_run")
     )
+    is_same = F.col("stored").eqNullSafe(F.struct(*BAR_VALUES))
+    action = F.when(F.isnull("stored"), "inserted").when(is_same, "unchanged").otherwise("updated")
+    runs_ahead = F.coalesce(F.datediff("run_date", "stored_run"), F.lit(1))
     return incoming.join(before, BAR_KEY, "left").select(
-        *incoming.columns, action.alias("action"), F.col("stored.close").alias("stored_close")
+        *incoming.columns,
+        action.alias("action"),
+        F.col("stored.close").alias("stored_close"),
+        ((runs_ahead > 0) | (runs_ahead == 0) & ~is_same).alias("supersedes"),
     )
 
 
+def newer_than_latest(incoming: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each ticker's newest incoming bar, unless `latest` has a later day or a later run of it."""
+    age = F.struct("date", "run_date")
+    known = latest.select("ticker", age.alias("known"))
+    newest = latest_bars(incoming).join(known, "ticker", "left")
+    return newest.where(F.isnull("known") | (age >= F.col("known")))
+
+
 def day_change() -> Column:
     """A bar's move from open to close, in percent."""
     return percent_change(F.col("open"), F.col("close"))

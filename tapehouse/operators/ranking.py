@@ -25,12 +25,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def last_landed_first(rows: DataFrame) -> Order:
-    """The order of revisions: the latest run first and, for bronze lines, its last line first.
-
-    Silver rows have no line numbers; there a run's daily row comes before its history row.
-    """
-    directions = {"run_date": F.desc, "line_id": F.desc, "is_backfill": F.asc}
-    return [direction(name) for name, direction in directions.items() if name in rows.columns]
+    """The order of revisions: the latest run first and, where lines are known, its last line."""
+    return [F.desc(name) for name in first_landed_first(rows)]
 
 
 def first_landed_first(rows: DataFrame) -> Order:

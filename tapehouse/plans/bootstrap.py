@@ -31,6 +31,7 @@ def all_tables(bronze: Bronze, lake: Lakehouse, inputs: Inputs, tagger: Tagger)
 def dim_company(bronze: Bronze, lake: Lakehouse, ticker_book: DataFrame) -> Outcome:
     """Write the company history."""
     snapshots = companies.snapshots_with_stubs(bronze.lines(COMPANIES), ticker_book)
+    lake.merged_company_days.add(bronze.run_dates(COMPANIES))
     return finished("dim_company", lake.dim_company.replace(companies.build_dimension(snapshots)))
 
 
@@ -49,4 +50,4 @@ def macro_tables(bronze: Bronze, lake: Lakehouse, lookups: DataFrame) -> Outcome
 def news_articles(bronze: Bronze, lake: Lakehouse, tagger: Tagger) -> Outcome:
     """Write the articles, tagging only the first copy of each."""
     articles = tagger(news.first_copies(news.clean_lines(bronze.lines(NEWS))))
-    return finished("news_articles", lake.news_articles.replace(articles))
+    return finished("news_articles", lake.news_articles.replace(news.as_originals(articles)))

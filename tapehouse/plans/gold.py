@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,10 @@ from pyspark.sql import functions as F
 from tapehouse.operators import calendar, companies, macro, news, prices
 from tapehouse.operators.ranking import keep_first
 from tapehouse.plans.outcome import Outcome, finished
+from tapehouse.sources.bronze import COMPANIES
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
-
-# Price facts are partitioned by month and by a hash of the ticker. Feeds resend old bars of single
-# tickers, and by month alone that would have every daily run rewrite the whole history.
-TICKERS_PER_BUCKET = 25_000
-MAX_BUCKETS = 1_024
+from tapehouse.sources.tables import materialized
 
 
 def rebuild_dim_date(
@@ -40,16 +39,39 @@ def rebuild_fact_macro(lake: Lakehouse) -> Outcome:
 def rebuild_dim_company(lake: Lakehouse) -> Outcome:
     """Write the whole company history from all daily snapshots."""
     history = companies.build_dimension(lake.silver_companies.read())
+    lake.merged_company_days.add(map(date.fromisoformat, lake.silver_companies.partitions()))
     return finished("dim_company", lake.dim_company.replace(history))
 
 
 def merge_dim_company(lake: Lakehouse, run_date: date) -> Outcome:
-    """Merge one day's profiles into the stored history."""
+    """Merge one day's profiles into the stored history. It may be a day that was missed."""
     incoming = lake.silver_companies.read_partition(run_date).where(~F.col("is_stub"))
-    metrics = lake.dim_company.replace(
-        companies.merge_snapshots(lake.dim_company.read(), incoming),
-        opened=F.count_if(F.col("valid_from") == F.lit(run_date)),
-        expired=F.count_if(F.col("valid_to") == F.lit(run_date)),
+    has_run = lake.silver_companies.partition(run_date).exists()
+    return merge_company_snapshots(lake, incoming, [run_date] if has_run else [])
+
+
+def merge_company_snapshots(lake: Lakehouse, incoming: DataFrame, days: Collection[date]) -> Outcome:
+    """Merge the snapshots of whole `days`, writing only the versions that change.
+
+    The history does not hold days on which nothing changed. So if later days were merged already,
+    they are merged again for these tickers, and the job fails if they cannot be read any more.
+    """
+    if not days:
+        return finished("dim_company", {"rows": 0, "opened": 0, "expired": 0})
+    later = {day for day in lake.merged_company_days.read() if day > min(days)} - set(days)
+    if later:
+        replayed = _company_snapshots(lake, later).join(incoming, "ticker", "left_semi")
+        incoming = incoming.unionByName(replayed)
+    if lake.dim_company.exists():
+        changes = companies.changed_versions(lake.dim_company.read(), incoming, min(days))
+    else:
+        changes = companies.build_dimension(incoming)
+    # Noted first: after a stop, a day too many in the log is only merged once more.
+    lake.merged_company_days.add(days)
+    metrics = lake.dim_company.upsert(
+        changes,
+        opened=F.count_if(F.col("valid_from").isin(*days)),
+        expired=F.count_if(F.col("valid_to").isin(*days)),
     )
     return finished("dim_company", metrics)
 
@@ -58,45 +80,38 @@ def rebuild_fact_prices(lake: Lakehouse, bars: DataFrame | None = None) -> Outco
     """Write the latest revision of every bar in silver, or in `bars` if these are given."""
     bars = lake.silver_prices.read() if bars is None else bars
     days = _calendar(lake)
-    set_aside = lake.quarantined_bars.replace(
-        prices.latest_revisions(prices.outside_calendar(bars, days))
-    )
-    facts = prices.as_facts(prices.latest_revisions(bars), days, _buckets_needed(bars))
-    metrics = lake.fact_prices.replace(facts)
-    return finished("fact_prices", {**metrics, "quarantined": set_aside["rows"]})
+    set_aside = rebuild_quarantine(lake, bars).metrics["rows"]
+    metrics = lake.fact_prices.replace(prices.as_facts(prices.latest_revisions(bars), days))
+    lake.latest_bars.replace(prices.latest_bars(lake.fact_prices.read()))
+    return finished("fact_prices", {**metrics, "quarantined": set_aside})
+
+
+def rebuild_quarantine(lake: Lakehouse, bars: DataFrame) -> Outcome:
+    """Set aside the latest revision of every bar whose day the calendar does not hold."""
+    outside = prices.latest_revisions(prices.outside_calendar(bars, _calendar(lake)))
+    return finished("quarantined_bars", lake.quarantined_bars.replace(outside))
 
 
 def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
-    """Add one run's bars to the facts, rewriting only the partitions they fall in.
+    """Add one run's daily bars to the facts, writing no more rows than the run brought.
 
     The outcome's rows tell for each bar whether it was inserted, updated or unchanged. Repeating
     an old run never undoes what a later one revised.
     """
-    bars = checkpointed(prices.latest_revisions(lake.silver_prices.read_partition(run_date)))
+    # Silver holds each bar once per run and kind of load.
+    bars = lake.silver_prices.read_partition(run_date).where(~F.col("is_backfill"))
     days = _calendar(lake)
     outside = prices.outside_calendar(bars, days)
     quarantined = outside.count()
     if quarantined:
         lake.quarantined_bars.replace(_upserted(lake.quarantined_bars.read(), outside))
 
-    lake.fact_prices.finish_rewrites()
-    facts = lake.fact_prices.read()
-    # The number of buckets stays as it is until the next rebuild.
-    layout = facts.select("bucket_count").first()
-    incoming = prices.as_facts(bars, days, layout.bucket_count if layout else _buckets_needed(bars))
-    # At most one count per calendar month and bucket comes back.
-    partition = F.col("month_key") * MAX_BUCKETS + F.col("ticker_bucket")
-    touched = dict(incoming.groupBy(partition).count().collect())
-
-    stored = facts.where(partition.isin(list(touched)))
-    changes = checkpointed(prices.compare_with_stored(incoming, stored))
-    if touched:
-        lake.fact_prices.rewrite_partitions(_upserted(stored, incoming))
-    metrics = {
-        "rows": sum(touched.values()),
-        "partitions": len(touched),
-        "quarantined": quarantined,
-    }
+    incoming = prices.as_facts(bars, days)
+    stored = prices.in_months_of(lake.fact_prices.read(), bars)
+    changes, counts = materialized(prices.compare_with_stored(incoming, stored))
+    written = lake.fact_prices.upsert(changes.where("supersedes"))["rows"]
+    lake.latest_bars.upsert(prices.newer_than_latest(changes, lake.latest_bars.read()))
+    metrics = {"rows": counts["rows"], "written": written, "quarantined": quarantined}
     return finished("fact_prices", metrics, changes)
 
 
@@ -105,14 +120,24 @@ def rebuild_news(lake: Lakehouse) -> Outcome:
     copies = lake.silver_news.read()
     if copies.isEmpty():
         return finished("news_articles", {"rows": 0})
-    return finished("news_articles", lake.news_articles.replace(news.first_copies(copies)))
+    articles = news.as_originals(news.first_copies(copies))
+    return finished("news_articles", lake.news_articles.replace(articles))
 
 
 def append_news(lake: Lakehouse, run_date: date) -> Outcome:
-    """Append one run's articles, except those stored with a recent publication date."""
-    candidates = lake.silver_news.read_partition(run_date)
+    """Append one run's articles, except those stored with a recent publication date.
+
+    A copy of an older article is stored as a repeat, which readers skip. Only a missed day that
+    brings earlier copies than the stored ones has the table rewritten, to put those first.
+    """
+    landed = lake.silver_news.read_partition(run_date)
+    candidates = checkpointed(news.with_original_run(landed, lake.news_articles.read()))
+    earlier = candidates.where(F.col("run_date") < F.col("original_run"))
+    if put_first := earlier.count():
+        lake.news_articles.replace(news.with_earlier_originals(lake.news_articles.read(), earlier))
     new = news.not_stored_recently(candidates, lake.news_articles.read(), run_date)
-    return finished("news_articles", lake.news_articles.append_if_any(new))
+    appended = lake.news_articles.append_if_any(new)["rows"]
+    return finished("news_articles", {"rows": put_first + appended})
 
 
 def _calendar(lake: Lakehouse) -> DataFrame:
@@ -121,13 +146,23 @@ def _calendar(lake: Lakehouse) -> DataFrame:
     return lake.dim_date.read()
 
 
-def _buckets_needed(bars: DataFrame) -> int:
-    tickers = bars.agg(F.approx_count_distinct("ticker")).first()[0]
-    return min(tickers // TICKERS_PER_BUCKET + 1, MAX_BUCKETS)
+def _company_snapshots(lake: Lakehouse, days: set[date]) -> DataFrame:
+    """The snapshots of some days: from silver where it has them, else from the landing zone."""
+    unloaded = days - set(map(date.fromisoformat, lake.silver_companies.partitions()))
+    if lost := unloaded - set(lake.bronze.run_dates(COMPANIES)):
+        raise ValueError(
+            f"The profiles of {min(lost)} were merged already and are in neither silver nor the "
+            "landing zone, so no earlier day can be merged. Land them again, or run a backfill."
+        )
+    loaded = lake.silver_companies.read().where(F.col("run_date").isin(*days))
+    if not unloaded:
+        return loaded
+    lines = reduce(DataFrame.union, (lake.bronze.lines(COMPANIES, day) for day in unloaded))
+    return loaded.unionByName(companies.snapshots(lines))
 
 
 def _upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False))
+    both = stored.withColumn("is_stored", F.lit(True)).union(
+        incoming.select(*stored.columns, F.lit(False))
     )
     return keep_first(both, prices.BAR_KEY, [F.desc("run_date"), "is_stored"])

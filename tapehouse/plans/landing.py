@@ -30,7 +30,7 @@ def land(lake: Lakehouse, dataset: Dataset, feed: str, records: DataFrame) -> Ou
     """File one feed's records by run date."""
     metrics = {"rows": _file(lake, dataset, feed, records)}
     filed = lake.bronze.records(dataset, records.schema, feed=feed).select(records.columns)
-    return finished(f"{dataset.name}/{feed}", metrics, filed)
+    return finished(f"{dataset.name}/{feed}", metrics, filed.drop("fetched_at"))
 
 
 def land_market_data(lake: Lakehouse, payloads: DataFrame, lookups: DataFrame) -> Outcome:

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from tapehouse.operators import companies, macro, news, prices
 from tapehouse.operators.tagging import Tagger
 from tapehouse.plans.outcome import Outcome, finished
-from tapehouse.sources.bronze import COMPANIES, MACRO, NEWS, PRICES, Bronze, Load
+from tapehouse.sources.bronze import (
+    COMPANIES,
+    MACRO,
+    NEWS,
+    PRICES,
+    Bronze,
+    Load,
+    with_stored_line_id,
+)
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import observed
 
@@ -54,7 +62,8 @@ def load_macro(
 ) -> Outcome:
     """Store each run's macro points: the daily ones, the history, or with `load` None both."""
     points = macro.points_per_run(macro.clean_lines(bronze.lines(MACRO, run_date, load)))
-    return finished("silver_macro", lake.silver_macro.replace_partitions(points))
+    metrics = lake.silver_macro.replace_partitions(with_stored_line_id(points))
+    return finished("silver_macro", metrics)
 
 
 def load_news(
@@ -88,7 +97,7 @@ def _store_prices(
     counted, read = observed(lines)
     clean, accepted = observed(prices.clean_lines(counted))
     metrics = lake.silver_prices.replace_partitions(
-        deduplicate(clean), first_date=F.min("date"), last_date=F.max("date")
+        with_stored_line_id(deduplicate(clean)), first_date=F.min("date"), last_date=F.max("date")
     )
     # When no line is accepted, Spark prunes the empty branch together with its counters.
     rejected = read.get["rows"] - accepted.get["rows"] if metrics["rows"] else lines.count()

@@ -12,7 +12,6 @@ from tapehouse.plans import bootstrap, gold, silver
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
 
 
 def gold_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def gold_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     silver.load_prices(Views(spark, data_dir).bronze(), lake, load=None)
     gold.rebuild_fact_prices(lake)
-    return lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT)
+    return lake.fact_prices.read().drop("month_key")
 
 
 def gold_fact_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def gold_news(spark: SparkSession, data_dir: str) -> DataFrame:
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     silver.backfill_news(views.bronze(), lake, views.tagger())
     gold.rebuild_news(lake)
-    return lake.news_articles.read()
+    return news.originals(lake.news_articles.read())
 
 
 def gold_news_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,21 @@ from tapehouse.plans import silver
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import NEWS, Load
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.schemas import TAGS
+from tapehouse.sources.schemas import LANDING, TAGS
 
 
 def silver_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily run's bars from both feeds."""
     lake = Lakehouse.temporary(spark)
     silver.load_prices(Views(spark, data_dir).bronze(), lake)
-    return lake.silver_prices.read().drop("is_backfill")
+    return lake.silver_prices.read().drop(*LANDING)
 
 
 def silver_prices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the history files, in its latest revision."""
     lake = Lakehouse.temporary(spark)
     silver.backfill_prices(Views(spark, data_dir).bronze(), lake)
-    stored = lake.silver_prices.read().drop("is_backfill")
+    stored = lake.silver_prices.read().drop(*LANDING)
     return stored.select(*stored.drop("run_date").columns, "run_date")
 
 
@@ -45,7 +45,7 @@ def silver_macro_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily run's macro points."""
     lake = Lakehouse.temporary(spark)
     silver.load_macro(Views(spark, data_dir).bronze(), lake)
-    return lake.silver_macro.read().drop("is_backfill")
+    return lake.silver_macro.read().drop(*LANDING)
 
 
 def silver_macro_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import utc_day
-from tapehouse.operators import traffic
+from tapehouse.operators import news, traffic
 from tapehouse.queries.views import Views
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.streaming import jobs
@@ -20,7 +20,7 @@ def stream_news_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     job = partial(jobs.new_articles, lake=lake, tagger=views.tagger())
     replay(views["bronze_news"], F.col("run_date"), job)
-    return lake.news_articles.read()
+    return news.originals(lake.news_articles.read())
 
 
 def stream_late_news_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,14 @@ class Views(Inputs):
 
     def latest_bars(self) -> DataFrame:
         """Each ticker's newest bar. Finding it does not need the older days deduplicated."""
-        return prices.latest_bars(
-            self._stored_or("fact_prices", lambda: prices.calendar_lines(self["bronze_prices"]))
+        return self._stored_or(
+            "latest_bars", lambda: prices.latest_bars(prices.calendar_lines(self["bronze_prices"]))
         )
 
     def articles(self, reread: Sequence[str] = ()) -> DataFrame:
         """One tagged row per article. Name the columns to `reread` if several passes need them."""
         if self.lake.news_articles.exists():
-            return news.newest_copies(self.lake.news_articles.read())
+            return news.originals(self.lake.news_articles.read())
         first_copies = news.first_copies(news.clean_lines(self["bronze_news"]))
         return _kept(self.tagger()(first_copies), reread)
 
@@ -83,8 +83,8 @@ class Views(Inputs):
         return statements.in_billions(self.annual_statements())
 
     def _stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        stored = getattr(self.lake, table).current()
-        return stored.read() if stored else derive()
+        stored = getattr(self.lake, table)
+        return stored.read() if stored.exists() else derive()
 
 
 def _kept(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapehouse.functions.text import or_empty
 from tapehouse.sources import schemas
-from tapehouse.sources.files import Location
+from tapehouse.sources.files import JSON_TIMESTAMP_FORMAT, Location
 from tapehouse.sources.inputs import INPUT_SCHEMAS, Inputs
 from tapehouse.sources.tables import Metrics, empty_frame, observed
 
@@ -49,6 +49,7 @@ class Dataset:
         names = {"line_id", "run_date", *self.feeds.get(feed, any_field)}
         return schemas.struct(
             [column for column in self.schema if column.name in names],
+            schemas.optional(schemas.TIMESTAMP, "fetched_at"),
             schemas.optional(schemas.LONG, "payload_id"),
             schemas.optional(schemas.INT, "position"),
         )
@@ -154,6 +155,7 @@ class LandingZone:
         filed = lines.withColumns(levels).drop("is_backfill").hint("rebalance", *_FOLDER_LEVELS)
         filed, observation = observed(filed, **metrics)
         writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         writer.partitionBy(*_FOLDER_LEVELS).json((self.root / dataset.name).path)
         return observation.get
 
@@ -205,6 +207,17 @@ class LandingZone:
         return reader.json(present, schema=schema, mode="FAILFAST")
 
 
+def with_stored_line_id(lines: DataFrame) -> DataFrame:
+    """Turn the plain line numbers of an input table into the `schemas.LINE_ID` that tables store."""
+    if isinstance(lines.schema["line_id"].dataType, StructType):
+        return lines
+    return lines.withColumn("line_id", _imported_line_id())
+
+
+def _imported_line_id() -> Column:
+    return F.struct(F.lit(None), F.lit(None), F.lit(None), "line_id").cast(schemas.LINE_ID)
+
+
 def _is_backfill(lines: DataFrame) -> Column:
     return F.col("is_backfill") if "is_backfill" in lines.columns else F.lit(False)
 
@@ -216,12 +229,13 @@ def _with_folder_levels(schema: StructType) -> StructType:
 def _as_lines(dataset: Dataset, records: DataFrame) -> DataFrame:
     """Give filed records the columns of the dataset's table.
 
-    Records parsed from payloads have no line number. They landed in the order of their payload
-    and of their place in it, and both fit side by side in one wide decimal.
+    Records parsed from payloads have no line number. They count as landed in the order of the
+    dataset's feeds, then of their payloads' fetching, then of their place in the payload.
     """
-    place = F.col("payload_id").cast("decimal(19)") * 2**31 + F.zeroifnull("position")
+    feed = F.array_position(F.lit(list(dataset.feeds)), F.col("feed"))
+    parsed = F.struct(feed, "fetched_at", "payload_id", "position").cast(schemas.LINE_ID)
     derived = {
-        "line_id": F.coalesce("line_id", place),
+        "line_id": F.when(F.isnull("line_id"), parsed).otherwise(_imported_line_id()),
         "feed": or_empty("feed"),
         "is_backfill": F.col("load") == Load.BACKFILL.value,
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,36 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def numbered(self, prefix: str) -> list[Location]:
+        """The entries named `prefix` and a number, in order of that number."""
+        named = (each for each in self.children(prefix) if each.name[len(prefix) :].isdecimal())
+        return sorted(named, key=lambda each: int(each.name[len(prefix) :]))
+
+    def next_numbered(self, prefix: str) -> Location:
+        """The entry that would come after all `numbered` ones."""
+        numbers = (int(each.name[len(prefix) :]) for each in self.numbered(prefix))
+        return self / f"{prefix}{max(numbers, default=0) + 1:06d}"
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        file_system, path = self._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        file_system, path = self._hadoop()
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(text.encode())
+        if not file_system.rename(draft, path):
+            raise OSError(f"Could not create {self.path}")
+
     def make(self) -> None:
         """Create the folder if it is missing."""
         file_system, path = self._hadoop()

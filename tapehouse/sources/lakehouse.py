@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tapehouse.sources import schemas
 from tapehouse.sources.bronze import LandingZone
 from tapehouse.sources.files import Location, scratch_folder
-from tapehouse.sources.tables import Table, VersionedTable
+from tapehouse.sources.tables import DayLog, KeyedTable, Table, VersionedTable
 
 
 class Lakehouse:
@@ -30,20 +30,25 @@ class Lakehouse:
         gold = self.root / "gold"
         self.dim_date = VersionedTable(gold / "dim_date", schemas.DIM_DATE)
         self.dim_country = VersionedTable(gold / "dim_country", schemas.DIM_COUNTRY)
-        self.dim_company = VersionedTable(gold / "dim_company", schemas.DIM_COMPANY)
+        self.dim_company = KeyedTable(
+            gold / "dim_company", schemas.DIM_COMPANY, key=("ticker", "valid_from")
+        )
+        self.merged_company_days = DayLog(gold / "dim_company" / "merged")
         self.fact_macro = VersionedTable(gold / "fact_macro", schemas.FACT_MACRO)
-        self.fact_prices = VersionedTable(
+        self.fact_prices = KeyedTable(
             gold / "fact_prices",
             schemas.FACT_PRICES,
-            partition_by=("month_key", "ticker_bucket"),
+            partition_by=("month_key",),
             cluster_by=("ticker", "date"),
+            key=("ticker", "date"),
         )
+        self.latest_bars = KeyedTable(gold / "latest_bars", schemas.BARS, key=("ticker",))
         self.news_articles = VersionedTable(
             gold / "news_articles", schemas.NEWS_ARTICLES, by_run, cluster_by=("pub_date",)
         )
 
         quarantine = self.root / "quarantine"
-        self.quarantined_bars = VersionedTable(quarantine / "bars", schemas.SILVER_PRICES)
+        self.quarantined_bars = VersionedTable(quarantine / "bars", schemas.BARS)
         self.corrupt_records = VersionedTable(quarantine / "price_files", schemas.CORRUPT_RECORDS)
 
         reports = self.root / "reports"
@@ -62,14 +67,20 @@ class Lakehouse:
         self.rail_hubs = VersionedTable(layers / "rail_hubs", schemas.RAIL_HUBS)
 
         live = self.root / "live"
-        self.latest_quotes = VersionedTable(live / "latest_quotes", schemas.LATEST_QUOTES)
-        self.aircraft_positions = VersionedTable(
-            live / "aircraft_positions", schemas.AIRCRAFT_POSITIONS
+        self.latest_quotes = KeyedTable(
+            live / "latest_quotes", schemas.LATEST_QUOTES, key=("ticker",)
+        )
+        self.aircraft_positions = KeyedTable(
+            live / "aircraft_positions", schemas.AIRCRAFT_POSITIONS, key=("icao",)
         )
-        self.news_wire = Table(live / "news_wire", schemas.NEWS_WIRE, ("batch_id",))
-        self.news_by_day = VersionedTable(
-            live / "news_by_day", schemas.NEWS_BY_DAY, ("month_key",), cluster_by=("pub_day",)
+        self.news_by_day = KeyedTable(
+            live / "news_by_day",
+            schemas.NEWS_BY_DAY,
+            partition_by=("month_key",),
+            cluster_by=("pub_day",),
+            key=("article_id",),
         )
+        self.counted_news_lines = Table(live / "counted_news_lines", schemas.COUNTED_LINES)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -82,6 +93,11 @@ class Lakehouse:
             if isinstance(table, Table | VersionedTable):
                 table.read().createOrReplaceTempView(name)
 
+    def superseded(self) -> list[str]:
+        """The paths of all table versions and changes that new readers no longer use."""
+        tables = (table for table in vars(self).values() if isinstance(table, VersionedTable))
+        return [folder.path for table in tables for folder in table.superseded()]
+
     def stream_progress(self, name: str) -> str:
         """The folder in which a stream saves its progress."""
         return (self.root / "progress" / name).path

@@ -195,7 +195,14 @@ LOOKUPS = struct(
 
 # Silver
 
-_RUN = required(DATE, "run_date") + required(BOOLEAN, "is_backfill")
+# The order in which the lines of one run landed. An imported line has only its `number`; a record
+# parsed from a payload is placed by its feed, its payload and its position there.
+LINE_ID = struct(
+    optional(INT, "feed"), optional(TIMESTAMP, "fetched_at"), optional(LONG, "payload_id", "number")
+)
+# The columns that say how a silver row landed, not what it is.
+LANDING = ("is_backfill", "line_id")
+_RUN = required(DATE, "run_date") + required(BOOLEAN, "is_backfill") + optional(LINE_ID, "line_id")
 SILVER_PRICES = struct(_RUN, required(STRING, "ticker"), required(DATE, "date"), _BAR)
 SILVER_COMPANIES = struct(
     required(DATE, "run_date"), required(STRING, "ticker"), _PROFILE, required(BOOLEAN, "is_stub")
@@ -225,15 +232,14 @@ DIM_COMPANY = struct(
     required(DATE, "valid_from", "valid_to"),
     required(BOOLEAN, "is_current"),
 )
-# The columns that say where a bar is stored, not what it is.
-FACT_PRICES_LAYOUT = ("month_key", "ticker_bucket", "bucket_count")
+BARS = struct(required(STRING, "ticker"), required(DATE, "date"), _BAR, required(DATE, "run_date"))
 FACT_PRICES = struct(
     required(INT, "date_key"),
     required(DATE, "date"),
     required(STRING, "ticker"),
     _BAR,
     required(DATE, "run_date"),
-    required(INT, *FACT_PRICES_LAYOUT),
+    required(INT, "month_key"),
 )
 FACT_MACRO = struct(
     required(STRING, "country_code", "indicator_name"),
@@ -241,17 +247,12 @@ FACT_MACRO = struct(
     required(DOUBLE, "value"),
     required(DATE, "run_date"),
 )
-NEWS_ARTICLES = struct(_ARTICLE, required(DATE, "run_date"))
+# `is_repeat` marks the later copies that daily appends store of an article.
+NEWS_ARTICLES = struct(_ARTICLE, required(DATE, "run_date"), required(BOOLEAN, "is_repeat"))
 
 # Tables kept current by streams
 
-LATEST_QUOTES = struct(
-    required(STRING, "ticker"),
-    required(DATE, "date"),
-    _BAR,
-    required(DATE, "run_date"),
-    optional(DOUBLE, "change_pct"),
-)
+LATEST_QUOTES = struct(BARS.fields, optional(DOUBLE, "change_pct"))
 AIRCRAFT_POSITIONS = struct(
     required(STRING, "icao"),
     required(TIMESTAMP, "last_seen"),
@@ -261,7 +262,6 @@ AIRCRAFT_POSITIONS = struct(
     optional(DOUBLE, "seen_pos"),
     required(LONG, "sightings"),
 )
-NEWS_WIRE = struct(NEWS_ARTICLES.fields, required(LONG, "batch_id"))
 NEWS_BY_DAY = struct(
     required(STRING, "article_id"),
     required(DATE, "pub_day"),
@@ -269,9 +269,12 @@ NEWS_BY_DAY = struct(
     required(TIMESTAMP, "pub_date"),
     required(DATE, "first_run_date", "last_run_date"),
     required(LONG, "copies", "batch_id"),
-    required(T.DecimalType(38), "line_id"),
+    optional(LINE_ID, "line_id"),
     required(INT, "month_key"),
 )
+COUNTED_LINES = struct(
+    required(DATE, "run_date"), optional(LINE_ID, "line_id"), required(LONG, "batch_id")
+)
 
 # Downloaded reports
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +17,11 @@ from tapehouse.sources.files import Location, checkpointed, scratch_folder
 
 Metrics = dict[str, Any]
 
+# A keyed table folds its changes together when there are this many sets of them, or is rewritten
+# if they have grown to this share of its size.
+MAX_CHANGE_SETS = 16
+_COMPACT_AT_SHARE = 0.25
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,11 +107,10 @@ class Table:
         rows, observation = observed(rows, **metrics)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        self.save(rows, mode)
+        self._save(rows, mode)
         return observation.get
 
-    def save(self, rows: DataFrame, mode: str) -> None:
-        """Store rows that are already checked and laid out for this table."""
+    def _save(self, rows: DataFrame, mode: str) -> None:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError(f"{self.folder.path} has no partitions to replace")
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -138,7 +143,7 @@ class VersionedTable:
 
     def current(self) -> Table | None:
         """The newest complete version, if there is one."""
-        for version in reversed(self.folder.children("v")):
+        for version in reversed(self.folder.numbered("v")):
             if (version / "_SUCCESS").exists():
                 return self._at(version)
         return None
@@ -153,9 +158,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make `rows` the whole content. They may be derived from the table itself."""
-        versions = self.folder.children("v")
-        number = int(versions[-1].name[1:]) + 1 if versions else 1
-        return self._at(self.folder / f"v{number:06d}").append(rows, **metrics)
+        return self._at(self.folder.next_numbered("v")).append(rows, **metrics)
 
     def append(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Add rows to the current version, or start the table with them."""
@@ -167,45 +170,113 @@ class VersionedTable:
         rows = checkpointed(rows)
         return {"rows": 0} if rows.isEmpty() else self.append(rows)
 
-    def rewrite_partitions(self, rows: DataFrame, vacated: Iterable[int] = ()) -> Metrics:
-        """Replace the partitions that occur in `rows`, and empty the `vacated` ones that do not.
+    def superseded(self) -> list[Location]:
+        """The folders that no new reader will use. Whoever runs the lakehouse may remove them."""
+        current, versions = self.current(), self.folder.numbered("v")
+        return versions[: versions.index(current.folder)] if current else []
+
+    def _at(self, folder: Location) -> Table:
+        return Table(folder, self.schema, self.partition_by, self.cluster_by)
+
+
+@dataclass(frozen=True)
+class KeyedTable(VersionedTable):
+    """A versioned table with one row per `key`, which an upsert changes without rewriting it.
+
+    An upsert writes only its own rows, as the next set under changes/<version>/. Readers lay the
+    complete sets over the version, so a stop during a write changes nothing.
+    """
+
+    key: tuple[str, ...] = field(kw_only=True)
 
-        Spark swaps partitions one by one, so the new content is staged first. If the swap is
-        interrupted, `finish_rewrites` completes it from the staged copy.
-        """
+    def read(self) -> DataFrame:
+        """All rows, each key in its latest state. Only the changes are ever ranked."""
         current = self.current()
         if current is None:
-            return self.replace(rows)
-        staging = self._staging(current).new_child("rewrite")
-        staged = self._at(staging)
-        metrics = staged.append(rows)
-        for emptied in set(map(str, vacated)) - set(staged.partitions()):
-            (staged.partition(emptied) / "_EMPTY").touch()
-        (staging / "_READY").touch()
-        self.finish_rewrites()
-        staging.remove_on_exit()
-        return metrics
-
-    def finish_rewrites(self) -> None:
-        """Complete an interrupted `rewrite_partitions`. Call it before reading rows to rewrite."""
+            return empty_frame(self.folder.spark, self.schema)
+        change_sets = self._change_sets(current)
+        if not change_sets:
+            return current.read()
+        changes = self._changes(change_sets)
+        untouched = current.read().join(changes, list(self.key), "left_anti")
+        changed = self._latest(changes).where(~F.col("is_removed"))
+        return changed.select(self.schema.names).unionByName(untouched)
+
+    def upsert(self, rows: DataFrame, **metrics: Column) -> Metrics:
+        """Store rows with distinct keys. Where they have `is_removed`, true removes the key."""
+        if "is_removed" not in rows.columns:
+            rows = rows.withColumn("is_removed", F.lit(False))
         current = self.current()
         if current is None:
-            return
-        for staging in self._staging(current).children("rewrite"):
-            done = self._staging(current) / "done" / staging.name
-            if (staging / "_READY").exists() and not done.exists():
-                self._publish(self._at(staging), current)
-                done.touch()
-
-    def _publish(self, staged: Table, current: Table) -> None:
-        current.save(staged.read(), "overwrite")
-        no_rows = empty_frame(self.folder.spark, self.schema).drop(*self.partition_by)
-        for partition in staged.partitions().values():
-            if (partition / "_EMPTY").exists():
-                no_rows.write.mode("overwrite").parquet((current.folder / partition.name).path)
-
-    def _staging(self, version: Table) -> Location:
-        return self.folder / "staging" / version.folder.name
+            return self.replace(rows.where(~F.col("is_removed")), **metrics)
+        written = self._next_change_set(current).append(rows, **metrics)
+        change_sets = self._change_sets(current)
+        if len(change_sets) >= MAX_CHANGE_SETS:
+            if sum(each.size() for each in change_sets) < _COMPACT_AT_SHARE * current.folder.size():
+                self._fold(current, change_sets)
+            else:
+                self.compact()
+        return written
+
+    def compact(self) -> Metrics:
+        """Write the table with its changes as a new version, which is quicker to read."""
+        return self.replace(self.read())
+
+    def superseded(self) -> list[Location]:
+        versions, current = super().superseded(), self.current()
+        if current is None:
+            return versions
+        in_use = self._change_sets(current)
+        own = self._changes_folder(current.folder).numbered("change=")
+        folded = own[: own.index(in_use[-1])] if in_use else []
+        return [*versions, *filter(Location.exists, map(self._changes_folder, versions)), *folded]
+
+    def _fold(self, current: Table, change_sets: list[Location]) -> None:
+        folded = self._next_change_set(current)
+        folded.append(self._latest(self._changes(change_sets)))
+        (folded.folder / "_FOLDED").touch()
+
+    def _change_sets(self, current: Table) -> list[Location]:
+        """The complete sets from the newest back to one that holds all before it."""
+        in_use = []
+        for change_set in reversed(self._changes_folder(current.folder).numbered("change=")):
+            if (change_set / "_SUCCESS").exists():
+                in_use.append(change_set)
+                if (change_set / "_FOLDED").exists():
+                    break
+        return in_use
+
+    def _changes(self, change_sets: list[Location]) -> DataFrame:
+        paths = [each.path for each in change_sets]
+        reader = self.folder.spark.read.schema(self._change_schema().add("change", "long"))
+        return reader.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("change"))
+        return changes.withColumn("change", F.row_number().over(newest_first)).where("change = 1")
+
+    def _next_change_set(self, current: Table) -> Table:
+        folder = self._changes_folder(current.folder).next_numbered("change=")
+        return Table(folder, self._change_schema())
+
+    def _changes_folder(self, version: Location) -> Location:
+        return self.folder / "changes" / version.name
+
+    def _change_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("is_removed", "boolean")
 
-    def _at(self, folder: Location) -> Table:
-        return Table(folder, self.schema, self.partition_by, self.cluster_by)
+
+@dataclass(frozen=True)
+class DayLog:
+    """A set of run dates that only grows, kept as numbered text files of which the last counts."""
+
+    folder: Location
+
+    def read(self) -> set[date]:
+        entries = self.folder.numbered("days-")
+        return set(map(date.fromisoformat, entries[-1].read_text().split())) if entries else set()
+
+    def add(self, days: Iterable[date]) -> None:
+        known = self.read()
+        if new := set(days) - known:
+            self.folder.next_numbered("days-").write_text("\n".join(sorted(map(str, known | new))))

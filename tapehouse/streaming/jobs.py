@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapehouse.functions.dates import utc_midnight
 from tapehouse.operators import companies, news, prices, traffic
 from tapehouse.operators.joins import without_stored
-from tapehouse.operators.ranking import keep_first
 from tapehouse.operators.tagging import Tagger
+from tapehouse.plans import gold
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import VersionedTable
+from tapehouse.sources.tables import KeyedTable, materialized
 from tapehouse.streaming.late_news import merge_late_news
 
 Sink = Callable[[DataFrame, int], None]
@@ -37,21 +36,21 @@ def latest_quotes(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         .select("ticker", "bar.*")
         .withColumn("change_pct", prices.day_change())
     )
-    return _writer(quotes, lake, "latest_quotes", _upsert(lake.latest_quotes, "ticker"))
+    return _writer(quotes, lake, "latest_quotes", _upsert(lake.latest_quotes))
 
 
 def aircraft_positions(polls: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Keep each aircraft's last position and its sightings. The state is one row per aircraft."""
     tracks = traffic.last_positions(traffic.flights(polls))
-    return _writer(tracks, lake, "aircraft_positions", _upsert(lake.aircraft_positions, "icao"))
+    return _writer(tracks, lake, "aircraft_positions", _upsert(lake.aircraft_positions))
 
 
 def company_history(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Merge daily profiles into the company dimension. Days must arrive whole and in order."""
+    """Merge daily profiles into the company dimension. Days must arrive whole."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        stored = lake.dim_company.read()
-        lake.dim_company.replace(companies.merge_snapshots(stored, companies.snapshots(batch)))
+        snapshots, seen = materialized(companies.snapshots(batch), days=F.collect_set("run_date"))
+        gold.merge_company_snapshots(lake, snapshots, seen["days"])
 
     return _writer(lines, lake, "company_history", merge)
 
@@ -66,45 +65,25 @@ def new_articles(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStrea
     def append(batch: DataFrame, _batch_id: int) -> None:
         landed = news.first_copies(news.clean_lines(batch))
         new = without_stored(landed, lake.news_articles.read(), ["article_id"])
-        lake.news_articles.append_if_any(tagger(new))
+        lake.news_articles.append_if_any(news.as_originals(tagger(new)))
 
     return _writer(lines, lake, "new_articles", append)
 
 
-def news_wire(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStreamWriter:
-    """Pass on tagged articles, holding back copies that land within the lookback of one passed on.
-
-    Unlike `new_articles` it never reads a table, and a watermark bounds its state, so a batch costs
-    the same after years. In return, any one of a batch's copies may be the one that passes, and
-    lines of a run that is more than the lookback behind the newest are dropped.
-    """
-    fresh = (
-        news.clean_lines(lines)
-        .withColumn("landed_at", utc_midnight("run_date"))
-        .withWatermark("landed_at", f"{news.LOOKBACK_DAYS} days")
-        .dropDuplicatesWithinWatermark(["article_id"])
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        lake.news_wire.replace_partitions(tagger(batch).withColumn("batch_id", F.lit(batch_id)))
-
-    return _writer(fresh, lake, "news_wire", store)
-
-
 def late_news(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Keep every article's newest copy under its day of publication, however late it comes."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_late_news(lake.news_by_day, batch, batch_id)
+        merge_late_news(lake, batch, batch_id)
 
     return _writer(lines, lake, "late_news", merge)
 
 
-def _upsert(table: VersionedTable, key: str) -> Sink:
+def _upsert(table: KeyedTable) -> Sink:
+    """In update mode, a batch holds just the keys that it touched."""
+
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.read().withColumn("is_stored", F.lit(True))
-        both = stored.unionByName(changed.withColumn("is_stored", F.lit(False)))
-        table.replace(keep_first(both, [key], ["is_stored"]))
+        table.upsert(changed)
 
     return upsert
 

@@ -7,55 +7,49 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import month_key, utc_day
 from tapehouse.operators import news
-from tapehouse.sources.files import checkpointed
-from tapehouse.sources.tables import VersionedTable
+from tapehouse.sources.bronze import with_stored_line_id
+from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.tables import materialized
 
+_LINE = ["run_date", "line_id"]
+_CONTENT = ["source", "title", "url", "pub_date", "line_id"]
 
-def merge_late_news(table: VersionedTable, lines: DataFrame, batch_id: int) -> None:
-    """Fold a batch into the table, rewriting only the months that an article enters or leaves.
 
-    Each row records the last batch folded into it, so a replayed batch counts no copy twice.
-    The table and the stream's saved progress therefore belong together: reset both or neither.
+def merge_late_news(lake: Lakehouse, lines: DataFrame, batch_id: int) -> None:
+    """Fold a batch into `news_by_day`, writing only the articles that it brings new lines of.
+
+    A line counts once, however often its day is landed, and each row records the last batch
+    folded into it, so a replayed batch changes nothing. The table, its counted lines and the
+    stream's saved progress therefore belong together: reset all or none.
     """
-    table.finish_rewrites()
-    stored = table.read()
+    clean = news.clean_lines(lines).select("article_id", "run_date", *_CONTENT)
+    landed, seen = materialized(
+        with_stored_line_id(clean.dropDuplicates(_LINE)), days=F.collect_set("run_date")
+    )
     run_date = F.col("run_date")
-    landed = news.clean_lines(lines).withColumns(
-        {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
+    counted = lake.counted_news_lines.read().where(
+        run_date.isin(seen["days"]) & (F.col("batch_id") < batch_id)
     )
-    ids = landed.select("article_id").distinct()
-    # Only the ids of the whole table are scanned; whole rows are read from the months they are in.
-    old_months, last_batch = (
-        stored.join(ids, "article_id", "left_semi")
-        .agg(F.collect_set("month_key"), F.max("batch_id"))
-        .first()
+    new = landed.join(counted, _LINE, "left_anti").withColumns(
+        {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
     )
-    if last_batch == batch_id:
-        return
-
-    earlier = _in_months(stored, old_months).join(ids, "article_id", "left_semi")
-    merged = checkpointed(_combine(earlier.unionByName(landed, allowMissingColumns=True)))
-    new_months = merged.agg(F.collect_set("month_key")).first()[0]
-    if new_months:
-        others = _in_months(stored, old_months + new_months).join(merged, "article_id", "left_anti")
-        changed = merged.withColumn("batch_id", F.lit(batch_id))
-        table.rewrite_partitions(others.unionByName(changed), vacated=old_months)
-
-
-def _in_months(stored: DataFrame, months: list[int]) -> DataFrame:
-    return stored.where(F.col("month_key").isin(months))
+    stored = lake.news_by_day.read().join(new, "article_id", "left_semi")
+    merged = _combine(stored.unionByName(new, allowMissingColumns=True))
+    unfolded = merged.where(~F.col("batch_id").eqNullSafe(batch_id))
+    lake.news_by_day.upsert(unfolded.withColumn("batch_id", F.lit(batch_id)))
+    lake.counted_news_lines.append(new.withColumn("batch_id", F.lit(batch_id)))
 
 
 def _combine(copies: DataFrame) -> DataFrame:
     """One row per article from its new lines and its stored row, in whatever order they came."""
-    content = F.struct("source", "title", "url", "pub_date", "line_id")
     return (
         copies.groupBy("article_id")
         .agg(
-            F.max_by(content, F.struct("last_run_date", "line_id")).alias("newest"),
+            F.max_by(F.struct(*_CONTENT), F.struct("last_run_date", "line_id")).alias("newest"),
             F.min("first_run_date").alias("first_run_date"),
             F.max("last_run_date").alias("last_run_date"),
             F.sum("copies").alias("copies"),
+            F.max("batch_id").alias("batch_id"),
         )
         .select("*", "newest.*")
         .drop("newest")

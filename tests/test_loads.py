@@ -4,16 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from tapehouse.operators import prices
 from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed, channel_articles
 from tapehouse.plans import bootstrap, gold, landing, runs, silver
 from tapehouse.plans.runs import Stage, StepFailed
 from tapehouse.queries.views import Views
-from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES, Load
+from tapehouse.sources.bronze import COMPANIES, MACRO, NEWS, PRICES, Load
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.schemas import FACT_PRICES_LAYOUT
+from tapehouse.sources.tables import KeyedTable
 from tests.expectations import expected_rows
-from tests.odd_tables import FIRST, LAST, RUNS, SECOND, price, profile
-from tests.support import assert_same_rows, day, frame, rows_of, stopping, tuples
+from tests.odd_tables import FIRST, LAST, RUNS, SECOND, point, price, profile
+from tests.support import Stopped, assert_same_rows, day, frame, rows_of, stopping, tuples
 
 HOLIDAY = day("2026-01-04")
 
@@ -45,7 +46,7 @@ def test_daily_and_history_loads_of_one_run_date_keep_each_other(odd, lake):
         silver.load_macro(odd.bronze(), lake, load=load)
     gold.rebuild_fact_prices(lake)
     gold.rebuild_fact_macro(lake)
-    bars = lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT)
+    bars = lake.fact_prices.read().drop("month_key")
     assert_same_rows(rows_of(bars), expected_rows("gold_fact_prices", odd.root))
     assert_same_rows(rows_of(lake.fact_macro.read()), expected_rows("gold_fact_macro", odd.root))
 
@@ -63,44 +64,54 @@ def test_a_preview_writes_nothing(odd, lake):
     assert not lake.root.exists()
 
 
-def test_upserts_in_any_order_and_repeated_equal_a_rebuild(odd, lake, monkeypatch):
-    monkeypatch.setattr(gold, "TICKERS_PER_BUCKET", 2)
-    silver.load_prices(odd.bronze(), lake, load=None)
+def test_upserts_in_any_order_and_repeated_equal_a_rebuild(odd, lake):
+    silver.load_prices(odd.bronze(), lake, load=Load.BACKFILL)
+    gold.rebuild_fact_prices(lake)
+    silver.load_prices(odd.bronze(), lake)
     for run_date in (FIRST, LAST, SECOND, LAST, FIRST):
         gold.upsert_fact_prices(lake, run_date)
-    stored = rows_of(lake.fact_prices.read().drop(*FACT_PRICES_LAYOUT))
+    stored = rows_of(lake.fact_prices.read().drop("month_key"))
     assert_same_rows(stored, expected_rows("gold_fact_prices", odd.root))
     assert tuples(lake.quarantined_bars.read(), "date") == [
         (day("1999-12-31"),), (day("2031-01-01"),)
     ]
+    latest = lake.latest_bars.read()
+    assert tuples(latest) == tuples(prices.latest_bars(lake.fact_prices.read()), *latest.columns)
 
 
-def test_an_upsert_leaves_the_files_of_other_months_alone(odd, lake):
-    def files():
-        return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
-
-    silver.load_prices(odd.bronze(), lake, load=None)
-    gold.upsert_fact_prices(lake, FIRST)
-    root = Path(lake.fact_prices.current().folder.path)
-    before = files()
-    gold.upsert_fact_prices(lake, SECOND)
-    assert {name.split("/")[0] for name in files() ^ before} == {"month_key=202601"}
-
-
-def test_resent_history_rewrites_only_that_tickers_bucket(spark, lake, monkeypatch):
-    monkeypatch.setattr(gold, "TICKERS_PER_BUCKET", 10)
-    days = ("2025-11-03", "2025-12-01")
-    lines = [price(f"T{number}", text, 1.0) for number in range(35) for text in days]
-    resent = [price("T7", text, 2.0, SECOND) for text in days]
-    lake.bronze.write(PRICES, frame(spark, "bronze_prices", lines + resent))
-    silver.load_prices(lake.bronze, lake)
-    gold.upsert_fact_prices(lake, FIRST)
+def test_a_stopped_and_repeated_upsert_writes_only_the_days_bars(spark, sample_dir, lake):
+    sample = Views(spark, sample_dir)
+    run_date = sample.last_run_date(PRICES)
+    bootstrap.fact_prices(sample.bronze(before=run_date), lake)
     before = set(lake.fact_prices.read().inputFiles())
+    landed = silver.load_prices(sample.bronze(), lake, run_date).metrics["rows"]
+
+    with stopping(KeyedTable, "upsert", after=True), pytest.raises(Stopped):
+        gold.upsert_fact_prices(lake, run_date)
+    assert gold.upsert_fact_prices(lake, run_date).metrics["written"] == 0
+
+    facts, latest = lake.fact_prices.read(), lake.latest_bars.read()
+    assert before < set(facts.inputFiles())
+    assert 0 < spark.read.parquet(*set(facts.inputFiles()) - before).count() <= landed
+    assert_same_rows(rows_of(facts.drop("month_key")), expected_rows("gold_fact_prices", sample_dir))
+    assert tuples(latest) == tuples(prices.latest_bars(facts), *latest.columns)
 
-    assert gold.upsert_fact_prices(lake, SECOND).metrics["partitions"] == 2
-    facts = lake.fact_prices.read()
-    assert (len(before), len(before - set(facts.inputFiles()))) == (8, 2)
-    assert tuples(facts.groupBy("close").count()) == [(2.0, 2), (1.0, 68)]
+
+def test_a_history_line_beats_an_earlier_daily_one_in_a_rebuild_but_is_not_upserted(spark, lake):
+    bars = [price("AB", "2026-01-01", 1.0), price("AB", "2026-01-01", 2.0, is_backfill=True)]
+    points = [point("KZ", "2025", 1.0), point("KZ", "2025", 2.0, is_backfill=True)]
+    lake.bronze.write(PRICES, frame(spark, "bronze_prices", bars))
+    lake.bronze.write(MACRO, frame(spark, "bronze_macro", points))
+    for load in Load:
+        silver.load_prices(lake.bronze, lake, load=load)
+        silver.load_macro(lake.bronze, lake, load=load)
+
+    gold.upsert_fact_prices(lake, FIRST)
+    assert tuples(lake.fact_prices.read(), "close") == [(1.0,)]
+    gold.rebuild_fact_prices(lake)
+    gold.rebuild_fact_macro(lake)
+    assert tuples(lake.fact_prices.read(), "close") == [(2.0,)]
+    assert tuples(lake.fact_macro.read(), "value") == [(2.0,)]
 
 
 def test_a_wider_calendar_takes_in_quarantined_bars(odd, lake):
@@ -125,6 +136,25 @@ def test_merging_a_day_again_changes_nothing_and_a_correction_replaces_its_versi
     assert merge(SECOND, "Oil") == first_only
 
 
+def test_a_missed_day_is_merged_into_its_place_or_refused(spark, odd, lake):
+    lines = [profile("AB", run, sector) for run, sector in zip(RUNS, ("Oil", "Bank", "Oil"))]
+    lake.bronze.write(COMPANIES, frame(spark, "bronze_companies", lines))
+    for run_date in (FIRST, LAST, SECOND):
+        silver.load_companies(lake.bronze, lake, run_date)
+        gold.merge_dim_company(lake, run_date)
+    assert tuples(lake.dim_company.read(), "valid_from", "sector", "valid_to") == [
+        (FIRST, "Oil", SECOND),
+        (SECOND, "Bank", LAST),
+        (LAST, "Oil", day("9999-12-31")),
+    ]
+
+    without_history = Lakehouse.temporary(spark)
+    bootstrap.dim_company(odd.bronze(), without_history, odd["ticker_book"])
+    silver.load_companies(odd.bronze(), without_history, SECOND)
+    with pytest.raises(ValueError, match="no earlier day can be merged"):
+        gold.merge_dim_company(without_history, SECOND)
+
+
 def test_merging_day_by_day_equals_a_rebuild_keys_included(odd, lake):
     silver.load_companies(odd.bronze(), lake)
     for run_date in RUNS:
@@ -152,7 +182,7 @@ def test_bootstrapping_gives_the_same_gold_as_a_full_backfill(spark, odd, lake):
     direct = Lakehouse.temporary(spark)
     bootstrap.all_tables(odd.bronze(), direct, odd, odd.tagger())
     names = [table.name for table in (lake.root / "gold").children()]
-    assert len(names) == 6
+    assert len(names) == 7
     for name in [*names, "quarantined_bars"]:
         assert tuples(getattr(direct, name).read()) == tuples(getattr(lake, name).read()), name
 

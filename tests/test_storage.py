@@ -1,18 +1,19 @@
 """Tables and the landing zone, also when a write is cut short."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.sources import schemas
-from tapehouse.sources.bronze import DATASETS, NEWS, PRICES, BronzeTables, Load
+from tapehouse.sources import schemas, tables
+from tapehouse.sources.bronze import DATASETS, NEWS, PRICES, BronzeTables, Load, with_stored_line_id
 from tapehouse.sources.files import Location, scratch_folder
 from tapehouse.sources.inputs import Inputs
-from tapehouse.sources.tables import Table, VersionedTable
+from tapehouse.sources.tables import KeyedTable, Table, VersionedTable
 from tests.odd_tables import FIRST, LAST, RUNS, SECOND, price
-from tests.support import Stopped, frame, stopping, tuples
+from tests.support import frame, tuples
 
 SCHEMA = schemas.struct(schemas.required(schemas.INT, "month", "value"))
 
@@ -81,17 +82,39 @@ def test_an_append_does_not_adopt_the_output_of_a_killed_one(folder, rows):
     assert tuples(table.read()) == [(1, 1), (2, 2)]
 
 
-def test_an_interrupted_rewrite_is_finished_from_its_staged_copy(folder, rows):
-    table = VersionedTable(folder, SCHEMA, ("month",))
-    table.replace(rows((1, 1), (2, 2), (3, 3)))
-    with stopping(VersionedTable, "_publish"), pytest.raises(Stopped):
-        table.rewrite_partitions(rows((2, 20), (4, 40)), [1, 2, 4])
-    table.finish_rewrites()
-    assert tuples(table.read()) == [(2, 20), (3, 3), (4, 40)]
-
-    table.rewrite_partitions(rows((2, 21)), [2])
-    table.finish_rewrites()
-    assert tuples(table.read()) == [(2, 21), (3, 3), (4, 40)]
+def test_versions_are_ordered_by_number_beyond_six_digits(folder, rows):
+    Table(folder / "v999999", SCHEMA).append(rows((1, 1)))
+    table = VersionedTable(folder, SCHEMA)
+    for value in (2, 3):
+        table.replace(rows((1, value)))
+        assert tuples(table.read()) == [(1, value)]
+
+
+def test_upserts_replace_move_and_remove_keys_and_a_refused_one_changes_nothing(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ("month",), key=("value",))
+    table.upsert(rows((1, 1), (2, 2), (3, 3)))
+    with pytest.raises(Exception, match="Required column month is null"):
+        table.upsert(rows((7, 3), (None, 5)))
+    table.upsert(rows((9, 1), (4, 4)))
+    table.upsert(rows((2, 2), (5, 4)).withColumn("is_removed", F.col("value") == 2))
+    assert tuples(table.read()) == [(3, 3), (5, 4), (9, 1)]
+    assert tuples(table.read().where("month = 1")) == []
+
+
+@pytest.mark.parametrize(("size", "version"), [(100_000, "v000001"), (10, "v000003")])
+def test_changes_are_folded_or_compacted_and_what_is_superseded_can_go(
+    spark, folder, rows, monkeypatch, size, version
+):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    table = KeyedTable(folder, SCHEMA, key=("month",))
+    table.replace(spark.range(size).selectExpr("id AS month", "-1 AS value"))
+    for value in range(7):
+        table.upsert(rows((value % 4, value)))
+    assert table.current().folder.name == version and table.superseded()
+    for unused in table.superseded():
+        shutil.rmtree(unused.path)
+    assert tuples(table.read().where("value >= 0")) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert table.read().count() == size
 
 
 def test_tables_can_be_queried_in_sql(spark, lake):
@@ -109,16 +132,16 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_lines_come_back_from_the_landing_zone_unchanged(spark, odd_dir, lake, dataset):
-    tables = BronzeTables(Inputs(spark, odd_dir))
-    lake.bronze.write(dataset, tables.lines(dataset))
+    given = BronzeTables(Inputs(spark, odd_dir))
+    lake.bronze.write(dataset, given.lines(dataset))
 
     def spelled(lines):
-        return tuples(lines.select(F.to_json(F.struct("*"))))
+        return tuples(with_stored_line_id(lines).select(F.to_json(F.struct("*"))))
 
-    assert lake.bronze.run_dates(dataset) == tables.run_dates(dataset)
+    assert lake.bronze.run_dates(dataset) == given.run_dates(dataset)
     for selection in ({}, {"run_date": LAST, "load": Load.DAILY}, {"load": Load.BACKFILL}):
         filed = lake.bronze.lines(dataset, **selection)
-        assert spelled(filed) == spelled(tables.lines(dataset, **selection))
+        assert spelled(filed) == spelled(given.lines(dataset, **selection))
 
 
 def test_landing_a_day_again_replaces_only_that_feeds_day(spark, lake):

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import traffic
 from tapehouse.queries.views import Views
-from tapehouse.sources.bronze import PRICES
-from tapehouse.sources.tables import VersionedTable
+from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
+from tapehouse.sources.tables import KeyedTable, VersionedTable
 from tapehouse.streaming import jobs
 from tapehouse.streaming.late_news import merge_late_news
-from tapehouse.streaming.replay import Inbox, drain, replay
+from tapehouse.streaming.replay import Inbox, drain
 from tests.expectations import expected_rows
-from tests.odd_tables import LAST, SECOND, article
+from tests.odd_tables import FIRST, LAST, SECOND, article, price, profile
 from tests.support import assert_same_rows, day, frame, rows_of, stopping, tuples
 
 
@@ -30,28 +30,29 @@ def stream_with_a_stop(lake, rows, comes_first, job, write):
     inbox.deliver(rows.where(comes_first))
     drain(job(inbox.stream(), lake))
     inbox.deliver(rows.where(~comes_first))
-    with stopping(VersionedTable, write, after=True), pytest.raises(StreamingQueryException):
+    table_type = KeyedTable if write == "upsert" else VersionedTable
+    with stopping(table_type, write, after=True), pytest.raises(StreamingQueryException):
         drain(job(inbox.stream(), lake))
     drain(job(inbox.stream(), lake))
 
 
 def test_quotes_survive_reversed_arrival_and_a_replay(odd, lake):
     newest_first = F.col("run_date") == LAST
-    stream_with_a_stop(lake, odd["bronze_prices"], newest_first, jobs.latest_quotes, "replace")
+    stream_with_a_stop(lake, odd["bronze_prices"], newest_first, jobs.latest_quotes, "upsert")
     stored = lake.latest_quotes.read()
     assert_same_rows(rows_of(stored), expected_rows("stream_latest_quotes", odd.root))
 
 
 def test_sightings_are_not_counted_twice_after_a_replay(spark, sample_dir, lake):
     polls, every_other = Views(spark, sample_dir)["raw_payloads"], F.col("payload_id") % 2 == 0
-    stream_with_a_stop(lake, polls, every_other, jobs.aircraft_positions, "replace")
+    stream_with_a_stop(lake, polls, every_other, jobs.aircraft_positions, "upsert")
     stored = traffic.with_staleness(lake.aircraft_positions.read())
     assert_same_rows(rows_of(stored), expected_rows("stream_aircraft_positions", sample_dir))
 
 
 def test_a_replayed_batch_opens_no_further_company_version(odd, lake):
     first_day = F.col("run_date") < SECOND
-    stream_with_a_stop(lake, odd["bronze_companies"], first_day, jobs.company_history, "replace")
+    stream_with_a_stop(lake, odd["bronze_companies"], first_day, jobs.company_history, "upsert")
     stored = lake.dim_company.read().drop("company_key")
     assert_same_rows(rows_of(stored), expected_rows("stream_company_history", odd.root))
 
@@ -64,27 +65,37 @@ def test_a_replayed_batch_appends_no_article_twice(odd, lake):
 
 def test_late_news_survives_reversed_arrival_and_a_replay(odd, lake):
     newest_first = F.col("run_date") == LAST
-    stream_with_a_stop(lake, odd["bronze_news"], newest_first, jobs.late_news, "rewrite_partitions")
+    stream_with_a_stop(lake, odd["bronze_news"], newest_first, jobs.late_news, "upsert")
     stored = lake.news_by_day.read().drop("batch_id", "line_id", "month_key")
     assert_same_rows(rows_of(stored), expected_rows("stream_late_news_merge", odd.root))
 
 
-def test_the_wire_holds_back_copies_only_while_it_remembers_them(spark, odd, lake):
-    landings = [
-        ("2026-01-01", ["a", "a"]),
-        ("2026-01-15", ["a", "b"]),
-        ("2026-02-10", ["b", "c"]),
-        ("2026-02-11", ["a", "c"]),
-    ]
-    lines = [article(name, "Alpha", None, day(run)) for run, names in landings for name in names]
-    job = partial(jobs.news_wire, lake=lake, tagger=odd.tagger())
-    replay(frame(spark, "bronze_news", lines), F.col("run_date"), job, 4, state_partitions=2)
-    assert tuples(lake.news_wire.read(), "run_date", "article_id", "companies") == [
-        (day("2026-01-01"), "a", "AB"),
-        (day("2026-01-15"), "b", "AB"),
-        (day("2026-02-10"), "c", "AB"),
-        (day("2026-02-11"), "a", "AB"),
-    ]
+def test_landing_a_day_again_counts_only_its_new_lines(spark, lake):
+    for lines in (1, 1, 2):
+        lake.bronze.write(NEWS, frame(spark, "bronze_news", [article("a", "Title", None)] * lines))
+        drain(jobs.late_news(lake.bronze.stream(NEWS), lake))
+        assert tuples(lake.news_by_day.read(), "copies") == [(lines,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "table", "line", "changed_rows"),
+    [
+        (jobs.latest_quotes, PRICES, "latest_quotes", lambda t, run: price(t, str(run), 1.0, run), 1),
+        (jobs.company_history, COMPANIES, "dim_company", lambda t, run: profile(t, run, str(run)), 2),
+    ],
+)
+def test_a_batch_about_one_ticker_writes_only_its_rows(
+    spark, lake, job, dataset, table, line, changed_rows
+):
+    def files_after(lines):
+        lake.bronze.write(dataset, frame(spark, dataset.table, lines))
+        drain(job(lake.bronze.stream(dataset), lake))
+        return set(getattr(lake, table).read().inputFiles())
+
+    before = files_after([line(f"T{number}", FIRST) for number in range(30)])
+    after = files_after([line("T7", SECOND)])
+    assert before < after
+    assert tuples(spark.read.parquet(*after - before), "ticker") == [("T7",)] * changed_rows
 
 
 def test_a_running_stream_picks_up_the_first_files_to_land(odd, lake):
@@ -102,12 +113,12 @@ def test_a_running_stream_picks_up_the_first_files_to_land(odd, lake):
 def test_an_edited_article_leaves_its_old_month_and_other_months_stay_untouched(spark, lake):
     table = lake.news_by_day
     landed = [article("moves", "Title", "2025-10-31"), article("stays", "Title", "2025-06-01")]
-    merge_late_news(table, frame(spark, "bronze_news", landed), batch_id=0)
+    merge_late_news(lake, frame(spark, "bronze_news", landed), batch_id=0)
     june = Path(table.current().partitions()["202506"].path)
     files = set(june.iterdir())
 
     edited = [article("moves", "Edited", "2025-11-01", SECOND)]
-    merge_late_news(table, frame(spark, "bronze_news", edited), batch_id=1)
+    merge_late_news(lake, frame(spark, "bronze_news", edited), batch_id=1)
     assert tuples(table.read(), "article_id", "pub_day", "copies") == [
         ("moves", day("2025-11-01"), 2),
         ("stays", day("2025-06-01"), 1),
