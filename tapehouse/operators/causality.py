@@ -11,13 +11,17 @@ from tapehouse.functions.numbers import percent_change
 from tapehouse.operators.news import importance, mentions, newest_first
 from tapehouse.operators.ranking import collect_in_order, top_rows
 from tapehouse.operators.requests import deliver, ticker_requests
+from tapehouse.sources.files import checkpointed
 from tapehouse.sources.schemas import PRICE_FIELDS
+from tapehouse.sources.tables import materialized
 
 # A bar stays in effect, and can serve as the previous one, for this many calendar days.
 BAR_LOOKBACK_DAYS = 5
 NEWS_DAYS_EITHER_SIDE = 3
 MAX_ARTICLES = 20
 HEADLINE_INDICATORS = ("gdp_growth", "inflation_cpi", "interest_rate", "unemployment")
+# Up to this many macro points, the lists of all years are broadcast.
+MAX_BROADCAST_POINTS = 100_000
 
 _QUESTION = ["ticker", "on_date"]
 _PRICE = [*PRICE_FIELDS, "prev_close", "change_pct", "currency"]
@@ -25,6 +29,11 @@ _ARTICLE = ["article_id", "source", "title", "url", "pub_date", "topics", "impac
 _POINT = ["indicator_name", "country_code", "year", "value"]
 
 
+def days_of_prices(requests: DataFrame) -> DataFrame:
+    """Each `date` whose bars the causality requests may need."""
+    return _asked(requests).select(_each_day("on_date", BAR_LOOKBACK_DAYS, 0).alias("date"))
+
+
 def price_on_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The bar in effect on each request's day, and its change against the bar before."""
     asked = _asked(requests)
@@ -46,7 +55,10 @@ def bundles_on_request(
     fact_macro: DataFrame,
     indicators: Sequence[str] = HEADLINE_INDICATORS,
 ) -> DataFrame:
-    """One nested record of price, news and macro figures for each request with a bar in effect."""
+    """One nested record of price, news and macro figures for each request with a bar in effect.
+
+    A year's macro list is the widest column, so it is attached after the last shuffle.
+    """
     asked = _asked(requests)
     prices = _price_answers(asked, bars).select(*_QUESTION, F.struct(*_PRICE).alias("price"))
     news = (
@@ -54,14 +66,19 @@ def bundles_on_request(
         .groupBy(_QUESTION)
         .agg(collect_in_order(F.struct(*_ARTICLE), "position").alias("news"))
     )
+    points = fact_macro.where(F.col("indicator_name").isin(*indicators))
     # A year's list is bounded by the countries times the chosen indicators.
-    economy = (
-        fact_macro.where(F.col("indicator_name").isin(*indicators))
-        .groupBy("year")
-        .agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("macro"))
+    economy, size = materialized(
+        points.groupBy("year").agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("macro")),
+        points=F.zeroifnull(F.sum(F.size("macro"))),
     )
-    dated = deliver(asked.withColumn("year", F.year("on_date")), economy, ["year"], "left")
-    return deliver(dated, prices.join(news, _QUESTION, "left"), _QUESTION).select(
+    answered = deliver(asked, prices.join(news, _QUESTION, "left"), _QUESTION)
+    dated = answered.withColumn("year", F.year("on_date"))
+    if size["points"] <= MAX_BROADCAST_POINTS:
+        bundled = dated.join(F.broadcast(economy), "year", "left")
+    else:
+        bundled = deliver(checkpointed(dated), economy, ["year"], "left")
+    return bundled.select(
         "request_id",
         *_QUESTION,
         "price",

@@ -128,12 +128,11 @@ def _node_facts(links: DataFrame) -> DataFrame:
 
 
 def _fold(links: DataFrame, facts: DataFrame) -> DataFrame:
-    """Both inputs are checkpoints, so adaptive execution can split the joins of a busy label."""
     for end in ("source", "target"):
         outflows = facts.select(
             *DIAGRAM, F.col("label").alias(f"{end}_label"), F.col("outflow").alias(f"{end}_outflow")
         )
-        links = links.join(outflows, [*DIAGRAM, f"{end}_label"])
+        links = spread_join(links, outflows, [*DIAGRAM, f"{end}_label"], spread_by="position")
     is_small = F.isnull("target_outflow") & (F.col("value") < SMALL_SHARE * F.col("source_outflow"))
     # A source's small links share one group; every other link is a group of its own.
     own_group = F.when(~is_small, F.col("position")).alias("own_group")

@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Each pass is written to shared storage, which keeps plans short and survives lost executors.
-Only counts are brought back to decide when to stop. Where a hub meets a plain join, both sides are
-freshly shuffled, so adaptive execution splits it; joins against an aggregate are spread by hand.
+Only counts are brought back to decide when to stop. Every join that a hub can meet is spread over
+tasks, whatever the session's settings.
 """
 
 from __future__ import annotations
@@ -42,16 +42,13 @@ def follow_to_the_top(parents: DataFrame) -> DataFrame:
     while counts["open"] not in (0, open_before):
         open_before = counts["open"]
         ahead = chains.select(F.col("node").alias("top"), F.struct("*").alias("ahead"))
-        jumped = (
-            chains.where(~F.col("settled"))
-            .join(ahead, "top", "left")
-            .select(
-                "node",
-                "parent",
-                F.coalesce("ahead.top", "top").alias("top"),
-                (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
-                F.coalesce("ahead.settled", F.lit(True)).alias("settled"),
-            )
+        unsettled = chains.where(~F.col("settled"))
+        jumped = spread_join(unsettled, ahead, ["top"], "left", "node", at_most=open_before).select(
+            "node",
+            "parent",
+            F.coalesce("ahead.top", "top").alias("top"),
+            (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
+            F.coalesce("ahead.settled", F.lit(True)).alias("settled"),
         )
         chains, counts = materialized(chains.where("settled").unionByName(jumped), **still_open)
     ends = {name: F.when(F.col("settled"), F.col(name)) for name in ("top", "depth")}
@@ -68,10 +65,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
     number, and a hub's neighbours are only ever reduced to their minimum, never gathered.
     """
-    stars, _ = materialized(_collapse_batches(edges.select("a", "b")))
+    stars, counts = materialized(_collapse_batches(edges.select("a", "b")))
     while not _are_stars(stars):
-        lifted, _ = materialized(_large_star(stars))
-        stars, _ = materialized(_small_star(lifted))
+        lifted, _ = materialized(_large_star(stars, counts["rows"]))
+        stars, counts = materialized(_small_star(lifted, counts["rows"]))
     return stars.toDF("node", "component")
 
 
@@ -101,20 +98,21 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Every node hands its greater neighbours over to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))
-    return spread_join(edges.withColumnRenamed("low", "hub"), least, ["hub"], "left").select(
+    spokes = edges.withColumnRenamed("low", "hub")
+    return spread_join(spokes, least, ["hub"], "left", "high", at_most=count).select(
         "high", F.coalesce("least", "hub").alias("low")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Every node keeps its least neighbour and hands its other lesser neighbours over to that."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     handed_over = F.col("low") != F.col("least")
     return (
-        spread_join(edges, least, ["high"])
+        spread_join(edges, least, ["high"], spread_by="low", at_most=count)
         .select(
             F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
@@ -130,11 +128,11 @@ def walk_from_roots(edges: DataFrame, max_steps: int) -> DataFrame:
     the product along it. Returns `root`, `node`, `weight` and the fewest `steps`. Walks are merged
     per root and node after every step, so cycles cost no more than chains.
     """
-    edges, _ = materialized(edges)
+    edges, size = materialized(edges)
     edges = edges.dropna()
-    fed = edges.select(F.col("target").alias("source"))
+    fed = edges.select(F.col("target").alias("source")).distinct()
     front = (
-        edges.join(fed, "source", "left_anti")
+        spread_join(edges, fed, ["source"], "left_anti", "target", at_most=size["rows"])
         .withColumnsRenamed({"source": "root", "target": "node"})
         .withColumn("steps", F.lit(1))
     )
@@ -145,7 +143,7 @@ def walk_from_roots(edges: DataFrame, max_steps: int) -> DataFrame:
         fronts = []
         for step in range(first, last + 1):
             front = (
-                front.join(onward, "node")
+                spread_join(onward, front, ["node"], spread_by="target", at_most=size["rows"])
                 .groupBy("root", F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("factor")).alias("weight"))
                 .withColumn("steps", F.lit(step))

@@ -24,16 +24,20 @@ def spread_join(
     spread_by: str | None = None,
     rows_per_slice: int | None = None,
     counted: str | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which `many` may repeat a key very often and `few` may not.
+    """An inner, left, semi or anti equi-join in which `many`, but not `few`, may have hot keys.
 
     The rows of each hot key are dealt into slices, by the `spread_by` column or else by the
     partition they come from, and only that key's rows of `few` are copied to every slice. Adaptive
     execution cannot do this where `few` is an aggregate that is already partitioned by the keys.
     Lower `rows_per_slice` where each row finds many partners. If `few` has one row per key and
-    already knows how often `many` holds it, name that column as `counted` to save a pass.
+    already knows how often `many` holds it, name that column as `counted` to save a pass. If
+    `many` is known to have `at_most` the rows of one slice, a plain join does.
     """
     rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+    if at_most is not None and at_most <= rows_per_slice:
+        return many.join(few, list(keys), how)
     few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
     # Hot keys are known by their hash, which keeps the list narrow and covers null keys too.
     many, few = (side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few))

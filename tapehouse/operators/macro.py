@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.numbers import finite, non_zero
 from tapehouse.functions.text import or_empty
 from tapehouse.operators.lookups import labels
-from tapehouse.operators.paging import newest_in_range
+from tapehouse.operators.paging import ANY, newest_in_range
 from tapehouse.operators.ranking import keep_first, last_landed_first, number_rows
 from tapehouse.operators.requests import to_endpoint
 
@@ -82,6 +82,7 @@ def series_on_request(requests: DataFrame, fact_macro: DataFrame) -> DataFrame:
         period=F.col("year"),
         order=["indicator_name", "country_code"],
         max_rows=MAX_SERIES_ROWS,
+        one_per_period=(F.col("asked_indicator") != ANY) & (F.col("asked_country") != ANY),
     )
 
 

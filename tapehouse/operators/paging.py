@@ -34,6 +34,7 @@ def newest_in_range(
     period: Column,
     order: Order,
     max_rows: int,
+    one_per_period: Column | None = None,
 ) -> DataFrame:
     """The matching rows of every request, with its `request_id` and their `position` from 1.
 
@@ -41,7 +42,8 @@ def newest_in_range(
     `from_period` and `to_period` (null: open), and one text column per filter (`ANY`: no filter).
     `filters` gives, for each such column, the array of values under which a row is found.
     Rows are returned by `period` descending and, within a period, in `order`.
-    `rows` is read twice.
+    `one_per_period` tells by the filters which series never have two rows in a period; those need
+    no ranking. `rows` is read several times.
     """
     series = list(filters)
     listed = rows.withColumn("_period", period)
@@ -53,15 +55,18 @@ def newest_in_range(
     index = checkpointed(_period_index(listed, requests, series, max_rows))
 
     # A request starts where a period starts, so it cannot reach past max_rows into any period.
+    reached = prefiltered(listed, index, slot)
+    alone = F.lit(False) if one_per_period is None else one_per_period
     numbered = (
-        top_rows(prefiltered(listed, index, slot), slot, order, max_rows, "_place")
+        top_rows(reached.where(~alone), slot, order, max_rows, "_place")
+        .unionByName(reached.where(alone).withColumn("_place", F.lit(1)))
         .join(index, slot)
         .withColumn("_number", F.col("_newer") + F.col("_place"))
         .withColumn("_page", _page(F.col("_number")))
         .drop("_newer", "_place")
     )
     pages = F.sequence(_page(F.col("_newer") + 1), _page(F.col("_newer") + F.col("row_limit")))
-    starts = requests.join(index, slot).drop("_period", "to_period")
+    starts = spread_join(requests, index, slot, spread_by="request_id").drop("_period", "to_period")
     wanted = checkpointed(starts).withColumn("_page", F.explode(pages))
 
     page = [*series, "_page"]

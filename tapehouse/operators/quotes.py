@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import percent_change
 from tapehouse.functions.text import or_empty
-from tapehouse.operators.paging import newest_in_range
+from tapehouse.operators.paging import ANY, newest_in_range
 from tapehouse.operators.prices import BAR_VALUES, day_change
 from tapehouse.operators.requests import deliver, ticker_requests, to_endpoint, watchlists
 from tapehouse.sources.files import checkpointed
@@ -68,9 +68,16 @@ def histories_on_request(requests: DataFrame, bars: DataFrame) -> DataFrame:
         period=F.unix_date("date"),
         order=["ticker"],
         max_rows=MAX_HISTORY_ROWS,
+        one_per_period=F.col("asked_ticker") != ANY,
     )
 
 
+def days_of_returns(requests: DataFrame) -> DataFrame:
+    """Each `date` whose bars `returns_on_request` may need."""
+    ends = F.array("from_date", "to_date")
+    return to_endpoint(requests, "range").select(F.explode(ends).alias("date"))
+
+
 def returns_on_request(requests: DataFrame, bars: DataFrame, latest: DataFrame) -> DataFrame:
     """The return between each request's two days, or the latest day's if either has no bar."""
     asked = ticker_requests(requests, "range", "from_date", "to_date")

@@ -12,8 +12,8 @@ from tapehouse.sources.files import checkpointed
 
 Order = Sequence[Column | str]
 
-# Up to this rank, Spark by default cuts every group down in each task before the shuffle.
-_EARLY_LIMIT_RANK = 1_000
+# The rank up to which Spark cuts every group down in each task before the shuffle.
+_EARLY_LIMIT_RANK = "spark.sql.optimizer.windowGroupLimitThreshold"
 _TOP_ROWS_SLICES = 128
 # The largest group that one task is asked to sort and number.
 MAX_GROUP_ROWS = 50_000
@@ -40,7 +40,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: s
     Each task forwards at most `n` rows per key, so a hot key never gathers in one place. For a
     larger `n` than Spark does that for, the winners are first found in slices of each key.
     """
-    if n > _EARLY_LIMIT_RANK:
+    if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT_RANK)):
         sliced = rows.withColumn("_slice", F.spark_partition_id() % _TOP_ROWS_SLICES)
         rows = _ranked(sliced, [*keys, "_slice"], order, name).where(F.col(name) <= n)
         rows = rows.drop("_slice", name)

@@ -43,7 +43,8 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each range request, the return between its two days, or else that of the latest day."""
     views = Views(spark, data_dir)
-    return quotes.returns_on_request(views["api_requests"], views.bars(), views.latest_bars())
+    bars = views.bars_around(quotes.days_of_returns(views["api_requests"]))
+    return quotes.returns_on_request(views["api_requests"], bars, views.latest_bars())
 
 
 def timeframe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def causality_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each causality request, the bar in effect and its change against the bar before."""
     views = Views(spark, data_dir)
-    return causality.price_on_request(views["api_requests"], views.bars())
+    bars = views.bars_around(causality.days_of_prices(views["api_requests"]))
+    return causality.price_on_request(views["api_requests"], bars)
 
 
 def causality_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,9 @@ def causality_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def causality_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moved a ticker on a day: price, news and macro figures in one record per request."""
     views = Views(spark, data_dir)
+    bars = views.bars_around(causality.days_of_prices(views["api_requests"]))
     return causality.bundles_on_request(
-        views["api_requests"], views.bars(), views.articles(), views.fact_macro()
+        views["api_requests"], bars, views.articles(), views.fact_macro()
     )
 
 

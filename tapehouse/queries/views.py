@@ -41,6 +41,12 @@ class Views(Inputs):
             return self.lake.fact_prices.read()
         return _kept(prices.latest_revisions(prices.calendar_lines(self["bronze_prices"])), reread)
 
+    def bars_around(self, days: DataFrame) -> DataFrame:
+        """At least the bars of each `date` in `days`. Stored facts of other months are not read."""
+        if self.lake.fact_prices.exists():
+            return prices.in_months_of(self.lake.fact_prices.read(), days)
+        return self.bars()
+
     def latest_bars(self) -> DataFrame:
         """Each ticker's newest bar. Finding it does not need the older days deduplicated."""
         return self._stored_or(

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The longest answers have 2,000 rows; up to this rank, tasks cut groups before a shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # Unlike the default INT96, microsecond timestamps carry statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tapehouse.operators import joins, paging, ranking, requests
+from tapehouse.operators import causality, joins, paging, ranking, requests
 from tests import odd_tables
 from tests.expectations import check_query
 from tests.support import settings, write_inputs
@@ -13,6 +13,7 @@ from tests.support import settings, write_inputs
 @pytest.fixture
 def everything_is_large(spark, monkeypatch):
     for module, limit in [
+        (causality, "MAX_BROADCAST_POINTS"),
         (joins, "ROWS_PER_SLICE"),
         (joins, "MAX_BROADCAST_KEYS"),
         (paging, "PAGE_ROWS"),
@@ -32,7 +33,15 @@ def everything_is_large(spark, monkeypatch):
 
 @pytest.mark.usefixtures("everything_is_large")
 @pytest.mark.parametrize(
-    "name", ["causality_bundle", "flow_nodes", "ownership_groups", "price_ranges"]
+    "name",
+    [
+        "causality_bundle",
+        "flow_nodes",
+        "ownership_effective_stakes",
+        "ownership_groups",
+        "ownership_ultimate_controller",
+        "price_ranges",
+    ],
 )
 def test_results_are_the_same_beyond_every_size_limit(spark, odd_dir, name):
     assert check_query(spark, name, odd_dir)

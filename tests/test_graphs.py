@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tapehouse.operators import joins
 from tapehouse.operators.graphs import connected_components, follow_to_the_top, walk_from_roots
 from tapehouse.operators.ownership import ultimate_controllers
 from tests.odd_tables import entity
@@ -46,3 +48,12 @@ def test_tranches_that_add_up_to_exactly_half_are_no_majority(spark):
     entities = [entity("half", *half), entity("more", *half, ("fund", 1e-9))]
     controlled = ultimate_controllers(frame(spark, "entities", entities))
     assert tuples(controlled, "entity_id", "parent_id") == [("half", None), ("more", "fund")]
+
+
+def test_a_hub_is_split_over_tasks_without_help_from_the_session(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    owned = spark.range(6_000).selectExpr("id AS node", "if(id = 0, NULL, 0L) AS parent")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        per_task = follow_to_the_top(owned).groupBy(F.input_file_name()).count()
+        assert max(tuples(per_task, "count")) < (6_000 / 3,)

@@ -49,3 +49,15 @@ def test_payloads_are_filtered_in_the_scan_and_parsed_once_per_shape(plan_of, na
 )
 def test_unused_columns_are_not_read(plan_of, name, unused):
     assert unused not in plan_of(name)
+
+
+def test_the_macro_lists_are_attached_after_the_last_shuffle(plan_of):
+    plan = plan_of("causality_bundle")
+    assert plan.index("BroadcastHashJoin [year") < plan.index("Exchange")
+
+
+def test_only_series_that_span_tickers_are_ranked_and_they_are_cut_before_the_shuffle(plan_of):
+    plan = plan_of("price_ranges")
+    assert plan.count("Window [") == 1
+    before_shuffle = plan[plan.index("row_number(), 2000, Partial") :].partition("Scan")[0]
+    assert "NOT (asked_ticker" in before_shuffle
