@@ -203,6 +203,12 @@ def backfill(call: Context) -> Outcome:
     return runs.full_backfill(call.lake, call.inputs, stages=call.stages(), tagger=call.tagger())
 
 
+@command("payloads-to-gold", IMPACT_MODEL)
+def payloads_to_gold(call: Context) -> Outcome:
+    """Land all fetched prices, macro data and news, and rebuild their silver and gold tables."""
+    return runs.payloads_to_gold(call.lake, call.inputs, call.payloads(), call.tagger())
+
+
 @command("bootstrap", IMPACT_MODEL)
 def bootstrap_gold(call: Context) -> Outcome:
     """Build gold straight from the bronze input tables, without storing their history."""
@@ -221,6 +227,13 @@ def list_superseded(call: Context) -> Outcome:
     return Outcome({"superseded": call.lake.superseded()})
 
 
+@command("load-reports", TICKER, DRY_RUN)
+def load_reports(call: Context) -> Outcome:
+    """Index new reports, load their statements and flows, and fill in missing EBITDA."""
+    ticker, dry_run = call.options.ticker, call.options.dry_run
+    return reports.load_reports(call.lake, call.inputs, call.payloads(), ticker, dry_run)
+
+
 @command("setup-reports")
 def setup_reports(call: Context) -> Outcome:
     """Create the report tables that are missing."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
 from tapehouse.operators.payloads import listed
+from tapehouse.sources.schemas import MAP_ASSETS, RAIL_HUBS, RAIL_LINES
 
 
 @dataclass(frozen=True)
@@ -70,37 +71,36 @@ def features(payloads: DataFrame) -> DataFrame:
         points.alias("points"),
         F.when(~shape.eqNullSafe("LineString"), size_class).alias("size_class"),
         category.alias("category"),
+        variants.text("feature", "$.properties.type").alias("hub_type"),
+        variants.text("feature", "$.properties.status").alias("status"),
+        variants.number("feature", "$.properties.annual_tonnage_mt").alias("annual_tonnage_mt"),
     )
 
 
 def markers(all_features: DataFrame) -> DataFrame:
     """The features with their geometry reduced to a count of vertices and the first of them."""
-    anchor = F.get("points", 0)
-    return all_features.select(
-        *all_features.drop("points", "size_class", "category").columns,
-        F.array_size("points").alias("vertices"),
-        F.get(anchor, 0).alias("lon"),
-        F.get(anchor, 1).alias("lat"),
-        "size_class",
-        "category",
-    )
+    counted = all_features.withColumn("vertices", F.array_size("points"))
+    return _with_first_point(counted).select(MAP_ASSETS.names)
 
 
 def rail_lines(all_features: DataFrame) -> DataFrame:
     """The lines of the rail layer with all their coordinates."""
-    return _rail(all_features, "LineString", F.col("points")).drop("size_class")
+    lines = _rail(all_features, "LineString")
+    return lines.withColumnRenamed("points", "coordinates").select(RAIL_LINES.names)
 
 
 def rail_hubs(all_features: DataFrame) -> DataFrame:
-    """The points of the rail layer with their coordinates and size class."""
-    return _rail(all_features, "Point", F.get("points", 0))
+    """The points of the rail layer with their coordinates, yearly tonnage and details."""
+    return _with_first_point(_rail(all_features, "Point")).select(RAIL_HUBS.names)
 
 
-def _rail(all_features: DataFrame, shape: str, coordinates: Column) -> DataFrame:
-    chosen = all_features.where((F.col("layer") == "rail") & (F.col("geometry_type") == shape))
-    return chosen.select(
-        "payload_id", "position", "asset_id", "name", "size_class", coordinates.alias("coordinates")
-    )
+def _rail(all_features: DataFrame, shape: str) -> DataFrame:
+    return all_features.where((F.col("layer") == "rail") & (F.col("geometry_type") == shape))
+
+
+def _with_first_point(some_features: DataFrame) -> DataFrame:
+    point = F.get("points", 0)
+    return some_features.withColumns({"lon": F.get(point, 0), "lat": F.get(point, 1)})
 
 
 def _by_layer(values: dict[str, Column]) -> Column:

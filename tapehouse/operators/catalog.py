@@ -121,6 +121,19 @@ def pending(
     return waiting if limit is None else waiting.orderBy(QUEUE_ORDER).limit(limit)
 
 
+def overview(reports: DataFrame, statements: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each flagged report with how much was read from it, and the figures of its latest reading."""
+    readings = statements.groupBy("report_id").agg(
+        F.count_distinct("extracted_at").alias("readings"),
+        F.max_by(F.struct("units", "revenue", "ebitda"), "extracted_at").alias("latest"),
+    )
+    links = flows.groupBy("report_id").agg(F.count("*").alias("flow_rows"))
+    shown = ["ticker", "fiscal_year", "source_url", "extracted", "stored_path", "inserted"]
+    counts = [F.zeroifnull(name).alias(name) for name in ("readings", "flow_rows")]
+    joined = reports.join(readings, "report_id", "left").join(links, "report_id", "left")
+    return joined.select("report_id", *shown, *counts, "latest.*")
+
+
 def mark_extracted(catalog: DataFrame, loaded: DataFrame) -> DataFrame:
     """The catalog with the loaded reports marked as read and filed, and `updated` telling which."""
     marks = loaded.select("report_id", F.lit(True).alias("updated"))

@@ -24,6 +24,37 @@ from tapehouse.sources.tables import VersionedTable
 REPORT_TABLES = ("fin_reports", "fin_statements", "fin_flows")
 
 
+def load_reports(
+    lake: Lakehouse,
+    inputs: Inputs,
+    payloads: DataFrame,
+    ticker: str | None = None,
+    dry_run: bool = False,
+) -> Outcome:
+    """Index new reports, load what was read from them and fill in missing EBITDA, in one run.
+
+    Each step works on the tables as the last one left them, so a dry run uses a scratch copy. The
+    outcome's rows describe every report of the final catalog.
+    """
+    if dry_run:
+        stored, lake = lake, Lakehouse.temporary(lake.spark)
+        for name in REPORT_TABLES:
+            if getattr(stored, name).exists():
+                getattr(lake, name).replace(getattr(stored, name).read())
+    filed = catalog.reports_in_filings(payloads, inputs["lookups"])
+    published = catalog.reports_on_issuer_pages(payloads, inputs["lookups"])
+    metrics = {
+        **create_tables(lake, inputs).metrics,
+        "filings": index_reports(lake, filed, ticker).metrics,
+        "issuer_pages": index_reports(lake, published, ticker).metrics,
+        **extract_reports(lake, payloads, ticker).metrics,
+        "ebitda": backfill_ebitda(lake, payloads, ticker).metrics,
+    }
+    reports = catalog.flag_unlisted(lake.fin_reports.read(), inputs["fin_reports"])
+    overview = catalog.overview(reports, lake.fin_statements.read(), lake.fin_flows.read())
+    return Outcome(metrics, overview)
+
+
 def create_tables(lake: Lakehouse, inputs: Inputs, names: Sequence[str] = REPORT_TABLES) -> Outcome:
     """Create each missing report table from the input of its name. Existing ones are left alone."""
 
@@ -89,12 +120,16 @@ def load_statements(
 def load_flows(
     lake: Lakehouse, payloads: DataFrame, reports: DataFrame, dry_run: bool = False
 ) -> Outcome:
-    """Append the income-statement links of the given reports."""
+    """Append the income-statement links of the given reports, unless that reading is stored.
+
+    A stored reading that holds just some of these links was cut short, and is completed.
+    """
     links = checkpointed(extraction.flows_from_replies(reports, payloads))
     stored = lake.fin_flows.read()
     # Links may repeat, so what a stopped run stored already is subtracted copy by copy.
     present = stored.join(links.select(READING_KEY).distinct(), READING_KEY, "left_semi")
-    new = links.select(stored.columns).exceptAll(present.select(stored.columns))
+    wanted, present = (rows.select(stored.columns) for rows in (links, present))
+    new = wanted.exceptAll(present).join(present.exceptAll(wanted), READING_KEY, "left_anti")
     return finished("fin_flows", {"rows": _append(lake.fin_flows, new, dry_run)}, links)
 
 

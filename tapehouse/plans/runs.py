@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.tagging import KeywordTagger, Tagger
-from tapehouse.plans import gold, silver
+from tapehouse.plans import gold, landing, silver
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.plans.parallel import for_each
-from tapehouse.sources.bronze import DATASETS, Bronze
+from tapehouse.sources.bronze import DATASETS, MACRO, NEWS, PRICES, Bronze
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
 
@@ -137,6 +137,57 @@ def full_backfill(
     return _run(steps, stages, tally)
 
 
+def payloads_to_gold(
+    lake: Lakehouse, inputs: Inputs, payloads: DataFrame, tagger: Tagger | None = None
+) -> Outcome:
+    """Land all fetched prices, macro data and news, and rebuild their silver and gold tables.
+
+    The outcome's rows reconcile the three layers for each dataset and run date.
+    """
+    market_data = landing.land_market_data(lake, payloads, inputs["lookups"]).metrics
+    metrics = {"market_data": market_data, **landing.land_news(lake, payloads).metrics}
+    layers = (lake.bronze, lake)
+    jobs = {
+        "silver_prices": partial(silver.load_prices, *layers),
+        "silver_macro": partial(silver.load_macro, *layers),
+        "silver_news": lambda: silver.backfill_news(*layers, tagger or _default_tagger(inputs)),
+        "fact_prices": partial(gold.rebuild_fact_prices, lake),
+        "fact_macro": partial(gold.rebuild_fact_macro, lake),
+        "news_articles": partial(gold.rebuild_news, lake),
+    }
+    for table, job in jobs.items():
+        with _named_step(table):
+            metrics[table] = job().metrics
+    return Outcome(metrics, _reconciliation(lake))
+
+
+def _reconciliation(lake: Lakehouse) -> DataFrame:
+    """The rows that each layer holds of every landed day, and a control total of the gold ones."""
+    counted = []
+    for dataset, silver_table, gold_table, measure in [
+        (PRICES, lake.silver_prices, lake.fact_prices, "close"),
+        (MACRO, lake.silver_macro, lake.fact_macro, "value"),
+        (NEWS, lake.silver_news, lake.news_articles, "weight"),
+    ]:
+        for layer, rows, amount in [
+            ("bronze", lake.bronze.lines(dataset), F.lit(0.0)),
+            ("silver", silver_table.read(), F.lit(0.0)),
+            ("gold", gold_table.read(), F.abs(F.col(measure).cast("double"))),
+        ]:
+            counted.append(rows.select(F.lit(dataset.name), "run_date", F.lit(layer), amount))
+    counts = [
+        F.count_if(F.col("layer") == layer).alias(f"{layer}_rows")
+        for layer in ("bronze", "silver", "gold")
+    ]
+    return (
+        reduce(DataFrame.union, counted)
+        .toDF("dataset", "run_date", "layer", "amount")
+        .groupBy("dataset", "run_date")
+        .agg(*counts, F.sum("amount").alias("gold_total"))
+        .where(F.col("bronze_rows") > 0)
+    )
+
+
 def _run(
     steps: Sequence[Step], stages: Collection[Stage], tally: Callable[[Step], DataFrame]
 ) -> Outcome:

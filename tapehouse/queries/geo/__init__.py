@@ -50,6 +50,11 @@ def rail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.rail_lines(assets.features(Views(spark, data_dir)["raw_payloads"]))
 
 
+def rail_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hubs of the rail layer, with their coordinates, yearly tonnage and details."""
+    return assets.rail_hubs(assets.features(Views(spark, data_dir)["raw_payloads"]))
+
+
 def asset_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest articles about the owner of every asset on the map."""
     views = Views(spark, data_dir)

@@ -6,6 +6,7 @@ The three incremental queries start from the table as it stood before the latest
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.operators import companies, news, prices
 from tapehouse.plans import bootstrap, gold, silver
@@ -14,6 +15,16 @@ from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
 from tapehouse.sources.lakehouse import Lakehouse
 
 
+def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the calendar dimension, and whether any price bar falls on it."""
+    lake = Lakehouse.temporary(spark)
+    gold.rebuild_dim_date(lake)
+    bars = prices.calendar_lines(Views(spark, data_dir)["bronze_prices"])
+    traded = bars.select("date", F.lit(True).alias("has_bars")).distinct()
+    days = lake.dim_date.read()
+    return days.join(traded, "date", "left").select(*days.columns, "has_bars").fillna(False)
+
+
 def gold_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that have macro data, with their names."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
@@ -57,6 +68,13 @@ def gold_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.fact_prices.read().drop("month_key")
 
 
+def quarantined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the price facts set aside, because their day is outside the calendar."""
+    lake = Lakehouse.temporary(spark)
+    gold.rebuild_quarantine(lake, prices.clean_lines(Views(spark, data_dir)["bronze_prices"]))
+    return lake.quarantined_bars.read()
+
+
 def gold_fact_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run's bars, with whether each was inserted, updated or already stored."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)

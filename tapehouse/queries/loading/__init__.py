@@ -30,6 +30,12 @@ def run_full_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.full_backfill(lake, views).rows
 
 
+def run_payloads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry fetched responses through bronze and silver into gold; one row per dataset and day."""
+    views = Views(spark, data_dir)
+    return runs.payloads_to_gold(Lakehouse.temporary(spark), views, views["raw_payloads"]).rows
+
+
 def validate_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls per column and repeated business keys of the four bronze tables."""
     views = Views(spark, data_dir)

@@ -14,6 +14,12 @@ from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
 
 
+def run_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report after a whole run of indexing, extraction and EBITDA backfill."""
+    inputs = Inputs(spark, data_dir)
+    return reports.load_reports(Lakehouse.temporary(spark), inputs, inputs["raw_payloads"]).rows
+
+
 def setup_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, reports and tickers per fiscal year of the three newly created report tables."""
     _, lake = _with_tables(spark, data_dir, *reports.REPORT_TABLES)

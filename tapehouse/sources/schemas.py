@@ -297,7 +297,10 @@ _FEATURE = (
 )
 RAIL_LINES = struct(_FEATURE, optional(T.ArrayType(T.ArrayType(DOUBLE)), "coordinates"))
 RAIL_HUBS = struct(
-    _FEATURE, optional(INT, "size_class"), optional(T.ArrayType(DOUBLE), "coordinates")
+    _FEATURE,
+    optional(STRING, "ticker", "hub_type", "status"),
+    optional(DOUBLE, "lon", "lat", "annual_tonnage_mt"),
+    optional(INT, "size_class"),
 )
 MAP_ASSETS = struct(
     required(LONG, "payload_id"),

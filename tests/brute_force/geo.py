@@ -152,6 +152,21 @@ def rail_lines(folder):
             }
 
 
+def rail_hubs(folder):
+    layers = {row["payload_id"]: parse_json(row["body"]) for row in payloads(folder, "geo_layer")}
+    for asset in map_assets(folder):
+        if (asset["layer"], asset["geometry_type"]) == ("rail", "Point"):
+            traits = dig(layers[asset["payload_id"]], "features", asset["position"], "properties")
+            yield {
+                **pick(asset, "payload_id", "position", "asset_id", "name", "ticker"),
+                "hub_type": dig(traits, "type"),
+                "status": dig(traits, "status"),
+                **pick(asset, "lon", "lat"),
+                "annual_tonnage_mt": number(dig(traits, "annual_tonnage_mt")),
+                "size_class": asset["size_class"],
+            }
+
+
 def asset_news(folder):
     newest_first = f"FROM ({sql_for('company_mentions')}) ORDER BY pub_date DESC, article_id"
     about = defaultdict(list)

@@ -2,16 +2,21 @@
 
 import json
 import math
+import tomllib
+from pathlib import Path
+
+from pyspark.sql.types import StructType
 
 from tapehouse.queries.listing import QUERIES
 from tapehouse.queries.plain_sql import has_sql, sql_for
-from tests.brute_force import companies, geo, landing, ownership, reports
+from tests.brute_force import companies, geo, landing, ownership, reports, runs
 from tests.brute_force.common import payloads
 from tests.support import assert_same_rows, rows_of, run_sql
 
+_SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 _BRUTE_FORCE = {
     name: function
-    for module in (companies, geo, landing, ownership, reports)
+    for module in (companies, geo, landing, ownership, reports, runs)
     for name, function in vars(module).items()
     if name in QUERIES
 }
@@ -20,7 +25,9 @@ _BRUTE_FORCE = {
 def check_query(spark, name, folder):
     """Hold a query to its SQL, its brute-force twin or its stated properties; return its rows."""
     result = QUERIES[name](spark, folder)
-    rows = rows_of(result)
+    rows, shape = rows_of(result), _SHAPES[name]
+    assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
+    assert len({tuple(row[column] for column in shape["key"]) for row in rows}) == len(rows)
     if "company_key" in result.columns:
         keys = {row.pop("company_key") for row in rows}
         assert len(keys) == len(rows) and None not in keys

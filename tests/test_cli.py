@@ -81,6 +81,14 @@ def test_report_commands_pass_their_options_on(run):
     assert run("extract-reports --ticker ABC --year 2023")["marked"] == 1
 
 
+def test_a_dry_report_load_stores_nothing_and_a_repeated_one_adds_nothing(run, tmp_path):
+    planned = run("load-reports --ticker AB --dry-run")
+    assert planned["issuer_pages"] == {"rows": 2} and not (tmp_path / "site/reports").exists()
+    assert run("load-reports --ticker AB") == planned
+    again = run("load-reports --ticker AB")
+    assert {again[step]["rows"] for step in ("filings", "issuer_pages", "statements", "flows")} == {0}
+
+
 def test_a_failed_step_sets_the_exit_status(run):
     with stopping(silver, "load_prices"):
         assert run("daily --run-date 2026-01-09", status=1) == {"failed": "silver_prices"}
