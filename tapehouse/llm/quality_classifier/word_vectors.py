@@ -21,7 +21,9 @@ from tapehouse.llm.words import Words, WordSplitter, mix, split_letters_and_symb
 
 BUCKETS = 2**15
 DIMENSIONS = 64
-FEATURES = 2 * DIMENSIONS
+_LAGS = (1, 2, 3, 4, 6, 12)
+FEATURES = 2 * DIMENSIONS + len(_LAGS)
+_WORDS_AT_ONCE = 2**14
 _NONZEROS = 2
 # Tasks exchange their sums in this many equal blocks of the table.
 _BLOCKS = 1_024
@@ -36,19 +38,33 @@ class WordVectors:
     split: WordSplitter
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean and the standard deviation of all its words' vectors; zero if none."""
+        """Per text, statistics of all its words' vectors; zero if it has no words.
+
+        They are the mean and the standard deviation of each dimension and, since those ignore
+        order and miss a text that stutters, the mean cosine between words a few places apart.
+        """
         pooled = np.zeros((len(texts), FEATURES), np.float32)
         for run in text_slices(texts):
             words = self.split(texts[run].to_pylist())
             buckets = _buckets(words)
             for row, (first, end) in enumerate(pairwise(words.bounds), run.start):
                 if first < end:
-                    used, counts = np.unique(buckets[first:end], return_counts=True)
-                    shares, vectors = (counts / (end - first)).astype(np.float32), self.table[used]
-                    mean = shares @ vectors
-                    pooled[row] = np.concatenate([mean, np.sqrt(shares @ (vectors - mean) ** 2)])
+                    pooled[row] = self._pool_words(buckets[first:end])
         return pooled
 
+    def _pool_words(self, buckets: np.ndarray) -> np.ndarray:
+        used, counts = np.unique(buckets, return_counts=True)
+        shares, distinct = (counts / len(buckets)).astype(np.float32), self.table[used]
+        mean = shares @ distinct
+        cosines = np.zeros(len(_LAGS))
+        for first in range(0, len(buckets), _WORDS_AT_ONCE):
+            vectors = self.table.take(buckets[first : first + _WORDS_AT_ONCE + max(_LAGS)], axis=0)
+            for place, lag in enumerate(_LAGS):
+                later = vectors[lag : lag + _WORDS_AT_ONCE]
+                cosines[place] += np.vdot(vectors[: len(later)], later)
+        deviation = np.sqrt(shares @ (distinct - mean) ** 2)
+        return np.concatenate([mean, deviation, cosines / len(buckets)])
+
 
 def learn_word_vectors(documents: DataFrame) -> WordVectors:
     """Sum the contexts of every word of every text. The sums are integers, so order is no matter."""
