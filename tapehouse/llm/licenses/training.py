@@ -6,8 +6,10 @@ from paragraphs of the corpus itself, which also serve as the text that notices
 
 from __future__ import annotations
 
+import textwrap
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +23,8 @@ from tapehouse.sources.tables import materialized
 
 MAX_CORPUS_PARAGRAPHS = 2_000
 _EXAMPLES_PER_FAMILY = 400
+# Clauses are also learned line by line, as hard-wrapped headers of these widths show them.
+_LINE_WIDTHS = (60, 70, 90, 120, 160, 200)
 _STEPS = 2_000
 _RATE = 0.1
 _WEIGHT_DECAY = 1e-4
@@ -80,10 +84,12 @@ def _composed(families: Sequence[Family]) -> Iterator[dict]:
     yield from (row(0, text) for text in LOOKALIKES)
     for label, family in enumerate(families, 1):
         yield from (row(label, text, True) for text in family.names + family.clauses)
+        for clause, width in product(family.clauses, _LINE_WIDTHS):
+            lines = textwrap.wrap(clause, width)
+            whole_enough = min(len(clause), width // 2)
+            yield from (row(label, line) for line in lines if len(line) >= whole_enough)
         versions = ("", *family.versions)
         for number, notice in enumerate(NOTICES):
-            # Clauses are repeated so that they weigh as much as the names in their many notices.
-            yield from (row(label, clause) for clause in family.clauses)
             for place, name in enumerate(family.names, number):
                 yield row(label, notice.format(f"{name} {versions[place % len(versions)]}"))
 
