@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tapehouse.functions.evaluation import once
+
 # What identifies a document in intermediate tables: its id, and a hash of its text.
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key long, text_key long"
@@ -59,11 +61,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, *context: str) -> D
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once per row whatever filters follow."""
-    fields = F.inline(F.array(struct))
     name = free_name(rows, "fields")
-    added = rows.select(fields).columns
-    packed = rows.withColumn(name, F.explode(F.array(struct)))
-    return packed.withColumns({field: F.col(name)[field] for field in added}).drop(name)
+    packed = rows.withColumn(name, once(struct))
+    fields = packed.schema[name].dataType.names
+    return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def free_name(rows: DataFrame, name: str) -> str:
@@ -74,11 +75,6 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even if `body` uses it inside array lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A small table held in the plan itself, so that reading it starts no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import key_columns, let, whole_text
+from tapehouse.functions.evaluation import let
+from tapehouse.llm.frames import key_columns, whole_text
 
 # A paragraph with at least this many n-grams may be a fragment of a longer template.
 _FRAGMENT_NGRAMS = 15

@@ -12,7 +12,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import KEY, let, literal_rows, whole_text, with_fields, with_findings
+from tapehouse.functions.evaluation import let
+from tapehouse.llm.frames import KEY, literal_rows, whole_text, with_fields, with_findings
 from tapehouse.llm.licenses.features import ngrams, paragraphs, template_similarity
 from tapehouse.llm.licenses.templates import UNKNOWN
 from tapehouse.llm.licenses.training import LicenseModel

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import KEY, key_columns, let, whole_text, with_fields, with_findings
+from tapehouse.functions.evaluation import let
+from tapehouse.llm.frames import KEY, key_columns, whole_text, with_fields, with_findings
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import KEY, KEY_SCHEMA, let, lists_by_row, map_texts
+from tapehouse.functions.evaluation import let
+from tapehouse.llm.frames import KEY, KEY_SCHEMA, lists_by_row, map_texts
 from tapehouse.llm.words import Words, ranges, split_at_spaces
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
