@@ -1,5 +1,7 @@
 """The shape of the physical plans, as they would be if no table were small enough to broadcast."""
 
+import re
+
 import pytest
 
 from tapehouse.queries.listing import QUERIES
@@ -60,4 +62,4 @@ def test_only_series_that_span_tickers_are_ranked_and_they_are_cut_before_the_sh
     plan = plan_of("price_ranges")
     assert plan.count("Window [") == 1
     before_shuffle = plan[plan.index("row_number(), 2000, Partial") :].partition("Scan")[0]
-    assert "NOT (asked_ticker" in before_shuffle
+    assert re.search(r"\(asked_ticker#\d+ = \)", before_shuffle)

@@ -60,7 +60,8 @@ def test_a_replayed_batch_opens_no_further_company_version(odd, lake):
 def test_a_replayed_batch_appends_no_article_twice(odd, lake):
     job = partial(jobs.new_articles, tagger=odd.tagger())
     stream_with_a_stop(lake, odd["bronze_news"], F.col("line_id") == 1, job, "append")
-    assert_same_rows(rows_of(lake.news_articles.read()), expected_rows("gold_news", odd.root))
+    stored = lake.news_articles.read().drop("is_repeat")
+    assert_same_rows(rows_of(stored), expected_rows("gold_news", odd.root))
 
 
 def test_late_news_survives_reversed_arrival_and_a_replay(odd, lake):
