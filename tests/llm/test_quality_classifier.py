@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapehouse.llm import queries
+from tapehouse.llm.learning import fit_temperature, softmax
 from tapehouse.llm.quality_classifier.classifier import train_quality_classifier
 from tapehouse.llm.quality_classifier.network import Network
 from tapehouse.llm.quality_classifier.word_vectors import DIMENSIONS, learn_word_vectors
@@ -54,10 +55,17 @@ def test_words_in_like_company_get_like_vectors_under_any_partitioning(spark):
     assert (learn_word_vectors(table.coalesce(1)).table == vectors.table).all()
 
 
+def test_the_temperature_undoes_overconfidence():
+    draw = np.random.default_rng(0)
+    logits = draw.normal(size=(20_000, 2))
+    labels = (draw.random(len(logits)) < softmax(logits)[:, 1]).astype(int)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
+
+
 def test_probabilities_are_calibrated_under_label_noise():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(30_000, 4))
-    truth = np.where(features[:, 0] * features[:, 1] > 0, 0.8, 0.2)
+    truth = 1 / (1 + np.exp(2 * (np.abs(features[:, 0]) - np.abs(features[:, 1]))))
     labels = (draw.random(len(truth)) < truth).astype(int)
     predicted = Network.fit(features[:20_000], labels[:20_000]).probabilities(features[20_000:])
     for side in (predicted < 0.5, predicted >= 0.5):
