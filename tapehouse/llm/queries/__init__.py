@@ -17,9 +17,10 @@ from tapehouse.llm.licenses.scanning import scan_licenses
 from tapehouse.llm.licenses.training import train_license_model
 from tapehouse.llm.quality_classifier.classifier import train_quality_classifier
 from tapehouse.llm.quality_rules import apply_quality_rules
-from tapehouse.llm.sharding import hilbert_shards
+from tapehouse.llm.sharding import hilbert_shards, write_shards
 from tapehouse.llm.simhash_dedup import find_near_duplicates
 from tapehouse.llm.substring_dedup.removal import remove_repeats
+from tapehouse.sources.files import scratch_folder
 
 QUALITY_VERDICTS_SQL = (files(__name__) / "quality_verdicts.sql").read_text(encoding="utf-8")
 
@@ -79,12 +80,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of equal row counts, by language, source and length.
 
+    The shards are written to scratch space, and the result is read from their files.
     A document's size is its UTF-8 bytes plus one for a separator; a null text is an empty one.
     `grown_shard` is null, because under the law of equal rows a ninth shard would move every cut.
     """
     sharded = hilbert_shards(read_table(spark, data_dir, "documents"), _SHARD_DIMENSIONS, _SHARDS)
+    written = write_shards(sharded, (scratch_folder(spark) / "shards").path)
     text = F.coalesce("text", F.lit(""))
-    return sharded.select(
+    return written.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),

@@ -57,24 +57,29 @@ def hilbert_shards(
     return numbered.withColumns({"shard": shard, "slot": number % run}).drop(tie, source)
 
 
-def write_shards(
-    sharded: DataFrame, path: str, dimensions: Sequence[str], rows_per_file: int = 250_000
-) -> DataFrame:
-    """Write the result of `hilbert_shards` to a new folder, as Parquet under `shard=<n>`.
+def write_shards(sharded: DataFrame, path: str, rows_per_run: int = 250_000) -> DataFrame:
+    """Write the result of `hilbert_shards` to a new folder, without a shuffle, and read it back.
+
+    The Parquet files lie under `shard=<n>/run=<m>`, where a run is so many consecutive slots.
+    """
+    run = free_name(sharded, "run")
+    cut = sharded.withColumn(run, F.floor(F.col("slot") / rows_per_run))
+    writer = cut.sortWithinPartitions("shard", run, "slot").write.partitionBy("shard", run)
+    writer.parquet(path, compression="zstd")
+    return sharded.sparkSession.read.schema(cut.schema).parquet(path).drop(run)
+
+
+def shard_manifest(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per `file` of `write_shards`: its `shard`, its `rows`, and the bounds to skip it by.
 
-    Each file holds a run of consecutive slots. Returns the manifest: per `file`, its `shard`, its
-    `rows`, and `min_<dimension>` and `max_<dimension>`, by which a reader can skip it.
+    The bounds are named `min_<dimension>` and `max_<dimension>`.
     """
-    run = F.floor(F.col("slot") / rows_per_file)
-    ordered = sharded.repartitionByRange("shard", run).sortWithinPartitions("shard", "slot")
-    ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
-    written = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
     bounds = [
         bound(name).alias(f"{bound.__name__}_{name}")
         for name in dimensions
         for bound in (F.min, F.max)
     ]
-    files = written.groupBy(written.metadataColumn("_metadata")["file_path"].alias("file"), "shard")
+    files = written.withColumn("file", F.input_file_name()).groupBy("file", "shard")
     return files.agg(F.count("*").alias("rows"), *bounds)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tapehouse.llm import queries
-from tapehouse.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from tapehouse.llm.sharding import hilbert_index, hilbert_shards, shard_manifest, write_shards
 from tests.llm.corpus import (
     assert_clashing_columns_passed_through,
     documents,
@@ -60,7 +60,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
         "id", "exp(id % 64) AS price", "date_add(DATE '2026-01-01', int(id / 64)) AS day"
     )
     sharded = hilbert_shards(grid, ["price", "day"], 4)
-    manifest = rows_of(write_shards(sharded, f"{tmp_path}/shards", ["price", "day"], 256))
+    written = write_shards(sharded, f"{tmp_path}/shards", rows_per_run=256)
+    manifest = rows_of(shard_manifest(written, ["price", "day"]))
     assert [file["rows"] for file in manifest] == [256] * 16
     for name in ("price", "day"):
         wanted = manifest[0][f"min_{name}"]
