@@ -107,9 +107,9 @@ def _matchers(benchmark: DataFrame, split: WordSplitter, search: LeakSearch) ->
         hashes = words.shingles(search.shingle_words)[starts].view(np.int64)
         return [*batch.columns, lists_by_row(hashes, words.rows[starts], len(batch))]
 
-    distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     items, totals = materialized(
-        map_texts(distinct, with_shingles, "item_id long, text string, shingles array<long>"),
+        map_texts(texts, with_shingles, "item_id long, text string, shingles array<long>"),
         size=F.zeroifnull(F.sum(F.octet_length("text") + 1)),
     )
     blocks = max(1, math.ceil(totals["size"] / search.block_bytes))

@@ -42,7 +42,7 @@ class GrayIndex:
         self._levels.append((ones | zeros, ones))
 
     def neighbours(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In batches, all positions i < j of `fingerprints` that differ in at most `radius` bits."""
+        """In batches, all positions i < j of `fingerprints` that are within `radius` bits."""
         for first in range(0, len(self.fingerprints), _QUERIES_AT_ONCE):
             last = min(first + _QUERIES_AT_ONCE, len(self.fingerprints))
             yield self._search(np.arange(first, last), radius)
@@ -55,8 +55,8 @@ class GrayIndex:
             differing = self.fingerprints[queries, None] ^ patterns.take(children, mode="clip")
             differing &= masks.take(children, mode="clip")
             totals = differences[:, None] + np.bitwise_count(differing)
-            reaches_past_query = (children + 1) * _FANOUT**height > queries[:, None] + 1
-            alive = np.flatnonzero((totals <= radius) & reaches_past_query & (children < len(masks)))
+            past_query = (children + 1) * _FANOUT**height > queries[:, None] + 1
+            alive = np.flatnonzero((totals <= radius) & past_query & (children < len(masks)))
             queries = queries[alive // _FANOUT]
             nodes, differences = children.take(alive), totals.take(alive)
         return queries, nodes

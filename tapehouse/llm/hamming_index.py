@@ -32,7 +32,7 @@ class HammingIndex:
             self._tables.append((sizes > 0, bounds, entries))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of probes and of their matches; a pair comes once per block that finds it."""
+        """The positions of probes and of their matches; a pair may come once per block."""
         found = [np.empty((2, 0), np.intp)]
         for block, (filled, bounds, entries) in zip(_blocks(probes), self._tables):
             keys = block.astype(np.intp)

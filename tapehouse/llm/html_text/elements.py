@@ -29,11 +29,12 @@ BLOCKS = SPACED_BLOCKS | TABLE_PARTS | _names(
 
 # No tag inside one of these closes an element outside it, unless it is a part of the table.
 SCOPES = CELLS | _names("caption object table template")
+INLINE_SCOPES = SCOPES | BLOCKS
 _ITEM_SCOPES = SCOPES | LISTS | _names("dl")
 _TABLE_SCOPES = _names("table template")
 # For a start tag: the open elements that it closes, and those that it does not look beyond.
 IMPLIED_ENDS = {
-    "a": (_names("a"), SCOPES | BLOCKS),
+    "a": (_names("a"), INLINE_SCOPES),
     "li": (_names("li"), _ITEM_SCOPES),
     "option": (_names("option"), SCOPES),
     "optgroup": (_names("optgroup option"), SCOPES),
@@ -44,8 +45,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | _names("caption colgroup"), _TABLE_SCOPES)),
     **dict.fromkeys(ROW_GROUPS | _names("caption colgroup"), (TABLE_PARTS, _TABLE_SCOPES)),
 }
-# For an end tag: the open elements that it does not look beyond.
+# For an end tag: the open elements that it does not look beyond, if not the `INLINE_SCOPES`.
 END_SCOPES = {
+    **dict.fromkeys(BLOCKS | FOREIGN | NEVER_SHOWN | _names("button select"), SCOPES),
     "li": _ITEM_SCOPES,
     "object": SCOPES - _names("object"),
     "template": _names(""),

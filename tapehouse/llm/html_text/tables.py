@@ -54,13 +54,14 @@ def _placed(rows: Sequence[Sequence[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
                 column += 1
             placed.append((column, cell))
             if cell.rows > 1:
-                taken_until |= dict.fromkeys(range(column, column + cell.columns), number + cell.rows)
+                spanned = range(column, column + cell.columns)
+                taken_until |= dict.fromkeys(spanned, number + cell.rows)
             column += cell.columns
         yield placed
 
 
 def _column_starts(cells: list[tuple[int, Cell]]) -> dict[int, int]:
-    """Where each column begins: right of every cell that ends before it. Empty ones take no room."""
+    """Where each column begins: right of all cells that end before it. Empty ones vanish."""
     ending: dict[int, list[tuple[int, int]]] = {}
     for column, cell in cells:
         if cell.lines:

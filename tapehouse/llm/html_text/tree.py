@@ -14,6 +14,7 @@ from tapehouse.llm.html_text.elements import (
     FOREIGN,
     HEADINGS,
     IMPLIED_ENDS,
+    INLINE_SCOPES,
     RAW_TEXT,
     SCOPES,
     SKELETON,
@@ -99,9 +100,10 @@ class _TreeBuilder:
             return
         if self._open[-1].name == name:
             self._pop()
-        elif not self._close(HEADINGS if name in HEADINGS else (name,), END_SCOPES.get(name, SCOPES)):
-            if name in ("br", "p"):
-                self._open[-1].children.append(Element(name, {}))
+            return
+        names = HEADINGS if name in HEADINGS else (name,)
+        if not self._close(names, END_SCOPES.get(name, INLINE_SCOPES)) and name in ("br", "p"):
+            self._open[-1].children.append(Element(name, {}))
 
     def _close(self, names: Collection[str], scopes: Collection[str]) -> bool:
         """Close the innermost of `names` and all within it, unless one of `scopes` lies between."""

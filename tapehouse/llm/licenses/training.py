@@ -96,7 +96,8 @@ def _composed(families: Sequence[Family]) -> Iterator[dict]:
 
 def _corpus_ngrams(documents: DataFrame, size: int, vocabulary: np.ndarray) -> list[set[int]]:
     """The known n-grams of a sample of lines; so the size of each is bounded, like their number."""
-    chosen, _ = materialized(bounded_sample(documents.select("doc_id", "text"), size, "doc_id", "text"))
+    texts = documents.select("doc_id", "text")
+    chosen, _ = materialized(bounded_sample(texts, size, *texts.columns))
     lines = bounded_sample(paragraphs(chosen, "\n"), size, *KEY, "paragraph")
     known = F.from_json(F.lit(str(vocabulary.tolist())), "array<long>")
     found = lines.select(F.array_intersect(ngrams(F.col("text")), known))

@@ -58,7 +58,8 @@ def train_quality_classifier(
         features = pa.FixedSizeListArray.from_arrays(vectors.pool(batch["text"]).ravel(), FEATURES)
         return [batch["doc_id"], batch["label"], features]
 
-    pooled, _ = materialized(map_texts(labelled, pool, "doc_id long, label int, features array<float>"))
+    schema = "doc_id long, label int, features array<float>"
+    pooled, _ = materialized(map_texts(labelled, pool, schema))
     # Bounded again, because one id may stand on many rows.
     examples = bounded_sample(pooled, max_training_rows, *pooled.columns).toArrow()
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)

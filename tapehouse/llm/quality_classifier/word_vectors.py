@@ -67,7 +67,7 @@ class WordVectors:
 
 
 def learn_word_vectors(documents: DataFrame) -> WordVectors:
-    """Sum the contexts of every word of every text. The sums are integers, so order is no matter."""
+    """Sum the contexts of every word of every text. Integer sums come out alike in any order."""
     limit_arrow_batches(documents.sparkSession)
     split = split_letters_and_symbols()
 

@@ -66,7 +66,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it quotes benchmark items, and which ones where."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "leaks")
 
 

@@ -93,8 +93,8 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _jaccards(sets: pa.ListArray) -> np.ndarray:
     """The Jaccard similarity of every two different sets, from products of incidence matrices."""
-    sizes = sets.value_lengths().to_numpy()
-    _, kinds, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    sizes, shingles = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
+    _, kinds, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = holders[kinds] > 1
     rows = np.repeat(np.arange(len(sets)), sizes)[is_shared]
     columns = (np.cumsum(holders > 1) - 1)[kinds[is_shared]]

@@ -43,7 +43,7 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_doc
 
 
 @pytest.mark.parametrize("common_words", [0, 50])
-def test_odd_texts_encode_like_the_library_and_decode_again(spark, tokenizer, library, common_words):
+def test_odd_texts_encode_like_the_library_and_come_back(spark, tokenizer, library, common_words):
     draw = random.Random(0)
     pieces = [*" \n\t\r\x1c\x85\xa0᠎ ​\0.,'1٣é中😀́", " ", "it", "'ll", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(500)]

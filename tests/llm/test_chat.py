@@ -14,7 +14,8 @@ from tests.llm.corpus import assert_clashing_columns_passed_through, prose, with
 from tests.support import rows_of, tuples
 
 TEMPLATE = ChatTemplate()
-HOSTILE = st.lists(st.sampled_from([*TEMPLATE.controls, *"<[\\\nx", "/s>", "|im_end|>"])).map("".join)
+PIECES = st.sampled_from([*TEMPLATE.controls, *"<[\\\nx", "/s>", "|im_end|>"])
+HOSTILE = st.lists(PIECES).map("".join)
 TURN_ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("system", "S"), ("user", "Q"), ("assistant", "A")]
 RECORDS = {

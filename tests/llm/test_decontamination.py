@@ -62,12 +62,13 @@ def test_the_sample_has_the_leaks_that_shingles_alone_show(spark, sample_dir, sa
     }
     found = rows_of(queries.benchmark_leaks(spark, sample_dir))
     assert expected and leaked_pairs(found) == expected
-    assert len(found) == len(texts) and all(row["contaminated"] == bool(row["leaks"]) for row in found)
+    assert len(found) == len(texts)
+    assert all(row["contaminated"] == bool(row["leaks"]) for row in found)
 
 
 def test_edited_copies_are_recalled_whatever_the_blocks(spark):
     items = [(n, prose(n, 30 + n % 40)) for n in range(200)]
-    rows = [(n, f"{prose(n + 500)} {edited(text, 5 + n % 20)} {prose(n + 999)}") for n, text in items]
+    rows = [(n, f"{prose(n + 500)} {edited(text, 5 + n % 20)} and so on") for n, text in items]
     table, wanted = documents(spark, rows), {(n, n) for n, _ in items}
     for search in (LeakSearch(), LeakSearch(block_bytes=30_000)):
         found = leaked_pairs(rows_of(flag_contaminated(table, benchmark(spark, items), search)))

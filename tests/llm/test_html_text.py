@@ -20,7 +20,8 @@ TAGS = st.sampled_from([f"<{slash}{name}>" for name in NAMES for slash in ("", "
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<h1>T</h1><p>a\n  <b>b </b> c<p>d<br>e<div>f</div><div>g</div>", "T\n\na b c\n\nd\ne\n\nf\ng"),
+        ("<h1>T</h1><p>a\n  <b>b </b> c<p>d<br>e", "T\n\na b c\n\nd\ne"),
+        ("<b><p>a</b>b<div>c</div><div>d</div>", "ab\n\nc\nd"),
         ("un<i>bro</i>ken &amp;lt; &#233;&nbsp; 1 < 2", "unbroken &lt; é\xa0 1 < 2"),
         ("<pre>\n a\r\n\r\n  b</pre>c", " a\n\n  b\n\nc"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b -->c", "ac"),
@@ -28,12 +29,15 @@ TAGS = st.sampled_from([f"<{slash}{name}>" for name in NAMES for slash in ("", "
         ('<p style="visibility:hidden">a<b style="visibility: visible">b</b>', "b"),
         ("<template><p>a</template><dialog>b</dialog><dialog open>c</dialog>", "c"),
         ("<svg><title/><text>a</text></svg>b", "ab"),
-        ("<ul><li>a<ol start=9><li>b<br>c<li><p>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n\n- e"),
+        (
+            "<ul><li>a<ol start=9><li>b<br>c<li><p>d</ol><li>e</ul>",
+            "- a\n  9. b\n     c\n  10. d\n\n- e",
+        ),
         ("<ol reversed><li>a<li hidden>x<li value=7>b</ol>", "3. a\n7. b"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
         ("<table><th>name<th>n<tr><td>é<td>1000<tr><td>中文<td>2", "name | n\né    | 1000\n中文 | 2"),
         ("<table><tr><td rowspan=2>aa<td>b<tr><td>c<tr><td colspan=2>wide", "aa | b\n   | c\nwide"),
-        ("<table><caption>c</caption><td>a<br>bb<td><table><td>x<td>y</table>", "c\na  | x | y\nbb"),
+        ("<table><caption>c<td>a<br>bb<td><table><td>x<td>y</table>", "c\na  | x | y\nbb"),
         ("<div><table><td>a</div><td>b</table>c", "a | b\n\nc"),
         ('a</p>b</span><a href="cut', "a\n\nb"),
         ("a<script>never closed", "a"),

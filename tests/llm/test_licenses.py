@@ -61,7 +61,7 @@ def test_unseen_wordings_get_their_family(spark, model):
 
 
 def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model):
-    text = "Redistribution of source code in binary forms is permitted with the following disclaimer"
+    text = "Redistribution of source code in binary forms is permitted with a disclaimer"
     (row,) = rows_of(scan_licenses(documents(spark, [(1, text)]), model))
     assert [(each["family"], each["confirmed"]) for each in row["notices"]] == [("bsd", False)]
     assert (row["license"], row["families"]) == ("unknown", [])
@@ -75,7 +75,8 @@ def test_odd_rows(spark, model):
     found = rows_of(scan_licenses(table, model))
     assert sorted(row["families"] for row in found) == [[]] * 3 + [["cc-by"]] + [["gpl", "mit"]] * 2
     notices = next(row["notices"] for row in found if row["text"] == dual)
-    assert [(each["paragraph"], each["text"]) for each in notices] == [*enumerate(dual.split("\n"))][2:]
+    lines = list(enumerate(dual.split("\n")))
+    assert [(each["paragraph"], each["text"]) for each in notices] == lines[2:]
     assert_clashing_columns_passed_through(found)
 
 

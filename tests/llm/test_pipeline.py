@@ -13,13 +13,15 @@ ITEM = prose("benchmark item", 20)
 
 def write_tables(spark, folder, table):
     table.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, ITEM)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM)], ["item_id", "text"])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     long, passage = prose("long", 50_000), prose("passage", 60)
-    clean = {n: prose(n) for n in range(5)} | {10: long, 20: f"{prose(20)} {passage}", None: prose(9)}
+    clean = {n: prose(n) for n in range(5)}
+    clean |= {10: long, 20: f"{prose(20)} {passage}", None: prose(9)}
     rows = [(n, f"Subscribe now\n{text}" if n in range(5) else text) for n, text in clean.items()]
     rows += [(6, None), (7, ""), (8, "word " * 99), (10, long), (11, edited(long, 9))]
     rows += [(21, f"{prose(21)} {passage} {prose(22)}"), (23, passage), (30, f"{prose(30)} {ITEM}")]
@@ -45,4 +47,5 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, [])))
-    assert (result.columns, result.count()) == (["doc_id", "token_ids", "n_tokens", "round_trips"], 0)
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"]
+    assert result.isEmpty()

@@ -97,7 +97,7 @@ def test_tiles_find_the_links_that_miss_the_pivot(spark):
     draw = random.Random(0)
     sets = {node: set(draw.sample(range(24), 19)) for node in range(1, 60)} | {0: {0, 1, 99}}
     links = verified_links(
-        spark.createDataFrame([(7, node, 0) for node in sets], "bucket long, node long, pivot long"),
+        spark.createDataFrame([(7, node, 0) for node in sets], ["bucket", "node", "pivot"]),
         spark.createDataFrame([(n, list(s)) for n, s in sets.items()], ["node", "shingles"]),
         0.9,
         slice_sets=8,
