@@ -50,7 +50,9 @@ def merge_dim_company(lake: Lakehouse, run_date: date) -> Outcome:
     return merge_company_snapshots(lake, incoming, [run_date] if has_run else [])
 
 
-def merge_company_snapshots(lake: Lakehouse, incoming: DataFrame, days: Collection[date]) -> Outcome:
+def merge_company_snapshots(
+    lake: Lakehouse, incoming: DataFrame, days: Collection[date]
+) -> Outcome:
     """Merge the snapshots of whole `days`, writing only the versions that change.
 
     The history does not hold days on which nothing changed. So if later days were merged already,

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2000-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(DATE '2000-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE
+           AS date
 )
 SELECT strftime(date, '%Y%m%d')::INTEGER AS date_key, date, year(date)::INTEGER AS year,
        quarter(date)::INTEGER AS quarter, month(date)::INTEGER AS month,

@@ -208,7 +208,7 @@ class LandingZone:
 
 
 def with_stored_line_id(lines: DataFrame) -> DataFrame:
-    """Turn the plain line numbers of an input table into the `schemas.LINE_ID` that tables store."""
+    """Turn the plain line numbers of an input table into the stored `schemas.LINE_ID`."""
     if isinstance(lines.schema["line_id"].dataType, StructType):
         return lines
     return lines.withColumn("line_id", _imported_line_id())

@@ -86,7 +86,8 @@ def test_a_dry_report_load_stores_nothing_and_a_repeated_one_adds_nothing(run, t
     assert planned["issuer_pages"] == {"rows": 2} and not (tmp_path / "site/reports").exists()
     assert run("load-reports --ticker AB") == planned
     again = run("load-reports --ticker AB")
-    assert {again[step]["rows"] for step in ("filings", "issuer_pages", "statements", "flows")} == {0}
+    for step in ("filings", "issuer_pages", "statements", "flows"):
+        assert again[step]["rows"] == 0
 
 
 def test_a_failed_step_sets_the_exit_status(run):

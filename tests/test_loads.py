@@ -93,7 +93,8 @@ def test_a_stopped_and_repeated_upsert_writes_only_the_days_bars(spark, sample_d
     facts, latest = lake.fact_prices.read(), lake.latest_bars.read()
     assert before < set(facts.inputFiles())
     assert 0 < spark.read.parquet(*set(facts.inputFiles()) - before).count() <= landed
-    assert_same_rows(rows_of(facts.drop("month_key")), expected_rows("gold_fact_prices", sample_dir))
+    rebuilt = expected_rows("gold_fact_prices", sample_dir)
+    assert_same_rows(rows_of(facts.drop("month_key")), rebuilt)
     assert tuples(latest) == tuples(prices.latest_bars(facts), *latest.columns)
 
 

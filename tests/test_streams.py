@@ -78,11 +78,19 @@ def test_landing_a_day_again_counts_only_its_new_lines(spark, lake):
         assert tuples(lake.news_by_day.read(), "copies") == [(lines,)]
 
 
+def new_bar(ticker, run_date):
+    return price(ticker, str(run_date), 1.0, run_date)
+
+
+def new_profile(ticker, run_date):
+    return profile(ticker, run_date, sector=str(run_date))
+
+
 @pytest.mark.parametrize(
     ("job", "dataset", "table", "line", "changed_rows"),
     [
-        (jobs.latest_quotes, PRICES, "latest_quotes", lambda t, run: price(t, str(run), 1.0, run), 1),
-        (jobs.company_history, COMPANIES, "dim_company", lambda t, run: profile(t, run, str(run)), 2),
+        (jobs.latest_quotes, PRICES, "latest_quotes", new_bar, 1),
+        (jobs.company_history, COMPANIES, "dim_company", new_profile, 2),
     ],
 )
 def test_a_batch_about_one_ticker_writes_only_its_rows(
