@@ -83,7 +83,8 @@ def test_report_commands_pass_their_options_on(run):
 
 def test_a_dry_report_load_stores_nothing_and_a_repeated_one_adds_nothing(run, tmp_path):
     planned = run("load-reports --ticker AB --dry-run")
-    assert planned["issuer_pages"] == {"rows": 2} and not (tmp_path / "site/reports").exists()
+    # Of the two reports on the issuer's page, the filings have listed one already.
+    assert planned["issuer_pages"] == {"rows": 1} and not (tmp_path / "site/reports").exists()
     assert run("load-reports --ticker AB") == planned
     again = run("load-reports --ticker AB")
     for step in ("filings", "issuer_pages", "statements", "flows"):

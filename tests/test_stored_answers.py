@@ -8,6 +8,7 @@ from tapehouse.operators import news
 from tapehouse.plans import gold, runs, silver
 from tapehouse.queries.listing import QUERIES
 from tapehouse.queries.views import Views
+from tapehouse.sources.bronze import Load
 from tests.expectations import check_query, expected_rows
 from tests.odd_tables import FIRST, LAST, SECOND, write_odd_tables
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
@@ -21,9 +22,11 @@ SERVED = [
 
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory):
-    """A folder with a backfill of the earlier runs, and a daily load of the last."""
+    """A folder with a backfill of all history files and earlier runs, and then a daily load."""
     views = Views(spark, write_odd_tables(tmp_path_factory.mktemp("site")))
-    runs.land_lines(views.bronze(), views.lake)
+    runs.land_lines(views.bronze(), views.lake, LAST)
+    for load_history in (silver.load_prices, silver.load_macro):
+        load_history(views.bronze(), views.lake, LAST, Load.BACKFILL)
     runs.full_backfill(views.lake, views, views.bronze(before=LAST))
     runs.daily_load(views.lake, views, LAST)
     return views
