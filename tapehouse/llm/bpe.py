@@ -2,13 +2,15 @@
 
 Spark splits the texts into words and counts them, and each distinct word is encoded once. The ids
 come back by position in two ways. The commonest words, which are the hot keys, form a bounded
-table that is broadcast and joined inside the task. All others are joined by a shuffle.
+table that is broadcast and joined inside the task. All others are joined by a shuffle, and a text
+travels to meet them as the packed numbers of its common words, which is half its size.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tapehouse.llm.frames import KEY, key_columns, limit_arrow_batches, whole_text, with_findings
+from tapehouse.llm.frames import (
+    KEY,
+    free_name,
+    key_columns,
+    limit_arrow_batches,
+    whole_text,
+    with_findings,
+)
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 
@@ -87,14 +96,20 @@ def encode(
     common, rare = table.where(is_common), table.where(~is_common)
 
     rare_places = placed.join(F.broadcast(common.select("word")), "word", "left_anti")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    flat = F.struct(F.flatten("ids").alias("ids"), F.transform("ids", F.size).alias("lengths"))
     rare_ids, _ = materialized(
         spread_join(rare_places, rare, ["word"], counted="count")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("token_ids"))
+        .agg(in_order.alias("ids"))
+        .select(*KEY, flat.alias("token_ids"))
     )
-    assemble = _assembler(common.select("word", "ids").toArrow())
-    found = with_findings(documents, rare_ids)
-    return found.withColumn("token_ids", assemble(_words(), F.coalesce("token_ids", F.array())))
+
+    by_frequency = common.toArrow().sort_by([("count", "descending")])
+    outline = free_name(documents, "outline")
+    outlined = documents.withColumn(outline, _outliner(by_frequency["word"])(_words()))
+    token_ids = _assembler(by_frequency["ids"])(outline, "token_ids.ids", "token_ids.lengths")
+    return with_findings(outlined, rare_ids).withColumn("token_ids", token_ids).drop(outline)
 
 
 def decode(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -153,25 +168,46 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _assembler(common: pa.Table):
-    """A function of a text's words and its rare (`position`, `ids`) that gives all its ids."""
-    common_words, common_ids = (column.combine_chunks() for column in common.columns)
+def _outliner(common_words: pa.ChunkedArray):
+    """A function from a text's words to their numbers in the common table, from 1; 0 if rare."""
+    known = common_words.combine_chunks()
+
+    @F.arrow_udf("binary")
+    def outline(words: pa.Array) -> pa.Array:
+        numbers = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy() + 1
+        return pa.array(map(_packed, np.split(numbers, _offsets(words)[1:-1])), pa.binary())
+
+    return outline
+
+
+def _assembler(common_ids: pa.ChunkedArray):
+    """A function from an outline, its rare words' ids and their lengths to all ids of the text."""
+    known = common_ids.combine_chunks().cast(pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
-    def assemble(words: pa.Array, rare_lists: pa.Array) -> pa.Array:
-        word_offsets, rare = _offsets(words), rare_lists.flatten()
-        entries = pc.index_in(words.flatten(), common_words).fill_null(-1).to_numpy().copy()
-        text_starts = np.repeat(word_offsets[:-1], np.diff(_offsets(rare_lists)))
-        rare_places = text_starts + rare.field("position").to_numpy()
-        entries[rare_places] = len(common_ids) + np.arange(len(rare))
-        table = pa.concat_arrays([common_ids, rare.field("ids").cast(common_ids.type)])
-        by_word = table.take(entries)
-        return pa.ListArray.from_arrays(_offsets(by_word)[word_offsets], by_word.flatten())
+    def assemble(outlines: pa.Array, rare_ids: pa.Array, rare_lengths: pa.Array) -> pa.Array:
+        numbers = list(map(_unpacked, outlines.to_pylist()))
+        entries = np.concatenate(numbers) - 1
+        rare_offsets = np.append(0, rare_lengths.flatten().to_numpy()).cumsum()
+        rare = pa.ListArray.from_arrays(rare_offsets, rare_ids.flatten())
+        entries[entries < 0] = len(known) + np.arange(len(rare))
+        by_word = pa.concat_arrays([known, rare]).take(entries)
+        first_words = np.cumsum([0, *map(len, numbers)])
+        return pa.ListArray.from_arrays(_offsets(by_word)[first_words], by_word.flatten())
 
     # Marked so that the optimiser does not repeat the call for every use of its result.
     return assemble.asNondeterministic()
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers, low bytes first: the high bytes are then long runs of zeros."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     """Where each list starts in the flattened values, and where the last one ends."""
     offsets = lists.offsets.to_numpy()
