@@ -43,10 +43,14 @@ def build_session(
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the actions that run inside the block."""
+    """Change one SQL setting for the actions that run inside the block.
+
+    Where threads overlap, only one that found another value puts it back.
+    """
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before != value:
+            spark.conf.set(name, before)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,18 +95,40 @@ class Location:
 class OwnFolder(Location):
     """A folder that this application made, and the only kind that it may remove."""
 
+    def remove(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
     def remove_on_exit(self) -> None:
         file_system, path = self._hadoop()
         file_system.deleteOnExit(path)
 
 
+_SCOPED_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+
+
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder that all executors can reach and that lasts as long as the application."""
+    """A new folder in shared storage. It lasts until its `scratch_scope` or the application ends."""
     folder = Location(spark, _checkpoint_folder(spark)).new_child("scratch")
     folder.remove_on_exit()
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At its end, remove the scratch folders that this thread has made inside the block."""
+    made: list[OwnFolder] = []
+    outer = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, where they outlive any executor."""
     _checkpoint_folder(rows.sparkSession)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tapehouse.session import temporary_setting
-from tapehouse.sources.files import Location, checkpointed, scratch_folder
+from tapehouse.sources.files import Location, checkpointed, scratch_folder, scratch_scope
 
 Metrics = dict[str, Any]
 
@@ -46,11 +46,24 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Metrics
     pass with, whereas a checkpoint keeps estimates that multiply with every join. The shuffle
     files behind the rows are released as soon as these are written.
     """
-    folder = (scratch_folder(rows.sparkSession) / "rows").path
+    return _staged(rows, scratch_folder(rows.sparkSession), metrics)
+
+
+def materialized_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `build` returns, and remove the scratch tables that it needed."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _staged(build(), folder, {})[0]
+
+
+def _staged(
+    rows: DataFrame, folder: Location, metrics: dict[str, Column]
+) -> tuple[DataFrame, Metrics]:
     measured, observation = observed(rows, **metrics)
+    path = (folder / "rows").path
     with temporary_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        measured.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+        measured.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
 @dataclass(frozen=True)

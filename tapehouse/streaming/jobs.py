@@ -89,5 +89,9 @@ def _upsert(table: KeyedTable) -> Sink:
 
 
 def _writer(rows: DataFrame, lake: Lakehouse, name: str, sink: Sink) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode("update").foreachBatch(sink)
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            sink(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
     return writer.option("checkpointLocation", lake.stream_progress(name))

@@ -130,6 +130,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch.path.startswith(shared)
 
 
+def test_intermediate_tables_go_once_their_result_is_stored(spark, rows):
+    staged = []
+
+    def build():
+        staged.append(tables.materialized(rows((1, 1)))[0])
+        return staged[0].union(kept)
+
+    kept, _ = tables.materialized(rows((2, 2)))
+    assert tuples(tables.materialized_alone(spark, build)) == [(1, 1), (2, 2)]
+    assert tuples(kept) == [(2, 2)]
+    assert not Location(spark, staged[0].inputFiles()[0]).exists()
+
+
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_lines_come_back_from_the_landing_zone_unchanged(spark, odd_dir, lake, dataset):
     given = BronzeTables(Inputs(spark, odd_dir))
