@@ -55,6 +55,7 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_repeats",
         removed_chars.alias("removed_chars"),
         "removed_spans",
+        "repeated_from",
         F.col("clean_text").alias("text"),
     )
 

@@ -43,8 +43,8 @@ class Banding:
 def repeated_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     """The paragraphs of `min_words` or more whose cluster has a member under a lesser key.
 
-    Takes `KEY` and `text`; returns `KEY`, `first_word` and `end_word`. Equal paragraphs are one
-    `node` from the start, so only different wordings are ever compared.
+    Takes `KEY` and `text`; returns `KEY`, `first_word`, `end_word` and the cluster's `first_doc`.
+    Equal paragraphs are one `node` from the start, so only different wordings are ever compared.
     """
     paragraphs, _ = materialized(_sketches(texts, min_words, banding))
     nodes, _ = materialized(
@@ -60,7 +60,8 @@ def repeated_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> D
         verified_links(colliding, shingles, banding.min_jaccard),
     )
     clustered = spread_join(paragraphs, groups, ["node"], spread_by="text_key", counted="copies")
-    return materialized(clustered.where(F.col("doc_key") > F.col("first_doc")).select(_PLACE))[0]
+    later = clustered.where(F.col("doc_key") > F.col("first_doc"))
+    return materialized(later.select(*_PLACE, "first_doc"))[0]
 
 
 def _sketches(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:

@@ -25,7 +25,8 @@ _MARK_SCHEMA = f"{KEY_SCHEMA}, hashes array<long>, positions array<int>"
 def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """The word ranges covered by windows of `min_words` that a document with a lesser key holds.
 
-    Takes `KEY` and `text`; returns `KEY`, `first_word` and `end_word`. No window is missed.
+    Takes `KEY` and `text`; returns `KEY`, `first_word`, `end_word` and the `first_doc` that holds
+    the range. No window is missed.
     """
     split = split_at_spaces()
 
@@ -42,12 +43,11 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
         starts = ranges(wanted, run_lengths[np.searchsorted(run_starts, wanted)])
         return _marks(batch, words, starts, words.shingles(min_words)[starts])
 
-    suspects = _positions(_shared(map_texts(texts, bands, _MARK_SCHEMA)))
-    suspects, _ = materialized(suspects)
+    suspects, _ = materialized(_positions(_shared(map_texts(texts, bands, _MARK_SCHEMA))))
     shared = _shared(map_texts(texts.join(suspects, KEY), windows, _MARK_SCHEMA))
-    repeats = _positions(shared.where(F.col("doc_key") > F.col("first_doc")))
+    repeats = _positions(shared.where(F.col("doc_key") > F.col("first_doc")), "first_doc")
     runs = let(F.col("positions"), lambda starts: _runs(starts, min_words))
-    return materialized(repeats.select(*KEY, F.inline(runs)))[0]
+    return materialized(repeats.select(*KEY, F.inline(runs), "first_doc"))[0]
 
 
 def _band_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,8 +93,9 @@ def _shared(marks: DataFrame) -> DataFrame:
     return spread_join(each, shared, ["hash"], spread_by="text_key", counted="uses")
 
 
-def _positions(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+def _positions(marks: DataFrame, *apart_by: str) -> DataFrame:
+    positions = F.sort_array(F.collect_set("position"))
+    return marks.groupBy(*KEY, *apart_by).agg(positions.alias("positions"))
 
 
 def _runs(starts: Column, window: int) -> Column:

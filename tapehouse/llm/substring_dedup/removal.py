@@ -25,7 +25,8 @@ def remove_repeats(
     A paragraph (a line) of `min_words` or more goes if its cluster of similar paragraphs has a
     member in a document with a smaller id. So does any run of `min_words` or more words that such
     a document holds verbatim. Words are parted by ASCII white space. Spans are in code points,
-    from 0, end excluded; the white space on one side of a span goes with it.
+    from 0, end excluded; the white space on one side of a span goes with it. `repeated_from` lists
+    the ids of the documents where the removed text first stood.
 
     Repeats within a document, or among rows with the same id, stay. A null or short text stays as
     it is, and one that is all repeats becomes empty. Other odd input is treated as the package
@@ -38,7 +39,8 @@ def remove_repeats(
         repeated_passages(texts, min_words)
     )
     findings = repeats.groupBy(*KEY).agg(
-        F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans")
+        F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans"),
+        F.sort_array(F.collect_set("first_doc")).alias("repeated_from"),
     )
     has_repeats = F.isnotnull("removed_spans")
     cut = _cutter()(F.when(has_repeats, whole_text()), "removed_spans")
@@ -46,6 +48,7 @@ def remove_repeats(
         {
             "has_repeats": has_repeats,
             "removed_spans": F.coalesce("removed_spans", F.array()),
+            "repeated_from": F.coalesce("repeated_from", F.array()),
             "clean_text": F.coalesce("clean_text", "text"),
         }
     )

@@ -90,6 +90,8 @@ def test_planted_repeats_go_and_everything_else_stays(spark):
         assert row["clean_text"] == (row["text"] if wanted is ... else wanted), row["doc_id"]
         if row["doc_id"] == 4:
             assert row["removed_spans"] == [{"start": 7, "end": 7 + len(passage)}]
+        if row["has_repeats"]:
+            assert row["repeated_from"] == [9 if row["doc_id"] == 10 else 1]
     assert_clashing_columns_passed_through(cleaned)
 
 
