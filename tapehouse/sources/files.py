@@ -109,7 +109,7 @@ _SCOPED_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder in shared storage. It lasts until its `scratch_scope` or the application ends."""
+    """A new folder in shared storage, kept until its `scratch_scope` or the application ends."""
     folder = Location(spark, _checkpoint_folder(spark)).new_child("scratch")
     folder.remove_on_exit()
     _SCOPED_FOLDERS.get([]).append(folder)
