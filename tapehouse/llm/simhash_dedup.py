@@ -130,7 +130,8 @@ def _cells(nodes: DataFrame, radius: int, max_rows: int) -> DataFrame:
     The bits that vary in a crowded cell are parted into radius + 1 masks. Two close fingerprints
     agree under at least one, so the cell is dealt out again by the bits under each mask in turn.
     """
-    pending = nodes.select(F.lit(0).cast("long").alias("cell"), "node")
+    # All start in cell 0. A literal would have the join on it planned as a nested loop.
+    pending = nodes.select(F.col("node").bitwiseAND(0).alias("cell"), "node")
     settled = []
     while True:
         varying = F.bit_or("node").bitwiseXOR(F.bit_and("node"))
