@@ -91,7 +91,7 @@ def test_planted_repeats_go_and_everything_else_stays(spark):
         if row["doc_id"] == 4:
             assert row["removed_spans"] == [{"start": 7, "end": 7 + len(passage)}]
         if row["has_repeats"]:
-            assert row["repeated_from"] == [9 if row["doc_id"] == 10 else 1]
+            assert row["repeated_from"] == {3: [1, 2], 10: [9]}.get(row["doc_id"], [1])
     assert_clashing_columns_passed_through(cleaned)
 
 
