@@ -16,6 +16,7 @@ from tapehouse.operators import companies, news, prices, traffic
 from tapehouse.operators.joins import without_stored
 from tapehouse.operators.tagging import Tagger
 from tapehouse.plans import gold
+from tapehouse.sources.files import scratch_scope
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import KeyedTable, materialized
 from tapehouse.streaming.late_news import merge_late_news
