@@ -48,7 +48,7 @@ def test_keep_first_drops_copies_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
 
 
-@pytest.mark.parametrize("n", [3, 1_500])
+@pytest.mark.parametrize("n", [3, 1_500, 2_500])
 def test_top_rows_equal_a_plain_window(skewed, n):
     order = [F.desc("value"), "id"]
     plain = skewed.withColumn(
