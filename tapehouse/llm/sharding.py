@@ -18,6 +18,8 @@ from tapehouse.llm.frames import free_name
 from tapehouse.sources.tables import materialized
 
 _MAX_BITS = 16
+# Spark's increasing ids count the rows of each partition in a span of this size.
+_IDS_PER_PARTITION = 2**33
 
 
 def hilbert_shards(
@@ -31,30 +33,22 @@ def hilbert_shards(
     nor repeated rows unbalance a shard or a task. With fewer rows than shards, the last shards
     stay empty. Other columns pass through, and those named like the three added ones are replaced.
     """
-    if shards < 1 or not 1 <= bits <= _MAX_BITS or not 1 <= bits * len(dimensions) <= 63:
-        raise ValueError("Needs a shard, a dimension, 1 to 16 bits each and at most 63 in all")
+    if shards < 1 or not 1 <= bits <= _MAX_BITS or not 1 <= bits * len(dimensions) <= 62:
+        raise ValueError("Needs a shard, a dimension, 1 to 16 bits each and at most 62 in all")
     cuts = _quantile_cuts(rows, dimensions, 2**bits)
 
     @F.arrow_udf("long")
     def curve_index(*columns: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(np.stack(list(map(_cells, columns, cuts))), bits))
 
-    tie, source = free_name(rows, "tie"), free_name(rows, "source_partition")
-    placed = rows.withColumns(
-        {
-            "curve_index": curve_index(*dimensions),
-            tie: F.xxhash64(F.struct("*").cast("string")),
-            source: F.spark_partition_id(),
-        }
-    )
-    numbered, total = _numbered(placed, ["curve_index", tie, source], "slot")
+    numbered, total = _numbered(rows, curve_index(*dimensions), bits * len(dimensions))
     # The first shards take one row more than the rest.
     size, longer = divmod(total, shards)
     in_longer = F.col("slot") < longer * (size + 1)
     number = F.when(in_longer, F.col("slot")).otherwise(F.col("slot") - longer)
     run = F.when(in_longer, size + 1).otherwise(size)
     shard = F.call_function("div", number, run).cast("int")
-    return numbered.withColumns({"shard": shard, "slot": number % run}).drop(tie, source)
+    return numbered.withColumns({"shard": shard, "slot": number % run})
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_run: int = 250_000) -> DataFrame:
@@ -104,58 +98,79 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _cells(values: pa.Array, cuts: pa.Table) -> np.ndarray:
-    """The cell of each value: that of the first cut which is not below it."""
-    cells = np.zeros(len(values), np.int64)
-    present = values.is_valid().to_numpy(zero_copy_only=False)
+    """The cell of each value. One that fills several cells takes the middle one."""
+    middles = (np.floor(cuts["start"].to_numpy()) + np.floor(cuts["end"].to_numpy()) - 1) // 2
     found = np.searchsorted(
         cuts["value"].to_numpy(), values.drop_null().to_numpy(zero_copy_only=False)
     )
-    cells[present] = cuts["cell"].to_numpy()[found]
+    cells = np.zeros(len(values), np.int64)
+    cells[values.is_valid().to_numpy(zero_copy_only=False)] = middles[found]
     return cells
 
 
 def _quantile_cuts(rows: DataFrame, dimensions: Sequence[str], cells: int) -> list[pa.Table]:
-    """Per dimension, at most `cells` exact quantiles (`value`) and the `cell` that each closes."""
+    """Per dimension, the `_cuts` that divide its rows into `cells`."""
     names = [f"value_{place}" for place in range(len(dimensions))]
     points, _ = materialized(rows.select(*dimensions).toDF(*names).groupBy(names).count())
-    cuts = []
-    for name in names:
-        counts = points.groupBy(F.col(name).alias("value")).agg(F.sum("count").alias("rows"))
-        running, total = _running_rows(counts.where(F.isnotnull("value")))
-        end = F.floor(F.col("through") * cells / max(total, 1))
-        start = F.floor((F.col("through") - F.col("rows")) * cells / max(total, 1))
-        # A value that fills several cells takes the middle one.
-        middle = F.floor((start + end - 1) / 2).alias("cell")
-        closing = running.where(end > start).select("value", middle)
-        cuts.append(closing.toArrow().sort_by("cell"))
-    return cuts
-
-
-def _running_rows(counts: DataFrame) -> tuple[DataFrame, int]:
-    """Add the `rows` up to and `through` each distinct `value`; also return their total."""
+    return [_cuts(points.select(name, "count").where(F.isnotnull(name)), cells) for name in names]
+
+
+def _cuts(weighed: DataFrame, parts: int) -> pa.Table:
+    """Exact quantiles of rows of (value, weight), for so many `parts` of equal weight.
+
+    In order, each `value` in which a part ends, with its own `start` and `end` measured in parts.
+    """
+    weights = weighed.toDF("value", "weight").groupBy("value").agg(F.sum("weight").alias("weight"))
     ranged, _ = materialized(
-        counts.repartitionByRange("value").withColumn("range", F.spark_partition_id())
+        weights.repartitionByRange("value").withColumn("range", F.spark_partition_id())
+    )
+    before, total = _total_before(ranged.groupBy("range").agg(F.sum("weight")), F.col("range"))
+    through = before + F.sum("weight").over(Window.partitionBy("range").orderBy("value"))
+    start, end = (place / max(total, 1) * parts for place in (through - F.col("weight"), through))
+    placed = ranged.select("value", start.alias("start"), end.alias("end"))
+    return placed.where(F.floor("end") > F.floor("start")).toArrow().sort_by("end")
+
+
+def _numbered(rows: DataFrame, curve_index: Column, curve_bits: int) -> tuple[DataFrame, int]:
+    """Add `curve_index`, and as `slot` each row's number along the curve; also count the rows.
+
+    The curve gathers long rows, so the tasks get ranges of equal bytes, not of equal row counts.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, size = free_name(rows, "key"), free_name(rows, "size")
+    whole_row = F.struct("*").cast("string")
+    tie = F.shiftrightunsigned(F.xxhash64(whole_row), curve_bits + 1)
+    keyed = rows.withColumns(
+        {
+            "curve_index": curve_index,
+            key: F.shiftleft(curve_index, 63 - curve_bits).bitwiseOR(tie),
+            size: F.octet_length(whole_row),
+        }
     )
-    before, total = _rows_before(ranged.groupBy("range").agg(F.sum("rows")), F.col("range"))
-    so_far = F.sum("rows").over(Window.partitionBy("range").orderBy("value"))
-    return ranged.withColumn("through", before + so_far), total
+    cuts = _cuts(keyed.select(key, size), tasks)
 
+    @F.arrow_udf("int")
+    def task(keys: pa.Array, shares: pa.Array) -> pa.Array:
+        nearest = cuts.take(np.searchsorted(cuts["value"].to_numpy(), keys.to_numpy()))
+        value, start, end = (column.to_numpy() for column in nearest.columns)
+        place = start + (value == keys.to_numpy()) * shares.to_numpy() * (end - start)
+        return pa.array(np.minimum(place, tasks - 1).astype(np.int32))
 
-def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0 in `order` with one shuffle; also return how many there are."""
+    # Identical rows that fill several tasks are dealt among them by where they were read.
+    share = F.xxhash64(F.spark_partition_id()) / 2.0**64 + 0.5
     ranged, _ = materialized(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
+        keyed.withColumn("shard", task(key, share))
+        .repartitionById(tasks, "shard")
+        .sortWithinPartitions(key)
+        .withColumn("slot", F.monotonically_increasing_id() % _IDS_PER_PARTITION)
+        .drop(key, size)
     )
-    # Such an id holds the partition above its 33 lowest bits, which count the partition's rows.
-    partition, place = F.shiftright(name, 33).cast("int"), F.col(name) % 2**33
-    before, total = _rows_before(ranged.groupBy(partition).count(), partition)
-    return ranged.withColumn(name, before + place), total
+    before, total = _total_before(ranged.groupBy("shard").count(), F.col("shard"))
+    return ranged.withColumn("slot", before + F.col("slot")), total
 
 
-def _rows_before(sizes: DataFrame, partition: Column) -> tuple[Column, int]:
-    """From one (partition, rows) pair per partition: the rows before `partition`, and all rows."""
+def _total_before(sizes: DataFrame, partition: Column) -> tuple[Column, int]:
+    """From one (partition, size) pair per partition: the sum before `partition`, and of all."""
     by_partition = dict(sizes.collect())
     each = [by_partition.get(number, 0) for number in range(max(by_partition, default=0) + 1)]
     offsets = np.cumsum([0, *each]).tolist()

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import product
+from os.path import dirname
 
 import numpy as np
 import pytest
@@ -62,8 +63,13 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     sharded = hilbert_shards(grid, ["price", "day"], 4)
     written = write_shards(sharded, f"{tmp_path}/shards", rows_per_run=256)
     manifest = rows_of(shard_manifest(written, ["price", "day"]))
-    assert [file["rows"] for file in manifest] == [256] * 16
+    # A run has two files where one task's range ends in it.
+    runs = Counter()
+    for file in manifest:
+        runs[dirname(file["file"])] += file["rows"]
+    assert list(runs.values()) == [256] * 16
     for name in ("price", "day"):
         wanted = manifest[0][f"min_{name}"]
-        assert sum(file[f"min_{name}"] <= wanted <= file[f"max_{name}"] for file in manifest) == 4
+        needed = [file for file in manifest if file[f"min_{name}"] <= wanted <= file[f"max_{name}"]]
+        assert len({dirname(file["file"]) for file in needed}) == 4
     assert tuples(spark.read.parquet(f"{tmp_path}/shards"), "id") == tuples(grid, "id")
