@@ -24,7 +24,7 @@ from tapehouse.sources.tables import materialized
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that the quality rules reject."""
     judged = apply_quality_rules(_wrapped(docs), host="source")
-    return _with_clean_text(judged.where("kept"))
+    return _unwrapped(judged.where("kept"), "clean_text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +35,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents hold; a document of which that leaves nothing goes."""
     cleaned = remove_repeats(_wrapped(docs))
-    return _with_clean_text(cleaned.where(~F.col("has_repeats") | (F.col("clean_text") != "")))
+    emptied = F.col("has_repeats") & (F.col("clean_text") == "")
+    return _unwrapped(cleaned.where(~emptied), "clean_text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes an item of the `benchmark` table."""
     flagged = flag_contaminated(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select("document.*")
+    return _unwrapped(flagged.where(~F.col("contaminated")), "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,13 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole row as `document`, where their columns cannot clash."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    """What operators read, and the rest of the row as `document`, where no name can clash."""
+    document = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", "source", document.alias("document"))
 
 
-def _with_clean_text(rows: DataFrame) -> DataFrame:
-    document = F.col("document")
-    unchanged = F.col("clean_text").eqNullSafe(F.col("text"))
-    n_chars = F.when(unchanged, document["n_chars"]).otherwise(F.length("clean_text"))
-    edited = document.withField("text", F.col("clean_text")).withField("n_chars", n_chars)
+def _unwrapped(rows: DataFrame, text: str) -> DataFrame:
+    """The documents again, with their texts taken from the column `text`."""
+    document, unchanged = F.col("document"), F.col(text).eqNullSafe(F.col("text"))
+    n_chars = F.when(unchanged, document["n_chars"]).otherwise(F.length(text))
+    edited = document.withField("text", F.col(text)).withField("n_chars", n_chars)
     return rows.select(edited.alias("document")).select("document.*")
