@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import spread_join
+from tapehouse.operators.joins import MAX_HOT_KEYS, spread_join
 from tapehouse.sources.tables import materialized
 
 _STEPS_PER_PASS = 4
+# A hub is split by its share of all edges, but not into smaller slices than this.
+_MIN_SLICE_EDGES = 100
 
 
 def follow_to_the_top(parents: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Every node hands its greater neighbours over to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("hub")).agg(F.min("low").alias("least"))
     spokes = edges.withColumnRenamed("low", "hub")
-    return spread_join(spokes, least, ["hub"], "left", "high", at_most=count).select(
+    slice_rows = max(count // MAX_HOT_KEYS, _MIN_SLICE_EDGES)
+    return spread_join(spokes, least, ["hub"], "left", "high", slice_rows, at_most=count).select(
         "high", F.coalesce("least", "hub").alias("low")
     )
 
