@@ -60,8 +60,7 @@ def repeated_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> D
         verified_links(colliding, shingles, banding.min_jaccard),
     )
     clustered = spread_join(paragraphs, groups, ["node"], spread_by="text_key", counted="copies")
-    later = clustered.where(F.col("doc_key") > F.col("first_doc"))
-    return materialized(later.select(*_PLACE, "first_doc"))[0]
+    return clustered.where(F.col("doc_key") > F.col("first_doc")).select(*_PLACE, "first_doc")
 
 
 def _sketches(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:

@@ -47,7 +47,7 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     shared = _shared(map_texts(texts.join(suspects, KEY), windows, _MARK_SCHEMA))
     repeats = _positions(shared.where(F.col("doc_key") > F.col("first_doc")), "first_doc")
     runs = let(F.col("positions"), lambda starts: _runs(starts, min_words))
-    return materialized(repeats.select(*KEY, F.inline(runs), "first_doc"))[0]
+    return repeats.select(*KEY, F.inline(runs), "first_doc")
 
 
 def _band_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from tapehouse.llm.frames import KEY, keyed_texts, whole_text, with_fields, with
 from tapehouse.llm.substring_dedup.paragraphs import Banding, repeated_paragraphs
 from tapehouse.llm.substring_dedup.passages import repeated_passages
 from tapehouse.llm.words import Words, split_at_spaces
+from tapehouse.sources.tables import materialized_alone
 
 _CUT_TYPE = "struct<removed_spans: array<struct<start: int, end: int>>, clean_text: string>"
 
@@ -34,10 +35,10 @@ def remove_repeats(
     """
     if min_words < banding.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")
-    texts = keyed_texts(documents)
-    repeats = repeated_paragraphs(texts, min_words, banding).unionByName(
-        repeated_passages(texts, min_words)
-    )
+    spark, texts = documents.sparkSession, keyed_texts(documents)
+    paragraphs = materialized_alone(spark, lambda: repeated_paragraphs(texts, min_words, banding))
+    passages = materialized_alone(spark, lambda: repeated_passages(texts, min_words))
+    repeats = paragraphs.unionByName(passages)
     findings = repeats.groupBy(*KEY).agg(
         F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans"),
         F.sort_array(F.collect_set("first_doc")).alias("repeated_from"),
