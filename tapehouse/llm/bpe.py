@@ -130,7 +130,8 @@ def decode(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
         texts = pc.binary_join(pa.ListArray.from_arrays(_offsets(id_lists), joined), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return rows.withColumn("decoded", join_pieces(F.coalesce("token_ids", F.array())))
+    # Applied to the bare column, it shares a Python worker with an `encode` just before it.
+    return rows.withColumn("decoded", join_pieces("token_ids"))
 
 
 def _reaches_across_words(token: dict) -> bool:
@@ -195,8 +196,7 @@ def _assembler(common_ids: pa.ChunkedArray):
         first_words = np.cumsum([0, *map(len, numbers)])
         return pa.ListArray.from_arrays(_offsets(by_word)[first_words], by_word.flatten())
 
-    # Marked so that the optimiser does not repeat the call for every use of its result.
-    return assemble.asNondeterministic()
+    return assemble
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -38,7 +38,7 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_doc
         return row["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in (packed, decoded))
 
     result = queries.token_digests(spark, sample_dir)
-    assert physical_plan(result).count("assemble(") == 1
+    assert physical_plan(result).partition("Join")[0].count("ArrowEvalPython") == 1
     assert tuples(result) == sorted(map(digests, sample_documents))
 
 
