@@ -42,6 +42,8 @@ def duplicate_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     A `node` stands for `copies` identical items, the earliest of them in `first_doc`. Groups are
     the connected components of `links` (`a`, `b`); nodes that stand alone get no row.
     """
+    # Stored first, or a task would hold two Python workers: one to find links, one to join them.
+    links, _ = materialized(links)
     members, _ = materialized(
         nodes.join(connected_components(links), "node", "left").select(
             "node", "copies", "first_doc", F.coalesce("component", "node").alias("group")
