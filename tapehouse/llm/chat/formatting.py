@@ -17,9 +17,11 @@ from tapehouse.llm.chat.template import ChatTemplate
 from tapehouse.llm.frames import limit_arrow_batches, whole_text
 
 _SEGMENT_SCHEMA = """
-    block long, segment int, formatted string, loss_spans array<struct<start: int, end: int>>"""
+    block long, segment int, formatted string, loss_spans array<struct<start: int, end: int>>,
+    is_whole boolean"""
 _DIGEST_SCHEMA = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"""
+_RUN_KEY = ("conv_id", "block", "is_turn")
 _LAST_BLOCK = 2**63 - 1
 _ROWS_PER_BATCH = 64
 
@@ -34,9 +36,9 @@ def format_conversations(
     """Render canonical turns as `conv_id`, `block`, `segment`, `formatted` and `loss_spans`.
 
     The spans mark the texts of `trained_role` in `formatted`: code points from 0, end excluded.
-    An ordinary conversation is one row. So that none has to fit one task, it continues in a new
-    `block` every `block_turns` turn numbers, and in a new `segment` after `segment_chars`. Turns
-    are never cut, and the rows joined in that order are the whole conversation.
+    An ordinary conversation is one row, marked `is_whole`. So that none has to fit one task, it
+    continues in a new `block` every `block_turns` turn numbers, and in a new `segment` after
+    `segment_chars`. Turns are never cut, and the rows joined in that order are the conversation.
 
     Turns are ordered by `turn`, null last, and ties by `part`, role and text; repeated rows are
     repeated turns. A null role or text is empty. Null ids form one conversation. Other columns are
@@ -44,20 +46,31 @@ def format_conversations(
     """
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
-        for key, block in groupby(rows, itemgetter("conv_id", "block")):
-            rendered = ((row["role"], *template.render(row["role"], row["text"])) for row in block)
-            for number, segment in enumerate(_segments(rendered, trained_role, segment_chars)):
-                yield *key, number, *segment
+        continued = None
+        for (conv_id, block, is_turn), run in groupby(rows, itemgetter(*_RUN_KEY)):
+            if not is_turn:
+                continued = conv_id, block
+                continue
+            is_only_block = block == 0 and continued != (conv_id, block)
+            rendered = ((row["role"], *template.render(row["role"], row["text"])) for row in run)
+            segments = _segments(rendered, trained_role, segment_chars)
+            for number, (text, spans, is_last) in enumerate(segments):
+                yield conv_id, block, number, text, spans, is_only_block and number == 0 and is_last
 
     block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(_LAST_BLOCK))
     filled = turns.select(
         "conv_id",
         block.alias("block"),
+        F.lit(True).alias("is_turn"),
         "turn",
         "part",
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
-    ordered = filled.repartition("conv_id", "block").sortWithinPartitions(*filled.columns)
+    # One row that sorts ahead of the turns tells block 0 that its conversation has other blocks.
+    elsewhere = filled.where(F.col("block") != 0).select("conv_id").distinct()
+    notices = elsewhere.withColumns({"block": F.lit(0), "is_turn": F.lit(False)})
+    rows = filled.unionByName(notices, allowMissingColumns=True)
+    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*filled.columns)
     return _stream(ordered, render, _SEGMENT_SCHEMA)
 
 
@@ -66,7 +79,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     `turns_sha256` covers role, newline, text and newline of all `n_turns`. `loss_sha256` covers
     the unescaped text under the loss spans, which has `loss_chars` code points. A digest is
-    sequential by nature, so a conversation streams through one task, a segment at a time.
+    sequential by nature, so a conversation of several rows streams through one task, a segment at
+    a time. One that `is_whole` is digested where it lies, without a shuffle.
     """
 
     def digest(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -85,24 +99,27 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                     loss_hash.update(trained.encode())
             yield conv_id, turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    return _stream(ordered, digest, _DIGEST_SCHEMA)
+    whole, parts = formatted.where("is_whole"), formatted.where(~F.col("is_whole"))
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
+    digests = _stream(whole, digest, _DIGEST_SCHEMA)
+    return digests.unionByName(_stream(ordered, digest, _DIGEST_SCHEMA))
 
 
 def _segments(
     rendered: Iterable[tuple[str, str, str, str]], trained_role: str, segment_chars: int
-) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+) -> Iterator[tuple[str, list[tuple[int, int]], bool]]:
+    """The text and the loss spans of each segment of a block, and whether it is the last."""
     pieces, spans, length = [], [], 0
     for role, opening, text, closing in rendered:
         if length >= segment_chars:
-            yield "".join(pieces), spans
+            yield "".join(pieces), spans, False
             pieces, spans, length = [], [], 0
         start = length + len(opening)
         if role == trained_role:
             spans.append((start, start + len(text)))
         pieces += [opening, text, closing]
         length = start + len(text) + len(closing)
-    yield "".join(pieces), spans
+    yield "".join(pieces), spans, True
 
 
 def _stream(

@@ -117,6 +117,17 @@ def test_odd_turns_read_back_the_same_however_they_are_split(spark, limits):
     ]
 
 
+def test_a_row_is_marked_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [0, 9], 3: [-1, 0], 4: [0, None], 5: [0, 1, 2], 6: [9], 7: [3]}
+    rows = [(conv_id, turn, "user", "Hi") for conv_id, turns in numbers.items() for turn in turns]
+    turns = table_turns(spark.createDataFrame(rows, TURN_ROWS), "conv_id", "turn")
+    formatted = format_conversations(turns, block_turns=4, segment_chars=50)
+    assert tuples(formatted.where("is_whole"), "conv_id") == [(1,), (7,)]
+    assert tuples(read_back(formatted), "conv_id", "n_turns") == [
+        (conv_id, len(turns)) for conv_id, turns in numbers.items()
+    ]
+
+
 def test_no_turns_give_no_conversations(spark):
     turns = table_turns(spark.createDataFrame([], TURN_ROWS), "conv_id", "turn")
     assert rows_of(read_back(format_conversations(turns))) == []
