@@ -3,6 +3,7 @@
 Every member is first compared with its bucket's pivot, which settles a bucket of true near copies
 in linear time. Members that miss the pivot may still match others, so they are compared with the
 rest of the bucket in tiles of bounded size. A tile emits a spanning forest, never its pairs.
+Paragraphs that merely quote one passage crowd a bucket too; counting shingles rules them out first.
 """
 
 from __future__ import annotations
@@ -47,32 +48,65 @@ def verified_links(
         forest.join(*np.nonzero(_jaccards(tile["shingles"].combine_chunks()) >= min_jaccard))
         return forest.links()
 
-    tiles = _tiles(colliding.join(tested, ["node", "pivot"]), sets)
+    members, _ = materialized(colliding.join(tested, ["node", "pivot"]))
+    tiles = _tiles(without_loners(members, sets, min_jaccard), sets)
     to_pivots = tested.where("joined").select("node", "pivot").toDF("a", "b")
     return to_pivots.unionByName(tiles.groupBy("tile").applyInArrow(compare, LINK_SCHEMA))
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Copy members into tiles so that each loose one meets every other member of its bucket.
+def without_loners(members: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Take out of crowded buckets the loose members that cannot match any other.
 
-    Loose members fill slices 0, 1, ... and those joined to the pivot fill slices -1, -2, ... A
-    tile is a pair of slices; two joined slices are connected already and need none.
+    No Jaccard similarity of a set exceeds the share of its shingles that another set holds too,
+    so no link is lost. `members` has `bucket`, `node`, whether that is `joined` to the pivot, and
+    its `load` as a share of a slice.
     """
+    crowded, found = materialized(_unsettled(members).where(F.col("loose_slices") > 1))
+    if not found["rows"]:
+        return members
+    marked = spread_join(members, crowded, ["bucket"], "left", spread_by="node", counted="size")
+    in_crowd = F.isnotnull("size")
+    loners = (
+        sets.join(marked.where(in_crowd), "node", "left_semi")
+        .withColumn("total", F.size("shingles"))
+        .select("node", "total", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(of).alias(of) for of in ("node", "total")))
+        .where(F.col("holders") == 1)
+        .groupBy("node", "total")
+        .agg(F.count("*").alias("unshared"))
+        .where((F.col("total") - F.col("unshared")) / F.col("total") < min_jaccard)
+    )
+    ruled_out = in_crowd & ~F.col("joined") & F.isnotnull("unshared")
+    staying = marked.join(loners, "node", "left").where(~ruled_out)
+    return materialized(staying.select(members.columns))[0]
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The buckets that their pivot does not settle, with their `size` and the slices they fill."""
 
     def slices(of_members: Column) -> Column:
         return F.ceil(F.sum(F.when(of_members, F.col("load"))))
 
-    members, _ = materialized(members)
-    joined = F.col("joined")
-    unsettled, _ = materialized(
+    return (
         members.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            slices(joined).alias("joined_slices"),
-            slices(~joined).alias("loose_slices"),
+            slices(F.col("joined")).alias("joined_slices"),
+            slices(~F.col("joined")).alias("loose_slices"),
         )
         .where((F.col("size") > 2) & (F.col("loose_slices") > 0))
     )
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Copy members into tiles so that each loose one meets every other member of its bucket.
+
+    Loose members fill slices 0, 1, ... and those joined to the pivot fill slices -1, -2, ... A
+    tile is a pair of slices; two joined slices are connected already and need none.
+    """
+    joined = F.col("joined")
+    unsettled, _ = materialized(_unsettled(members))
     draw, own, other = F.xxhash64("node"), F.col("own"), F.col("other")
     own_slice = F.when(joined, -1 - F.pmod(draw, "joined_slices"))
     lowest_partner = F.when(joined, 0).otherwise(-F.col("joined_slices"))

@@ -10,7 +10,7 @@ import pytest
 from tapehouse.llm import queries
 from tapehouse.llm.substring_dedup.paragraphs import Banding
 from tapehouse.llm.substring_dedup.removal import remove_repeats
-from tapehouse.llm.substring_dedup.verification import verified_links
+from tapehouse.llm.substring_dedup.verification import verified_links, without_loners
 from tests.llm.corpus import (
     assert_clashing_columns_passed_through,
     components,
@@ -108,6 +108,22 @@ def test_tiles_find_the_links_that_miss_the_pivot(spark):
     assert similar and components(sets, tuples(links)) == components(sets, similar)
 
 
+def test_sets_that_only_share_a_passage_are_not_compared(spark):
+    passage = set(range(70))
+    sets = {node: passage | {100 * node + n for n in range(30)} for node in range(1, 200)}
+    # One set is right at the threshold with number 2, and one just below it with number 3.
+    sets |= {200: passage | set(range(200, 210)), 201: passage | set(range(300, 309))}
+    shingles = spark.createDataFrame([(n, list(s)) for n, s in sets.items()], ["node", "shingles"])
+    members = spark.createDataFrame(
+        [(7, node, 1, node == 1, 1 / 8) for node in sets],
+        ["bucket", "node", "pivot", "joined", "load"],
+    )
+    assert tuples(without_loners(members, shingles, 0.8), "node") == [(1,), (2,), (200,), (201,)]
+    links = verified_links(members.drop("joined", "load"), shingles, 0.8, slice_sets=8)
+    similar = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
+    assert similar == [(2, 200)] and components(sets, tuples(links)) == components(sets, similar)
+
+
 def test_bands_are_tuned_to_the_recall_asked_for():
     assert Banding().shape() == (14, 4)
     assert Banding(min_recall=0.9).shape() == (8, 6)
