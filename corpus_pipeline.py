@@ -48,11 +48,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and whether they decode to its text again."""
     tokenizer = standard_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    # Comparing digests keeps the texts out of the shuffle that brings their ids.
+    texts = docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("digest"))
+    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == whole_text()).alias("round_trips"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips"),
     )
 
 
