@@ -109,7 +109,9 @@ def encode(
     outline = free_name(documents, "outline")
     outlined = documents.withColumn(outline, _outliner(by_frequency["word"])(_words()))
     token_ids = _assembler(by_frequency["ids"])(outline, "token_ids.ids", "token_ids.lengths")
-    return with_findings(outlined, rare_ids).withColumn("token_ids", token_ids).drop(outline)
+    # A broadcast would put both functions into one task, and each would hold a Python worker.
+    joined = with_findings(outlined, rare_ids.hint("merge"))
+    return joined.withColumn("token_ids", token_ids).drop(outline)
 
 
 def decode(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:

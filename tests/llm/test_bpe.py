@@ -39,6 +39,7 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_doc
 
     result = queries.token_digests(spark, sample_dir)
     assert physical_plan(result).partition("Join")[0].count("ArrowEvalPython") == 1
+    assert physical_plan(result).partition("Exchange hash")[0].count("ArrowEvalPython") == 1
     assert tuples(result) == sorted(map(digests, sample_documents))
 
 
