@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -51,9 +52,16 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Metrics
 
 def materialized_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the rows that `build` returns, and remove the scratch tables that it needed."""
+    with keeping_only(spark) as keep:
+        return keep(build())
+
+
+@contextmanager
+def keeping_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Of the block's scratch tables, only those written by the yielded function outlast it."""
     folder = scratch_folder(spark)
     with scratch_scope():
-        return _staged(build(), folder, {})[0]
+        yield lambda rows: _staged(rows, folder.new_child("kept"), {})[0]
 
 
 def _staged(
