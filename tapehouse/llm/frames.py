@@ -120,7 +120,7 @@ def map_texts(
     return rows.mapInArrow(apply, schema)
 
 
-def lists_by_row(values: np.ndarray, rows: np.ndarray, row_count: int) -> pa.ListArray:
+def lists_by_row(values: np.ndarray | pa.Array, rows: np.ndarray, row_count: int) -> pa.ListArray:
     """One list per row, from values and the ascending row number of each."""
     offsets = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)

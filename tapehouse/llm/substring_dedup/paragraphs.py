@@ -11,15 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import KEY, KEY_SCHEMA, map_texts
+from tapehouse.llm.frames import KEY, lists_by_row
 from tapehouse.llm.groups import duplicate_groups
-from tapehouse.llm.substring_dedup.verification import verified_links
-from tapehouse.llm.words import mix, ranges, split_at_spaces
+from tapehouse.llm.words import Words, mix, ranges
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 
+SKETCH_SCHEMA = (
+    "paragraphs array<struct<first_word int, end_word int, node long, bands array<long>>>"
+)
+SETS_SCHEMA = "sets array<struct<node long, shingles array<long>>>"
+
 _PLACE = [*KEY, "first_word", "end_word"]
-_SKETCH_SCHEMA = f"{KEY_SCHEMA}, first_word int, end_word int, node long, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -40,65 +43,36 @@ class Banding:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.min_recall}")
 
 
-def repeated_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
-    """The paragraphs of `min_words` or more whose cluster has a member under a lesser key.
-
-    Takes `KEY` and `text`; returns `KEY`, `first_word`, `end_word` and the cluster's `first_doc`.
-    Equal paragraphs are one `node` from the start, so only different wordings are ever compared.
-    """
-    paragraphs, _ = materialized(_sketches(texts, min_words, banding))
-    nodes, _ = materialized(
+def sketch_paragraphs(words: Words, min_words: int, banding: Banding) -> pa.ListArray:
+    """Per text, each long paragraph's place, a hash of its words (`node`) and its `bands`."""
+    lengths = np.diff(words.line_bounds)
+    is_long = lengths >= min_words
+    starts, lengths = words.line_bounds[:-1][is_long], lengths[is_long]
+    counts = lengths - banding.shingle_words + 1
+    shingles = words.shingles(banding.shingle_words)[ranges(starts, counts)]
+    firsts = np.cumsum(counts) - counts
+    bands = _bands(shingles, firsts, banding.shape()).view(np.int64)
+    rows = words.rows[starts]
+    first_words = starts - words.bounds[rows]
+    fields = {
+        "first_word": first_words,
+        "end_word": first_words + lengths,
+        "node": np.add.reduceat(shingles, firsts).view(np.int64),
+        "bands": pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]),
+    }
+    return lists_by_row(pa.record_batch(fields).to_struct_array(), rows, words.text_count)
+
+
+def distinct_nodes(paragraphs: DataFrame) -> DataFrame:
+    """Each `node` with its `copies` and its first place, so that only wordings are compared."""
+    return (
         paragraphs.groupBy("node")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "bands")).alias("first"))
         .select("node", "copies", "first.*")
     )
-    colliding, _ = materialized(_colliding(nodes))
-    compared = nodes.join(colliding, "node", "left_semi")
-    shingles, _ = materialized(_shingle_sets(texts, compared, banding.shingle_words))
-    groups = duplicate_groups(
-        nodes.select("node", "copies", F.col("doc_key").alias("first_doc")),
-        verified_links(colliding, shingles, banding.min_jaccard),
-    )
-    clustered = spread_join(paragraphs, groups, ["node"], spread_by="text_key", counted="copies")
-    return clustered.where(F.col("doc_key") > F.col("first_doc")).select(*_PLACE, "first_doc")
-
-
-def _sketches(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
-    """Every long paragraph's place, a hash of its words (`node`) and its MinHash `bands`."""
-    split, shape = split_at_spaces(), banding.shape()
-    seeds = mix(np.arange(1, math.prod(shape) + 1, dtype=np.uint64)).reshape(shape) | 1
-
-    def sketch(batch: pa.RecordBatch) -> list:
-        words = split(batch["text"].to_pylist())
-        lengths = np.diff(words.line_bounds)
-        is_long = lengths >= min_words
-        starts, lengths = words.line_bounds[:-1][is_long], lengths[is_long]
-        counts = lengths - banding.shingle_words + 1
-        shingles = words.shingles(banding.shingle_words)[ranges(starts, counts)]
-        firsts = np.cumsum(counts) - counts
-        bands = _bands(shingles, firsts, seeds).view(np.int64)
-        rows = words.rows[starts]
-        first_words = starts - words.bounds[rows]
-        return [
-            *batch.select(KEY).take(rows).columns,
-            first_words,
-            first_words + lengths,
-            np.add.reduceat(shingles, firsts).view(np.int64),
-            pa.FixedSizeListArray.from_arrays(bands.ravel(), len(seeds)),
-        ]
-
-    return map_texts(texts, sketch, _SKETCH_SCHEMA)
-
-
-def _bands(shingles: np.ndarray, firsts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Per paragraph and band, one hash of the least shingles under that band's permutations."""
-    short = shingles.astype(np.uint32)
-    least = [np.minimum.reduceat(short * seed, firsts) for seed in seeds.astype(np.uint32).ravel()]
-    signatures = np.stack(least, axis=1).reshape(len(firsts), *seeds.shape)
-    return mix(signatures + seeds).sum(axis=2)
 
 
-def _colliding(nodes: DataFrame) -> DataFrame:
+def colliding_nodes(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` that has several, with the most copied of them as `pivot`.
 
     Buckets of different bands that hold the very same nodes are returned once.
@@ -118,22 +92,32 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     ).select("bucket", "node", "pivot")
 
 
-def _shingle_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct `shingles` of each `node`, read from the document where it first stands."""
-    split = split_at_spaces()
+def shingle_sets(words: Words, wanted: pa.ListArray, shingle_words: int) -> pa.ListArray:
+    """Per text, the `node` and the distinct `shingles` of each of its `wanted` paragraphs."""
+    shingles = words.shingles(shingle_words).view(np.int64)
+    rows, places = pc.list_parent_indices(wanted).to_numpy(), wanted.flatten()
+    starts = words.bounds[rows] + places.field("first_word").to_numpy()
+    ends = words.bounds[rows] + places.field("end_word").to_numpy() - shingle_words + 1
+    sets = [np.unique(shingles[start:end]) for start, end in zip(starts, ends)]
+    fields = {"node": places.field("node"), "shingles": pa.array(sets, pa.list_(pa.int64()))}
+    return lists_by_row(pa.record_batch(fields).to_struct_array(), rows, words.text_count)
 
-    def read(batch: pa.RecordBatch) -> list:
-        words = split(batch["text"].to_pylist())
-        shingles = words.shingles(shingle_words).view(np.int64)
-        origins = words.bounds[pc.list_parent_indices(batch["wanted"]).to_numpy()]
-        wanted = batch["wanted"].flatten()
-        starts = origins + wanted.field("first_word").to_numpy()
-        ends = origins + wanted.field("end_word").to_numpy() - shingle_words + 1
-        sets = [np.unique(shingles[start:end]) for start, end in zip(starts, ends)]
-        return [wanted.field("node"), sets]
 
-    wanted = nodes.groupBy(*KEY).agg(
-        F.collect_list(F.struct("node", "first_word", "end_word")).alias("wanted")
-    )
-    sets = map_texts(texts.join(wanted, KEY), read, "node long, shingles array<long>")
-    return sets.dropDuplicates(["node"])
+def repeated_paragraphs(paragraphs: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The paragraphs whose cluster of linked nodes has a member under a lesser key.
+
+    Returns `KEY`, `first_word`, `end_word` and the cluster's `first_doc`.
+    """
+    firsts = nodes.select("node", "copies", F.col("doc_key").alias("first_doc"))
+    groups = duplicate_groups(firsts, links)
+    clustered = spread_join(paragraphs, groups, ["node"], spread_by="text_key", counted="copies")
+    return clustered.where(F.col("doc_key") > F.col("first_doc")).select(*_PLACE, "first_doc")
+
+
+def _bands(shingles: np.ndarray, firsts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Per paragraph and band, one hash of the least shingles under that band's permutations."""
+    seeds = mix(np.arange(1, math.prod(shape) + 1, dtype=np.uint64)).reshape(shape) | 1
+    short = shingles.astype(np.uint32)
+    least = [np.minimum.reduceat(short * seed, firsts) for seed in seeds.astype(np.uint32).ravel()]
+    signatures = np.stack(least, axis=1).reshape(len(firsts), *shape)
+    return mix(signatures + seeds).sum(axis=2)

@@ -3,6 +3,7 @@
 Shuffling a hash for every window of words would move more than the corpus. So each window first
 gets a one-row MinHash band: the least hash of its shingles. Neighbouring windows mostly share it,
 and equal windows always do. Only the windows whose band collides are then compared in full.
+Bands and windows both travel as marks: a hash, and the word position at which it was found.
 """
 
 from __future__ import annotations
@@ -14,39 +15,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import let
-from tapehouse.llm.frames import KEY, KEY_SCHEMA, lists_by_row, map_texts
-from tapehouse.llm.words import Words, ranges, split_at_spaces
+from tapehouse.llm.frames import KEY, lists_by_row
+from tapehouse.llm.words import Words, ranges
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 
-_MARK_SCHEMA = f"{KEY_SCHEMA}, hashes array<long>, positions array<int>"
+MARK_SCHEMA = "hashes array<long>, positions array<int>"
 
 
-def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The word ranges covered by windows of `min_words` that a document with a lesser key holds.
+def band_marks(words: Words, window: int) -> list[pa.ListArray]:
+    """Per text, a mark for each run of windows that have one band."""
+    starts, _, bands = _band_runs(words, window)
+    return _marks(words, starts, bands)
 
-    Takes `KEY` and `text`; returns `KEY`, `first_word`, `end_word` and the `first_doc` that holds
-    the range. No window is missed.
+
+def window_marks(words: Words, positions: pa.ListArray, window: int) -> list[pa.ListArray]:
+    """Per text, a mark for every window of the runs that `band_marks` put at `positions`."""
+    run_starts, run_lengths, _ = _band_runs(words, window)
+    rows = pc.list_parent_indices(positions).to_numpy()
+    wanted = words.bounds[rows] + positions.flatten().to_numpy()
+    starts = ranges(wanted, run_lengths[np.searchsorted(run_starts, wanted)])
+    return _marks(words, starts, words.shingles(window)[starts])
+
+
+def shared_marks(marks: DataFrame) -> DataFrame:
+    """One row per mark whose hash is in several documents, with the `first_doc` of them."""
+    each = marks.select(*KEY, F.inline(F.arrays_zip("hashes", "positions")))
+    each = each.toDF(*KEY, "hash", "position")
+    shared, _ = materialized(
+        each.groupBy("hash")
+        .agg(
+            F.min("doc_key").alias("first_doc"),
+            F.max("doc_key").alias("last_doc"),
+            F.count("*").alias("uses"),
+        )
+        .where(F.col("first_doc") < F.col("last_doc"))
+        .drop("last_doc")
+    )
+    return spread_join(each, shared, ["hash"], spread_by="text_key", counted="uses")
+
+
+def repeated_passages(windows: DataFrame, window: int) -> DataFrame:
+    """The word ranges covered by marked windows that a document with a lesser key holds.
+
+    Returns `KEY`, `first_word`, `end_word` and the `first_doc` that holds the range.
     """
-    split = split_at_spaces()
-
-    def bands(batch: pa.RecordBatch) -> list:
-        words = split(batch["text"].to_pylist())
-        starts, _, values = _band_runs(words, min_words)
-        return _marks(batch, words, starts, values)
-
-    def windows(batch: pa.RecordBatch) -> list:
-        words = split(batch["text"].to_pylist())
-        run_starts, run_lengths, _ = _band_runs(words, min_words)
-        rows = pc.list_parent_indices(batch["positions"]).to_numpy()
-        wanted = words.bounds[rows] + batch["positions"].flatten().to_numpy()
-        starts = ranges(wanted, run_lengths[np.searchsorted(run_starts, wanted)])
-        return _marks(batch, words, starts, words.shingles(min_words)[starts])
-
-    suspects, _ = materialized(_positions(_shared(map_texts(texts, bands, _MARK_SCHEMA))))
-    shared = _shared(map_texts(texts.join(suspects, KEY), windows, _MARK_SCHEMA))
-    repeats = _positions(shared.where(F.col("doc_key") > F.col("first_doc")), "first_doc")
-    runs = let(F.col("positions"), lambda starts: _runs(starts, min_words))
+    repeats = (
+        shared_marks(windows)
+        .where(F.col("doc_key") > F.col("first_doc"))
+        .groupBy(*KEY, "first_doc")
+        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    )
+    runs = let(F.col("positions"), lambda starts: _runs(starts, window))
     return repeats.select(*KEY, F.inline(runs), "first_doc")
 
 
@@ -67,35 +87,11 @@ def _band_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts[firsts], np.diff(firsts, append=len(starts)), least[firsts]
 
 
-def _marks(batch: pa.RecordBatch, words: Words, starts: np.ndarray, hashes: np.ndarray) -> list:
+def _marks(words: Words, starts: np.ndarray, hashes: np.ndarray) -> list[pa.ListArray]:
     """Per text, the hashes found at `starts` and those word positions counted within the text."""
     rows = words.rows[starts]
-    positions = (starts - words.bounds[rows]).astype(np.int32)
-    lists = (lists_by_row(each, rows, len(batch)) for each in (hashes.view(np.int64), positions))
-    return [*batch.select(KEY).columns, *lists]
-
-
-def _shared(marks: DataFrame) -> DataFrame:
-    """One row per mark whose hash is in several documents, with the `first_doc` of them."""
-    marks, _ = materialized(marks)
-    each = marks.select(*KEY, F.inline(F.arrays_zip("hashes", "positions")))
-    each = each.toDF(*KEY, "hash", "position")
-    shared, _ = materialized(
-        each.groupBy("hash")
-        .agg(
-            F.min("doc_key").alias("first_doc"),
-            F.max("doc_key").alias("last_doc"),
-            F.count("*").alias("uses"),
-        )
-        .where(F.col("first_doc") < F.col("last_doc"))
-        .drop("last_doc")
-    )
-    return spread_join(each, shared, ["hash"], spread_by="text_key", counted="uses")
-
-
-def _positions(marks: DataFrame, *apart_by: str) -> DataFrame:
-    positions = F.sort_array(F.collect_set("position"))
-    return marks.groupBy(*KEY, *apart_by).agg(positions.alias("positions"))
+    columns = (hashes.view(np.int64), (starts - words.bounds[rows]).astype(np.int32))
+    return [lists_by_row(column, rows, words.text_count) for column in columns]
 
 
 def _runs(starts: Column, window: int) -> Column:

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tapehouse.llm.frames import KEY, keyed_texts, whole_text, with_fields, with_findings
-from tapehouse.llm.substring_dedup.paragraphs import Banding, repeated_paragraphs
-from tapehouse.llm.substring_dedup.passages import repeated_passages
+from tapehouse.llm.frames import (
+    KEY,
+    free_name,
+    key_columns,
+    keyed_texts,
+    whole_text,
+    with_fields,
+    with_findings,
+)
+from tapehouse.llm.substring_dedup.paragraphs import Banding
+from tapehouse.llm.substring_dedup.search import find_repeats
 from tapehouse.llm.words import Words, split_at_spaces
+from tapehouse.operators.joins import MAX_BROADCAST_KEYS
 from tapehouse.sources.tables import materialized_alone
 
 _CUT_TYPE = "struct<removed_spans: array<struct<start: int, end: int>>, clean_text: string>"
@@ -35,17 +44,16 @@ def remove_repeats(
     """
     if min_words < banding.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")
-    spark, texts = documents.sparkSession, keyed_texts(documents)
-    paragraphs = materialized_alone(spark, lambda: repeated_paragraphs(texts, min_words, banding))
-    passages = materialized_alone(spark, lambda: repeated_passages(texts, min_words))
-    repeats = paragraphs.unionByName(passages)
-    findings = repeats.groupBy(*KEY).agg(
-        F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans"),
-        F.sort_array(F.collect_set("first_doc")).alias("repeated_from"),
+    findings = materialized_alone(
+        documents.sparkSession,
+        lambda: _by_document(find_repeats(keyed_texts(documents), min_words, banding)),
     )
+    fresh = documents.drop("removed_spans", "repeated_from", "clean_text")
+    affected, untouched = _parted(fresh, findings)
     has_repeats = F.isnotnull("removed_spans")
     cut = _cutter()(F.when(has_repeats, whole_text()), "removed_spans")
-    return with_fields(with_findings(documents, findings), cut).withColumns(
+    edited = with_fields(with_findings(affected, findings), cut)
+    return edited.unionByName(untouched, allowMissingColumns=True).withColumns(
         {
             "has_repeats": has_repeats,
             "removed_spans": F.coalesce("removed_spans", F.array()),
@@ -55,6 +63,25 @@ def remove_repeats(
     )
 
 
+def _by_document(repeats: DataFrame) -> DataFrame:
+    return repeats.groupBy(*KEY).agg(
+        F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans"),
+        F.sort_array(F.collect_set("first_doc")).alias("repeated_from"),
+    )
+
+
+def _parted(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have findings, and the rest, which need no shuffle to meet them.
+
+    This is only a saving: if the ids are too many to broadcast, no document is set apart.
+    """
+    if findings.count() > MAX_BROADCAST_KEYS:
+        return documents, documents.limit(0)
+    name, (doc_key, _) = free_name(documents, "found"), key_columns()
+    found, is_found = F.broadcast(findings.select("doc_key").toDF(name)), doc_key == F.col(name)
+    return documents.join(found, is_found, "semi"), documents.join(found, is_found, "anti")
+
+
 def _cutter():
     """A function of a text and its word ranges to remove; null where there are none."""
     split, arrow_type = split_at_spaces(), to_arrow_type(DataType.fromDDL(_CUT_TYPE))

@@ -68,6 +68,10 @@ class Words:
     line_bounds: np.ndarray
     _hasher: _RunHasher
 
+    @property
+    def text_count(self) -> int:
+        return len(self.bounds) - 1
+
     def shingles(self, length: int) -> np.ndarray:
         """A hash of the `length` words from each position on, including runs that span texts."""
         count = max(len(self.hashes) - length + 1, 0)

@@ -63,7 +63,10 @@ def test_the_sample_loses_exactly_the_repeated_words(spark, sample_dir, sample_d
     assert all((row["text"] != texts[row["doc_id"]]) == row["has_repeats"] for row in cleaned)
 
 
-def test_planted_repeats_go_and_everything_else_stays(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_planted_repeats_go_and_everything_else_stays(spark, monkeypatch, broadcast_keys):
+    for module in ("operators.joins", "llm.substring_dedup.removal"):
+        monkeypatch.setattr(f"tapehouse.{module}.MAX_BROADCAST_KEYS", broadcast_keys)
     paragraph, long = prose("paragraph", 120), prose("long", 100_000)
     passage, too_short = f"{prose('a', 25)}\n{prose('b', 25)}", prose("short", 49)
     expected = {
