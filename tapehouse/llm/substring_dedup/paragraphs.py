@@ -110,7 +110,7 @@ def repeated_paragraphs(paragraphs: DataFrame, nodes: DataFrame, links: DataFram
     """
     firsts = nodes.select("node", "copies", F.col("doc_key").alias("first_doc"))
     groups = duplicate_groups(firsts, links)
-    clustered = spread_join(paragraphs, groups, ["node"], spread_by="text_key", counted="copies")
+    clustered = spread_join(paragraphs, groups, ["node"], counted="copies")
     return clustered.where(F.col("doc_key") > F.col("first_doc")).select(*_PLACE, "first_doc")
 
 

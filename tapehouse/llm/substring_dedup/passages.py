@@ -52,7 +52,7 @@ def shared_marks(marks: DataFrame) -> DataFrame:
         .where(F.col("first_doc") < F.col("last_doc"))
         .drop("last_doc")
     )
-    return spread_join(each, shared, ["hash"], spread_by="text_key", counted="uses")
+    return spread_join(each, shared, ["hash"], counted="uses")
 
 
 def repeated_passages(windows: DataFrame, window: int) -> DataFrame:
