@@ -34,11 +34,12 @@ def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def document(body: Column | str, shape: str) -> Column:
     """A JSON text read as the SQL type `shape`; null if it is invalid or has another shape.
 
-    Spark's parser stops after the first value and would accept trailing junk, so the text is read
-    as one field of an object that has to be closed properly.
+    A valid text with a record that is too large for its variant is an error, never a null.
     """
-    fields_around = f"doc {shape}, closed boolean, broken string"
-    return let(_enclosed(body, fields_around), lambda read: F.when(_is_whole(read), read["doc"]))
+    is_large = F.octet_length(body) > _ALWAYS_FITS_BYTES
+    is_valid = F.isnotnull(_parsed(body, shape.replace("variant", "string")))
+    refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
+    return F.coalesce(_parsed(body, shape), F.when(is_large & is_valid, refusal))
 
 
 def records(body: Column | str, field: str | None = None) -> Column:
@@ -50,19 +51,20 @@ def records(body: Column | str, field: str | None = None) -> Column:
 
 def record(body: Column) -> Column:
     """A whole JSON text as one variant, or null if it is invalid. One too large is an error."""
-    is_large = F.octet_length(body) > _ALWAYS_FITS_BYTES
-    is_valid = _is_whole(_enclosed(body, "closed boolean, broken string"))
-    refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
-    return F.coalesce(document(body, "variant"), F.when(is_large & is_valid, refusal))
+    return document(body, "variant")
 
 
-def _enclosed(body: Column | str, schema: str) -> Column:
-    enclosed = F.concat(F.lit('{"doc":'), body, F.lit(',"closed":true}'))
-    return F.from_json(enclosed, schema, _STRICT_JSON)
-
+def _parsed(body: Column | str, shape: str) -> Column:
+    """The text as `shape`, or null if any of it cannot be read that way.
 
-def _is_whole(read: Column) -> Column:
-    return read["closed"] & read["broken"].isNull()
+    Spark's parser stops after the first value and would accept trailing junk, so the text is read
+    as one field of an object that has to be closed properly.
+    """
+    enclosed = F.concat(F.lit('{"doc":'), body, F.lit(',"closed":true}'))
+    return let(
+        F.from_json(enclosed, f"doc {shape}, closed boolean, broken string", _STRICT_JSON),
+        lambda read: F.when(read["closed"] & read["broken"].isNull(), read["doc"]),
+    )
 
 
 def child(node: Column | str, path: str) -> Column:

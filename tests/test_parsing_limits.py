@@ -82,6 +82,14 @@ def test_a_single_record_too_large_for_a_variant_is_an_error_and_not_broken(spar
         large.select(F.isnull(variants.record(F.col("body")))).collect()
 
 
+def test_a_list_with_a_record_too_large_is_an_error_unless_it_is_broken_anyway(spark):
+    large = payloads(spark, "channel", "").repartition(1).withColumn("body", numbers(16_000_000))
+    cut_off = F.concat(F.lit("[{},"), "body")
+    assert tuples(large.select(F.isnull(variants.records(cut_off)))) == [(True,)]
+    with pytest.raises(Exception, match="too large"):
+        large.select(F.isnull(variants.records(F.concat(cut_off, F.lit("]"))))).collect()
+
+
 def test_the_last_of_a_repeated_key_wins_in_any_session(spark):
     session = spark.newSession()
     reply = payloads(session, "statement_reply", '{"revenue":1,"units":"k","units":"m"}')
