@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Only the most frequent keys are sliced, which bounds what is broadcast. Any other key holds
@@ -31,34 +31,49 @@ def spread_join(
     The rows of each hot key are dealt into slices, by the `spread_by` column or else by the
     partition they come from, and only that key's rows of `few` are copied to every slice. Adaptive
     execution cannot do this where `few` is an aggregate that is already partitioned by the keys.
-    Lower `rows_per_slice` where each row finds many partners. If `few` has one row per key and
-    already knows how often `many` holds it, name that column as `counted` to save a pass. If
-    `many` is known to have `at_most` the rows of one slice, a plain join does.
+    Lower `rows_per_slice` where each row finds many partners. If `few` is a stored table with one
+    row per key that knows how often `many` holds it, name that column as `counted` to save a pass;
+    the column is read at once. A plain join does if it shows no hot key, or if `many` is known to
+    have `at_most` the rows of one slice.
     """
     rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     if at_most is not None and at_most <= rows_per_slice:
         return many.join(few, list(keys), how)
     few = few.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in keys})
     # Hot keys are known by their hash, which keeps the list narrow and covers null keys too.
-    many, few = (side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few))
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
+    sides = [side.withColumn("_key", F.xxhash64(*keys)) for side in (many, few)]
     if counted:
-        counts = few.select("_key", F.col(counted).alias("count"))
+        counts = few.select(F.xxhash64(*keys), counted).toDF("_key", "count")
+        slices_by_key = dict(_hot_keys(counts, rows_per_slice).collect())
+        if not slices_by_key:
+            return many.join(few, list(keys), how)
+        many, few = (side.withColumn("_slices", _looked_up(slices_by_key)) for side in sides)
     else:
-        counts = many.groupBy("_key").count()
-    hot = F.broadcast(
+        hot = F.broadcast(_hot_keys(sides[0].groupBy("_key").count(), rows_per_slice))
+        many, few = (side.join(hot, "_key", "left") for side in sides)
+    slice_count = F.coalesce("_slices", F.lit(1))
+    dealer = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    dealt = many.withColumn("_slice", F.pmod(dealer, slice_count))
+    copied = few.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_key", "_slices", "_slice")
+
+
+def _hot_keys(counts: DataFrame, rows_per_slice: int) -> DataFrame:
+    """The most frequent of the keys that overfill one slice, with the `_slices` they need."""
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
+    return (
         counts.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
         .select("_key", slices.alias("_slices"))
     )
-    slice_count = F.coalesce("_slices", F.lit(1))
-    dealer = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    dealt = many.join(hot, "_key", "left").withColumn("_slice", F.pmod(dealer, slice_count))
-    copied = few.join(hot, "_key", "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slice_count - 1))
-    )
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_key", "_slices", "_slice")
+
+
+def _looked_up(slices_by_key: dict[int, int]) -> Column:
+    """The slices of a row's `_key`, or null. The set spares other rows a search of the map."""
+    hot, slices = list(slices_by_key), list(slices_by_key.values())
+    key = F.col("_key")
+    return F.when(key.isin(hot), F.map_from_arrays(F.lit(hot), F.lit(slices))[key])
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,20 +29,28 @@ def test_spread_join_equals_a_plain_join(spark, skewed, how, spread_by):
     assert tuples(spread) == tuples(many.join(few, "key", how))
 
 
-@pytest.mark.parametrize("hot_key", [0, None])
-def test_spread_join_deals_a_hot_key_to_many_tasks(spark, skewed, hot_key):
+@pytest.mark.parametrize(("hot_key", "counted"), [(0, None), (None, None), (0, "count")])
+def test_spread_join_deals_a_hot_key_to_many_tasks(spark, skewed, hot_key, counted):
     many = skewed.withColumn("key", F.when(F.col("key") == 0, hot_key).otherwise(F.col("key")))
-    few = spark.range(37).toDF("key")
+    few = many.groupBy("key").count() if counted else spark.range(37).toDF("key")
     shuffled = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, shuffled):
-        joined = spread_join(many, few, ["key"], "left", "id", rows_per_slice=100)
+        joined = spread_join(many, few, ["key"], "left", "id", rows_per_slice=100, counted=counted)
         per_task = Counter(tuples(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 6_000 / 3
 
 
+@pytest.mark.parametrize(("rows_per_slice", "is_sliced"), [(2_999, True), (4_000, False)])
+def test_known_counts_decide_whether_a_join_is_sliced(skewed, rows_per_slice, is_sliced):
+    counts = skewed.groupBy("key").count()
+    spread = spread_join(skewed, counts, ["key"], rows_per_slice=rows_per_slice, counted="count")
+    assert ("_slice" in physical_plan(spread)) == is_sliced
+    assert tuples(spread) == tuples(skewed.join(counts, "key"))
+
+
 def test_keep_first_drops_copies_before_the_shuffle(skewed):
     plan = physical_plan(keep_first(skewed, ["key"], ["id"]))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
