@@ -7,18 +7,31 @@ type, so one odd field becomes a null without costing the rest of the record. On
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import let, once
 
-_STRICT_JSON = {
+_NO_LIMIT = str(2**31 - 1)
+# By default, Spark's JSON readers take a long string or number, or deep nesting, for damage.
+UNLIMITED_JSON = {"maxStringLen": _NO_LIMIT, "maxNumLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT}
+# Variants are copied by recursion, which overflows an executor's stack at about twice this depth.
+MAX_DEPTH = 500
+
+_STRICT_JSON = UNLIMITED_JSON | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 # No JSON text this short can outgrow a variant.
 _ALWAYS_FITS_BYTES = 2**23
+# Spark's parser stops after the first value and would accept anything behind it. So a text is
+# read between two fields, whose names it cannot know and therefore cannot forge.
+_BEFORE, _AFTER = (f"k{secrets.token_hex(8)}" for _ in range(2))
+_ENCLOSING_DEPTH = 2
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -34,12 +47,33 @@ def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def document(body: Column | str, shape: str) -> Column:
     """A JSON text read as the SQL type `shape`; null if it is invalid or has another shape.
 
-    A valid text with a record that is too large for its variant is an error, never a null.
+    A valid text is never null for its size. Whatever lies deeper than `MAX_DEPTH` levels is read
+    as a string that holds its JSON, and a record that is too large for a variant is an error.
+    Only a text that has failed is looked at again.
     """
-    is_large = F.octet_length(body) > _ALWAYS_FITS_BYTES
-    is_valid = F.isnotnull(_parsed(body, shape.replace("variant", "string")))
-    refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
-    return F.coalesce(_parsed(body, shape), F.when(is_large & is_valid, refusal))
+    size = F.octet_length(body)
+    is_too_deep = (size > 2 * MAX_DEPTH) & ~is_valid(body, MAX_DEPTH) & is_valid(body)
+    suspect = F.when(is_too_deep, _flattened(body)).when(size > _ALWAYS_FITS_BYTES, F.concat(body))
+
+    def read_again(whole: Column) -> Column:
+        has_shape = F.isnotnull(_parsed(whole, shape.replace("variant", "string")))
+        refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
+        return F.coalesce(_parsed(whole, shape), F.when(has_shape, refusal))
+
+    return F.coalesce(_parsed(body, shape), let(suspect, read_again))
+
+
+def is_valid(body: Column | str, max_depth: int | None = None) -> Column:
+    """Whether a text is exactly one JSON value. It is only scanned, so it may have any size.
+
+    It has to pass both as the content of an array and as the value of a field. What may follow a
+    first value in the one place may not in the other.
+    """
+    enclosed = F.concat(F.lit('{"a":['), body, F.lit('],"b":'), body, F.lit(f',"{_AFTER}":true}}'))
+    return let(
+        F.from_json(enclosed, f"{_AFTER} boolean, broken string", _strict(max_depth)),
+        lambda read: read[_AFTER].isNotNull() & read["broken"].isNull(),
+    )
 
 
 def records(body: Column | str, field: str | None = None) -> Column:
@@ -54,17 +88,54 @@ def record(body: Column) -> Column:
     return document(body, "variant")
 
 
+def without_nan(body: Column | str) -> Column:
+    """Spell the bare NaN of data-frame exports, which JSON lacks, as null; strings are skipped."""
+    return F.regexp_replace(body, rf'\G((?:[^"N]++|{_STRING})*+)NaN', "$1null")
+
+
 def _parsed(body: Column | str, shape: str) -> Column:
-    """The text as `shape`, or null if any of it cannot be read that way.
+    """The text as `shape`, or null if it is not one value that can be read that way."""
+    enclosed = F.concat(F.lit(f'{{"all":{{"{_BEFORE}":'), body, F.lit(f',"{_AFTER}":null}}}}'))
 
-    Spark's parser stops after the first value and would accept trailing junk, so the text is read
-    as one field of an object that has to be closed properly.
-    """
-    enclosed = F.concat(F.lit('{"doc":'), body, F.lit(',"closed":true}'))
-    return let(
-        F.from_json(enclosed, f"doc {shape}, closed boolean, broken string", _STRICT_JSON),
-        lambda read: F.when(read["closed"] & read["broken"].isNull(), read["doc"]),
-    )
+    def checked(read: Column) -> Column:
+        stands_alone = F.map_keys(read["all"]) == F.lit([_BEFORE, _AFTER])
+        return F.when(stands_alone & read["broken"].isNull(), read["all"][_BEFORE])
+
+    schema = f"all map<string, {shape}>, broken string"
+    return let(F.from_json(enclosed, schema, _strict(MAX_DEPTH)), checked)
+
+
+def _flattened(body: Column | str) -> Column:
+    """A valid text with each array or object below `MAX_DEPTH` turned into a string."""
+    up_to_bracket = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
+
+    def state(depth: Column, offset: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), offset.alias("offset"), cuts.alias("cuts"))
+
+    def advance(so_far: Column, token: Column) -> Column:
+        opens = F.right(token, F.lit(1)).isin("[", "{").cast("int")
+        end, cuts = so_far["offset"] + F.octet_length(token), so_far["cuts"]
+        is_border = so_far["depth"] + opens == MAX_DEPTH + 1
+        cuts = F.when(is_border, F.array_append(cuts, end - opens)).otherwise(cuts)
+        return state(so_far["depth"] + 2 * opens - 1, end, cuts)
+
+    def rejoined(last: Column) -> Column:
+        def part(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(last["cuts"], number + 1), last["offset"])
+            own = F.substr(F.concat(body).cast("binary"), start + 1, end - start).cast("string")
+            quoted = F.btrim(F.to_json(F.array(own)), F.lit("[]"))
+            return F.when(number % 2 == 0, own).otherwise(quoted)
+
+        return F.array_join(F.transform(last["cuts"], part), "")
+
+    tokens = F.regexp_extract_all(body, F.lit(up_to_bracket), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.lit([0])), advance, rejoined)
+
+
+def _strict(max_depth: int | None) -> dict[str, str]:
+    if max_depth is None:
+        return _STRICT_JSON
+    return _STRICT_JSON | {"maxNestingDepth": str(max_depth + _ENCLOSING_DEPTH)}
 
 
 def child(node: Column | str, path: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
@@ -22,7 +22,7 @@ NUMBER_FIELDS = (*PRICE_FIELDS, "volume")
 def files(payloads: DataFrame) -> DataFrame:
     """The finished price files, with what their path raw/<feed>/... says about them.
 
-    A file of JSON lines may come in several rows with one `payload_id`.
+    A large file may come in several rows with one `payload_id`.
     """
     path = F.col("subject")
     name = F.substring_index(path, "/", -1)
@@ -44,12 +44,12 @@ def records(price_files: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     is_array = body.startswith("[")
-    whole_array = F.when(is_array, _without_nan(body))
+    whole_array = F.when(is_array, variants.without_nan(body))
     elements = F.transform("array", lambda element: F.to_json(element))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     texts = F.when(is_array, F.coalesce(elements, F.array(body))).otherwise(lines)
     split = variants.with_document(price_files, "array", variants.records(whole_array))
-    record = let(_without_nan(F.col("raw")), variants.record)
+    record = let(variants.without_nan(F.col("raw")), variants.record)
     parsed = variants.with_document(split.withColumn("raw", F.explode(texts)), "record", record)
     numbers = {name: variants.number("record", f"$.{name}") for name in NUMBER_FIELDS}
     misfits = [
@@ -79,8 +79,3 @@ def summary(price_files: DataFrame, checked: DataFrame) -> DataFrame:
     )
     described = price_files.select("payload_id", "feed", "file_date", "is_backfill").distinct()
     return described.join(counts, "payload_id", "left").fillna(0, ["records", "corrupt", "usable"])
-
-
-def _without_nan(json_text: Column) -> Column:
-    """Spell the bare NaN of data-frame exports, which JSON lacks, as null; strings are skipped."""
-    return F.regexp_replace(json_text, r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN', "$1null")

@@ -42,7 +42,11 @@ def test_ranges_and_grids_need_no_nested_loops(plan_of, name):
 def test_payloads_are_filtered_in_the_scan_and_parsed_once_per_shape(plan_of, name, shapes):
     plan = plan_of(name)
     assert "EqualTo(kind," in plan
-    assert (plan.count("from_json("), plan.count("Exchange")) == (shapes, 0)
+    # The second operand of the coalesce, which tells invalid from too large, runs only on failure.
+    on_failure = r", transform\(array\(CASE WHEN \(+octet_length\(body#\d+\) > .*?VARIANT type"
+    always_run, second_looks = re.subn(on_failure, "", plan)
+    assert second_looks == always_run.count("coalesce(transform(array(from_json(") == shapes
+    assert (always_run.count("from_json("), plan.count("Exchange")) == (shapes, 0)
 
 
 @pytest.mark.parametrize(
