@@ -36,9 +36,14 @@ TABLE_METRICS = (
 _DESCRIPTION = ["source", "report_id", "fiscal_year", "quarter", "currency", "units"]
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The newest reading of each report."""
+    return keep_first(readings, ["report_id"], [F.desc("extracted_at")])
+
+
 def current_statements(readings: DataFrame, ticker_book: DataFrame) -> DataFrame:
     """The newest reading of each report; a ticker without any falls back on the ticker book."""
-    extracted = keep_first(readings, ["report_id"], [F.desc("extracted_at")])
+    extracted = latest_readings(readings)
     unread = ticker_book.join(readings.select("ticker").distinct(), "ticker", "left_anti")
     static = unread.select("ticker", F.inline(book_years())).select(
         "ticker",
