@@ -215,15 +215,19 @@ def bootstrap_gold(call: Context) -> Outcome:
     return bootstrap.all_tables(BronzeTables(call.inputs), call.lake, call.inputs, call.tagger())
 
 
-@command("compact", one_of("table", "dim_company", "fact_prices", "news_by_day"))
+@command("compact", ("tables", {"nargs": "*", "metavar": "TABLE", "help": "default: all"}))
 def compact(call: Context) -> Outcome:
-    """Rewrite a table with its upserted changes worked in, which makes it quicker to read."""
-    return Outcome(getattr(call.lake, call.options.table).compact())
+    """Rewrite the files that changes have left behind in tables, to make reading quicker."""
+    tables = call.lake.keyed_tables()
+    names = call.options.tables or list(tables)
+    if not tables.keys() >= set(names):
+        raise SystemExit(f"The tables that can be compacted are: {', '.join(tables)}")
+    return Outcome({name: tables[name].compact() for name in names if tables[name].exists()})
 
 
 @command("list-superseded")
 def list_superseded(call: Context) -> Outcome:
-    """List the table versions that can be removed once running queries have ended."""
+    """List the folders and files that can be removed once running queries have ended."""
     return Outcome({"superseded": call.lake.superseded()})
 
 
@@ -267,6 +271,12 @@ def backfill_ebitda(call: Context) -> Outcome:
     )
 
 
+@command("audit-flows")
+def audit_flows(call: Context) -> Outcome:
+    """Warn of stored flow diagrams that hold a cycle or figures that do not add up."""
+    return reports.audit_flows(call.lake.fin_flows.read(), call.lake.fin_statements.read())
+
+
 @command("publish-map", FILES)
 def publish_map(call: Context) -> Outcome:
     """Store the map's assets, rail lines and rail hubs."""

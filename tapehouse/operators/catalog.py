@@ -134,16 +134,17 @@ def overview(reports: DataFrame, statements: DataFrame, flows: DataFrame) -> Dat
     return joined.select("report_id", *shown, *counts, "latest.*")
 
 
-def mark_extracted(catalog: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The catalog with the loaded reports marked as read and filed, and `updated` telling which."""
-    marks = loaded.select("report_id", F.lit(True).alias("updated"))
+def as_extracted(catalog: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The pending entries of the loaded reports, marked as read and filed."""
     path = F.format_string("reports/%1$s/%1$s_%2$d_%3$s.pdf", "ticker", "fiscal_year", "doc_type")
-    return (
-        catalog.join(marks, "report_id", "left")
-        .fillna({"updated": False})
-        .withColumn("extracted", F.col("extracted") | F.col("updated"))
-        .withColumn("stored_path", F.when(F.col("updated"), path).otherwise(F.col("stored_path")))
-    )
+    entries = pending(catalog).join(loaded, "report_id", "left_semi")
+    return entries.withColumns({"extracted": F.lit(True), "stored_path": path})
+
+
+def flag_updated(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add `updated`: whether an entry is among the updates."""
+    marks = updates.select("report_id", F.lit(True).alias("updated"))
+    return catalog.join(marks, "report_id", "left").fillna({"updated": False})
 
 
 def queue(catalog: DataFrame) -> DataFrame:

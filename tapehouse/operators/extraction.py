@@ -122,9 +122,9 @@ def ebitda_from_replies(candidates: DataFrame, payloads: DataFrame) -> DataFrame
 
 
 def fill_ebitda(statements: DataFrame, found: DataFrame) -> DataFrame:
-    """The statements with the found figures written where EBITDA is still missing."""
-    fills = found.select(*READING_KEY, F.col("ebitda").alias("found"))
-    filled = statements.join(fills, READING_KEY, "left")
+    """The readings for which a figure was found, with it written where EBITDA is still missing."""
+    fills = found.groupBy(READING_KEY).agg(F.max("ebitda").alias("found"))
+    filled = statements.join(fills.where(F.isnotnull("found")), READING_KEY)
     return filled.withColumn("ebitda", F.coalesce("ebitda", "found")).select(statements.columns)
 
 

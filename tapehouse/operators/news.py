@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import published_instant, utc_day, utc_midnight
 from tapehouse.functions.text import members
 from tapehouse.operators.calendar import month_windows
-from tapehouse.operators.joins import without_stored
 from tapehouse.operators.ranking import Order, first_landed_first, keep_first
 
 DESCRIPTION_LENGTH = 500
@@ -74,30 +73,35 @@ def originals(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_repeat")).drop("is_repeat")
 
 
-def with_original_run(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `original_run`, the run that stored each candidate's first copy, and `is_repeat`."""
-    known = originals(stored).join(candidates, "article_id", "left_semi")
-    runs = known.select("article_id", F.col("run_date").alias("original_run"))
-    is_repeat = F.coalesce(F.col("original_run") < F.col("run_date"), F.lit(False))
-    return candidates.join(runs, "article_id", "left").withColumn("is_repeat", is_repeat)
+def to_append(landed: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
+    """The articles of one run that gold should take, with whether each `is_repeat`.
 
-
-def with_earlier_originals(stored: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The stored rows and `earlier` first copies, which make repeats of their ids' other rows."""
-    displaced = earlier.select("article_id", F.lit(True).alias("is_displaced"))
-    marked = stored.join(displaced, "article_id", "left").withColumn(
-        "is_repeat", F.coalesce("is_displaced", "is_repeat")
+    A copy published within the lookback, or stored by this same run, keeps an article out, unless
+    the article landed before every stored copy.
+    """
+    cutoff = utc_midnight(F.date_sub(F.lit(run_date), LOOKBACK_DAYS))
+    is_recent = (F.col("pub_date") >= cutoff) | (F.col("run_date") == F.lit(run_date))
+    known = stored.groupBy("article_id").agg(
+        F.min("run_date").alias("first_run"), F.bool_or(is_recent).alias("is_recent")
+    )
+    comes_first = F.isnull("first_run") | (F.col("run_date") < F.col("first_run"))
+    return (
+        landed.join(known, "article_id", "left")
+        .where(comes_first | ~F.col("is_recent"))
+        .select(*landed.columns, (~comes_first).alias("is_repeat"))
     )
-    return marked.select(stored.columns).union(earlier.select(stored.columns))
 
 
-def not_stored_recently(candidates: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
-    """The candidates without a copy published within the lookback or stored by this same run."""
-    cutoff = utc_midnight(F.date_sub(F.lit(run_date), LOOKBACK_DAYS))
-    # As two scans, one skips files by their statistics and the other by partition.
-    recent = stored.where(F.col("pub_date") >= cutoff)
-    same_run = stored.where(F.col("run_date") == F.lit(run_date))
-    return without_stored(candidates, recent.union(same_run), ["article_id"])
+def displaced_by(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored first copies that have turned out to be repeats of earlier `landed` ones."""
+    earlier = landed.select("article_id", F.col("run_date").alias("earlier_run"))
+    return (
+        originals(stored)
+        .join(earlier, "article_id")
+        .where(F.col("earlier_run") < F.col("run_date"))
+        .withColumn("is_repeat", F.lit(True))
+        .select(stored.columns)
+    )
 
 
 def appended_on(stored: DataFrame, run_date: date) -> DataFrame:

@@ -68,25 +68,23 @@ def outside_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return bars.where(~F.col("date").between(first, last))
 
 
-def in_months_of(facts: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored facts of just those months in which a `date` of `days` falls."""
-    months = days.agg(F.collect_set(month_key("date"))).first()[0]
-    return facts.where(F.col("month_key").isin(months))
+def months_of(days: DataFrame) -> list[int]:
+    """The keys of the months in which any `date` falls; a year has just twelve."""
+    return days.agg(F.collect_set(month_key("date"))).first()[0]
 
 
 def compare_with_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark each incoming bar as inserted, updated or unchanged, beside the close stored so far.
 
-    It `supersedes` the stored bar unless that is from a later run, or is the very same.
+    It `supersedes` the `stored` bar unless that is from a later run, or is the very same.
     """
-    before = stored.join(incoming, BAR_KEY, "left_semi").select(
-        *BAR_KEY, F.struct(*BAR_VALUES).alias("stored"), F.col("run_date").alias("stored_run")
-    )
-    is_same = F.col("stored").eqNullSafe(F.struct(*BAR_VALUES))
+    before = stored.select(*BAR_KEY, F.struct("*").alias("stored"))
+    is_same = F.struct(*[f"stored.{name}" for name in BAR_VALUES]) == F.struct(*BAR_VALUES)
     action = F.when(F.isnull("stored"), "inserted").when(is_same, "unchanged").otherwise("updated")
-    runs_ahead = F.coalesce(F.datediff("run_date", "stored_run"), F.lit(1))
+    runs_ahead = F.coalesce(F.datediff("run_date", "stored.run_date"), F.lit(1))
     return incoming.join(before, BAR_KEY, "left").select(
         *incoming.columns,
+        "stored",
         action.alias("action"),
         F.col("stored.close").alias("stored_close"),
         ((runs_ahead > 0) | (runs_ahead == 0) & ~is_same).alias("supersedes"),

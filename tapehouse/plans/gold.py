@@ -13,7 +13,7 @@ from tapehouse.operators import calendar, companies, macro, news, prices
 from tapehouse.operators.ranking import keep_first
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.sources.bronze import COMPANIES
-from tapehouse.sources.files import checkpointed
+from tapehouse.sources.files import scratch_scope
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import materialized
 
@@ -109,9 +109,11 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
         lake.quarantined_bars.replace(_upserted(lake.quarantined_bars.read(), outside))
 
     incoming = prices.as_facts(bars, days)
-    stored = prices.in_months_of(lake.fact_prices.read(), bars)
-    changes, counts = materialized(prices.compare_with_stored(incoming, stored))
-    written = lake.fact_prices.upsert(changes.where("supersedes"))["rows"]
+    stored = lake.fact_prices.find(incoming, prices.months_of(bars))
+    compared, counts = materialized(prices.compare_with_stored(incoming, stored))
+    revised, changes = compared.where("supersedes"), compared.drop("stored")
+    outdated = revised.where(F.isnotnull("stored")).select("stored.*")
+    written = lake.fact_prices.edit(revised, outdated)["rows"]
     lake.latest_bars.upsert(prices.newer_than_latest(changes, lake.latest_bars.read()))
     metrics = {"rows": counts["rows"], "written": written, "quarantined": quarantined}
     return finished("fact_prices", metrics, changes)
@@ -129,17 +131,20 @@ def rebuild_news(lake: Lakehouse) -> Outcome:
 def append_news(lake: Lakehouse, run_date: date) -> Outcome:
     """Append one run's articles, except those stored with a recent publication date.
 
-    A copy of an older article is stored as a repeat, which readers skip. Only a missed day that
-    brings earlier copies than the stored ones has the table rewritten, to put those first.
+    A copy of an older article is stored as a repeat, which readers skip. If a missed day brings
+    an earlier copy than the stored one, that one row becomes the repeat. Of the stored files, only
+    those that hold one of the day's ids are read.
     """
     landed = lake.silver_news.read_partition(run_date)
-    candidates = checkpointed(news.with_original_run(landed, lake.news_articles.read()))
-    earlier = candidates.where(F.col("run_date") < F.col("original_run"))
-    if put_first := earlier.count():
-        lake.news_articles.replace(news.with_earlier_originals(lake.news_articles.read(), earlier))
-    new = news.not_stored_recently(candidates, lake.news_articles.read(), run_date)
-    appended = lake.news_articles.append_if_any(new)["rows"]
-    return finished("news_articles", {"rows": put_first + appended})
+    with scratch_scope():
+        stored, _ = materialized(lake.news_articles.find(landed))
+        displaced = news.displaced_by(landed, stored)
+        added = news.to_append(landed, stored, run_date).unionByName(
+            displaced, allowMissingColumns=True
+        )
+        is_new = F.col("run_date") == F.lit(run_date)
+        counts = lake.news_articles.edit(added, displaced, appended=F.count_if(is_new))
+    return finished("news_articles", {"rows": counts["appended"]})
 
 
 def _calendar(lake: Lakehouse) -> DataFrame:

@@ -11,15 +11,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators import catalog, extraction
+from tapehouse.operators import catalog, extraction, flow_audit
 from tapehouse.operators.extraction import READING_KEY
+from tapehouse.operators.flows import DIAGRAM
 from tapehouse.operators.joins import without_stored
 from tapehouse.plans.outcome import Outcome, finished, log
 from tapehouse.plans.parallel import for_each
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.inputs import Inputs
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import VersionedTable
+from tapehouse.sources.tables import materialized
 
 REPORT_TABLES = ("fin_reports", "fin_statements", "fin_flows")
 
@@ -134,10 +136,13 @@ def load_flows(
 
 
 def mark_extracted(lake: Lakehouse, loaded: DataFrame) -> Outcome:
-    """Mark the loaded reports in the catalog. The outcome's rows are the new catalog."""
-    updated = checkpointed(catalog.mark_extracted(lake.fin_reports.read(), loaded))
-    metrics = {**lake.fin_reports.replace(updated), "marked": updated.where("updated").count()}
-    return finished("fin_reports", metrics, updated)
+    """Mark the loaded reports in the catalog, writing only their entries.
+
+    The outcome's rows are the new catalog.
+    """
+    updates = checkpointed(catalog.as_extracted(lake.fin_reports.read(), loaded))
+    metrics = {"marked": lake.fin_reports.upsert(updates)["rows"]}
+    return finished("fin_reports", metrics, catalog.flag_updated(lake.fin_reports.read(), updates))
 
 
 def backfill_ebitda(
@@ -147,19 +152,37 @@ def backfill_ebitda(
     limit: int | None = None,
     dry_run: bool = False,
 ) -> Outcome:
-    """Fill in missing EBITDA from second readings. The outcome's rows are the candidates."""
+    """Fill in missing EBITDA from second readings, writing only the statements that get one.
+
+    The outcome's rows are the candidates.
+    """
     statements = lake.fin_statements.read()
     candidates = extraction.ebitda_candidates(statements, lake.fin_reports.read(), ticker, limit)
     found = checkpointed(extraction.ebitda_from_replies(candidates, payloads))
     counts = found.agg(F.count("ebitda").alias("filled"), F.count("*").alias("candidates"))
     metrics = counts.first().asDict()
     if metrics["filled"] and not dry_run:
-        lake.fin_statements.replace(extraction.fill_ebitda(statements, found))
+        lake.fin_statements.upsert(extraction.fill_ebitda(statements, found))
     return finished("ebitda", metrics, found)
 
 
-def _append(table: VersionedTable, rows: DataFrame, dry_run: bool) -> int:
-    return 0 if dry_run else table.append_if_any(rows)["rows"]
+def audit_flows(stored_flows: DataFrame, readings: DataFrame) -> Outcome:
+    """Warn of flow diagrams that a model may have misread. No stored table is changed.
+
+    The outcome's rows hold the findings for every diagram, sound or not.
+    """
+    problems = flow_audit.problems()
+    counts = {name: F.count_if(is_found) for name, is_found in problems.items()}
+    audited, metrics = materialized(flow_audit.audit(stored_flows, readings), **counts)
+    for name, is_found in problems.items():
+        if metrics[name]:
+            example = audited.where(is_found).agg(F.min(F.struct(*DIAGRAM))).first()[0]
+            log.warning("Diagrams with %s: %d, for instance %s %s", name, metrics[name], *example)
+    return finished("flow audit", metrics, audited)
+
+
+def _append(table: KeyedTable, rows: DataFrame, dry_run: bool) -> int:
+    return 0 if dry_run else table.append(rows)["rows"]
 
 
 def _warn(rows: DataFrame, problem: str) -> int:

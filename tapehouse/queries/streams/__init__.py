@@ -19,7 +19,8 @@ def stream_news_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article once, tagged when it first landed."""
     views, lake = Views(spark, data_dir), Lakehouse.temporary(spark)
     job = partial(jobs.new_articles, lake=lake, tagger=views.tagger())
-    replay(views["bronze_news"], F.col("run_date"), job)
+    cores = spark.sparkContext.defaultParallelism
+    replay(views["bronze_news"], F.col("run_date"), job, state_partitions=cores)
     return news.originals(lake.news_articles.read())
 
 

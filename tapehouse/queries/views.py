@@ -44,7 +44,7 @@ class Views(Inputs):
     def bars_around(self, days: DataFrame) -> DataFrame:
         """At least the bars of each `date` in `days`. Stored facts of other months are not read."""
         if self.lake.fact_prices.exists():
-            return prices.in_months_of(self.lake.fact_prices.read(), days)
+            return self.lake.fact_prices.read(prices.months_of(days))
         return self.bars()
 
     def latest_bars(self) -> DataFrame:

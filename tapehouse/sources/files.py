@@ -11,8 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.functions.variants import UNLIMITED_JSON
+
 # Spark's default for JSON files would drop the microseconds.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# Whatever was written as JSON lines is read back, and a damaged line fails the read.
+JSON_READING = UNLIMITED_JSON | {"mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -51,10 +55,19 @@ class Location:
         numbers = (int(each.name[len(prefix) :]) for each in self.numbered(prefix))
         return self / f"{prefix}{max(numbers, default=0) + 1:06d}"
 
-    def size(self) -> int:
-        """The bytes of all files below."""
+    def files(self) -> dict[str, int]:
+        """The bytes of every file below, by its relative path. Hidden entries are left out."""
         file_system, path = self._hadoop()
-        return file_system.getContentSummary(path).getLength()
+        found = {}
+        for entry in file_system.listStatus(path):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found |= {f"{name}/{below}": size for below, size in (self / name).files().items()}
+            else:
+                found[name] = entry.getLen()
+        return found
 
     def read_text(self) -> str:
         """The content of a small file."""

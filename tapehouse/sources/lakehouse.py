@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from tapehouse.sources import schemas
 from tapehouse.sources.bronze import LandingZone
 from tapehouse.sources.files import Location, scratch_folder
-from tapehouse.sources.tables import DayLog, KeyedTable, Table, VersionedTable
+from tapehouse.sources.keyed import KeyedTable
+from tapehouse.sources.tables import DayLog, Table, VersionedTable
 
 
 class Lakehouse:
@@ -43,8 +44,13 @@ class Lakehouse:
             key=("ticker", "date"),
         )
         self.latest_bars = KeyedTable(gold / "latest_bars", schemas.BARS, key=("ticker",))
-        self.news_articles = VersionedTable(
-            gold / "news_articles", schemas.NEWS_ARTICLES, by_run, cluster_by=("pub_date",)
+        by_article = {"key": ("article_id",), "indexed": True}
+        self.news_articles = KeyedTable(
+            gold / "news_articles",
+            schemas.NEWS_ARTICLES,
+            partition_by=by_run,
+            cluster_by=("pub_date",),
+            **by_article,
         )
 
         quarantine = self.root / "quarantine"
@@ -52,12 +58,13 @@ class Lakehouse:
         self.corrupt_records = VersionedTable(quarantine / "price_files", schemas.CORRUPT_RECORDS)
 
         reports = self.root / "reports"
-        by_issuer = {"cluster_by": ("ticker", "fiscal_year")}
-        self.fin_reports = VersionedTable(reports / "catalog", schemas.FIN_REPORTS, **by_issuer)
-        self.fin_statements = VersionedTable(
-            reports / "statements", schemas.FIN_STATEMENTS, **by_issuer
+        by_report = {"cluster_by": ("ticker", "fiscal_year"), "key": ("report_id",)}
+        by_reading = by_report | {"key": ("report_id", "extracted_at")}
+        self.fin_reports = KeyedTable(reports / "catalog", schemas.FIN_REPORTS, **by_report)
+        self.fin_statements = KeyedTable(
+            reports / "statements", schemas.FIN_STATEMENTS, **by_reading
         )
-        self.fin_flows = VersionedTable(reports / "flows", schemas.FIN_FLOWS, **by_issuer)
+        self.fin_flows = KeyedTable(reports / "flows", schemas.FIN_FLOWS, **by_reading)
         self.report_files = Table(reports / "files", schemas.REPORT_FILES)
         self.model_replies = Table(self.root / "model_replies", schemas.RAW_PAYLOADS)
 
@@ -78,9 +85,11 @@ class Lakehouse:
             schemas.NEWS_BY_DAY,
             partition_by=("month_key",),
             cluster_by=("pub_day",),
-            key=("article_id",),
+            **by_article,
+        )
+        self.counted_news_lines = KeyedTable(
+            live / "counted_news_lines", schemas.COUNTED_LINES, by_run, key=("run_date", "line_id")
         )
-        self.counted_news_lines = Table(live / "counted_news_lines", schemas.COUNTED_LINES)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -90,12 +99,16 @@ class Lakehouse:
     def register_views(self) -> None:
         """Make every table, as it stands now, available to `spark.sql` under its name here."""
         for name, table in vars(self).items():
-            if isinstance(table, Table | VersionedTable):
+            if isinstance(table, Table | VersionedTable | KeyedTable):
                 table.read().createOrReplaceTempView(name)
 
+    def keyed_tables(self) -> dict[str, KeyedTable]:
+        """The tables that are changed row by row, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, KeyedTable)}
+
     def superseded(self) -> list[str]:
-        """The paths of all table versions and changes that new readers no longer use."""
-        tables = (table for table in vars(self).values() if isinstance(table, VersionedTable))
+        """The paths of all table versions and files that new readers no longer use."""
+        tables = (t for t in vars(self).values() if isinstance(t, VersionedTable | KeyedTable))
         return [folder.path for table in tables for folder in table.superseded()]
 
     def stream_progress(self, name: str) -> str:

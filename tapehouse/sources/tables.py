@@ -5,11 +5,11 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,11 +18,6 @@ from tapehouse.sources.files import Location, checkpointed, scratch_folder, scra
 
 Metrics = dict[str, Any]
 
-# A keyed table folds its changes together when there are this many sets of them, or is rewritten
-# if they have grown to this share of its size.
-MAX_CHANGE_SETS = 16
-_COMPACT_AT_SHARE = 0.25
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,14 +35,16 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named), observation
 
 
-def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Metrics]:
+def materialized(
+    rows: DataFrame, parquet_options: dict[str, str] | None = None, **metrics: Column
+) -> tuple[DataFrame, Metrics]:
     """Write the rows to shared scratch space and read them back, with their metrics.
 
     Loops use this in place of a checkpoint: the files give Spark true sizes to plan the next
     pass with, whereas a checkpoint keeps estimates that multiply with every join. The shuffle
     files behind the rows are released as soon as these are written.
     """
-    return _staged(rows, scratch_folder(rows.sparkSession), metrics)
+    return _staged(rows, scratch_folder(rows.sparkSession), metrics, **parquet_options or {})
 
 
 def materialized_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -65,12 +62,12 @@ def keeping_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 
 
 def _staged(
-    rows: DataFrame, folder: Location, metrics: dict[str, Column]
+    rows: DataFrame, folder: Location, metrics: dict[str, Column], **options: str
 ) -> tuple[DataFrame, Metrics]:
     measured, observation = observed(rows, **metrics)
     path = (folder / "rows").path
     with temporary_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        measured.write.parquet(path, compression="zstd")
+        measured.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
 
 
@@ -181,16 +178,6 @@ class VersionedTable:
         """Make `rows` the whole content. They may be derived from the table itself."""
         return self._at(self.folder.next_numbered("v")).append(rows, **metrics)
 
-    def append(self, rows: DataFrame, **metrics: Column) -> Metrics:
-        """Add rows to the current version, or start the table with them."""
-        current = self.current()
-        return current.append(rows, **metrics) if current else self.replace(rows, **metrics)
-
-    def append_if_any(self, rows: DataFrame) -> Metrics:
-        """Like `append`, but without rows it leaves no trace, not even an empty file."""
-        rows = checkpointed(rows)
-        return {"rows": 0} if rows.isEmpty() else self.append(rows)
-
     def superseded(self) -> list[Location]:
         """The folders that no new reader will use. Whoever runs the lakehouse may remove them."""
         current, versions = self.current(), self.folder.numbered("v")
@@ -200,93 +187,6 @@ class VersionedTable:
         return Table(folder, self.schema, self.partition_by, self.cluster_by)
 
 
-@dataclass(frozen=True)
-class KeyedTable(VersionedTable):
-    """A versioned table with one row per `key`, which an upsert changes without rewriting it.
-
-    An upsert writes only its own rows, as the next set under changes/<version>/. Readers lay the
-    complete sets over the version, so a stop during a write changes nothing.
-    """
-
-    key: tuple[str, ...] = field(kw_only=True)
-
-    def read(self) -> DataFrame:
-        """All rows, each key in its latest state. Only the changes are ever ranked."""
-        current = self.current()
-        if current is None:
-            return empty_frame(self.folder.spark, self.schema)
-        change_sets = self._change_sets(current)
-        if not change_sets:
-            return current.read()
-        changes = self._changes(change_sets)
-        untouched = current.read().join(changes, list(self.key), "left_anti")
-        changed = self._latest(changes).where(~F.col("is_removed"))
-        return changed.select(self.schema.names).unionByName(untouched)
-
-    def upsert(self, rows: DataFrame, **metrics: Column) -> Metrics:
-        """Store rows with distinct keys. Where they have `is_removed`, true removes the key."""
-        if "is_removed" not in rows.columns:
-            rows = rows.withColumn("is_removed", F.lit(False))
-        current = self.current()
-        if current is None:
-            return self.replace(rows.where(~F.col("is_removed")), **metrics)
-        written = self._next_change_set(current).append(rows, **metrics)
-        change_sets = self._change_sets(current)
-        if len(change_sets) >= MAX_CHANGE_SETS:
-            if sum(each.size() for each in change_sets) < _COMPACT_AT_SHARE * current.folder.size():
-                self._fold(current, change_sets)
-            else:
-                self.compact()
-        return written
-
-    def compact(self) -> Metrics:
-        """Write the table with its changes as a new version, which is quicker to read."""
-        return self.replace(self.read())
-
-    def superseded(self) -> list[Location]:
-        versions, current = super().superseded(), self.current()
-        if current is None:
-            return versions
-        in_use = self._change_sets(current)
-        own = self._changes_folder(current.folder).numbered("change=")
-        folded = own[: own.index(in_use[-1])] if in_use else []
-        return [*versions, *filter(Location.exists, map(self._changes_folder, versions)), *folded]
-
-    def _fold(self, current: Table, change_sets: list[Location]) -> None:
-        folded = self._next_change_set(current)
-        folded.append(self._latest(self._changes(change_sets)))
-        (folded.folder / "_FOLDED").touch()
-
-    def _change_sets(self, current: Table) -> list[Location]:
-        """The complete sets from the newest back to one that holds all before it."""
-        in_use = []
-        for change_set in reversed(self._changes_folder(current.folder).numbered("change=")):
-            if (change_set / "_SUCCESS").exists():
-                in_use.append(change_set)
-                if (change_set / "_FOLDED").exists():
-                    break
-        return in_use
-
-    def _changes(self, change_sets: list[Location]) -> DataFrame:
-        paths = [each.path for each in change_sets]
-        reader = self.folder.spark.read.schema(self._change_schema().add("change", "long"))
-        return reader.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("change"))
-        return changes.withColumn("change", F.row_number().over(newest_first)).where("change = 1")
-
-    def _next_change_set(self, current: Table) -> Table:
-        folder = self._changes_folder(current.folder).next_numbered("change=")
-        return Table(folder, self._change_schema())
-
-    def _changes_folder(self, version: Location) -> Location:
-        return self.folder / "changes" / version.name
-
-    def _change_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("is_removed", "boolean")
-
-
 @dataclass(frozen=True)
 class DayLog:
     """A set of run dates that only grows, kept as numbered text files of which the last counts."""

@@ -6,23 +6,33 @@ sink here is written so that a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapehouse.operators import companies, news, prices, traffic
-from tapehouse.operators.joins import without_stored
+from tapehouse.operators import companies, prices, traffic
 from tapehouse.operators.tagging import Tagger
 from tapehouse.plans import gold
-from tapehouse.sources.files import scratch_scope
+from tapehouse.sources.files import Location, scratch_scope
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import KeyedTable, materialized
+from tapehouse.sources.tables import materialized
 from tapehouse.streaming.late_news import merge_late_news
+from tapehouse.streaming.new_articles import append_unseen, with_first_sightings
 
 Sink = Callable[[DataFrame, int], None]
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch saves the keys that it added, not the files that hold all keys.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def latest_quotes(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Keep each ticker's newest bar. A correction of it wins; a late older bar does not.
@@ -59,16 +69,17 @@ def company_history(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
 def new_articles(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStreamWriter:
     """Tag each article the first time it lands and append it to gold.
 
-    The table itself is the memory of what was seen. A watermark would forget an id after its
-    delay and would drop articles that land long after they were published.
+    The stream's state is every id that it has seen. A watermark would forget an id after its
+    delay and would drop articles that land long after they were published. The state thus grows
+    for good, so this call has the session of `lines` keep state in RocksDB, off the heap.
     """
+    for name, value in ROCKSDB_STATE.items():
+        lines.sparkSession.conf.set(name, value)
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        landed = news.first_copies(news.clean_lines(batch))
-        new = without_stored(landed, lake.news_articles.read(), ["article_id"])
-        lake.news_articles.append_if_any(news.as_originals(tagger(new)))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(lake, batch, tagger, _stream_id(lake, "new_articles"), batch_id)
 
-    return _writer(lines, lake, "new_articles", append)
+    return _writer(with_first_sightings(lines), lake, "new_articles", append)
 
 
 def late_news(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -89,6 +100,12 @@ def _upsert(table: KeyedTable) -> Sink:
     return upsert
 
 
+def _stream_id(lake: Lakehouse, name: str) -> str:
+    """Spark's id for a stream, which lasts as long as its saved progress and state."""
+    metadata = Location(lake.spark, lake.stream_progress(name)) / "metadata"
+    return json.loads(metadata.read_text())["id"]
+
+
 def _writer(rows: DataFrame, lake: Lakehouse, name: str, sink: Sink) -> DataStreamWriter:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

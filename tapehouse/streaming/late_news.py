@@ -18,6 +18,7 @@ _CONTENT = ["source", "title", "url", "pub_date", "line_id"]
 def merge_late_news(lake: Lakehouse, lines: DataFrame, batch_id: int) -> None:
     """Fold a batch into `news_by_day`, writing only the articles that it brings new lines of.
 
+    The table's index tells in which files their stored rows lie, and no others are read.
     A line counts once, however often its day is landed, and each row records the last batch
     folded into it, so a replayed batch changes nothing. The table, its counted lines and the
     stream's saved progress therefore belong together: reset all or none.
@@ -27,16 +28,15 @@ def merge_late_news(lake: Lakehouse, lines: DataFrame, batch_id: int) -> None:
         with_stored_line_id(clean.dropDuplicates(_LINE)), days=F.collect_set("run_date")
     )
     run_date = F.col("run_date")
-    counted = lake.counted_news_lines.read().where(
-        run_date.isin(seen["days"]) & (F.col("batch_id") < batch_id)
-    )
+    counted = lake.counted_news_lines.read(seen["days"]).where(F.col("batch_id") < batch_id)
     new = landed.join(counted, _LINE, "left_anti").withColumns(
         {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
     )
-    stored = lake.news_by_day.read().join(new, "article_id", "left_semi")
+    stored, _ = materialized(lake.news_by_day.find(new))
     merged = _combine(stored.unionByName(new, allowMissingColumns=True))
-    unfolded = merged.where(~F.col("batch_id").eqNullSafe(batch_id))
-    lake.news_by_day.upsert(unfolded.withColumn("batch_id", F.lit(batch_id)))
+    is_unfolded = ~F.col("batch_id").eqNullSafe(batch_id)
+    revised = merged.where(is_unfolded).withColumn("batch_id", F.lit(batch_id))
+    lake.news_by_day.edit(revised, stored.where(is_unfolded))
     lake.counted_news_lines.append(new.withColumn("batch_id", F.lit(batch_id)))
 
 

@@ -1,14 +1,18 @@
 """Helpers to build small tables and to compare results."""
 
 import io
+import json
 import math
+from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapehouse.sources.inputs import INPUT_SCHEMAS
@@ -22,6 +26,15 @@ def instant(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def is_json(text):
+    """Whether a strict parser takes the text, which rules out NaN and Infinity."""
+    try:
+        json.loads(text, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
 def arrow_table(table, rows):
     """Rows of an input table from dicts. Missing columns are null; missing ids count up."""
     schema = INPUT_SCHEMAS[table]
@@ -75,6 +88,26 @@ def settings(spark, values):
             spark.conf.unset(name)
 
 
+def files_below(table):
+    return {path for path in Path(table.folder.path).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def files_read(table):
+    """Note which of a keyed table's present files the block opens, under 'data', 'index' etc."""
+    read, present, original = defaultdict(set), files_below(table), DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        for path in map(Path, paths):
+            for file in present & {path, *path.rglob("*")}:
+                kind, _, name = file.relative_to(table.folder.path).as_posix().partition("/")
+                read[kind].add(name)
+        return original(reader, *paths, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield read
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

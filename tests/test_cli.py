@@ -6,6 +6,7 @@ import pytest
 
 from tapehouse import cli
 from tapehouse.plans import silver
+from tapehouse.sources.lakehouse import Lakehouse
 from tests.odd_tables import write_odd_tables
 from tests.support import day, stopping, tuples
 
@@ -38,7 +39,7 @@ def test_payloads_are_landed_loaded_and_then_served_from_stored_gold(spark, run,
     ]
 
     run("stream quotes")
-    streamed = spark.read.parquet(f"{tmp_path}/site/live/latest_quotes/v000001")
+    streamed = Lakehouse(spark, f"{tmp_path}/site").latest_quotes.read()
     assert tuples(streamed, "ticker", "date", "close") == served
 
 
@@ -79,6 +80,9 @@ def test_report_commands_pass_their_options_on(run):
     assert run("index-reports issuer-pages --ticker AB") == {"rows": 2}
     assert run("backfill-ebitda --limit 2 --dry-run") == {"filled": 1, "candidates": 2}
     assert run("extract-reports --ticker ABC --year 2023")["marked"] == 1
+    assert run("compact fin_reports")["fin_reports"]["files"] > 0
+    assert run("compact")["fin_reports"] == {"rows": 0, "files": 0}
+    assert any("catalog/deletes/" in path for path in run("list-superseded")["superseded"])
 
 
 def test_a_dry_report_load_stores_nothing_and_a_repeated_one_adds_nothing(run, tmp_path):

@@ -10,8 +10,8 @@ from tapehouse.plans import bootstrap, gold, landing, runs, silver
 from tapehouse.plans.runs import Stage, StepFailed
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, MACRO, NEWS, PRICES, Load
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import KeyedTable
 from tests.expectations import expected_rows
 from tests.odd_tables import FIRST, LAST, RUNS, SECOND, point, price, profile
 from tests.support import Stopped, assert_same_rows, day, frame, rows_of, stopping, tuples
@@ -86,13 +86,15 @@ def test_a_stopped_and_repeated_upsert_writes_only_the_days_bars(spark, sample_d
     before = set(lake.fact_prices.read().inputFiles())
     landed = silver.load_prices(sample.bronze(), lake, run_date).metrics["rows"]
 
-    with stopping(KeyedTable, "upsert", after=True), pytest.raises(Stopped):
+    with stopping(KeyedTable, "edit", after=True), pytest.raises(Stopped):
         gold.upsert_fact_prices(lake, run_date)
     assert gold.upsert_fact_prices(lake, run_date).metrics["written"] == 0
 
     facts, latest = lake.fact_prices.read(), lake.latest_bars.read()
     assert before < set(facts.inputFiles())
-    assert 0 < spark.read.parquet(*set(facts.inputFiles()) - before).count() <= landed
+    for kind in ("/data/", "/deletes/"):
+        added = [path for path in set(facts.inputFiles()) - before if kind in path]
+        assert 0 < spark.read.parquet(*added).count() <= landed
     rebuilt = expected_rows("gold_fact_prices", sample_dir)
     assert_same_rows(rows_of(facts.drop("month_key")), rebuilt)
     assert tuples(latest) == tuples(prices.latest_bars(facts), *latest.columns)

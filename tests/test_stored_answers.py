@@ -9,9 +9,10 @@ from tapehouse.plans import gold, runs, silver
 from tapehouse.queries.listing import QUERIES
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import Load
+from tapehouse.sources.manifests import by_partition
 from tests.expectations import check_query, expected_rows
 from tests.odd_tables import FIRST, LAST, SECOND, write_odd_tables
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, files_read, physical_plan, rows_of
 
 SERVING_AREAS = ("market", "news", "economy")
 SERVED = [
@@ -55,10 +56,10 @@ def test_articles_are_read_without_a_shuffle(site):
 
 @pytest.mark.parametrize("name", ["causality_price", "causality_bundle", "range_returns"])
 def test_only_the_months_asked_for_are_read(spark, site, name):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
-        plan = physical_plan(QUERIES[name](spark, site.root))
-    (scan,) = [line for line in plan.splitlines() if "gold/fact_prices/v" in line]
-    assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+    facts = site.lake.fact_prices
+    with files_read(facts) as read:
+        QUERIES[name](spark, site.root)
+    assert set() < set(by_partition(read["data"])) < set(by_partition(facts.manifest().data))
 
 
 def test_articles_appended_in_any_order_of_days_are_served_as_they_first_landed(site, lake):

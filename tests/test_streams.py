@@ -1,7 +1,6 @@
 """Streams give the same tables whatever the batches, and after a batch is replayed."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators import traffic
 from tapehouse.queries.views import Views
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES
-from tapehouse.sources.tables import KeyedTable, VersionedTable
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.streaming import jobs
 from tapehouse.streaming.late_news import merge_late_news
 from tapehouse.streaming.replay import Inbox, drain
@@ -24,49 +23,48 @@ def odd(spark, odd_dir):
     return Views(spark, odd_dir)
 
 
-def stream_with_a_stop(lake, rows, comes_first, job, write):
+def stream_with_a_stop(lake, rows, comes_first, job):
     """Send two batches, and stop after the second is written but before its progress is saved."""
     inbox = Inbox(lake.root / "inbox", rows.schema)
     inbox.deliver(rows.where(comes_first))
     drain(job(inbox.stream(), lake))
     inbox.deliver(rows.where(~comes_first))
-    table_type = KeyedTable if write == "upsert" else VersionedTable
-    with stopping(table_type, write, after=True), pytest.raises(StreamingQueryException):
+    with stopping(KeyedTable, "edit", after=True), pytest.raises(StreamingQueryException):
         drain(job(inbox.stream(), lake))
     drain(job(inbox.stream(), lake))
 
 
 def test_quotes_survive_reversed_arrival_and_a_replay(odd, lake):
     newest_first = F.col("run_date") == LAST
-    stream_with_a_stop(lake, odd["bronze_prices"], newest_first, jobs.latest_quotes, "upsert")
+    stream_with_a_stop(lake, odd["bronze_prices"], newest_first, jobs.latest_quotes)
     stored = lake.latest_quotes.read()
     assert_same_rows(rows_of(stored), expected_rows("stream_latest_quotes", odd.root))
 
 
 def test_sightings_are_not_counted_twice_after_a_replay(spark, sample_dir, lake):
     polls, every_other = Views(spark, sample_dir)["raw_payloads"], F.col("payload_id") % 2 == 0
-    stream_with_a_stop(lake, polls, every_other, jobs.aircraft_positions, "upsert")
+    stream_with_a_stop(lake, polls, every_other, jobs.aircraft_positions)
     stored = traffic.with_staleness(lake.aircraft_positions.read())
     assert_same_rows(rows_of(stored), expected_rows("stream_aircraft_positions", sample_dir))
 
 
 def test_a_replayed_batch_opens_no_further_company_version(odd, lake):
     first_day = F.col("run_date") < SECOND
-    stream_with_a_stop(lake, odd["bronze_companies"], first_day, jobs.company_history, "upsert")
+    stream_with_a_stop(lake, odd["bronze_companies"], first_day, jobs.company_history)
     stored = lake.dim_company.read().drop("company_key")
     assert_same_rows(rows_of(stored), expected_rows("stream_company_history", odd.root))
 
 
 def test_a_replayed_batch_appends_no_article_twice(odd, lake):
     job = partial(jobs.new_articles, tagger=odd.tagger())
-    stream_with_a_stop(lake, odd["bronze_news"], F.col("line_id") == 1, job, "append")
+    stream_with_a_stop(lake, odd["bronze_news"], F.col("line_id") == 1, job)
     stored = lake.news_articles.read().drop("is_repeat")
     assert_same_rows(rows_of(stored), expected_rows("gold_news", odd.root))
 
 
 def test_late_news_survives_reversed_arrival_and_a_replay(odd, lake):
     newest_first = F.col("run_date") == LAST
-    stream_with_a_stop(lake, odd["bronze_news"], newest_first, jobs.late_news, "upsert")
+    stream_with_a_stop(lake, odd["bronze_news"], newest_first, jobs.late_news)
     stored = lake.news_by_day.read().drop("batch_id", "line_id", "month_key")
     assert_same_rows(rows_of(stored), expected_rows("stream_late_news_merge", odd.root))
 
@@ -99,7 +97,7 @@ def test_a_batch_about_one_ticker_writes_only_its_rows(
     def files_after(lines):
         lake.bronze.write(dataset, frame(spark, dataset.table, lines))
         drain(job(lake.bronze.stream(dataset), lake))
-        return set(getattr(lake, table).read().inputFiles())
+        return {path for path in getattr(lake, table).read().inputFiles() if "/data/" in path}
 
     before = files_after([line(f"T{number}", FIRST) for number in range(30)])
     after = files_after([line("T7", SECOND)])
@@ -123,8 +121,7 @@ def test_an_edited_article_leaves_its_old_month_and_other_months_stay_untouched(
     table = lake.news_by_day
     landed = [article("moves", "Title", "2025-10-31"), article("stays", "Title", "2025-06-01")]
     merge_late_news(lake, frame(spark, "bronze_news", landed), batch_id=0)
-    june = Path(table.current().partitions()["202506"].path)
-    files = set(june.iterdir())
+    june_files = table.read([202506]).inputFiles()
 
     edited = [article("moves", "Edited", "2025-11-01", SECOND)]
     merge_late_news(lake, frame(spark, "bronze_news", edited), batch_id=1)
@@ -132,4 +129,4 @@ def test_an_edited_article_leaves_its_old_month_and_other_months_stay_untouched(
         ("moves", day("2025-11-01"), 2),
         ("stays", day("2025-06-01"), 1),
     ]
-    assert set(june.iterdir()) == files
+    assert table.read([202506]).inputFiles() == june_files
