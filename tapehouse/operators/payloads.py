@@ -29,8 +29,14 @@ def documents(payloads: DataFrame, kind: str, parsed: Column) -> DataFrame:
 
 
 def listed(payloads: DataFrame, kind: str, records: Column, name: str) -> DataFrame:
-    """One row for each of the `records` in the JSON payloads, as `name`, with its `position`."""
-    return each(documents(payloads, kind, records), F.col("doc"), name).drop("doc")
+    """One row for each of the `records` in the JSON payloads, as `name`, with its `position`.
+
+    A payload that is a piece of a large file has a `first_position` to count on from.
+    """
+    found = each(documents(payloads, kind, records), F.col("doc"), name).drop("doc")
+    if "first_position" not in found.columns:
+        return found
+    return found.withColumn("position", F.col("first_position") + F.col("position"))
 
 
 def pages(payloads: DataFrame, kind: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators import assets, traffic
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.plans.parallel import for_each
-from tapehouse.sources.files import JSON_TIMESTAMP_FORMAT, checkpointed
+from tapehouse.sources.files import JSON_READING, JSON_TIMESTAMP_FORMAT, checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import observed
 
@@ -37,7 +37,7 @@ def export_flights(payloads: DataFrame, folder: str) -> Outcome:
     collections = traffic.flight_collections(payloads)
     counted, observation = observed(collections)
     counted.write.json(folder, timestampFormat=JSON_TIMESTAMP_FORMAT)
-    stored = payloads.sparkSession.read.json(
+    stored = payloads.sparkSession.read.options(**JSON_READING).json(
         folder, collections.schema, timestampFormat=JSON_TIMESTAMP_FORMAT
     )
     documents = stored.select(

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapehouse.functions.text import or_empty
 from tapehouse.sources import schemas
-from tapehouse.sources.files import JSON_TIMESTAMP_FORMAT, Location
+from tapehouse.sources.files import JSON_READING, JSON_TIMESTAMP_FORMAT, Location
 from tapehouse.sources.inputs import INPUT_SCHEMAS, Inputs
 from tapehouse.sources.tables import Metrics, empty_frame, observed
 
@@ -196,7 +196,7 @@ class LandingZone:
         folder = self.root / dataset.name
         folder.make()
         reader = self.root.spark.readStream.schema(_with_folder_levels(dataset.file_schema()))
-        return _as_lines(dataset, reader.json(folder.path, mode="FAILFAST"))
+        return _as_lines(dataset, reader.options(**JSON_READING).json(folder.path))
 
     def _read(self, dataset: Dataset, folders: list[Location], schema: StructType) -> DataFrame:
         schema = _with_folder_levels(schema)
@@ -204,7 +204,7 @@ class LandingZone:
         if not present:
             return empty_frame(self.root.spark, schema)
         reader = self.root.spark.read.option("basePath", (self.root / dataset.name).path)
-        return reader.json(present, schema=schema, mode="FAILFAST")
+        return reader.options(**JSON_READING).json(present, schema=schema)
 
 
 def with_stored_line_id(lines: DataFrame) -> DataFrame:

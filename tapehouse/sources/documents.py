@@ -1,55 +1,56 @@
-"""Read loose files as payloads, so that the jobs for fetched responses serve them too."""
+"""Read loose files as payloads, so that the jobs for fetched responses serve them too.
+
+A file may have any size. Many tasks read it at once, and it comes as many small rows with one
+`payload_id`, so a task's memory follows the largest record and not the largest file.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions import variants
+from tapehouse.sources.json_blocks import list_files, read_blocks
+from tapehouse.sources.json_pieces import line_pieces, list_pieces
+
+_QUOTED_CHARACTERS = 10_000
+
 
 def price_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in raw/<feed>/ folders anywhere below a folder: JSON lines or JSON arrays.
 
-    JSON lines are read in splits and give a row per line, so a file may have any size. An array
-    is only valid as a whole, so it is one row and has to fit into a task's memory.
+    An array is only valid as a whole. A broken one gives a single row, with the start of its text
+    and an ellipsis, so that it is quarantined as one corrupt record.
     """
-    lines = _texts(spark, folder, "*.json", whole=False)
-    first_character = F.min_by(F.substring("body", 1, 1), "line")
-    beginnings = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("url")
-        .agg(first_character.alias("first"))
-    )
-    # One path per file at most, like the listing that Spark itself holds.
-    is_array = F.col("url").isin([url for url, _ in beginnings.where("first = '['").collect()])
+    blocks = read_blocks(spark, folder, "*.json")
+    is_array = F.col("first_byte") == F.lit(b"[")
     # The line break keeps a line that starts with a bracket from passing for an array file.
-    pieces = lines.where(~is_array).withColumn("body", F.concat(F.lit("\n"), "body"))
-    arrays = _texts(spark, folder, "*.json", whole=True).where(is_array)
-    return _as_payloads(pieces.unionByName(arrays), "price_file", r".*/(raw/.+)")
+    lines = line_pieces(blocks.where(~is_array)).withColumn("body", F.concat(F.lit("\n"), "body"))
+    arrays = list_pieces(blocks.where(is_array), mend=variants.without_nan).drop("first_position")
+    start = F.min_by(F.substring(F.col("content").cast("string"), 1, _QUOTED_CHARACTERS), "place")
+    broken = (
+        blocks.where(is_array)
+        .groupBy("file_id")
+        .agg(F.concat(start, F.lit("…")).alias("body"))
+        .join(arrays.select("file_id").distinct(), "file_id", "left_anti")
+    )
+    pieces = lines.unionByName(arrays).unionByName(broken)
+    return _as_payloads(pieces, list_files(spark, folder, "*.json"), "price_file", r".*/(raw/.+)")
 
 
 def map_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """The GeoJSON files below a folder, each named after its layer and read as one row."""
-    layers = _texts(spark, folder, "*.geojson", whole=True)
-    return _as_payloads(layers, "geo_layer", r".*/(.+)\.geojson")
-
-
-def _texts(spark: SparkSession, folder: str, glob: str, whole: bool) -> DataFrame:
-    files = spark.read.text(folder, wholetext=whole, pathGlobFilter=glob, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("body"),
-    )
+    """The GeoJSON files below a folder, each named after its layer. A broken one gives no rows."""
+    pieces = list_pieces(read_blocks(spark, folder, "*.geojson"), "features")
+    files = list_files(spark, folder, "*.geojson")
+    return _as_payloads(pieces, files, "geo_layer", r".*/(.+)\.geojson")
 
 
-def _as_payloads(texts: DataFrame, kind: str, subject_pattern: str) -> DataFrame:
-    return texts.select(
-        F.xxhash64("url").alias("payload_id"),
+def _as_payloads(pieces: DataFrame, files: DataFrame, kind: str, subject_pattern: str) -> DataFrame:
+    return pieces.join(files, "file_id").select(
+        F.col("file_id").alias("payload_id"),
         F.lit(kind).alias("kind"),
         F.regexp_extract("url", subject_pattern, 1).alias("subject"),
         "url",
-        "fetched_at",
-        "body",
+        F.col("modified").alias("fetched_at"),
+        *pieces.drop("file_id").columns,
     )

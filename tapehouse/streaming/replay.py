@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tapehouse.sources.files import JSON_TIMESTAMP_FORMAT, Location, scratch_folder
+from tapehouse.sources.files import JSON_READING, JSON_TIMESTAMP_FORMAT, Location, scratch_folder
 
 DEFAULT_BATCHES = 3
 
@@ -37,7 +37,7 @@ class Inbox:
         if state_partitions:
             session = session.newSession()
             session.conf.set("spark.sql.shuffle.partitions", state_partitions)
-        return session.readStream.json(self.folder.path, self.schema, mode="FAILFAST")
+        return session.readStream.options(**JSON_READING).json(self.folder.path, self.schema)
 
 
 def drain(writer: DataStreamWriter) -> None:

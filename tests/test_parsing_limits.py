@@ -1,17 +1,20 @@
 """Payloads that are deep, large or unusual, yet valid. All of them are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
-from tapehouse.operators import replies
+from tapehouse.operators import assets, replies
 from tapehouse.operators.landing import articles, market_data, price_files
 from tapehouse.plans import landing
 from tapehouse.sources import documents
-from tests.odd_tables import payload
-from tests.support import frame, settings, tuples
+from tapehouse.sources.bronze import NEWS
+from tapehouse.streaming.replay import drain
+from tests.odd_tables import article, payload
+from tests.support import frame, is_json, settings, tuples
 
 LINK = '<a href="/news/show/1">Title</a>'
 # Per kind of page: its parser, the page with a place for nested markup, the nested element, and
@@ -90,6 +93,83 @@ def test_a_list_with_a_record_too_large_is_an_error_unless_it_is_broken_anyway(s
         large.select(F.isnull(variants.records(F.concat(cut_off, F.lit("]"))))).collect()
 
 
+def channel(extra):
+    """Two messages of the day of fetching; the first has a further field with the given JSON."""
+    message = '{"id": %d, "date": "2026-01-09T10:00:00+05:00", "message": "Text", "extra": %s}'
+    return f"[{message % (1, extra)}, {message % (2, 0)}]"
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        lambda: json.dumps("x" * 21_000_000),
+        lambda: "1" * 1_500,
+        lambda: "[" * 1_100 + "]" * 1_100,
+        lambda: '{"é]":' * 100_000 + "0" + "}" * 100_000,
+    ],
+    ids=["long string", "long number", "deep arrays", "deep objects"],
+)
+def test_a_valid_payload_is_read_whatever_its_unused_fields_hold(spark, extra):
+    landed = articles.channel_articles(payloads(spark, "channel", channel(extra())))
+    assert tuples(landed, F.substring_index("url", "/", -1), "title") == [
+        ("1", "Text"), ("2", "Text")
+    ]
+    reply = payloads(spark, "statement_reply", f'{{"notes": {extra()}, "revenue": 5}}')
+    usable = replies.usable_replies(reply, "statement_reply")
+    assert tuples(usable, variants.number("doc", "$.revenue")) == [(5.0,)]
+
+
+def test_what_lies_too_deep_for_a_variant_is_kept_as_text(spark, monkeypatch):
+    monkeypatch.setattr(variants, "MAX_DEPTH", 2)
+    rows = payloads(spark, "channel", ' [["é[", {"a\\"": [[]]}, 1, [ ]], 2] ')
+    read = variants.with_document(rows, "doc", variants.record(F.col("body")))
+    ((spelled,),) = tuples(read, F.to_json("doc"))
+    assert json.loads(spelled) == [["é[", '{"a\\"": [[]]}', 1, "[ ]"], 2]
+
+
+def test_a_deep_text_that_is_broken_gives_no_rows(spark):
+    deep = channel("[" * 5_000 + "]" * 5_000)
+    broken = [deep[:-1], deep[1:], f'{deep},"x":1', f"{deep},1", deep.replace("[]", "[x]")]
+    assert tuples(articles.channel_articles(payloads(spark, "channel", *broken))) == []
+
+
+TAILS = [',"x":1', ',"x":null', ",1", ',"closed":true}', "}", "}}", "]", " {}", '},"all":{"x":null']
+
+
+def test_nothing_may_follow_the_first_json_value(spark):
+    hub = '{"features":[{"geometry":{"type":"Point","coordinates":[1,2]}}]}'
+    layers = payloads(spark, "geo_layer", f" {hub}\n", *[hub + t for t in TAILS], subject="rail")
+    hubs = assets.rail_hubs(assets.features(layers))
+    assert tuples(hubs, "payload_id", "lon", "lat") == [(1, 1.0, 2.0)]
+
+    answers = ['{"revenue":1}' + tail for tail in ("", ',"units":"m"', *TAILS)]
+    usable = replies.usable_replies(payloads(spark, "statement_reply", *answers), "statement_reply")
+    assert tuples(usable, "payload_id") == [(1,)]
+
+
+def test_validity_is_that_of_a_strict_parser(spark):
+    draw = random.Random(0)
+    tokens = ["{", "}", "[", "]", ",", ":", '"', '"a"', '"b":', "1", " ", "null", "{}", "[1]", "\\"]
+    texts = {"".join(draw.choices(tokens, k=draw.randrange(7))) for _ in range(30_000)}
+    texts |= {"'a'", "01", "1.", "+1", "NaN", '"\t"', "[1,]", "/**/1", "tru", "\ufeff1"}
+    rows = payloads(spark, "channel", *sorted(texts))
+    parsed = variants.with_document(rows, "doc", variants.record(F.col("body")))
+    for text, is_valid, is_read in tuples(
+        parsed, "body", variants.is_valid("body"), F.isnotnull("doc")
+    ):
+        assert is_valid == is_json(text), text
+        assert is_read == is_valid or text.strip() == "null", text
+
+
+def test_the_landing_zone_reads_back_a_line_of_any_length(spark, lake):
+    line = {**article("a", "Title", None), "description": "x" * 21_000_000}
+    lake.bronze.write(NEWS, frame(spark, "bronze_news", [line]))
+    assert tuples(lake.bronze.lines(NEWS), F.length("description")) == [(21_000_000,)]
+    lengths = lake.bronze.stream(NEWS).select(F.length("description"))
+    drain(lengths.writeStream.format("memory").queryName("long_lines"))
+    assert tuples(spark.table("long_lines")) == [(21_000_000,)]
+
+
 def test_the_last_of_a_repeated_key_wins_in_any_session(spark):
     session = spark.newSession()
     reply = payloads(session, "statement_reply", '{"revenue":1,"units":"k","units":"m"}')
@@ -111,7 +191,11 @@ def test_a_large_file_of_json_lines_is_read_by_many_tasks(spark, lake, tmp_path)
     history = tmp_path / "drop/raw/local/backfill/all.json"
     history.parent.mkdir(parents=True)
     history.write_text("\n".join([*map(json.dumps, bars), "", "[{}, {}]", '{"close": NaN}']))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
         pieces = documents.price_files(spark, str(tmp_path / "drop"))
         assert pieces.select(F.spark_partition_id()).distinct().count() > 4
         summary = landing.check_price_files(lake, pieces).rows.drop("payload_id")
