@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import flows
+from tapehouse.plans import reports
 from tapehouse.queries.views import Views
 
 
@@ -26,3 +27,9 @@ def flow_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, costs, net income and margins read off every diagram."""
     return flows.totals(flow_links(spark, data_dir))
+
+
+def audit_income_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diagram's cycles, how well its subtotals add up, and how it fits its statement."""
+    views = Views(spark, data_dir)
+    return reports.audit_flows(views.flows(), views.readings()).rows
