@@ -20,12 +20,15 @@ from tapehouse.llm.quality_rules import apply_quality_rules
 from tapehouse.llm.sharding import hilbert_shards, write_shards
 from tapehouse.llm.simhash_dedup import find_near_duplicates
 from tapehouse.llm.substring_dedup.removal import remove_repeats
+from tapehouse.llm.toxicity.training import train_toxicity_model
 from tapehouse.sources.files import scratch_folder
 
 QUALITY_VERDICTS_SQL = (files(__name__) / "quality_verdicts.sql").read_text(encoding="utf-8")
 
 _GOOD_FROM_SCORE = 0.3
 _FOLDS = 5
+_TOXIC_FROM_SCORE = 0.7
+_TOXICITY_FOLDS = 3
 _SHARDS = 8
 _SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
@@ -46,6 +49,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences. A third of the labels is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % _TOXICITY_FOLDS
+    labels = read_table(spark, data_dir, "labels").where(fold != 1)
+    model = train_toxicity_model(documents, labels.select("doc_id", F.col("toxic").alias("label")))
+    return model.score(documents).select(
+        "doc_id",
+        fold.eqNullSafe(1).alias("held_out"),
+        "score",
+        (F.col("score") >= _TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long paragraphs and passages that an earlier one holds."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))

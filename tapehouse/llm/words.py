@@ -67,6 +67,8 @@ class Words:
     bounds: np.ndarray
     line_bounds: np.ndarray
     _hasher: _RunHasher
+    _points: np.ndarray
+    _origins: np.ndarray
 
     @property
     def text_count(self) -> int:
@@ -77,6 +79,12 @@ class Words:
         count = max(len(self.hashes) - length + 1, 0)
         return self._hasher(self.hashes, slice(count), slice(length, length + count))
 
+    def beginnings(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words with at least so many letters, and a hash of those letters."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= letters)
+        starts = (self._origins + self.starts)[long_enough]
+        return long_enough, self._hasher(self._points, starts, starts + letters)
+
     def window_starts(self, length: int) -> np.ndarray:
         """The positions from which `length` words lie within one text."""
         lasts = self.rows[length - 1 :]
@@ -109,6 +117,8 @@ class WordSplitter:
             bounds=bounds,
             line_bounds=np.searchsorted(starts, np.flatnonzero(points == ord("\n"))),
             _hasher=self._hasher,
+            _points=points,
+            _origins=origins,
         )
 
 
