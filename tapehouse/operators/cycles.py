@@ -61,7 +61,7 @@ def _cyclic(edges: list[tuple]) -> list:
 
 
 def _depth_first(starts: Iterable, neighbours: dict) -> dict:
-    """Every node in the order that the search leaves it, with the start that it was reached from."""
+    """Every node in the order that the search leaves it, with the start that reached it."""
     seen, left = set(), {}
     for start in (each for each in starts if each not in seen):
         seen.add(start)
@@ -110,9 +110,8 @@ def _least_ancestors(edges: DataFrame) -> DataFrame:
     known, _ = materialized(nodes.withColumn("least", F.col("node")))
     while True:
         shortcuts = known.select(F.col("least").alias("source"), F.col("node").alias("target"))
-        offers = spread_join(
-            edges.unionByName(shortcuts), known.toDF("source", "offer"), ["source"], "inner", "target"
-        )
+        ways = edges.unionByName(shortcuts)
+        offers = spread_join(ways, known.toDF("source", "offer"), ["source"], spread_by="target")
         best = offers.groupBy(F.col("target").alias("node")).agg(F.min("offer").alias("offer"))
         learned, counts = materialized(
             known.join(best, "node"), changed=F.count_if(F.col("offer") < F.col("least"))

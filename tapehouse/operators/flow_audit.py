@@ -15,7 +15,7 @@ RATIO_TOLERANCE = 0.01
 
 
 def audit(stored_flows: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per current diagram. In a sound one, there are no `cycle_labels` and all ratios are 1.
+    """One row per current diagram. A sound one has no `cycle_labels`, and all its ratios are 1.
 
     `balance_ratio` is that of the subtotal whose inflow and outflow differ most. `revenue_ratio`
     and `net_income_ratio` divide the diagram's figures by those of the year's annual statement,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tapehouse.session import temporary_setting
-from tapehouse.sources.files import Location, checkpointed, scratch_folder, scratch_scope
+from tapehouse.sources.files import Location, scratch_folder, scratch_scope
 
 Metrics = dict[str, Any]
 

@@ -39,7 +39,7 @@ def test_a_cycle_may_be_far_longer_than_the_call_stack_is_deep(spark):
 
 def test_only_unsound_diagrams_are_warned_of(spark, caplog):
     def diagram(year, cost, *more, **scale):
-        links = [("Sales", "Revenue", 100), ("Revenue", "Cost", cost), ("Revenue", "Net income", 40)]
+        links = [("Sales", "Total", 100), ("Total", "Cost", cost), ("Total", "Net income", 40)]
         return [flow(*link, f"r{year}", year, **scale) for link in (*links, *more)]
 
     links = diagram(2021, 60, units="billions") + diagram(2022, 10, currency="USD")

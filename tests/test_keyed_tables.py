@@ -11,7 +11,15 @@ from tapehouse.sources import key_index, keyed, schemas
 from tapehouse.sources.files import Location
 from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.manifests import ConcurrentWrite, Manifest, batch_of, by_partition
-from tests.support import Stopped, files_below, files_read, physical_plan, settings, stopping, tuples
+from tests.support import (
+    Stopped,
+    files_below,
+    files_read,
+    physical_plan,
+    settings,
+    stopping,
+    tuples,
+)
 
 SCHEMA = schemas.struct(schemas.required(schemas.INT, "id", "month", "value"))
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -23,8 +23,8 @@ DECOYS = ["", "a,b", "]},[{", '"', "\\", '\\",', ',"features":[', "Қ😀,", "fe
 @pytest.fixture
 def tiny_blocks(spark, monkeypatch):
     monkeypatch.setattr(json_blocks, "BLOCK_BYTES", 24)
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}
-    with settings(spark, tiny_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits):
         yield
 
 
@@ -89,7 +89,7 @@ def test_layers_in_pieces_hold_the_features_of_the_whole_text(spark, tmp_path, t
     assert sum(map(bool, found.values())) > 50
 
 
-def test_arrays_and_lines_in_pieces_hold_the_records_of_the_whole_text(spark, tmp_path, tiny_blocks):
+def test_price_files_in_pieces_hold_the_records_of_the_whole_text(spark, tmp_path, tiny_blocks):
     draw = random.Random(2)
     texts = [text for _ in range(60) for text in with_damage(draw, some_list(draw))]
     texts += [*with_damage(draw, json.dumps([DECOYS] * 500)), "[1],", "[1],[2]", "[,]", "["]
