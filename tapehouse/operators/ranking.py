@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions.names import free_name
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.files import checkpointed
 
@@ -21,7 +22,8 @@ MAX_GROUP_ROWS = 50_000
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One whole row per key: the first in `order`. Unlike `dropDuplicates`, always the same one."""
-    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+    rank = free_name(rows, "_rank")
+    return top_rows(rows, keys, order, 1, rank).drop(rank)
 
 
 def last_landed_first(rows: DataFrame) -> Order:
