@@ -21,9 +21,11 @@ from tapehouse.sources.tables import materialized
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 50_000
 
-# A term is a candidate if this many toxic texts hold it, and if its own rate of toxic texts
-# explains their labels by this many nats better than the overall rate does.
+# A term is a candidate if this many toxic texts hold it, if it multiplies the odds of a toxic label
+# by this much, and if its own rate explains its texts' labels by this many nats better than the
+# overall rate does. Common words, which long texts merely hold more often, fail the second test.
 _MIN_TOXIC_TEXTS = 2
+_MIN_ODDS_RATIO = 4.0
 _MIN_EVIDENCE = 3.0
 
 
@@ -86,11 +88,12 @@ def _candidates(examples: DataFrame, split: WordSplitter, overall_rate: float) -
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     evidence = gain(toxic, overall_rate) + gain(clean, 1 - overall_rate)
     lift = F.log((toxic + overall_rate) / (F.col("texts") + 1) / overall_rate)
+    raises_odds = toxic * (1 - overall_rate) > _MIN_ODDS_RATIO * overall_rate * clean
     return (
         map_texts(examples, count_texts, "term long, toxic long, texts long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((toxic >= _MIN_TOXIC_TEXTS) & (lift > 0) & (evidence >= _MIN_EVIDENCE))
+        .where((toxic >= _MIN_TOXIC_TEXTS) & raises_odds & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .select("term", lift.alias("lift"))
     )
