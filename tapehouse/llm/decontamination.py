@@ -2,34 +2,26 @@
 
 A window of an item's size slides over every document, one word at a time, and its SimHash is
 looked up in a multi-index of the items' fingerprints. Each hit is then verified by exact weighted
-shingles. The index is broadcast, so the corpus is only scanned. A benchmark too large for one
-index is searched in blocks.
+shingles. The index is broadcast, so the corpus is only scanned, and only once. A benchmark too
+large for one index is searched in blocks, over just the texts that pass a sieve of all its items.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import (
-    KEY,
-    KEY_SCHEMA,
-    keyed_texts,
-    lists_by_row,
-    map_texts,
-    whole_text,
-    with_findings,
-)
+from tapehouse.llm.benchmark_items import Item, ItemBlocks, Sieve
+from tapehouse.llm.frames import KEY, KEY_SCHEMA, keyed_texts, map_texts, with_findings
 from tapehouse.llm.hamming_index import HammingIndex
 from tapehouse.llm.words import Words, WordSplitter, split_letters
-from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 
 _LEAK_FIELDS = ("start", "end", "item_id", "similarity")
@@ -37,6 +29,9 @@ _LEAK_SCHEMA = "start int, end int, item_id long, similarity double"
 # Fingerprints are taken over word pairs: single words would make all prose look alike.
 _FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 2**15
+# The sieve has a few one-byte cells per byte of benchmark, up to a size that can be broadcast.
+_SIEVE_CELLS_PER_BYTE = 3
+_MAX_SIEVE_CELLS = 2**27
 
 
 @dataclass(frozen=True)
@@ -46,8 +41,9 @@ class LeakSearch:
     An item has leaked where a stretch of its own length holds `min_similarity` of the weight of
     its shingles. A shingle that n items share weighs 1/n, so their common phrasing counts little.
 
-    Items whose lengths lie within `size_tolerance` share the window of the shortest, and a longer
-    one is indexed at every offset, so a verbatim copy always has a fingerprint at distance zero.
+    Window sizes come from a ladder whose steps are `size_tolerance` apart. An item is indexed by
+    the windows that fit into it, and by those that fit into its shortest stretch that would count.
+    So a verbatim quote that counts, whole or cut, always has a fingerprint at distance zero.
     All fingerprints within `radius` bits are verified; a radius of 7 is several times faster on
     large benchmarks and misses some edited copies. One index holds about `block_bytes` of items.
     """
@@ -58,6 +54,13 @@ class LeakSearch:
     size_tolerance: float = 0.25
     block_bytes: int = 2**20
 
+    def window_words(self, words: int) -> int:
+        """The largest window of the ladder that fits into so many words."""
+        size = 1
+        while (larger := max(size + 1, int(size / (1 - self.size_tolerance)))) <= words:
+            size = larger
+        return size
+
 
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
@@ -66,14 +69,18 @@ def flag_contaminated(
 
     `benchmark` has an `item_id` and a `text`. Spans are in code points, from 0, end excluded.
     Words are runs of letters and digits, compared without case, so punctuation and line breaks
-    hide nothing. An item shorter than one shingle, or null, identifies nothing and never matches.
-    Repeated items are reported once per id. Empty documents are clean, and so is everything if
-    the benchmark is empty. Other odd input is treated as the package describes.
+    hide nothing. An item shorter than one shingle has to occur whole, and one without words never
+    matches. Repeated items are reported once per id. Empty documents are clean, and so is
+    everything if the benchmark is empty. Other odd input is treated as the package describes.
     """
     texts, split = keyed_texts(documents), split_letters()
+    blocks = ItemBlocks(benchmark, split, search.shingle_words, search.block_bytes)
+    if len(blocks) > 1:
+        texts = _sifted(texts, blocks, split, search.min_similarity)
+    schema = f"{KEY_SCHEMA}, {_LEAK_SCHEMA}"
     found = [
-        materialized(map_texts(texts, matcher.leaks, f"{KEY_SCHEMA}, {_LEAK_SCHEMA}"))[0]
-        for matcher in _matchers(benchmark, split, search)
+        materialized(map_texts(texts, _Matcher(items, split, search).leaks, schema))[0]
+        for items in blocks
     ]
     findings = (
         reduce(DataFrame.unionByName, found)
@@ -98,104 +105,51 @@ def window_fingerprints(features: np.ndarray, sizes: Sequence[int]) -> Iterator[
         yield np.packbits(votes.ravel() > size // 2).view(np.uint64)
 
 
-def _matchers(benchmark: DataFrame, split: WordSplitter, search: LeakSearch) -> Iterator[_Matcher]:
-    """Weigh the shingles over the whole benchmark, then index it one bounded block at a time."""
+def _sifted(
+    texts: DataFrame, blocks: ItemBlocks, split: WordSplitter, min_similarity: float
+) -> DataFrame:
+    """The texts that could hold an item of any block."""
+    sieve = Sieve(blocks, min(_SIEVE_CELLS_PER_BYTE * blocks.text_bytes, _MAX_SIEVE_CELLS))
 
-    def with_shingles(batch: pa.RecordBatch) -> list:
-        words = _folded_words(split, batch["text"])
-        starts = words.window_starts(search.shingle_words)
-        hashes = words.shingles(search.shingle_words)[starts].view(np.int64)
-        return [*batch.columns, lists_by_row(hashes, words.rows[starts], len(batch))]
+    def suspects(batch: pa.RecordBatch) -> list:
+        passing = sieve.passes(_folded_words(split, batch["text"]), min_similarity)
+        return batch.filter(passing).columns
 
-    texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    items, totals = materialized(
-        map_texts(texts, with_shingles, "item_id long, text string, shingles array<long>"),
-        size=F.zeroifnull(F.sum(F.octet_length("text") + 1)),
-    )
-    blocks = max(1, math.ceil(totals["size"] / search.block_bytes))
-    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    held = items.select(
-        "block", F.xxhash64("text").alias("item"), F.explode("shingles").alias("shingle")
-    )
-    holders = held.groupBy("shingle").agg(F.count_distinct("item").alias("holders"))
-    shared, _ = materialized(holders.where(F.col("holders") > 1))
-    for block in range(blocks):
-        in_block = F.col("block") == block
-        own_shared = spread_join(held.where(in_block), shared, ["shingle"], counted="holders")
-        yield _Matcher(
-            items.where(in_block).select("item_id", "text").toArrow(),
-            dict(own_shared.select("shingle", "holders").distinct().collect()),
-            split,
-            search,
-        )
+    return materialized(map_texts(texts, suspects, f"{KEY_SCHEMA}, text string"))[0]
 
 
 def _folded_words(split: WordSplitter, texts: pa.Array) -> Words:
     return split([text.casefold() for text in texts.to_pylist()])
 
 
-@dataclass(frozen=True)
-class _Item:
-    """A benchmark item: its length in words, its sorted distinct shingles and their shares."""
-
-    item_id: int | None
-    length: int
-    shingles: np.ndarray
-    weights: np.ndarray
-
-    def similarities(self, shingles: np.ndarray, window: int) -> np.ndarray:
-        """The share of the item's weight among the `window` shingles from each position on."""
-        entries = np.searchsorted(self.shingles, shingles)
-        places = np.flatnonzero(self.shingles.take(entries, mode="clip") == shingles)
-        places = places[np.argsort(entries[places], kind="stable")]
-        entries = entries[places]
-        # A hit counts for the windows that hold it but no earlier hit of the same shingle.
-        earlier = np.where(np.diff(entries, prepend=-1) == 0, np.roll(places, 1), -1)
-        steps = np.zeros(len(shingles) + 1)
-        np.add.at(steps, np.maximum(earlier, places - window) + 1, self.weights[entries])
-        np.subtract.at(steps, places + 1, self.weights[entries])
-        return np.cumsum(steps[:-1]).round(9)
-
-
 class _Matcher:
     """One block of the benchmark, ready to be searched for in batches of documents."""
 
-    def __init__(
-        self, items: pa.Table, holders: dict[int, int], split: WordSplitter, search: LeakSearch
-    ) -> None:
-        self._split, self._search = split, search
-        words = _folded_words(split, items["text"])
-        shingles = words.shingles(search.shingle_words).view(np.int64)
-        features = words.shingles(_FEATURE_WORDS)
-        lengths = np.diff(words.bounds)
-        self._items: list[_Item] = []
-        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
-        size = 0
-        for row in np.argsort(lengths, kind="stable").tolist():
-            first, length = int(words.bounds[row]), int(lengths[row])
-            if length < max(search.shingle_words, _FEATURE_WORDS):
-                continue
-            own_features = features[first : first + length - _FEATURE_WORDS + 1]
-            if size < len(own_features) * (1 - search.size_tolerance):
-                size = len(own_features)
-            (fingerprints,) = window_fingerprints(own_features, [size])
-            by_size.setdefault(size, []).append((len(self._items), fingerprints))
-            own = np.unique(shingles[first : first + length - search.shingle_words + 1])
-            weights = 1 / np.array([holders.get(shingle, 1) for shingle in own.tolist()])
-            item_id = items["item_id"][row].as_py()
-            self._items.append(_Item(item_id, length, own, weights / weights.sum()))
-        self._indexes = {size: self._indexed(members) for size, members in by_size.items()}
+    def __init__(self, items: list[Item], split: WordSplitter, search: LeakSearch) -> None:
+        self._items, self._split, self._search = items, split, search
+        by_window = defaultdict(list)
+        for number, item in enumerate(items):
+            words = split([item.text.casefold()])
+            quote = item.shortest_quote(words, search.min_similarity)
+            small, large = search.window_words(quote), search.window_words(item.length)
+            # Every quote holds one of the small windows, even at this stride.
+            for window, stride in {small: quote - small + 1, large: 1}.items():
+                feature_words = min(window, _FEATURE_WORDS)
+                features, size = words.shingles(feature_words), window - feature_words + 1
+                (fingerprints,) = window_fingerprints(features, [size])
+                by_window[window].append((number, fingerprints[::stride]))
+        self._indexes = {window: self._indexed(members) for window, members in by_window.items()}
 
     def leaks(self, batch: pa.RecordBatch) -> list:
         """The `KEY` and the leak fields of every verified leak in a batch of texts."""
         words = _folded_words(self._split, batch["text"])
-        candidates = self._candidates(words)
-        shingles = words.shingles(self._search.shingle_words).view(np.int64)
+        shingles_of = cache(words.shingles)
         rows, leaks = [], []
-        for row, number in candidates:
+        for row, number in set(self._candidates(words)):
             item = self._items[number]
             first, end = words.bounds[row : row + 2]
-            own = shingles[first : max(first, end - self._search.shingle_words + 1)]
+            shingles = shingles_of(item.shingle_words).view(np.int64)
+            own = shingles[first : max(first, end - item.shingle_words + 1)]
             for start, similarity in self._verified(item, own):
                 rows.append(row)
                 span = self._span(batch["text"][row].as_py(), start, item.length)
@@ -208,21 +162,27 @@ class _Matcher:
         owners = np.repeat(numbers, [len(own) for own in fingerprints])
         return HammingIndex(np.concatenate(fingerprints), self._search.radius), owners
 
-    def _candidates(self, words: Words) -> set[tuple[int, int]]:
-        """The (text, item) pairs that have a window and a fingerprint within the radius."""
-        candidates: set[tuple[int, int]] = set()
-        features, sizes = words.shingles(_FEATURE_WORDS), list(self._indexes)
-        for first in range(0, len(features) if sizes else 0, _WINDOWS_AT_ONCE):
-            part = features[first : first + _WINDOWS_AT_ONCE + max(sizes) - 1]
-            for size, probes in zip(sizes, window_fingerprints(part, sizes)):
-                index, owners = self._indexes[size]
-                starts, stored = index.search(probes)
-                candidates.update(zip(words.rows[first + starts].tolist(), owners[stored].tolist()))
-        return candidates
-
-    def _verified(self, item: _Item, shingles: np.ndarray) -> Iterator[tuple[int, float]]:
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int]]:
+        """The (text, item) pairs that have a window and a fingerprint within the radius.
+
+        Windows that run on into the next text are left out, so no text's result depends on another.
+        """
+        for feature_words in {min(window, _FEATURE_WORDS) for window in self._indexes}:
+            windows = [n for n in self._indexes if min(n, _FEATURE_WORDS) == feature_words]
+            sizes = [window - feature_words + 1 for window in windows]
+            features = words.shingles(feature_words)
+            for first in range(0, len(features), _WINDOWS_AT_ONCE):
+                part = features[first : first + _WINDOWS_AT_ONCE + max(sizes) - 1]
+                for window, probes in zip(windows, window_fingerprints(part, sizes)):
+                    index, owners = self._indexes[window]
+                    starts, stored = index.search(probes)
+                    rows = words.rows[first + starts]
+                    inside = rows == words.rows[first + starts + window - 1]
+                    yield from zip(rows[inside].tolist(), owners[stored[inside]].tolist())
+
+    def _verified(self, item: Item, shingles: np.ndarray) -> Iterator[tuple[int, float]]:
         """The first word and the similarity of the best window in each stretch that passes."""
-        similarities = item.similarities(shingles, item.length - self._search.shingle_words + 1)
+        similarities = item.similarities(shingles, item.window)
         passing = similarities >= self._search.min_similarity
         edges = np.flatnonzero(np.diff(passing, prepend=False, append=False))
         for first, end in edges.reshape(-1, 2):

@@ -2,13 +2,17 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.llm import queries
+from tapehouse.llm.benchmark_items import ItemBlocks, Sieve
 from tapehouse.llm.decontamination import LeakSearch, flag_contaminated, window_fingerprints
 from tapehouse.llm.hamming_index import HammingIndex
+from tapehouse.llm.words import split_letters
 from tests.llm.corpus import (
     assert_clashing_columns_passed_through,
     documents,
@@ -75,6 +79,77 @@ def test_edited_copies_are_recalled_whatever_the_blocks(spark):
         assert found <= wanted and len(found) >= 0.9 * len(wanted)
 
 
+def leaks_by_brute_force(rows, items):
+    """The best weighted similarity of any window of each item's length, where it reaches 0.8."""
+    wanted = {item_id: shingles(text) for item_id, text in items}
+    holders = Counter(shingle for own in wanted.values() for shingle in set(own))
+    found = {}
+    for doc_id, text in rows:
+        held = shingles(text)
+        for item_id, own in wanted.items():
+            if set(own) & set(held):
+                windows = (set(held[at : at + len(own)]) & set(own) for at in range(len(held)))
+                best = max(sum(1 / holders[each] for each in window) for window in windows)
+                found[doc_id, item_id] = round(best / sum(1 / holders[one] for one in set(own)), 9)
+    return {pair: similarity for pair, similarity in found.items() if similarity >= 0.8}
+
+
+def test_cut_and_edited_quotes_are_recalled_in_any_order_and_with_any_blocks(spark):
+    draw = random.Random(0)
+    items = [(n, f"{prose(n % 7, 8)} {prose(f'item {n}', 12 + n % 70)}") for n in range(140)]
+    rows = []
+    for n, text in items:
+        words, cut = text.split(), draw.randrange(1, 14)
+        changed = edited(text, draw.randrange(len(words))).split()
+        quotes = [words[cut:], words[:-cut], words[cut // 2 : -cut // 2], changed[cut // 3 :]]
+        for kind, quote in enumerate(map(" ".join, quotes)):
+            rows.append((10 * n + kind, draw.choice([quote, f"{prose('a')} {quote} {prose('b')}"])))
+    expected = leaks_by_brute_force(rows, items)
+
+    def search(ordered, partitions, settings=LeakSearch()):
+        table = documents(spark, ordered).repartition(partitions)
+        leaks = flag_contaminated(table, benchmark(spark, items), settings)
+        return tuples(leaks.select("doc_id", F.inline("leaks")), "doc_id", "item_id", "similarity")
+
+    found = search(rows, 1)
+    assert found == search(rows[::-1], 7, LeakSearch(block_bytes=20_000))
+    assert all(similarity == pytest.approx(expected[d, i]) for d, i, similarity in found)
+    missed = expected.keys() - {(doc_id, item_id) for doc_id, item_id, _ in found}
+    edited_quotes = {pair for pair in expected if pair[0] % 10 == 3}
+    assert len(expected) > 400 and missed <= edited_quotes
+    assert len(missed) <= 0.1 * len(edited_quotes)
+
+
+@pytest.mark.parametrize("block_bytes", [20, 2**20])
+def test_items_shorter_than_a_shingle_have_to_occur_whole(spark, block_bytes):
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "Xylocarp"), (3, "?!")])
+    rows = [(1, "So, who wrote MOBY-DICK, eh"), (2, "Who wrote Moby"), (3, "dick"), (4, "xylocarp")]
+    search = LeakSearch(block_bytes=block_bytes)
+    flagged = flag_contaminated(documents(spark, rows).coalesce(1), items, search)
+    assert tuples(flagged.select("doc_id", F.inline("leaks"))) == [
+        (1, 4, 23, 1, 1.0), (4, 0, 8, 2, 1.0)
+    ]
+
+
+def test_many_blocks_cost_one_scan_and_see_only_the_suspects(spark):
+    items = benchmark(spark, [(n, prose(n, 40)) for n in range(100)])
+    texts = [prose(n, 60) for n in range(90, 300)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = documents(spark, enumerate(texts))
+    watched = table.mapInArrow(counting, table.schema)
+    flag_contaminated(watched, items, LeakSearch(block_bytes=9_000))
+    assert rows_read.value == len(texts)
+    split = split_letters()
+    sieve = Sieve(ItemBlocks(items, split, 5, 9_000), cells=80_000)
+    assert np.flatnonzero(sieve.passes(split(texts), 0.8)).tolist() == list(range(10))
+
+
 def test_odd_documents_and_items(spark):
     item, phrase = f"Straße {prose('item', 20)}", prose("which of the following", 40)
     disguised = item.upper().replace(" ", ",\n", 3)
@@ -92,8 +167,8 @@ def test_odd_documents_and_items(spark):
     ]
     table = with_clashing_columns(documents(spark, rows), "leaks", "contaminated")
     found = rows_of(flag_contaminated(table, benchmark(spark, items)))
-    assert leaked_pairs(found) == {(1, 1), (2, 1), (None, None)}
-    assert sorted(len(row["leaks"]) for row in found) == [0, 0, 0, 0, 1, 1, 1, 1]
+    assert leaked_pairs(found) == {(1, 1), (2, 1), (2, 5), (None, None)}
+    assert sorted(len(row["leaks"]) for row in found) == [0, 0, 0, 1, 1, 1, 1, 1]
     (leak,) = next(row["leaks"] for row in found if row["doc_id"] == 1)
     assert (rows[0][1][leak["start"] : leak["end"]], leak["similarity"]) == (disguised, 1.0)
     assert_clashing_columns_passed_through(found)
@@ -102,3 +177,7 @@ def test_odd_documents_and_items(spark):
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark, []))
     assert tuples(flagged, "doc_id", "contaminated") == [(1, False)]
+
+
+def test_an_empty_corpus_gives_no_rows(spark):
+    assert tuples(flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1))]))) == []
