@@ -3,17 +3,18 @@
 Every member is first compared with its bucket's pivot, which settles a bucket of true near copies
 in linear time. Members that miss the pivot may still match others, so they are compared with the
 rest of the bucket in tiles of bounded size. A tile emits a spanning forest, never its pairs.
-Paragraphs that merely quote one passage crowd a bucket too; counting shingles rules them out first.
+Where templates or quoted passages crowd a bucket, exact filters spare most of those tiles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.groups import LINK_SCHEMA, Forest
+from tapehouse.llm.substring_dedup import crowds
 from tapehouse.operators.joins import spread_join
 from tapehouse.sources.tables import materialized
 
@@ -21,6 +22,8 @@ from tapehouse.sources.tables import materialized
 SLICE_SETS = 256
 _SLICE_SHINGLES = 2**18
 _COLUMNS_AT_ONCE = 4_096
+# Up to this many slices of loose members, tiling a bucket is cheaper than thinning it out.
+_MAX_PLAIN_SLICES = 2
 
 
 def verified_links(
@@ -42,85 +45,82 @@ def verified_links(
             F.greatest(F.size("shingles") / _SLICE_SHINGLES, F.lit(1 / slice_sets)).alias("load"),
         )
     )
+    members, _ = materialized(colliding.join(tested, ["node", "pivot"]).drop("pivot"))
+    members = crowds.without_loners(members, sets, min_jaccard)
+    is_crowded = F.col("loose_slices") > _MAX_PLAIN_SLICES
+    # The pivot has settled a bucket of two.
+    unsettled, counts = materialized(
+        crowds.bucket_sizes(members).where(F.col("size") > 2), crowded=F.count_if(is_crowded)
+    )
+    sized = _with_sizes(members, unsettled)
+    links = tested.where("joined").select("node", "pivot").toDF("a", "b")
+    links = links.union(_compared(_tiles(sized.where(~is_crowded), sets), min_jaccard))
+    if not counts["crowded"]:
+        return links
+    crowd, _ = materialized(sized.where(is_crowded).select(members.columns))
+    return _with_crowd_links(links, crowd, sets, min_jaccard)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        forest = Forest(tile["node"].to_numpy())
-        forest.join(*np.nonzero(_jaccards(tile["shingles"].combine_chunks()) >= min_jaccard))
-        return forest.links()
 
-    members, _ = materialized(colliding.join(tested, ["node", "pivot"]))
-    tiles = _tiles(without_loners(members, sets, min_jaccard), sets)
-    to_pivots = tested.where("joined").select("node", "pivot").toDF("a", "b")
-    return to_pivots.unionByName(tiles.groupBy("tile").applyInArrow(compare, LINK_SCHEMA))
+def _with_crowd_links(
+    links: DataFrame, crowd: DataFrame, sets: DataFrame, min_jaccard: float
+) -> DataFrame:
+    """Add the links within crowded buckets, regrouped by rare shingles if that makes fewer tiles.
 
+    Each member first meets one tile's worth of its bucket. That settles a small bucket, and in a
+    large one it shows which members are connected already and need not meet any more.
+    """
+    sets = sets.join(crowd.groupBy("node").agg(F.collect_set("bucket").alias("bands")), "node")
+    members = min(crowd, crowds.by_rare_shingles(crowd, sets, min_jaccard), key=crowds.comparisons)
+    sized = _with_sizes(members, materialized(crowds.bucket_sizes(members))[0])
+    tile_count = F.ceil((F.col("joined_slices") + F.col("loose_slices")) / 2)
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), tile_count))
+    first_tiles = sized.select(tile.alias("tile"), "node").join(sets, "node")
+    links, _ = materialized(links.union(_compared(first_tiles, min_jaccard)))
+    large, left = materialized(sized.where(tile_count > 1).select(members.columns))
+    if not left["rows"]:
+        return links
+    members = crowds.with_connected_joined(large, links)
+    sized = _with_sizes(members, materialized(crowds.bucket_sizes(members))[0])
+    return links.union(_compared(_tiles(sized, sets), min_jaccard))
 
-def without_loners(members: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """Take out of crowded buckets the loose members that cannot match any other.
 
-    No Jaccard similarity of a set exceeds the share of its shingles that another set holds too,
-    so no link is lost. `members` has `bucket`, `node`, whether that is `joined` to the pivot, and
-    its `load` as a share of a slice.
-    """
-    crowded, found = materialized(_unsettled(members).where(F.col("loose_slices") > 1))
-    if not found["rows"]:
-        return members
-    marked = spread_join(members, crowded, ["bucket"], "left", spread_by="node", counted="size")
-    in_crowd = F.isnotnull("size")
-    loners = (
-        sets.join(marked.where(in_crowd), "node", "left_semi")
-        .withColumn("total", F.size("shingles"))
-        .select("node", "total", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(of).alias(of) for of in ("node", "total")))
-        .where(F.col("holders") == 1)
-        .groupBy("node", "total")
-        .agg(F.count("*").alias("unshared"))
-        .where((F.col("total") - F.col("unshared")) / F.col("total") < min_jaccard)
-    )
-    ruled_out = in_crowd & ~F.col("joined") & F.isnotnull("unshared")
-    staying = marked.join(loners, "node", "left").where(~ruled_out)
-    return materialized(staying.select(members.columns))[0]
+def _with_sizes(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    return spread_join(members, sizes, ["bucket"], spread_by="node", counted="size")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The buckets that their pivot does not settle, with their `size` and the slices they fill."""
+def _compared(tiles: DataFrame, min_jaccard: float) -> DataFrame:
+    """The links within each `tile`. Regrouped sets still have to share one of their `bands`."""
 
-    def slices(of_members: Column) -> Column:
-        return F.ceil(F.sum(F.when(of_members, F.col("load"))))
+    def compare(tile: pa.Table) -> pa.Table:
+        is_similar = _jaccards(tile["shingles"].combine_chunks()) >= min_jaccard
+        if "bands" in tile.column_names:
+            is_similar &= _jaccards(tile["bands"].combine_chunks()) > 0
+        forest = Forest(tile["node"].to_numpy())
+        forest.join(*np.nonzero(is_similar))
+        return forest.links()
 
-    return (
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            slices(F.col("joined")).alias("joined_slices"),
-            slices(~F.col("joined")).alias("loose_slices"),
-        )
-        .where((F.col("size") > 2) & (F.col("loose_slices") > 0))
-    )
+    return tiles.groupBy("tile").applyInArrow(compare, LINK_SCHEMA)
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(sized: DataFrame, sets: DataFrame) -> DataFrame:
     """Copy members into tiles so that each loose one meets every other member of its bucket.
 
-    Loose members fill slices 0, 1, ... and those joined to the pivot fill slices -1, -2, ... A
-    tile is a pair of slices; two joined slices are connected already and need none.
+    Loose members fill slices 0, 1, ... and joined ones fill slices -1, -2, ... A tile is a pair
+    of slices; two joined slices need none.
     """
     joined = F.col("joined")
-    unsettled, _ = materialized(_unsettled(members))
     draw, own, other = F.xxhash64("node"), F.col("own"), F.col("other")
     own_slice = F.when(joined, -1 - F.pmod(draw, "joined_slices"))
     lowest_partner = F.when(joined, 0).otherwise(-F.col("joined_slices"))
     return (
-        spread_join(members, unsettled, ["bucket"], spread_by="node", counted="size")
-        .join(sets, "node")
+        sized.join(sets, "node")
         .withColumn("own", own_slice.otherwise(F.pmod(draw, "loose_slices")))
         .withColumn("other", F.explode(F.sequence(lowest_partner, F.col("loose_slices") - 1)))
         # A loose slice also meets itself in each of its other tiles.
         .where(own != other)
         .select(
             F.xxhash64("bucket", F.greatest(own, other), F.least(own, other)).alias("tile"),
-            "node",
-            "shingles",
+            *sets.columns,
         )
     )
 

@@ -8,9 +8,11 @@ from itertools import combinations
 import pytest
 
 from tapehouse.llm import queries
+from tapehouse.llm.substring_dedup import verification
+from tapehouse.llm.substring_dedup.crowds import without_loners
 from tapehouse.llm.substring_dedup.paragraphs import Banding
 from tapehouse.llm.substring_dedup.removal import remove_repeats
-from tapehouse.llm.substring_dedup.verification import verified_links, without_loners
+from tapehouse.llm.substring_dedup.verification import verified_links
 from tests.llm.corpus import (
     assert_clashing_columns_passed_through,
     components,
@@ -127,6 +129,37 @@ def test_sets_that_only_share_a_passage_are_not_compared(spark):
     assert similar == [(2, 200)] and components(sets, tuples(links)) == components(sets, similar)
 
 
+@pytest.mark.parametrize("fillers", [4, 60])
+def test_a_filled_in_template_costs_a_few_tile_rows_per_page(spark, monkeypatch, fillers):
+    draw, pages, tile_rows = random.Random(fillers), 3_000, []
+    sets = {node: set(range(-draw.randrange(66, 76), 0)) for node in range(pages)}
+    for own in sets.values():
+        chosen = (fillers * slot + draw.randrange(fillers) for slot in range(5))
+        own.update(5 * filler + shingle for filler in chosen for shingle in range(5))
+    compared = verification._compared
+
+    def counting(tiles, min_jaccard):
+        tile_rows.append(tiles.count())
+        return compared(tiles, min_jaccard)
+
+    monkeypatch.setattr(verification, "_compared", counting)
+    links = verified_links(
+        spark.createDataFrame([(n % 2, n, n % 2) for n in sets], ["bucket", "node", "pivot"]),
+        spark.createDataFrame([(n, list(s)) for n, s in sets.items()], ["node", "shingles"]),
+        0.8,
+        slice_sets=64,
+    )
+    colliding = ((a, b) for a, b in combinations(sets, 2) if a % 2 == b % 2)
+    similar = [(a, b) for a, b in colliding if is_similar(sets[a], sets[b])]
+    assert similar and components(sets, tuples(links)) == components(sets, similar)
+    # Tiling the two buckets as they are would take over 20 rows per page.
+    assert sum(tile_rows) < 14 * pages
+
+
+def test_an_empty_corpus_gives_no_rows(spark):
+    assert tuples(remove_repeats(documents(spark, []))) == []
+
+
 def test_bands_are_tuned_to_the_recall_asked_for():
     assert Banding().shape() == (14, 4)
     assert Banding(min_recall=0.9).shape() == (8, 6)
