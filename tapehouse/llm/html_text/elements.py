@@ -19,6 +19,8 @@ SKELETON = _names("body head html")
 NEVER_SHOWN = (RAW_TEXT - _names("textarea xmp")) | _names(
     "annotation audio canvas datalist defs desc metadata rp template video"
 )
+# The types of input that do not show their value.
+WORDLESS_INPUTS = _names("checkbox color file hidden image password radio range")
 PREFORMATTED = _names("listing pre textarea xmp")
 # Blocks with a margin are set off by a blank line; the others only take lines of their own.
 SPACED_BLOCKS = HEADINGS | LISTS | _names("blockquote dl figure hr listing p pre table xmp")

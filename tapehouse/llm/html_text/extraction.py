@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.frames import limit_arrow_batches, whole_text
-from tapehouse.llm.html_text.rendering import render
+from tapehouse.llm.html_text.rendering import PageLayout, render
 
 
-def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
+def extract_text(
+    pages: DataFrame, html: str = "html", layout: PageLayout = PageLayout()
+) -> DataFrame:
     """Add `text`: everything visible on each page, menus and footers included, without a shuffle.
 
     Blocks take their own lines and paragraphs are parted by a blank one. List items get a dash or
     their number and are indented by depth; table cells are padded into columns. Scripts, styles,
-    comments, the title and whatever an attribute or inline style hides are left out. Style sheets
-    are not read.
+    comments, the title, closed details and whatever an attribute or inline style hides are left
+    out. Style sheets are not read.
 
     Null and empty pages give an empty text. Broken or cut-off markup is repaired much as a browser
     would, at any length and depth. Every row is kept, repeated or not. Other columns pass through,
@@ -26,6 +28,6 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     @F.arrow_udf("string")
     def visible_text(sources: pa.Array) -> pa.Array:
-        return pa.array(map(render, sources.to_pylist()), pa.string())
+        return pa.array([render(source, layout) for source in sources.to_pylist()], pa.string())
 
     return pages.withColumn("text", visible_text(whole_text(html)))

@@ -14,26 +14,38 @@ from tapehouse.llm.html_text.elements import (
     NEVER_SHOWN,
     PREFORMATTED,
     SPACED_BLOCKS,
+    WORDLESS_INPUTS,
 )
+from tapehouse.llm.html_text.numerals import numeral
 from tapehouse.llm.html_text.tables import Cell, align
-from tapehouse.llm.html_text.tree import Element, parse
+from tapehouse.llm.html_text.tree import Element, decoded, parse
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _INDENT = "  "
-# Deeper nesting is not indented further, which keeps the text in proportion to the page.
-_MAX_INDENT = 40
 # The standard's limit for the columns that a cell may span.
 _MAX_COLUMN_SPAN = 1_000
 
 
-def render(html: str) -> str:
+@dataclass(frozen=True)
+class PageLayout:
+    """What keeps a text in proportion to its page. None switches either off.
+
+    A table cell with a column to its right is wrapped at `cell_width`. Lists and quotes are
+    indented by `max_indent` at most, which is a hundred levels.
+    """
+
+    cell_width: int | None = 80
+    max_indent: int | None = 200
+
+
+def render(html: str, layout: PageLayout = PageLayout()) -> str:
     """All text that a browser would show of a page, going by its tags and inline styles."""
     page = _Lines()
     root = parse(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     # Each generator lays out one element and hands its children back, so depth costs no recursion.
-    walk = [_contents(root, _Context(page))]
+    walk = [_element(root, _Context(page, layout))]
     while walk:
         if child := next(walk[-1], None):
             walk.append(_element(*child))
@@ -48,6 +60,7 @@ class _Lines:
     def __init__(self) -> None:
         self.indent = ""
         self.marker = ""
+        self.is_prose = True
         self._pieces: list[str] = []
         self._breaks = 0
         self._space = False
@@ -67,6 +80,7 @@ class _Lines:
             self._space = text.endswith(" ")
 
     def write_verbatim(self, lines: list[str]) -> None:
+        self.is_prose = False
         for number, line in enumerate(lines):
             self._breaks += number > 0
             if line:
@@ -91,12 +105,14 @@ class _Counter:
 
     number: int | None
     step: int = 1
+    style: str = "1"
 
 
 class _Context(NamedTuple):
     """What an element inherits."""
 
     out: _Lines
+    layout: PageLayout
     visible: bool = True
     preformatted: bool = False
     counter: _Counter | None = None
@@ -131,6 +147,11 @@ def _element(element: Element, context: _Context) -> _Walk:
             return iter(())
         is_block = display in ("block", "flex", "grid") or is_block and "inline" not in display
         context = _styled(context, style)
+    if name == "details" and "open" not in element.attributes:
+        element = Element(name, element.attributes, _children(element, "summary")[:1])
+    if name == "input" and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
+        label = element.attributes.get("value") or element.attributes.get("placeholder", "")
+        element = Element(name, element.attributes, [f" {decoded(label)} "])
     if name == "br":
         context.out.break_line()
     elif context.table is not None and name == "tr":
@@ -152,6 +173,7 @@ def _styled(context: _Context, style: dict[str, str]) -> _Context:
 
 def _block(element: Element, context: _Context) -> _Walk:
     name, out, indent = element.name, context.out, context.out.indent
+    max_indent = context.layout.max_indent
     is_nested_list = name in LISTS and context.counter is not None
     breaks = 2 if name in SPACED_BLOCKS and not is_nested_list else 1
     # The first block of a list item starts on the line of its marker.
@@ -159,10 +181,10 @@ def _block(element: Element, context: _Context) -> _Walk:
     if name in LISTS:
         context = context._replace(counter=_list_counter(element))
     elif name == "li":
-        out.marker = out.marker.ljust(len(indent))[:_MAX_INDENT] + _marker(element, context.counter)
+        out.marker = out.marker.ljust(len(indent))[:max_indent] + _marker(element, context.counter)
         out.indent = " " * len(out.marker)
     elif name in ("blockquote", "dd"):
-        out.indent = indent[:_MAX_INDENT] + _INDENT
+        out.indent = indent[:max_indent] + _INDENT
     yield from _table(element, context) if name == "table" else _contents(element, context)
     out.indent = indent
     if name == "li":
@@ -173,10 +195,14 @@ def _block(element: Element, context: _Context) -> _Walk:
 def _list_counter(element: Element) -> _Counter:
     if element.name != "ol":
         return _Counter(None)
+    style = element.attributes.get("type", "1")
     if "reversed" not in element.attributes:
-        return _Counter(_number(element, "start", 1))
-    items = sum(not isinstance(child, str) and child.name == "li" for child in element.children)
-    return _Counter(_number(element, "start", items), -1)
+        return _Counter(_number(element, "start", 1), 1, style)
+    return _Counter(_number(element, "start", len(_children(element, "li"))), -1, style)
+
+
+def _children(element: Element, name: str) -> list[Element]:
+    return [each for each in element.children if not isinstance(each, str) and each.name == name]
 
 
 def _marker(item: Element, counter: _Counter | None) -> str:
@@ -184,7 +210,7 @@ def _marker(item: Element, counter: _Counter | None) -> str:
         return "- "
     number = _number(item, "value", counter.number)
     counter.number = number + counter.step
-    return f"{number}. "
+    return numeral(number, item.attributes.get("type", counter.style)) + ". "
 
 
 def _table(element: Element, context: _Context) -> _Walk:
@@ -192,14 +218,15 @@ def _table(element: Element, context: _Context) -> _Walk:
     rows: list[list[Cell]] = []
     yield from _contents(element, context._replace(table=rows))
     context.out.start_block(1)
-    context.out.write_verbatim(align(rows))
+    context.out.write_verbatim(align(rows, context.layout.cell_width))
 
 
 def _cell(element: Element, context: _Context) -> _Walk:
-    inside = _Context(_Lines(), context.visible, context.preformatted)
+    inside = _Context(_Lines(), context.layout, context.visible, context.preformatted)
     yield from _contents(element, inside)
     columns = min(max(_number(element, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-    context.table[-1].append(Cell(inside.out.finish(), columns, _number(element, "rowspan", 1)))
+    rows = _number(element, "rowspan", 1)
+    context.table[-1].append(Cell(inside.out.finish(), columns, rows, inside.out.is_prose))
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

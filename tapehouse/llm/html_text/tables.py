@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 _SEPARATOR = " | "
-# Wider cells are written in full, but the other rows are not padded out to match them.
-_MAX_PADDED_WIDTH = 80
+# A run without spaces that is longer than this is data and not a word, and may be broken.
+_LONGEST_WORD = 1_000
+_WORD = re.compile(rf" *[^ ]{{1,{_LONGEST_WORD}}}")
 
 
 @dataclass(slots=True)
@@ -16,12 +18,21 @@ class Cell:
     lines: list[str]
     columns: int = 1
     rows: int = 1
+    is_prose: bool = True
 
 
-def align(rows: Sequence[Sequence[Cell]]) -> list[str]:
-    """The lines of a table whose cells start at the same place in every row."""
+def align(rows: Sequence[Sequence[Cell]], cell_width: int | None) -> list[str]:
+    """The lines of a table whose cells start at the same place in every row.
+
+    Prose is wrapped at `cell_width`, but not in the last column, where it pushes nothing aside.
+    """
     placed = list(_placed(rows))
-    starts = _column_starts([entry for row in placed for entry in row])
+    filled = [(column, cell) for row in placed for column, cell in row if cell.lines]
+    last_column = max((column for column, _ in filled), default=0)
+    for column, cell in filled:
+        if cell_width and cell.is_prose and column + cell.columns <= last_column:
+            cell.lines = [part for line in cell.lines for part in _wrapped(line, cell_width)]
+    starts = _column_starts(filled)
     lines = []
     for row in placed:
         number = 0
@@ -44,6 +55,18 @@ def display_width(text: str) -> int:
     return sum(2 if unicodedata.east_asian_width(character) in "WF" else 1 for character in shown)
 
 
+def _wrapped(line: str, width: int) -> list[str]:
+    if display_width(line) <= width:
+        return [line]
+    parts = [""]
+    for word in _WORD.findall(line):
+        if parts[-1] and display_width(parts[-1] + word) > width:
+            parts.append(word.lstrip(" "))
+        else:
+            parts[-1] += word
+    return parts
+
+
 def _placed(rows: Sequence[Sequence[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
     """Each row's cells with their first column, stepping around cells that reach down into it."""
     taken_until: dict[int, int] = {}
@@ -64,10 +87,9 @@ def _column_starts(cells: list[tuple[int, Cell]]) -> dict[int, int]:
     """Where each column begins: right of all cells that end before it. Empty ones vanish."""
     ending: dict[int, list[tuple[int, int]]] = {}
     for column, cell in cells:
-        if cell.lines:
-            width = min(max(map(display_width, cell.lines)), _MAX_PADDED_WIDTH)
-            ending.setdefault(column, [])
-            ending.setdefault(column + cell.columns, []).append((column, width + len(_SEPARATOR)))
+        width = max(map(display_width, cell.lines))
+        ending.setdefault(column, [])
+        ending.setdefault(column + cell.columns, []).append((column, width + len(_SEPARATOR)))
     starts, position = {}, 0
     for column in sorted(ending):
         position = max([position, *(starts[first] + width for first, width in ending[column])])

@@ -61,21 +61,27 @@ def parse(html: str) -> Element:
     return builder.root
 
 
+def decoded(text: str) -> str:
+    """A text with its character references spelled out."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.root = Element("body", {})
-        self._open = [self.root]
+        self._open = [Element("body", {})]
+        self.root = Element("html", {}, [*self._open])
         # Where each name stands among the open elements, so that no tag has to search them all.
         self._depths: dict[str, list[int]] = {}
 
     def add_text(self, text: str) -> None:
-        if "&" in text:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        if text:
+        if text := decoded(text):
             self._open[-1].children.append(text)
 
     def start(self, name: str, attributes: str = "") -> bool:
         """Add an element, and tell whether it stays open."""
+        if name in ("html", "body"):
+            implied = self.root if name == "html" else self._open[0]
+            implied.attributes = _attributes(attributes) | implied.attributes
         if name in SKELETON or (name in TABLE_PARTS and "table" not in self._depths):
             return False
         if name in IMPLIED_ENDS:

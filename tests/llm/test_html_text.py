@@ -1,7 +1,9 @@
 """HTML rendering. The broken markup here is made up for the tests."""
 
 import html
+import random
 import re
+from itertools import groupby, zip_longest
 
 import pytest
 from hypothesis import given
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 
 from tapehouse.llm import queries
 from tapehouse.llm.html_text.extraction import extract_text
-from tapehouse.llm.html_text.rendering import render
+from tapehouse.llm.html_text.rendering import PageLayout, render
 from tests.llm.corpus import assert_clashing_columns_passed_through, with_clashing_columns
 from tests.support import read_input, rows_of
 
@@ -40,6 +42,14 @@ TAGS = st.sampled_from([f"<{slash}{name}>" for name in NAMES for slash in ("", "
         ("<table><caption>c<td>a<br>bb<td><table><td>x<td>y</table>", "c\na  | x | y\nbb"),
         ("<div><table><td>a</div><td>b</table>c", "a | b\n\nc"),
         ('a</p>b</span><a href="cut', "a\n\nb"),
+        ("<details>a<summary>b</summary><p>c<summary>d</summary></details>e", "b\ne"),
+        ("<details open><summary>a</summary>b</details>", "a\nb"),
+        ("<body hidden><p>a", ""),
+        ('<html style="visibility:hidden">a<p style="visibility:visible">b', "b"),
+        ('Name<input value="A&amp;B"><input type=submit value=Go>', "Name A&B Go"),
+        ("a<input type=HIDDEN value=b><input type=password value=c><input hidden value=d>", "a"),
+        ("<ol type=a start=26><li>x<li>y</ol>", "z. x\naa. y"),
+        ("<ol type=I start=0><li>x<li value=1994>y<li type=i>z", "0. x\nMCMXCIV. y\nmcmxcv. z"),
         ("a<script>never closed", "a"),
         (f"&#{'9' * 5000};", "�"),
     ],
@@ -59,6 +69,78 @@ def test_depth_is_no_limit(opening):
     assert render(opening * 20_000 + "deep").endswith("deep")
 
 
+@pytest.mark.parametrize("wide", ["word " * 40, "x" * 200, "x" * 2_500])
+@pytest.mark.parametrize("cell_width", [80, None])
+def test_a_wide_cell_leaves_its_table_aligned(wide, cell_width):
+    text = render(f"<table><tr><td>{wide}<td>1<tr><td>b<td>2", PageLayout(cell_width))
+    (place,) = {line.index("|") for line in text.split("\n") if "|" in line}
+    assert re.sub(r"[\s|12]", "", text) == wide.replace(" ", "") + "b"
+    assert place <= 81 or cell_width is None or " " not in wide
+
+
+def test_the_bound_on_indentation_can_be_switched_off():
+    lines = render("<ul><li>a" * 300, PageLayout(max_indent=None)).split("\n")
+    assert lines == ["  " * depth + "- a" for depth in range(300)]
+
+
+def some_nodes(draw, depth=0):
+    """Words, and elements as (tag, is hidden, parts); a part is a list of further nodes."""
+    nodes = [f"w{draw.randrange(10 ** draw.randrange(1, 5))}"]
+    for tag in draw.choices(["div", "p", "blockquote", "ul", "ol", "table", ""], k=3 - depth):
+        parts = [some_nodes(draw, depth + 1) for _ in range({"table": 4, "ol": 2}.get(tag, 1))]
+        nodes.append((tag, draw.random() < 0.2, [["p"]] if tag == "p" else parts) if tag else "v")
+    return draw.sample(nodes, len(nodes))
+
+
+def as_markup(nodes):
+    def spelled(tag, is_hidden, parts):
+        openers = {"table": ["<tr><td>", "<td>"] * 2, "ul": ["<li>"], "ol": ["<li>"] * 2}
+        inside = "".join(a + as_markup(b) for a, b in zip(openers.get(tag, [""]), parts))
+        return f"<{tag}{' hidden' * is_hidden}>{inside}</{tag}>"
+
+    return "".join(f" {node}\n" if isinstance(node, str) else spelled(*node) for node in nodes)
+
+
+def as_lines(nodes):
+    """A plain recursive renderer, which leaves out blank lines."""
+
+    def hanging(marker, lines):
+        return [(" " * len(marker) if n else marker) + line for n, line in enumerate(lines)]
+
+    def block(tag, parts):
+        if tag == "table":
+            width = max(map(len, parts[0] + parts[2]))
+            pairs = [*zip_longest(*parts[:2], fillvalue=""), *zip_longest(*parts[2:], fillvalue="")]
+            return [f"{left:{width}} | {right}" if right else left for left, right in pairs]
+        markers = {"ul": ["- "], "ol": ["1. ", "2. "], "blockquote": ["  "]}.get(tag, [""])
+        return [line for marker, part in zip(markers, parts) for line in hanging(marker, part)]
+
+    lines, shown = [], [node for node in nodes if isinstance(node, str) or not node[1]]
+    for is_word, run in groupby(shown, lambda node: isinstance(node, str)):
+        if is_word:
+            lines.append(" ".join(run))
+        else:
+            lines += [line for tag, _, parts in run for line in block(tag, [*map(as_lines, parts)])]
+    return lines
+
+
+def with_plain_cells(nodes, in_cell=False):
+    """Blank lines within a cell would shift it against its neighbour, so cells hold only divs."""
+    return [
+        node
+        if isinstance(node, str)
+        else (*node[:2], [with_plain_cells(own, in_cell or node[0] == "table") for own in node[2]])
+        for node in nodes
+        if isinstance(node, str) or not in_cell or node[0] == "div"
+    ]
+
+
+def test_generated_pages_equal_a_plain_recursive_renderer():
+    for seed in range(300):
+        nodes = with_plain_cells(some_nodes(random.Random(seed)))
+        assert [*filter(None, render(as_markup(nodes)).split("\n"))] == as_lines(nodes), seed
+
+
 def test_sample_pages_keep_all_their_visible_words_in_order(spark, sample_dir):
     texts = {row["page_id"]: row["text"] for row in rows_of(queries.page_texts(spark, sample_dir))}
     for page in read_input(sample_dir, "pages"):
