@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tapehouse.llm.frames import free_name, limit_arrow_batches, whole_text, with_fields
+from tapehouse.functions.names import free_name
+from tapehouse.llm.frames import limit_arrow_batches, whole_text, with_fields
 
 _READING_TYPE = """struct<
     schema_fingerprint: string, layout: string, turns: array<struct<role: string, text: string>>
 >"""
 _STEP = re.compile(r"\[\]|[^.\[\]]+")
 _REMEMBERED_FINGERPRINTS = 10_000
+_KIND_MARKS = {list: "[]", dict: "{}"}
 
 
 @dataclass(frozen=True)
@@ -34,18 +36,20 @@ class Turns:
 
     From there, `text` and `role_at` are paths. The strings found at the `text` paths are joined by
     blank lines. The role is the string at `role_at`, or else the entry of `roles` whose turn it is.
-    A turn without a `role_at` is left out if none of its text fields is set.
+    Whatever lies at the `data` paths, such as tool calls, follows as JSON. A turn without a
+    `role_at` is left out if none of its text fields is set.
     """
 
     text: tuple[str, ...]
     roles: tuple[str, ...] = ("",)
     role_at: str | None = None
     each: str = ""
+    data: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Applies to records that have all the paths it `requires`."""
+    """Applies to records that have a plain value, or null, at all the paths it `requires`."""
 
     name: str
     requires: tuple[str, ...]
@@ -60,11 +64,20 @@ def _said_by(role: str, *text: str) -> Turns:
 _SYSTEM = _said_by("system", "system", "system_prompt")
 _HISTORY = Turns(("",), ("user", "assistant"), each="history[][]")
 _ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+_MESSAGE = Turns(
+    ("content", "content[]", "content[].text", "text"),
+    role_at="role",
+    data=("tool_calls", "function_call", "content[].name", "content[].input", "content[].content"),
+)
+_PARTS = Turns(
+    ("parts[].text",), role_at="role", data=("parts[].functionCall", "parts[].functionResponse")
+)
 
 
-def _listed(name: str, each: str, role_at: str, *text: str) -> Layout:
-    sources = (_SYSTEM, Turns(text, role_at=role_at, each=each))
-    return Layout(name, (f"{each}.{role_at}",), sources, _ROLE_NAMES)
+def _listed(turns: Turns, *lists: str) -> Layout:
+    sources = (_SYSTEM, *(replace(turns, each=f"{name}[]") for name in lists))
+    requires = tuple(f"{name}[].{turns.role_at}" for name in lists)
+    return Layout("_and_".join(lists), requires, sources, _ROLE_NAMES)
 
 
 def _exchange(ask: str, answer: str, *context: str) -> Layout:
@@ -72,17 +85,20 @@ def _exchange(ask: str, answer: str, *context: str) -> Layout:
     return Layout(f"{ask}_{answer}", (ask, answer), sources)
 
 
-# The first layout that applies is taken.
+# The first layout that applies is taken. A row that is a turn stays one, whatever else it holds.
 LAYOUTS = (
-    _listed("messages", "messages[]", "role", "content", "content[].text"),
-    _listed("conversations", "conversations[]", "from", "value"),
-    _listed("contents", "contents[]", "role", "parts[].text"),
+    Layout("single_turn", ("role", "text"), (Turns(("text",), role_at="role"),)),
+    _listed(_MESSAGE, "messages"),
+    _listed(Turns(("value",), role_at="from"), "conversations"),
+    _listed(_MESSAGE, "conversations"),
+    _listed(_PARTS, "contents"),
+    _listed(_MESSAGE, "prompt", "completion"),
     _exchange("instruction", "output", "input"),
     _exchange("instruction", "response", "context"),
     _exchange("prompt", "completion"),
     _exchange("prompt", "response"),
     _exchange("question", "answer", "context"),
-    Layout("single_turn", ("role", "text"), (Turns(("text",), role_at="role"),)),
+    Layout("single_message", ("role", "content"), (_MESSAGE,)),
 )
 
 
@@ -91,10 +107,12 @@ def read_records(
 ) -> DataFrame:
     """Add the `schema_fingerprint`, `layout` and `turns` (`role`, `text`) of each JSON record.
 
-    The fingerprint hashes the set of a record's field paths, so values, field order and list
-    lengths do not change it; each task chooses a layout once per fingerprint. A record that is
-    null, not JSON or of no known layout keeps its row, with a null `layout` and no turns; group
-    those by fingerprint to see which layouts are missing. A null role or text becomes empty.
+    The fingerprint hashes the set of a record's field paths, each marked as holding a list, an
+    object or a plain value. So values, field order and list lengths do not change it, and each task
+    chooses a layout once per fingerprint. A record that is null, not JSON or of no known layout
+    keeps its row, with a null `layout` and no turns; group those by fingerprint to see which
+    layouts are missing. So does one with a message whose text the layout cannot find, rather than
+    losing that text. A null role or text becomes empty.
     Other columns pass through, and those named like the added ones are replaced.
     """
     limit_arrow_batches(rows.sparkSession)
@@ -135,6 +153,10 @@ def table_turns(
     return canonical_turns(readings, conversation, order)
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
 class _Reader:
     def __init__(self, layouts: Sequence[Layout]) -> None:
         self._layouts = layouts
@@ -142,10 +164,12 @@ class _Reader:
 
     def read(self, text: str) -> tuple[str | None, str | None, list[tuple[str, str]]]:
         try:
-            record = json.loads(text, parse_int=str, parse_float=str)
-            paths = set(_paths(record))
-        except (ValueError, RecursionError):
+            return self._mapped(json.loads(text, parse_int=_Number, parse_float=_Number))
+        except (json.JSONDecodeError, RecursionError):
             return None, None, []
+
+    def _mapped(self, record: Any) -> tuple[str, str | None, list[tuple[str, str]]]:
+        paths = set(_paths(record))
         fingerprint = xxhash.xxh64_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in self._chosen:
             if len(self._chosen) == _REMEMBERED_FINGERPRINTS:
@@ -153,30 +177,44 @@ class _Reader:
             applying = (layout for layout in self._layouts if paths.issuperset(layout.requires))
             self._chosen[fingerprint] = next(applying, None)
         layout = self._chosen[fingerprint]
-        if layout is None:
-            return fingerprint, None, []
-        return fingerprint, layout.name, list(_turns(record, layout))
+        turns = layout and _turns(record, layout)
+        return (fingerprint, None, []) if turns is None else (fingerprint, layout.name, turns)
 
 
 def _paths(value: Any, path: str = "") -> Iterator[str]:
     if isinstance(value, dict):
         for name, child in value.items():
             own = f"{path}.{name}" if path else name
-            yield own
+            yield own + _KIND_MARKS.get(type(child), "")
             yield from _paths(child, own)
     elif isinstance(value, list):
         for child in value:
             yield from _paths(child, f"{path}[]")
 
 
-def _turns(record: Any, layout: Layout) -> Iterator[tuple[str, str]]:
+def _turns(record: Any, layout: Layout) -> list[tuple[str, str]] | None:
+    """The turns of a record; None if a message has none of the text fields, not even as null."""
+    turns = []
     for source in layout.sources:
         for place, value in enumerate(_values_at(record, source.each)):
             texts = [text for path in source.text for text in _strings_at(value, path)]
+            data = (found for path in source.data for found in _values_at(value, path) if found)
+            texts += [_encodable(each if isinstance(each, str) else _json(each)) for each in data]
+            if source.role_at and not texts and set(_paths(value)).isdisjoint(source.text):
+                return None
             named = _strings_at(value, source.role_at) if source.role_at else []
             if texts or source.role_at:
                 role = named[0] if named else source.roles[place % len(source.roles)]
-                yield layout.role_names.get(role, role), "\n\n".join(filter(None, texts))
+                turns.append((layout.role_names.get(role, role), "\n\n".join(filter(None, texts))))
+    return turns
+
+
+def _json(value: Any) -> str:
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{_json(key)}: {_json(own)}" for key, own in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(_json, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
 
 def _values_at(value: Any, path: str) -> list[Any]:
@@ -190,6 +228,9 @@ def _values_at(value: Any, path: str) -> list[Any]:
 
 
 def _strings_at(value: Any, path: str) -> list[str]:
+    return [_encodable(text) for text in _values_at(value, path) if isinstance(text, str)]
+
+
+def _encodable(text: str) -> str:
     """JSON can spell half of a surrogate pair, which UTF-8 cannot hold; that becomes a `?`."""
-    found = (text for text in _values_at(value, path) if isinstance(text, str))
-    return [text.encode(errors="replace").decode() for text in found]
+    return text.encode(errors="replace").decode()

@@ -87,6 +87,35 @@ def test_fingerprints_follow_field_paths_and_unreadable_records_keep_their_row(s
     assert tuples(turns, "conv_id", "role", "text") == [(2, "me", "e")]
 
 
+def test_no_text_is_lost_without_a_sign(spark):
+    asked, answered = ({"role": role, "content": text} for role, text in EXCHANGE[1:])
+    call = [{"function": {"name": "é", "arguments": {"n": 1.5, "all": True}}}]
+    expected = [
+        ({"messages": [{"role": role, "text": text} for role, text in EXCHANGE]}, ["S", "Q", "A"]),
+        ({"prompt": [asked], "completion": [answered]}, ["Q", "A"]),
+        (
+            {"messages": [asked, {"role": "assistant", "content": None, "tool_calls": call}]},
+            ["Q", json.dumps(call, ensure_ascii=False)],
+        ),
+        ({"messages": [asked, {"role": "assistant", "content": None}]}, ["Q", ""]),
+        ({"messages": [asked, {"role": "assistant", "body": "A"}]}, []),
+        ({"messages": [asked, {"role": "assistant", "content": {"parts": ["A"]}}]}, []),
+        ({"prompt": [asked], "completion": "A"}, []),
+        ({"question": "Q", "answer": {"text": "A"}}, []),
+    ]
+    readings = read_records(records(spark, [json.dumps(record) for record, _ in expected]))
+    for row in rows_of(readings):
+        texts = expected[row["id"]][1]
+        assert [turn["text"] for turn in row["turns"]] == texts
+        assert (row["layout"] is None) == (not texts)
+
+
+def test_extra_columns_do_not_replace_a_rows_own_turn(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "Hi")], TURN_ROWS)
+    turns = table_turns(with_clashing_columns(rows, "question", "answer"), "conv_id", "turn")
+    assert tuples(turns, "role", "text") == [("user", "Hi")]
+
+
 def test_the_loss_mask_covers_just_the_assistants_text(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", "😀</s>"), (1, 0, "user", "Hi")], TURN_ROWS)
     (row,) = rows_of(format_conversations(table_turns(rows, "conv_id", "turn")))
