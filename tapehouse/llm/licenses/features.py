@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tapehouse.functions.evaluation import let
 from tapehouse.llm.frames import key_columns, whole_text
 
+# A paragraph ends at lines without words, or where a line ends a sentence. Other line breaks only
+# wrap it.
+PARAGRAPH_BREAK = (
+    r"\n(?:(?:[^\p{L}\p{N}\n]*+\n)++|(?<=[.!?。][ \t\r]{0,2}\n)(?![\p{Ll}\p{N}]))"
+)
 # A paragraph with at least this many n-grams may be a fragment of a longer template.
 _FRAGMENT_NGRAMS = 15
 
 
-def paragraphs(documents: DataFrame, paragraph_break: str) -> DataFrame:
+def paragraphs(documents: DataFrame, paragraph_break: str = PARAGRAPH_BREAK) -> DataFrame:
     """Every paragraph: its document's `KEY`, its number from 0 as `paragraph`, and its `text`."""
     pieces = F.posexplode(F.split(whole_text(), paragraph_break))
     return documents.select(*key_columns(), pieces.alias("paragraph", "text"))

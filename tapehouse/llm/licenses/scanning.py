@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import let
 from tapehouse.llm.frames import KEY, literal_rows, whole_text, with_fields, with_findings
-from tapehouse.llm.licenses.features import ngrams, paragraphs, template_similarity
+from tapehouse.llm.licenses.features import PARAGRAPH_BREAK, ngrams, paragraphs, template_similarity
 from tapehouse.llm.licenses.templates import UNKNOWN
 from tapehouse.llm.licenses.training import LicenseModel
 from tapehouse.sources.tables import materialized
@@ -24,14 +24,16 @@ def scan_licenses(
     documents: DataFrame,
     model: LicenseModel,
     min_similarity: float = 0.75,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Add each document's `license`, all its confirmed `families`, and the `notices` behind them.
 
     A notice is a paragraph whose likeliest class is a licence family: its `paragraph` number from
     0, its `text`, the `family`, its `probability`, the `similarity` to the nearest template of the
-    family, and whether that has `confirmed` it. `license` is the family of the likeliest confirmed
-    notice, the last by name on a tie, or "unknown". `paragraph_break` is a regular expression.
+    family, and whether that has `confirmed` it. One that `only_reserves` rights counts only if the
+    document has no other. `license` is the family of the likeliest notice that counts, the last by
+    name on a tie, or "unknown". `paragraph_break` is a regular expression; by default, hard-wrapped
+    lines are one paragraph.
 
     Null and empty texts are unknown and have no notices. Other odd input is treated as the
     package describes.
@@ -42,15 +44,24 @@ def scan_licenses(
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("paragraph", "family", "probability")).alias("notices"))
     )
-    templates = F.from_json(F.lit(json.dumps(model.templates)), "map<string, array<array<long>>>")
+    templates, reservations = (
+        F.from_json(F.lit(json.dumps(wordings)), "map<string, array<array<long>>>")
+        for wordings in (model.templates, model.reservations)
+    )
 
     def compared(prediction: Column, text: Column) -> Column:
-        return let(
-            _nearest(ngrams(text), templates[prediction["family"]]),
-            lambda similarity: prediction.withField("text", text)
-            .withField("similarity", similarity)
-            .withField("confirmed", similarity >= min_similarity),
-        )
+        def judged(nearest: Column) -> Column:
+            similarity = F.array_max(nearest)
+            is_confirmed, is_stated = (each >= min_similarity for each in (similarity, nearest[0]))
+            return (
+                prediction.withField("text", text)
+                .withField("similarity", similarity)
+                .withField("confirmed", is_confirmed)
+                .withField("only_reserves", is_confirmed & ~is_stated)
+            )
+
+        wordings = (each[prediction["family"]] for each in (templates, reservations))
+        return let(F.array(*[_nearest(ngrams(text), own) for own in wordings]), judged)
 
     def notices(texts: Column) -> Column:
         in_order = F.sort_array("notices")
@@ -84,11 +95,13 @@ def _nearest(paragraph: Column, templates: Column) -> Column:
     def similarities(grams: Column) -> Column:
         return F.transform(templates, lambda template: template_similarity(grams, template))
 
-    return F.array_max(let(paragraph, similarities))
+    return F.coalesce(F.array_max(let(paragraph, similarities)), F.lit(0.0))
 
 
 def _verdict(notices: Column) -> Column:
     confirmed = F.filter(notices, lambda notice: notice["confirmed"])
+    stated = F.filter(confirmed, lambda notice: ~notice["only_reserves"])
+    confirmed = F.when(F.size(stated) > 0, stated).otherwise(confirmed)
     ranked = F.zip_with(
         confirmed["probability"],
         confirmed["family"],

@@ -9,15 +9,28 @@ UNKNOWN = "unknown"
 
 @dataclass(frozen=True)
 class Family:
-    """A licence family: the `names` and `versions` it goes by, and `clauses` of its own text."""
+    """A licence family: the `names` and `versions` it goes by, and `clauses` of its own text.
+
+    Its `vague_names` also occur in ordinary text, so they only count within a notice. Its
+    `reservations` stand in the headers of other licences too, so they only count without those.
+    """
 
     name: str
     names: tuple[str, ...] = ()
     versions: tuple[str, ...] = ()
     clauses: tuple[str, ...] = ()
+    vague_names: tuple[str, ...] = ()
+    reservations: tuple[str, ...] = ()
+
+    def templates(self) -> list[str]:
+        """The wordings that confirm the family."""
+        notices = [*_SHORTEST_NOTICES, *(f"{{}} {version}" for version in self.versions)]
+        spelled_out = [notice.format(name) for name in self.vague_names for notice in notices]
+        return [*self.names, *self.clauses, *spelled_out]
 
 
-_CC_VERSIONS = ("2.0", "3.0 Unported", "4.0", "4.0 International License")
+_SHORTEST_NOTICES = ("{} License", "License: {}", "Licensed under {}")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "3.0 Unported", "4.0", "4.0 International License")
 
 FAMILIES = (
     Family(
@@ -46,7 +59,7 @@ FAMILIES = (
             "conditions and the following disclaimer.",
         ),
     ),
-    Family("cc-by", ("Creative Commons Attribution", "CC BY"), _CC_VERSIONS),
+    Family("cc-by", ("Creative Commons Attribution",), _CC_VERSIONS, vague_names=("CC BY",)),
     Family(
         "cc-by-nc",
         (
@@ -99,11 +112,13 @@ FAMILIES = (
     ),
     Family(
         "proprietary",
-        clauses=(
+        reservations=(
             "All rights reserved.",
             "Alle Rechte vorbehalten.",
             "Tous droits réservés.",
             "Todos los derechos reservados.",
+        ),
+        clauses=(
             "Proprietary and confidential.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
             "No part of this publication may be reproduced without prior written permission.",
@@ -135,6 +150,22 @@ NOTICES = (
     "This Source Code Form is subject to the terms of the {}.",
     "SPDX-License-Identifier: {}",
     "Copyright (c) the authors. All rights reserved. Licensed under the {}.",
+    "All rights reserved. Use is governed by a {} that can be found in the LICENSE file.",
+    "This file is not a product, and is no longer maintained. Released under the {}.",
+)
+
+# The parts of sentences that grant a licence or, with a negation, deny it. Both kinds are learned,
+# so that the negated verb is all that tells them apart.
+SUBJECTS = ("This file is", "This work is", "The code was", "These images are", "")
+NEGATIONS = ("not", "no longer", "never")
+GRANTS = (
+    "licensed under",
+    "released under",
+    "distributed under",
+    "published under",
+    "available under",
+    "covered by",
+    "under",
 )
 
 # Made-up sentences that share words with licences and grant nothing.
@@ -152,6 +183,7 @@ LOOKALIKES = (
     "The domain name was registered by a public library.",
     "Permission to land was granted free of charge.",
     "Send the report by mail and cc the authors.",
+    "Add me in cc by tomorrow, please.",
     "The attribution of the painting is disputed.",
     "Licensed under the terms of a separate agreement.",
     "This work is published under a pen name.",

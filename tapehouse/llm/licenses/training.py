@@ -9,7 +9,7 @@ from __future__ import annotations
 import textwrap
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 from tapehouse.llm.frames import KEY, bounded_sample, literal_rows
 from tapehouse.llm.learning import fit_temperature, logit_gradient, minimise, softmax
 from tapehouse.llm.licenses.features import ngrams, paragraphs
-from tapehouse.llm.licenses.templates import FAMILIES, LOOKALIKES, NOTICES, UNKNOWN, Family
+from tapehouse.llm.licenses.templates import (
+    FAMILIES,
+    GRANTS,
+    LOOKALIKES,
+    NEGATIONS,
+    NOTICES,
+    SUBJECTS,
+    UNKNOWN,
+    Family,
+)
 from tapehouse.sources.tables import materialized
 
 MAX_CORPUS_PARAGRAPHS = 2_000
 _EXAMPLES_PER_FAMILY = 400
-# Clauses are also learned line by line, as hard-wrapped headers of these widths show them.
+# Clauses are also learned in fragments of these lengths, as excerpts show them.
 _LINE_WIDTHS = (60, 70, 90, 120, 160, 200)
 _STEPS = 2_000
 _RATE = 0.1
@@ -40,6 +49,7 @@ class LicenseModel:
     bias: list[float]
     weights: dict[int, list[float]]
     templates: dict[str, list[list[int]]]
+    reservations: dict[str, list[list[int]]]
 
 
 def train_license_model(
@@ -47,21 +57,25 @@ def train_license_model(
     families: Sequence[Family] = FAMILIES,
     max_corpus_paragraphs: int = MAX_CORPUS_PARAGRAPHS,
 ) -> LicenseModel:
-    """Fit the classifier to the templates and at most `max_corpus_paragraphs` lines of `documents`.
+    """Fit the classifier to the templates and to at most `max_corpus_paragraphs` of `documents`.
 
-    Those lines are chosen by hash and labelled unknown, unless they contain a template. An empty
+    Those are chosen by hash and labelled unknown, unless they contain a template. An empty
     corpus leaves the look-alikes as the only unknown examples.
     """
     classes = (UNKNOWN, *(family.name for family in families))
-    schema = "label int, is_template boolean, text string"
+    schema = "label int, use string, text string"
     composed = literal_rows(documents.sparkSession, list(_composed(families)), schema)
-    composed = composed.select("label", "is_template", ngrams(F.col("text"))).collect()
-    templates = [(classes[label], grams) for label, is_template, grams in composed if is_template]
+    composed = composed.select("label", "use", ngrams(F.col("text"))).collect()
+    wordings = {use: {name: [] for name in classes[1:]} for use in ("template", "reservation")}
+    for label, use, grams in composed:
+        if use:
+            wordings[use][classes[label]].append(grams)
+    templates = [grams for _, use, grams in composed if use]
     vocabulary = np.unique([gram for _, _, grams in composed for gram in grams])
     background = [
         grams
         for grams in _corpus_ngrams(documents, max_corpus_paragraphs, vocabulary)
-        if not any(grams.issuperset(template) for _, template in templates)
+        if not any(grams.issuperset(template) for template in templates)
     ]
     features, labels = _examples(
         _incidence([grams for _, _, grams in composed], vocabulary),
@@ -73,34 +87,42 @@ def train_license_model(
         classes,
         bias.tolist(),
         dict(zip(vocabulary.tolist(), weights.round(4).tolist())),
-        {name: [grams for family, grams in templates if family == name] for name in classes[1:]},
+        wordings["template"],
+        wordings["reservation"],
     )
 
 
 def _composed(families: Sequence[Family]) -> Iterator[dict]:
-    def row(label: int, text: str, is_template: bool = False) -> dict:
-        return {"label": label, "is_template": is_template, "text": text}
+    def row(label: int, text: str, use: str | None = None) -> dict:
+        return {"label": label, "use": use, "text": text}
 
+    subjects, lookalikes = cycle(SUBJECTS), cycle(LOOKALIKES)
     yield from (row(0, text) for text in LOOKALIKES)
     for label, family in enumerate(families, 1):
-        yield from (row(label, text, True) for text in family.names + family.clauses)
-        for clause, width in product(family.clauses, _LINE_WIDTHS):
+        yield from (row(label, text, "template") for text in family.templates())
+        yield from (row(label, text, "reservation") for text in family.reservations)
+        for clause, width in product(family.clauses + family.reservations, _LINE_WIDTHS):
             lines = textwrap.wrap(clause, width)
             whole_enough = min(len(clause), width // 2)
             yield from (row(label, line) for line in lines if len(line) >= whole_enough)
-        versions = ("", *family.versions)
+        names, versions = family.names + family.vague_names, ("", *family.versions)
+        for (name, grant), subject in zip(product(names, GRANTS), subjects):
+            yield row(label, f"{subject} {grant} the {name}.")
+            yield from (row(0, f"{subject} {no} {grant} the {name}.") for no in NEGATIONS)
+            # Repeated, so that the denials do not outweigh them.
+            yield row(0, next(lookalikes))
         for number, notice in enumerate(NOTICES):
-            for place, name in enumerate(family.names, number):
+            for place, name in enumerate(names, number):
                 yield row(label, notice.format(f"{name} {versions[place % len(versions)]}"))
 
 
 def _corpus_ngrams(documents: DataFrame, size: int, vocabulary: np.ndarray) -> list[set[int]]:
-    """The known n-grams of a sample of lines; so the size of each is bounded, like their number."""
+    """The known n-grams of some paragraphs; so the size of each is bounded, like their number."""
     texts = documents.select("doc_id", "text")
     chosen, _ = materialized(bounded_sample(texts, size, *texts.columns))
-    lines = bounded_sample(paragraphs(chosen, "\n"), size, *KEY, "paragraph")
+    sample = bounded_sample(paragraphs(chosen), size, *KEY, "paragraph")
     known = F.from_json(F.lit(str(vocabulary.tolist())), "array<long>")
-    found = lines.select(F.array_intersect(ngrams(F.col("text")), known))
+    found = sample.select(F.array_intersect(ngrams(F.col("text")), known))
     return [set(grams) for (grams,) in found.collect()]
 
 
@@ -114,15 +136,15 @@ def _incidence(rows: Sequence, vocabulary: np.ndarray) -> np.ndarray:
 def _examples(
     composed: np.ndarray, labels: np.ndarray, background: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Balanced families and as many unknowns; half are buried in other text, and all are worn."""
+    """Balanced families and some more unknowns; half are buried in other text, and all are worn."""
     random, families = np.random.default_rng(0), labels.max()
-    sizes = [families * _EXAMPLES_PER_FAMILY // 2, *[_EXAMPLES_PER_FAMILY] * families]
+    sizes = [families * _EXAMPLES_PER_FAMILY, *[_EXAMPLES_PER_FAMILY] * families]
     drawn = np.concatenate(
         [random.choice(np.flatnonzero(labels == label), size) for label, size in enumerate(sizes)]
     )
     worn = composed[drawn] & (random.integers(20, size=composed[drawn].shape, dtype=np.uint8) > 0)
     around = random.choice(background, len(drawn)) & (random.random((len(drawn), 1)) < 0.5)
-    plain = random.choice(background, sizes[0])
+    plain = random.choice(background, sizes[0] // 2)
     return np.concatenate([worn | around, plain]), np.append(labels[drawn], [0] * len(plain))
 
 

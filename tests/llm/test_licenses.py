@@ -1,6 +1,13 @@
 """Licence scanning, on the samples and on notices that were made up for the tests."""
 
+import re
+import textwrap
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
 import pytest
+import xxhash
 
 from tapehouse.llm import queries
 from tapehouse.llm.licenses.scanning import scan_licenses
@@ -60,6 +67,72 @@ def test_unseen_wordings_get_their_family(spark, model):
     assert {row["text"]: row["license"] for row in rows_of(scanned)} == UNSEEN
 
 
+HEADERS = {
+    "Creative Commons Attribution NonCommercial 4.0": ["cc-by-nc"],
+    "Released under the MIT License.": ["mit"],
+    "Copyright 2020 The Authors. All rights reserved. Use of this source code is governed by a "
+    "BSD-style license that can be found in the LICENSE file.": ["bsd"],
+    "Copyright (c) Example Corp. All rights reserved. Licensed under the MIT License.": ["mit"],
+    "Copyright 2019 Example Inc. All Rights Reserved. Licensed under the Apache License, Version "
+    '2.0 (the "License"); you may not use this file except in compliance with it.': ["apache"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
+    "Copyright 2021 Example Ltd. All rights reserved.": ["proprietary"],
+    "Photo: A. Person, CC BY 4.0": ["cc-by"],
+    "Please send me a cc by Friday.": [],
+    "This file is not released under the MIT License.": [],
+    "Our fonts are not licensed under the GNU General Public License.": [],
+}
+
+
+def test_headers_are_read_alike_at_any_width(spark, model):
+    expected = {
+        "\n".join(mark + line for line in textwrap.wrap(text, width, break_long_words=False)): found
+        for text, found in HEADERS.items()
+        for width in (*range(5, 100), 999)
+        for mark in ("", "// ")
+    }
+    scanned = rows_of(scan_licenses(documents(spark, enumerate(expected)), model))
+    assert {row["text"]: row["families"] for row in scanned} == expected
+    assert all([row["license"]] == (row["families"] or ["unknown"]) for row in scanned)
+
+
+def test_a_grant_outranks_reserved_rights_but_not_a_prohibition(spark, model):
+    grant = "\n\nReleased under the MIT License."
+    rows = [(1, f"All rights reserved.{grant}"), (2, f"Proprietary and confidential.{grant}")]
+    scanned = rows_of(scan_licenses(documents(spark, rows), model).orderBy("doc_id"))
+    assert [row["families"] for row in scanned] == [["mit"], ["mit", "proprietary"]]
+
+
+def plain_ngrams(text):
+    def chained(*values):
+        state = 42
+        for value in values:
+            state = xxhash.xxh64_intdigest(value, state)
+        return state.to_bytes(8, "little")
+
+    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    hashes = [chained(word.encode()) for word in words]
+    grams = {*hashes, *(chained(*pair) for pair in pairwise(hashes))}
+    return {int.from_bytes(gram, "little", signed=True) for gram in grams}
+
+
+def test_the_scores_equal_a_numpy_twin(spark, model):
+    for row in rows_of(scan_licenses(documents(spark, enumerate([*UNSEEN, *HEADERS])), model)):
+        known = plain_ngrams(row["text"]) & model.weights.keys()
+        odds = np.exp(np.sum([model.bias, *map(model.weights.get, known)], axis=0))
+        best = model.classes[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-6)
+        found = [(notice["family"], notice["probability"]) for notice in row["notices"]]
+        assert found == ([best] if odds.argmax() else [])
+
+
+def test_of_equally_likely_families_the_last_by_name_is_taken(spark, model):
+    certain = replace(model, weights={n: [99 * w for w in own] for n, own in model.weights.items()})
+    rows = [(1, "MIT License\n\nBSD License"), (2, "BSD License\n\nMIT License")]
+    for row in rows_of(scan_licenses(documents(spark, rows), certain)):
+        assert [each["probability"] for each in row["notices"]] == [1, 1]
+        assert row["license"] == "mit"
+
+
 def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model):
     text = "Redistribution of source code in binary forms is permitted with a disclaimer"
     (row,) = rows_of(scan_licenses(documents(spark, [(1, text)]), model))
@@ -75,8 +148,8 @@ def test_odd_rows(spark, model):
     found = rows_of(scan_licenses(table, model))
     assert sorted(row["families"] for row in found) == [[]] * 3 + [["cc-by"]] + [["gpl", "mit"]] * 2
     notices = next(row["notices"] for row in found if row["text"] == dual)
-    lines = list(enumerate(dual.split("\n")))
-    assert [(each["paragraph"], each["text"]) for each in notices] == lines[2:]
+    lines = list(enumerate(filter(None, dual.split("\n"))))
+    assert [(each["paragraph"], each["text"]) for each in notices] == lines[1:]
     assert_clashing_columns_passed_through(found)
 
 
