@@ -103,6 +103,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     The shards are written to scratch space, and the result is read from their files.
     A document's size is its UTF-8 bytes plus one for a separator; a null text is an empty one.
     `grown_shard` is null, because under the law of equal rows a ninth shard would move every cut.
+    That law cannot keep a group of equal texts whole either, so a group may span shards.
     """
     sharded = hilbert_shards(read_table(spark, data_dir, "documents"), _SHARD_DIMENSIONS, _SHARDS)
     written = write_shards(sharded, (scratch_folder(spark) / "shards").path)

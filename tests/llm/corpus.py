@@ -15,7 +15,9 @@ _SCHEMA = pa.schema(
     }
 )
 # Names that the operators use in their own intermediate tables.
-CLASHING = ("doc_key", "TEXT_KEY", "fields", "node", "group", "count", "keeper", "tie", "a.b")
+CLASHING = (
+    "doc_key", "TEXT_KEY", "fields", "node", "group", "count", "keeper", "tie", "_rank", "a.b"
+)
 
 
 def prose(seed, words=80):

@@ -49,3 +49,10 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, [])))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"]
     assert result.isEmpty()
+
+
+def test_the_later_stages_take_null_and_empty_texts_when_run_alone(spark, tmp_path):
+    docs = documents(spark, [(1, None), (2, ""), (3, prose(3))])
+    folder = write_tables(spark, tmp_path, docs)
+    kept = [tuples(stage(spark, docs, folder), "doc_id") for _, stage in corpus_pipeline.STAGES[1:]]
+    assert kept == [[(1,), (3,)], *[[(1,), (2,), (3,)]] * 3]

@@ -1,7 +1,11 @@
 """The quality classifier, by its accuracy and calibration on rows that it has not seen."""
 
+import math
+import random
 import shutil
 import zlib
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +16,8 @@ from tapehouse.llm import queries
 from tapehouse.llm.learning import fit_temperature, softmax
 from tapehouse.llm.quality_classifier.classifier import train_quality_classifier
 from tapehouse.llm.quality_classifier.network import Network
-from tapehouse.llm.quality_classifier.word_vectors import DIMENSIONS, learn_word_vectors
+from tapehouse.llm.quality_classifier.word_vectors import BUCKETS, DIMENSIONS, learn_word_vectors
+from tapehouse.llm.words import mix
 from tests.llm.corpus import (
     assert_clashing_columns_passed_through,
     documents,
@@ -55,6 +60,44 @@ def test_words_in_like_company_get_like_vectors_under_any_partitioning(spark):
     assert (learn_word_vectors(table.coalesce(1)).table == vectors.table).all()
 
 
+def test_vectors_pooling_and_scores_equal_a_word_by_word_twin(spark):
+    draw, words = random.Random(0), prose("vocabulary", 40).split()
+    texts = [draw.choices(words[: 5 + n], k=draw.randrange(2, 60)) for n in range(30)]
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    labels = spark.createDataFrame([(n, int(n > 14)) for n in range(30)], ["doc_id", "label"])
+    classifier = train_quality_classifier(table, labels)
+
+    hashes = classifier.vectors.split([" ".join(words)]).hashes
+    bucket = dict(zip(words, (hashes % BUCKETS).tolist()))
+    entries = dict(zip(words, (code.to_bytes(8, "little") for code in mix(hashes).tolist())))
+    contexts = defaultdict(lambda: np.zeros(DIMENSIONS))
+    for left, right in (pair for text in texts for pair in pairwise(text)):
+        for word, index_vector in ((left, entries[right][:2]), (right, entries[left][2:4])):
+            for entry in index_vector:
+                contexts[bucket[word]][entry % DIMENSIONS] += 1 if entry < 128 else -1
+    directions = {number: own / math.hypot(*own) for number, own in contexts.items()}
+    centre = np.mean(list(directions.values()), axis=0)
+    vector = {n: (own - centre) / math.hypot(*own - centre) for n, own in directions.items()}
+    assert classifier.vectors.table[list(vector)] == pytest.approx(
+        np.array(list(vector.values())), abs=1e-5
+    )
+
+    network = classifier.network
+    for row in rows_of(classifier.score(table)):
+        own = [vector[bucket[word]] for word in row["text"].split()]
+        lags = [sum(a @ b for a, b in zip(own, own[n:])) / len(own) for n in (1, 2, 3, 4, 6, 12)]
+        features = np.array([*np.mean(own, axis=0), *np.std(own, axis=0), *lags])
+        (pooled,) = classifier.vectors.pool(pa.array([row["text"]]))
+        assert pooled == pytest.approx(features, abs=1e-5)
+        inputs = (features - network.centre) / network.scale
+        units = zip(network.hidden_weights.T, network.hidden_bias)
+        hidden = [max(sum(weights * inputs) + bias, 0) for weights, bias in units]
+        bad, good = (sum(weights * hidden) for weights in network.output_weights.T)
+        lead = good - bad + network.output_bias[1] - network.output_bias[0]
+        expected = 1 / (1 + math.exp(-lead / network.temperature))
+        assert row["score"] == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(size=(20_000, 2))

@@ -1,6 +1,8 @@
 """Hilbert sharding: the curve, the law of equal rows, and the files that a filter can skip."""
 
+import random
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import product
 from os.path import dirname
@@ -35,6 +37,33 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_cells(values, cells):
+    """Each value's cell among cells of equal rows; the middle one if it completes several."""
+    known = sorted(value for value in values if value is not None)
+
+    def cell(value):
+        ranks = bisect_left(known, value), bisect_right(known, value)
+        first, end = (rank * cells // len(known) for rank in ranks)
+        return (first + end - 1) // 2 if end > first else cell(known[bisect_right(known, value)])
+
+    return [0 if value is None else cell(value) for value in values]
+
+
+def test_shards_equal_quantising_sorting_and_cutting_in_plain_python(spark):
+    draw = random.Random(0)
+    sources = draw.choices([None, "hot", "hot", "hot", *"abcdefxyz"], k=203)
+    lengths = [int(draw.lognormvariate(3, 2)) for _ in sources]
+    table = spark.createDataFrame([*zip(range(203), sources, lengths)], ["id", "source", "length"])
+    sharded = hilbert_shards(table, ["source", "length"], shards=5, bits=3)
+
+    places = hilbert_index(np.array([plain_cells(sources, 8), plain_cells(lengths, 8)]), 3)
+    assert tuples(sharded, "id", "curve_index") == list(enumerate(places))
+    runs = np.array_split(sorted(places), 5)
+    assert tuples(sharded, "shard", "slot", "curve_index") == [
+        (shard, slot, place) for shard, run in enumerate(runs) for slot, place in enumerate(run)
+    ]
+
+
 def test_every_sample_document_has_one_slot(spark, sample_dir, sample_documents):
     rows = rows_of(queries.document_shards(spark, sample_dir))
     assert_even_runs_of_the_curve(rows, 8)

@@ -100,3 +100,7 @@ def test_exactly_one_row_of_each_component_stays(spark):
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert tuples(kept, "doc_id") == [(None,), (4,), (6,), (7,), (9,), (9,)]
+
+
+def test_an_empty_corpus_has_no_components(spark):
+    assert tuples(find_near_duplicates(documents(spark, []))) == []
