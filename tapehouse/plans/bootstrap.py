@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from tapehouse.operators import companies, news, prices
 from tapehouse.operators.tagging import Tagger
+from tapehouse.parallel import for_each
 from tapehouse.plans import gold, silver
 from tapehouse.plans.outcome import Outcome, finished
-from tapehouse.plans.parallel import for_each
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES, Bronze
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse

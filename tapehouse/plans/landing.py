@@ -16,8 +16,8 @@ from tapehouse.functions.dates import utc_day
 from tapehouse.operators.landing import archives, market_data, price_files
 from tapehouse.operators.landing.articles import NEWS_FEEDS, NewsFeed
 from tapehouse.operators.news import BACKFILL_MONTHS
+from tapehouse.parallel import for_each
 from tapehouse.plans.outcome import Outcome, finished, log
-from tapehouse.plans.parallel import for_each
 from tapehouse.sources.bronze import MACRO, NEWS, PRICES, Dataset, Load
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.lakehouse import Lakehouse

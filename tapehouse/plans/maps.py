@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators import assets, traffic
+from tapehouse.parallel import for_each
 from tapehouse.plans.outcome import Outcome, finished
-from tapehouse.plans.parallel import for_each
 from tapehouse.sources.files import JSON_READING, JSON_TIMESTAMP_FORMAT, checkpointed
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import observed

@@ -15,8 +15,8 @@ from tapehouse.operators import catalog, extraction, flow_audit
 from tapehouse.operators.extraction import READING_KEY
 from tapehouse.operators.flows import DIAGRAM
 from tapehouse.operators.joins import without_stored
+from tapehouse.parallel import for_each
 from tapehouse.plans.outcome import Outcome, finished, log
-from tapehouse.plans.parallel import for_each
 from tapehouse.sources.files import checkpointed
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.keyed import KeyedTable

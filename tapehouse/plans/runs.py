@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.tagging import KeywordTagger, Tagger
+from tapehouse.parallel import for_each
 from tapehouse.plans import gold, landing, silver
 from tapehouse.plans.outcome import Outcome, finished
-from tapehouse.plans.parallel import for_each
 from tapehouse.sources.bronze import DATASETS, MACRO, NEWS, PRICES, Bronze
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse

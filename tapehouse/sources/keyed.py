@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from tapehouse.parallel import for_each
 from tapehouse.sources import schemas
 from tapehouse.sources.files import Location, scratch_scope
 from tapehouse.sources.key_index import KeyIndex
@@ -111,8 +112,13 @@ class KeyedTable:
         If both are empty, nothing at all is written.
         """
         current = self.manifest()
-        draft = current if removed is None else self._removing(current, removed)
-        draft, counts = self._adding(draft, added, metrics)
+        writes = {
+            "added": lambda: self._adding(current, added, metrics),
+            "removed": lambda: current if removed is None else self._removing(current, removed),
+        }
+        done = for_each(self.folder.spark, writes, lambda name: writes[name]())
+        draft, counts = done["added"]
+        draft = dataclasses.replace(draft, deletes=done["removed"].deletes)
         if draft != current:
             published = self._publish(dataclasses.replace(draft, stamp=stamp))
             self._tidy(published)
