@@ -73,3 +73,7 @@ def test_a_tokenizer_that_normalises_text_is_refused(tokenizer, tmp_path):
     path.write_text(json.dumps(json.loads(tokenizer.definition) | {"normalizer": {"type": "NFC"}}))
     with pytest.raises(ValueError, match="each word by itself"):
         bpe.ByteLevelBpe.from_file(path)
+
+
+def test_an_empty_corpus_gives_no_rows(spark, tokenizer):
+    assert rows_of(bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer)) == []
