@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.functions import variants
@@ -129,5 +129,5 @@ def _first_positions(judged: DataFrame) -> DataFrame:
     return counted.select(*_PIECE, before.alias("first_position"))
 
 
-def _earlier(order: str):
+def _earlier(order: str) -> WindowSpec:
     return Window.partitionBy("file_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
