@@ -13,13 +13,21 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.sources import schemas
 from tapehouse.sources.files import Location
-from tapehouse.sources.manifests import FILE, Batches, Files, Manifest, batch_of, by_partition
+from tapehouse.sources.manifests import (
+    FILE,
+    Batches,
+    Files,
+    Manifest,
+    batch_of,
+    by_partition,
+    names_frame,
+)
+from tapehouse.sources.sieve import matching
 
 ENTRIES_PER_CELL = 1_000_000
 MAX_CELL_BYTES = 32 * 2**20
@@ -43,8 +51,9 @@ class KeyIndex:
 
     def holders(self, table: Manifest, keys: DataFrame) -> list[str]:
         """The data files that hold any of the keys, or once did: at most one name per file."""
-        entries = self.batches.read(self.cells_for(table, keys))
-        hits = entries.join(keys.select(self._key_hash()), "key_hash", "left_semi")
+        names = self.cells_for(table, keys)
+        size = sum(map(table.index.get, names))
+        hits = matching(self.batches.read(names), keys.select(self._key_hash()), ["key_hash"], size)
         return [row.holder for row in hits.select("holder").distinct().collect()]
 
     def cells_for(self, table: Manifest, keys: DataFrame) -> list[str]:
@@ -78,9 +87,8 @@ class KeyIndex:
 
     def _still_valid(self, names: Collection[str], data: Files) -> DataFrame:
         """The entries in some index files, less those of data files that were compacted away."""
-        live = pa.table({"holder": pa.array(list(data), pa.string())})
-        entries = self.batches.read(names)
-        return entries.join(self.folder.spark.createDataFrame(live), "holder", "left_semi")
+        live = names_frame(self.folder.spark, data, "holder")
+        return self.batches.read(names).join(live, "holder", "left_semi")
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.key).alias("key_hash")

@@ -30,7 +30,9 @@ from tapehouse.sources.manifests import (
     Manifest,
     batch_of,
     by_partition,
+    names_frame,
 )
+from tapehouse.sources.sieve import matching, sift
 from tapehouse.sources.tables import Metrics, materialized
 
 # At two or three numbers each, this many positions are safe to broadcast.
@@ -80,13 +82,14 @@ class KeyedTable:
     def find(self, keys: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows with the given keys, each with the `FILE` and `POSITION` for `edit`.
 
-        Name the `partitions` in which they would lie, if that is known.
+        Name the `partitions` in which they would lie, if that is known. Even for too many keys to
+        broadcast, little more than the found rows is shuffled.
         """
         keys = keys.select([F.col(name).cast(self.schema[name].dataType) for name in self.key])
         searched = self._within(partitions)
         if self.indexed and searched.data:
             searched = searched.narrowed_to(self.index.holders(searched, keys))
-        return self._rows(searched).join(keys, list(self.key), "left_semi")
+        return matching(self._rows(searched), keys, self.key, sum(searched.data.values()))
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make `rows` the whole content. They may be derived from the table itself."""
@@ -182,7 +185,11 @@ class KeyedTable:
         return current.narrowed_to(name for name in current.data if name.split("/")[1] in folders)
 
     def _rows(self, version: Manifest) -> DataFrame:
-        """The live rows. Only files that have lost some meet a join, or beyond a size a shuffle."""
+        """The live rows. Only files that have lost some meet a join.
+
+        Deletes too many to broadcast sift those files, at the price of a second scan, so that
+        little more than the removed rows is shuffled.
+        """
         touched = version.touched()
         intact = self._data.read(version.data.keys() - touched)
         if not touched:
@@ -190,10 +197,12 @@ class KeyedTable:
         # The hash stands in for a file's long name. With the partition among the join keys, a
         # filter on it prunes the delete files too.
         deletes = self._positions(version).withColumn("_target", F.xxhash64("_target"))
-        if sum(each.rows for each in version.deletes) <= MAX_BROADCAST_DELETES:
-            deletes = F.broadcast(deletes)
         suspects = _as_targets(self._data.read(touched), F.xxhash64(FILE))
-        survivors = suspects.join(deletes, deletes.columns, "left_anti")
+        if sum(each.rows for each in version.deletes) <= MAX_BROADCAST_DELETES:
+            survivors = suspects.join(F.broadcast(deletes), deletes.columns, "left_anti")
+        else:
+            doubtful, cleared = sift(suspects, deletes, ["_target", "_row"])
+            survivors = doubtful.join(deletes, deletes.columns, "left_anti").unionByName(cleared)
         return intact.union(survivors.select(intact.columns))
 
     def _positions(self, version: Manifest) -> DataFrame:
@@ -251,7 +260,8 @@ class KeyedTable:
             return {"rows": 0, "files": 0}
         draft = current.narrowed_to(current.data.keys() - names)
         if len(draft.deletes) > 1:
-            remaining = self._positions(draft).where(F.col("_target").isin(draft.touched()))
+            staying = names_frame(self.folder.spark, draft.touched(), "_target")
+            remaining = self._positions(draft).join(staying, "_target", "left_semi")
             files, counts = self._deletes.write(remaining, draft.version + 1)
             merged = DeleteSet(sorted(files), sorted(draft.touched()), counts["rows"])
             draft = dataclasses.replace(draft, deletes=[merged])

@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapehouse.sources.inputs import INPUT_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(text):
     return date.fromisoformat(text)
@@ -76,6 +78,22 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def rows_shuffled(result):
+    """Run a query without automatic broadcasts, and list the rows that each shuffle has moved."""
+
+    def moved(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from moved(node.children().apply(number))
+
+    as_planned = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}
+    with settings(result.sparkSession, as_planned):
+        execution = result.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    return sorted(moved(execution.executedPlan()))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings that are otherwise at their defaults."""

@@ -7,22 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.sources import key_index, keyed, schemas
+from tapehouse.sources import key_index, keyed, schemas, sieve
 from tapehouse.sources.files import Location
 from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.manifests import ConcurrentWrite, Manifest, batch_of, by_partition
 from tests.support import (
+    NO_BROADCASTS,
     Stopped,
     files_below,
     files_read,
     physical_plan,
+    rows_shuffled,
     settings,
     stopping,
     tuples,
 )
 
 SCHEMA = schemas.struct(schemas.required(schemas.INT, "id", "month", "value"))
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -76,10 +77,14 @@ def test_rows_that_share_a_key_change_together_or_one_by_one(new_table, rows):
     assert tuples(table.read(), "id", "value") == [(1, 5), (2, 0)]
 
 
-@pytest.mark.parametrize("indexed", [False, True])
+@pytest.mark.parametrize(("indexed", "sifted"), [(False, False), (True, False), (True, True)])
 def test_random_changes_equal_a_dictionary_through_tidying_and_cleaning(
-    new_table, rows, monkeypatch, indexed
+    new_table, rows, monkeypatch, indexed, sifted
 ):
+    if sifted:
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_DELETES", 0)
+        monkeypatch.setattr(sieve, "MAX_UNSIFTED_BYTES", 0)
+        monkeypatch.setattr(sieve, "WORDS", 1)
     monkeypatch.setattr(keyed, "MAX_BATCHES", 3)
     monkeypatch.setattr(key_index, "MAX_CELL_BATCHES", 3)
     table, draw = new_table(40, indexed), random.Random(indexed)
@@ -118,7 +123,19 @@ def test_beyond_the_broadcast_bound_the_intact_files_are_still_only_scanned(
         intact, _, joined = physical_plan(table.read()).partition("SortMergeJoin")
         assert tuples(table.read().agg(F.count("*"), F.sum("value"))) == [(1_000, 8)]
     assert "(4 paths)" in intact and "Exchange" not in intact
-    assert joined.count("(1 paths)") == 2
+    assert joined.count("(1 paths)") == joined.count(" paths)")
+    assert max(rows_shuffled(table.read())) == 2
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_keys_too_many_to_broadcast_shuffle_only_the_rows_that_they_find(
+    spark, new_table, monkeypatch, indexed
+):
+    table, keys = new_table(20_000, indexed), spark.range(0, 20_000, 201)
+    assert max(rows_shuffled(table.find(keys))) == 20_000
+    monkeypatch.setattr(sieve, "MAX_UNSIFTED_BYTES", 0)
+    found = table.find(keys)
+    assert max(rows_shuffled(found)) == 100 and tuples(found, "id") == tuples(keys)
 
 
 def test_positions_hold_when_a_file_is_split_and_row_groups_are_skipped(spark, new_table, rows):
