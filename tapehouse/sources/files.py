@@ -42,7 +42,10 @@ class Location:
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
-        names = sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # A call into the JVM per entry would make a table slower with each version that it gains.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
         return [self / name for name in names if name.startswith(prefix)]
 
     def numbered(self, prefix: str) -> list[Location]:
@@ -73,7 +76,7 @@ class Location:
         """The content of a small file."""
         file_system, path = self._hadoop()
         with closing(file_system.open(path)) as stream:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
@@ -101,9 +104,13 @@ class Location:
         return child
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        """A class by its whole name, which is one lookup and not one per package."""
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder(Location):
     """A folder that this application made, and the only kind that it may remove."""

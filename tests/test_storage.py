@@ -1,6 +1,7 @@
 """Tables and the landing zone, also when a write is cut short."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,3 +141,16 @@ def test_landing_a_day_again_replaces_only_that_feeds_day(spark, lake):
         ("local", SECOND, 2.0),
     ]
     assert tuples(lake.bronze.lines(PRICES, LAST)) == tuples(lake.bronze.lines(NEWS)) == []
+
+
+def test_a_folder_is_listed_in_a_few_calls_however_many_entries_it_has(spark, tmp_path):
+    folder, client = Location(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client
+    assert folder.children() == (folder / "missing").children() == []
+    names = ["a b", "é,😀", "line\nbreak", "100%25", *(f"v{number}" for number in range(1_000))]
+    for name in names:
+        (tmp_path / name).touch()
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+        assert [child.name for child in folder.children()] == sorted(names)
+    # The gateway also reports released objects, at any time, in commands that start with "m".
+    assert sum(not call.args[0].startswith("m") for call in sent.call_args_list) < 20
+    assert folder.numbered("v")[-1].name == "v999"
