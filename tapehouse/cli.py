@@ -24,6 +24,7 @@ from tapehouse.queries.listing import QUERIES
 from tapehouse.session import build_session
 from tapehouse.sources import documents, schemas
 from tapehouse.sources.bronze import COMPANIES, NEWS, PRICES, BronzeTables, Load
+from tapehouse.sources.earlier_layout import OutdatedLayout
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.streaming import jobs
@@ -225,6 +226,12 @@ def compact(call: Context) -> Outcome:
     return Outcome({name: tables[name].compact() for name in names if tables[name].exists()})
 
 
+@command("upgrade")
+def upgrade(call: Context) -> Outcome:
+    """Copy the tables that an earlier release wrote into the present layout."""
+    return Outcome(call.lake.upgrade())
+
+
 @command("list-superseded")
 def list_superseded(call: Context) -> Outcome:
     """List the folders and files that can be removed once running queries have ended."""
@@ -361,6 +368,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except runs.StepFailed as failure:
         log.exception("The run stopped at %s", failure.step)
         outcome = Outcome({"failed": failure.step})
+    except OutdatedLayout as refusal:
+        raise SystemExit(str(refusal)) from None
     if options.dry_run:
         outcome.rows.show()
     print(json.dumps(outcome.metrics, default=str))

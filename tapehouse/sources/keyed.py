@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from tapehouse.parallel import for_each
-from tapehouse.sources import schemas
+from tapehouse.sources import earlier_layout, schemas
 from tapehouse.sources.files import Location, scratch_scope
 from tapehouse.sources.key_index import KeyIndex
 from tapehouse.sources.manifests import (
@@ -33,7 +33,7 @@ from tapehouse.sources.manifests import (
     names_frame,
 )
 from tapehouse.sources.sieve import matching, sift
-from tapehouse.sources.tables import Metrics, materialized
+from tapehouse.sources.tables import Metrics, VersionedTable, materialized
 
 # At two or three numbers each, this many positions are safe to broadcast.
 MAX_BROADCAST_DELETES = 1_000_000
@@ -69,11 +69,26 @@ class KeyedTable:
                 raise ValueError(f"The partition column {name} must hold integers or dates")
 
     def manifest(self) -> Manifest:
-        """The current version."""
-        return Manifest.newest(self._manifests)
+        """The current version. A table that `is_outdated` is refused, lest it pass for empty."""
+        current = Manifest.newest(self._manifests)
+        if not current.version and self.is_outdated():
+            raise earlier_layout.OutdatedLayout(
+                f"{self.folder.path} was written by an earlier release. Run the upgrade command."
+            )
+        return current
 
     def exists(self) -> bool:
-        return bool(self._manifests.numbered("v"))
+        return self.manifest().version > 0
+
+    def is_outdated(self) -> bool:
+        """Whether the table is still stored in the layout that had no manifests."""
+        return earlier_layout.exists(self._earlier) and not self._manifests.numbered("v")
+
+    def upgrade(self) -> Metrics:
+        """Copy an outdated table into the present layout. Its old files become `superseded`."""
+        if not self.is_outdated():
+            return {"rows": 0}
+        return self.replace(earlier_layout.read(self._earlier, self.key))
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -93,7 +108,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make `rows` the whole content. They may be derived from the table itself."""
-        draft, counts = self._adding(Manifest(self.manifest().version), rows, metrics)
+        emptied = Manifest(Manifest.newest(self._manifests).version)
+        draft, counts = self._adding(emptied, rows, metrics)
         self._publish(draft)
         return counts
 
@@ -154,6 +170,7 @@ class KeyedTable:
         current = self.manifest()
         deletes = {name for each in current.deletes for name in each.files}
         return [
+            *earlier_layout.entries(self.folder),
             *self._manifests.numbered("v")[:-1],
             *self._data.unused(current.data, current.version),
             *self._deletes.unused(deletes, current.version),
@@ -168,6 +185,10 @@ class KeyedTable:
     def _manifests(self) -> Location:
         return self.folder / "manifests"
 
+    @property
+    def _earlier(self) -> VersionedTable:
+        return VersionedTable(self.folder, self.schema, self.partition_by)
+
     @property
     def _data(self) -> Batches:
         return Batches(self.folder / "data", self.schema, self.partition_by, self.cluster_by)

@@ -8,7 +8,7 @@ from tapehouse.sources import schemas
 from tapehouse.sources.bronze import LandingZone
 from tapehouse.sources.files import Location, scratch_folder
 from tapehouse.sources.keyed import KeyedTable
-from tapehouse.sources.tables import DayLog, Table, VersionedTable
+from tapehouse.sources.tables import DayLog, Metrics, Table, VersionedTable
 
 
 class Lakehouse:
@@ -106,6 +106,11 @@ class Lakehouse:
         """The tables that are changed row by row, by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, KeyedTable)}
 
+    def upgrade(self) -> dict[str, Metrics]:
+        """Bring the tables of an earlier release into the present layout; safe to repeat."""
+        tables = self.keyed_tables()
+        return {name: table.upgrade() for name, table in tables.items() if table.is_outdated()}
+
     def superseded(self) -> list[str]:
         """The paths of all table versions and files that new readers no longer use."""
         tables = (t for t in vars(self).values() if isinstance(t, VersionedTable | KeyedTable))

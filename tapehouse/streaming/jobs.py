@@ -25,6 +25,8 @@ from tapehouse.streaming.new_articles import append_unseen, with_first_sightings
 
 Sink = Callable[[DataFrame, int], None]
 
+# An earlier release saved a stream without state as "new_articles", which Spark cannot resume here.
+SEEN_ARTICLES = "seen_articles"
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,9 +79,9 @@ def new_articles(lines: DataFrame, lake: Lakehouse, tagger: Tagger) -> DataStrea
         lines.sparkSession.conf.set(name, value)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(lake, batch, tagger, _stream_id(lake, "new_articles"), batch_id)
+        append_unseen(lake, batch, tagger, _stream_id(lake, SEEN_ARTICLES), batch_id)
 
-    return _writer(with_first_sightings(lines), lake, "new_articles", append)
+    return _writer(with_first_sightings(lines), lake, SEEN_ARTICLES, append)
 
 
 def late_news(lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:

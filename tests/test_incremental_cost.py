@@ -116,7 +116,7 @@ def test_the_article_stream_never_reads_gold_and_never_forgets(lake, stream_news
     stream_news(article("b", "Other", str(years_later), years_later), article("c", None, None))
     late = [article(name, "Late", "2001-01-01", years_later) for name in "ac"]
     assert stream_news(*late) == [("a", "First"), ("b", "Other"), ("c", "Late")]
-    assert list(Path(lake.stream_progress("new_articles")).rglob("*.changelog"))
+    assert list(Path(lake.stream_progress(jobs.SEEN_ARTICLES)).rglob("*.changelog"))
 
 
 def test_the_article_stream_doubles_nothing_beside_a_load_or_after_a_reset(
@@ -126,7 +126,7 @@ def test_the_article_stream_doubles_nothing_beside_a_load_or_after_a_reset(
     daily_news(DAYS[11], "y")
     stored = stream_news(article("y", "Again", None, DAYS[11]))
     assert len(stored) == 12 and "Again" not in dict(stored).values()
-    shutil.rmtree(lake.stream_progress("new_articles"))
+    shutil.rmtree(lake.stream_progress(jobs.SEEN_ARTICLES))
     assert stream_news(article("x", "Again", None, DAYS[11])) == stored
 
 
