@@ -19,6 +19,8 @@ _NO_LIMIT = str(2**31 - 1)
 UNLIMITED_JSON = {"maxStringLen": _NO_LIMIT, "maxNumLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT}
 # Variants are copied by recursion, which overflows an executor's stack at about twice this depth.
 MAX_DEPTH = 500
+# Spark's parser refuses a field name of over 50,000 UTF-16 units, and has no option to allow one.
+MAX_NAME_CHARACTERS = 25_000
 
 _STRICT_JSON = UNLIMITED_JSON | {
     "allowSingleQuotes": "false",
@@ -32,6 +34,7 @@ _ALWAYS_FITS_BYTES = 2**23
 _BEFORE, _AFTER = (f"k{secrets.token_hex(8)}" for _ in range(2))
 _ENCLOSING_DEPTH = 2
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\u\p{XDigit}{4}|\\["\\/bfnrt])'
 
 
 def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -48,32 +51,28 @@ def document(body: Column | str, shape: str) -> Column:
     """A JSON text read as the SQL type `shape`; null if it is invalid or has another shape.
 
     A valid text is never null for its size. Whatever lies deeper than `MAX_DEPTH` levels is read
-    as a string that holds its JSON, and a record that is too large for a variant is an error.
+    as a string that holds its JSON, a field name too long for the parser is cut to
+    `MAX_NAME_CHARACTERS`, and a record that is too large for a variant is an error.
     Only a text that has failed is looked at again.
     """
-    size = F.octet_length(body)
-    is_too_deep = (size > 2 * MAX_DEPTH) & ~is_valid(body, MAX_DEPTH) & is_valid(body)
-    suspect = F.when(is_too_deep, _flattened(body)).when(size > _ALWAYS_FITS_BYTES, F.concat(body))
+
+    def look_again(mended: Column) -> Column:
+        size = F.octet_length(mended)
+        is_too_deep = (size > 2 * MAX_DEPTH) & ~_scans(mended, MAX_DEPTH) & _scans(mended)
+        may_pass = (size > _ALWAYS_FITS_BYTES) | (size < F.octet_length(body))
+        return let(F.when(is_too_deep, _flattened(mended)).when(may_pass, mended), read_again)
 
     def read_again(whole: Column) -> Column:
         has_shape = F.isnotnull(_parsed(whole, shape.replace("variant", "string")))
         refusal = F.raise_error("A valid JSON record is too large for Spark's VARIANT type")
         return F.coalesce(_parsed(whole, shape), F.when(has_shape, refusal))
 
-    return F.coalesce(_parsed(body, shape), let(suspect, read_again))
-
+    return F.coalesce(_parsed(body, shape), let(_with_short_names(body), look_again))
 
-def is_valid(body: Column | str, max_depth: int | None = None) -> Column:
-    """Whether a text is exactly one JSON value. It is only scanned, so it may have any size.
 
-    It has to pass both as the content of an array and as the value of a field. What may follow a
-    first value in the one place may not in the other.
-    """
-    enclosed = F.concat(F.lit('{"a":['), body, F.lit('],"b":'), body, F.lit(f',"{_AFTER}":true}}'))
-    return let(
-        F.from_json(enclosed, f"{_AFTER} boolean, broken string", _strict(max_depth)),
-        lambda read: read[_AFTER].isNotNull() & read["broken"].isNull(),
-    )
+def is_valid(body: Column | str) -> Column:
+    """Whether a text is exactly one JSON value. It is only scanned, so it may have any size."""
+    return let(_with_short_names(body), _scans)
 
 
 def records(body: Column | str, field: str | None = None) -> Column:
@@ -105,7 +104,29 @@ def _parsed(body: Column | str, shape: str) -> Column:
     return let(F.from_json(enclosed, schema, _strict(MAX_DEPTH)), checked)
 
 
-def _flattened(body: Column | str) -> Column:
+def _scans(body: Column, max_depth: int | None = None) -> Column:
+    """Whether Spark's parser takes the text for exactly one value.
+
+    It has to pass both as the content of an array and as the value of a field. What may follow a
+    first value in the one place may not in the other.
+    """
+    enclosed = F.concat(F.lit('{"a":['), body, F.lit('],"b":'), body, F.lit(f',"{_AFTER}":true}}'))
+    return let(
+        F.from_json(enclosed, f"{_AFTER} boolean, broken string", _strict(max_depth)),
+        lambda read: read[_AFTER].isNotNull() & read["broken"].isNull(),
+    )
+
+
+def _with_short_names(body: Column | str) -> Column:
+    """The text with its very long field names cut. A damaged name stays, and so stays invalid."""
+    kept = rf'"{_VALID_CHARACTER}{{{MAX_NAME_CHARACTERS}}}+'
+    # Any other string is passed over whole, even one that never ends, so the search stays linear.
+    pattern = rf'({kept}){_VALID_CHARACTER}++("\s*+:)|({_STRING}?)'
+    may_hold_one = F.octet_length(body) > 2 * MAX_NAME_CHARACTERS
+    return F.when(may_hold_one, F.regexp_replace(body, pattern, "$1$2$3")).otherwise(F.concat(body))
+
+
+def _flattened(body: Column) -> Column:
     """A valid text with each array or object below `MAX_DEPTH` turned into a string."""
     up_to_bracket = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
 
@@ -122,7 +143,7 @@ def _flattened(body: Column | str) -> Column:
     def rejoined(last: Column) -> Column:
         def part(start: Column, number: Column) -> Column:
             end = F.coalesce(F.get(last["cuts"], number + 1), last["offset"])
-            own = F.substr(F.concat(body).cast("binary"), start + 1, end - start).cast("string")
+            own = F.substr(body.cast("binary"), start + 1, end - start).cast("string")
             quoted = F.btrim(F.to_json(F.array(own)), F.lit("[]"))
             return F.when(number % 2 == 0, own).otherwise(quoted)
 

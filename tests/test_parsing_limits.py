@@ -106,8 +106,10 @@ def channel(extra):
         lambda: "1" * 1_500,
         lambda: "[" * 1_100 + "]" * 1_100,
         lambda: '{"é]":' * 100_000 + "0" + "}" * 100_000,
+        lambda: json.dumps({"n" * 50_001: 1, '😀"é' * 300_000: 2}),
+        lambda: "[" * 1_100 + '{"%s" : 1}' % ("😀" * 25_001) + "]" * 1_100,
     ],
-    ids=["long string", "long number", "deep arrays", "deep objects"],
+    ids=["long string", "long number", "deep arrays", "deep objects", "long names", "deep name"],
 )
 def test_a_valid_payload_is_read_whatever_its_unused_fields_hold(spark, extra):
     landed = articles.channel_articles(payloads(spark, "channel", channel(extra())))
@@ -127,6 +129,19 @@ def test_what_lies_too_deep_for_a_variant_is_kept_as_text(spark, monkeypatch):
     assert json.loads(spelled) == [["é[", '{"a\\"": [[]]}', 1, "[ ]"], 2]
 
 
+def test_a_name_too_long_for_the_parser_is_cut_but_no_value_and_no_damage_is(spark):
+    long = "n" * 60_000
+    valid = json.dumps({long: long, "quoted": f'"{long}": 1', "list": [long]})
+    damaged = ['{"%s%s": 1}' % (long, tail) for tail in ("\n", "\\x", "\\u12")]
+    never_closed = '["' + '\\"' * 500_000
+    rows = payloads(spark, "channel", valid, *damaged, valid[:-1], never_closed)
+    read = variants.with_document(rows, "doc", variants.record(F.col("body")))
+    first, *others = tuples(read, "payload_id", variants.is_valid("body"), F.to_json("doc"))
+    cut = long[: variants.MAX_NAME_CHARACTERS]
+    assert first[1] and json.loads(first[2]) == json.loads(valid.replace(long, cut, 1))
+    assert [row[1:] for row in others] == [(False, None)] * 5
+
+
 def test_a_deep_text_that_is_broken_gives_no_rows(spark):
     deep = channel("[" * 5_000 + "]" * 5_000)
     broken = [deep[:-1], deep[1:], f'{deep},"x":1', f"{deep},1", deep.replace("[]", "[x]")]
