@@ -9,7 +9,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,7 +20,9 @@ from tapehouse.sources.tables import keeping_only, materialized
 
 NODE = ["conv_id", "depth"]
 
+_FACTS = (*NODE, "parent_conv_id", "turn_bytes")
 _SUBTREE_COUNTS = ("n_children", "n_leaves", "saved_bytes")
+_COUNTS = ("n_convs", *_SUBTREE_COUNTS)
 # Ids are listed in runs that share all but this many low bits, which bounds a run's length.
 _RUN_BITS = 14
 _DIGESTS_PER_BATCH = 10_000
@@ -30,34 +32,41 @@ _DIGESTS_PER_BATCH = 10_000
 class PrefixTrie:
     """A node is a distinct sequence of first turns. The conversations with it are members.
 
-    `nodes` names each by its `depth` and its least member `conv_id`, in which its turns can be
-    looked up. It has `parent_conv_id`, the UTF-8 `turn_bytes` of its last text, its members
-    `n_convs` and its `n_children`. Its subtree, itself included, has `n_leaves`, and `saved_bytes`
-    of text that need not be processed again if each node is processed once.
-
-    `ends` has each conversation as `member`, with the node at which it ends.
+    `parts` has each node once per shard that holds members, which off the trunk is a single one.
     """
 
-    nodes: DataFrame
-    ends: DataFrame
+    parts: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        """Each node by its `depth` and its least member `conv_id`, which holds its turns.
+
+        It has `parent_conv_id`, the UTF-8 `turn_bytes` of its last text, its members `n_convs` and
+        its `n_children`. Its subtree, itself included, has `n_leaves`, and `saved_bytes` of text
+        that need not be processed again if each node is processed once.
+        """
+        return self.parts.where("NOT is_trunk").select(*_FACTS, *_COUNTS).union(self._trunk)
+
+    @property
+    def ends(self) -> DataFrame:
+        """Each conversation as `member`, with the node at which it ends."""
+        return _ends(self.parts)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, of the ids that end there: ascending and comma-joined.
 
-        SHA-256 is sequential, so a node's ids stream through one task, in runs that were sorted
-        and spelled out beforehand.
+        A node off the trunk has all its ends in its own row, so only the trunk is shuffled.
         """
-        limit_arrow_batches(self.ends.sparkSession)
-        spelled = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",")
-        digests = (
-            self.ends.groupBy(*NODE, F.shiftright("member", _RUN_BITS).alias("run"))
-            .agg(spelled.alias("ids"))
-            .repartition(*NODE)
-            .sortWithinPartitions(*NODE, "run")
-            .mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
+        whole = self.parts.where("NOT is_trunk").select(
+            *_FACTS, *_COUNTS, F.sha2(_spelled(F.col("ends")), 256).alias("ends_sha256")
         )
-        no_ends = {"ends_sha256": hashlib.sha256().hexdigest()}
-        return self.nodes.join(digests, NODE, "left").fillna(no_ends)
+        trunk = self._trunk.join(_end_digests(_ends(self.parts.where("is_trunk"))), NODE, "left")
+        return whole.unionByName(trunk.fillna({"ends_sha256": hashlib.sha256().hexdigest()}))
+
+    @property
+    def _trunk(self) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _COUNTS]
+        return self.parts.where("is_trunk").groupBy(*_FACTS).agg(*sums)
 
 
 def build_prefix_trie(
@@ -82,13 +91,7 @@ def build_prefix_trie(
         )
         seen = keep(_walk(_with_counts_below(paths) if counts["continued"] else paths))
     # The node at which a later path starts is reported by the paths that stop there.
-    seen = seen.where(~F.col("is_start") | (F.col("depth") == 0))
-    facts, counted = [*NODE, "parent_conv_id", "turn_bytes"], ["n_convs", *_SUBTREE_COUNTS]
-    trunk = seen.where("is_trunk").groupBy(facts).agg(*[F.sum(n).alias(n) for n in counted])
-    return PrefixTrie(
-        nodes=seen.where(~F.col("is_trunk")).select(*facts, *counted).union(trunk),
-        ends=seen.select(F.explode("ends").alias("member"), *NODE),
-    )
+    return PrefixTrie(seen.where(~F.col("is_start") | (F.col("depth") == 0)))
 
 
 def _walk(paths: DataFrame) -> DataFrame:
@@ -116,6 +119,30 @@ def _with_counts_below(paths: DataFrame) -> DataFrame:
     return paths.join(materialized(sums)[0], PATH, "left")
 
 
+def _ends(parts: DataFrame) -> DataFrame:
+    return parts.select(F.explode("ends").alias("member"), *NODE)
+
+
+def _spelled(ids: Column) -> Column:
+    return F.array_join(F.sort_array(ids).cast("array<string>"), ",")
+
+
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """The digest of every node at which some conversations end, however many.
+
+    SHA-256 is sequential, so a node's ids stream through one task, in runs that were sorted and
+    spelled out beforehand.
+    """
+    limit_arrow_batches(ends.sparkSession)
+    return (
+        ends.groupBy(*NODE, F.shiftright("member", _RUN_BITS).alias("run"))
+        .agg(_spelled(F.collect_list("member")).alias("ids"))
+        .repartition(*NODE)
+        .sortWithinPartitions(*NODE, "run")
+        .mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
+    )
+
+
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -12,7 +12,7 @@ from tapehouse.llm.prefix_trie.shards import sharded_paths
 from tapehouse.llm.prefix_trie.trie import build_prefix_trie
 from tapehouse.operators import ranking
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, rows_of, tuples
+from tests.support import assert_same_rows, rows_of, rows_shuffled, tuples
 
 SCHEMA = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -83,6 +83,12 @@ def test_no_shard_gathers_a_common_opening_a_common_conversation_or_a_long_one(s
     assert sum(load for (load,) in loads) == 9_000 and loads[-1] < (400,)
 
 
+def test_nodes_off_the_trunk_get_their_digests_without_a_shuffle(spark):
+    conversations = {n: [("user", "hello"), ("assistant", str(n))] for n in range(2_000)}
+    digested = build_prefix_trie(turns_of(spark, conversations)).with_end_digests()
+    assert digested.count() == 2_002 and sum(rows_shuffled(digested)) < 50
+
+
 def test_odd_rows(spark):
     long_text = "x" * 3_000_000
     rows = [(1, None, "user", "first"), (1, 5, None, None), (1, 5, None, None)]
