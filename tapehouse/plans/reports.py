@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tapehouse.operators import catalog, extraction, flow_audit
 from tapehouse.operators.extraction import READING_KEY
 from tapehouse.operators.flows import DIAGRAM
-from tapehouse.operators.joins import without_stored
 from tapehouse.parallel import for_each
 from tapehouse.plans.outcome import Outcome, finished, log
 from tapehouse.sources.files import checkpointed
@@ -108,7 +107,7 @@ def load_statements(
     """Append a statement for each pending report that has a usable reply."""
     pending = catalog.pending(lake.fin_reports.read(), ticker, year, limit)
     statements = checkpointed(extraction.statements_from_replies(pending, payloads))
-    new = without_stored(statements, lake.fin_statements.read(), READING_KEY)
+    new = statements.join(lake.fin_statements.find(statements), READING_KEY, "left_anti")
     unbalanced = extraction.balance_gaps(statements)
     unusable = extraction.unusable_replies(pending, payloads)
     metrics = {
@@ -127,10 +126,9 @@ def load_flows(
     A stored reading that holds just some of these links was cut short, and is completed.
     """
     links = checkpointed(extraction.flows_from_replies(reports, payloads))
-    stored = lake.fin_flows.read()
+    present = lake.fin_flows.find(links.select(READING_KEY).distinct())
     # Links may repeat, so what a stopped run stored already is subtracted copy by copy.
-    present = stored.join(links.select(READING_KEY).distinct(), READING_KEY, "left_semi")
-    wanted, present = (rows.select(stored.columns) for rows in (links, present))
+    wanted, present = (rows.select(lake.fin_flows.schema.names) for rows in (links, present))
     new = wanted.exceptAll(present).join(present.exceptAll(wanted), READING_KEY, "left_anti")
     return finished("fin_flows", {"rows": _append(lake.fin_flows, new, dry_run)}, links)
 
@@ -140,8 +138,8 @@ def mark_extracted(lake: Lakehouse, loaded: DataFrame) -> Outcome:
 
     The outcome's rows are the new catalog.
     """
-    updates = checkpointed(catalog.as_extracted(lake.fin_reports.read(), loaded))
-    metrics = {"marked": lake.fin_reports.upsert(updates)["rows"]}
+    updates = checkpointed(catalog.as_extracted(lake.fin_reports.find(loaded), loaded))
+    metrics = {"marked": lake.fin_reports.revise(updates)["rows"]}
     return finished("fin_reports", metrics, catalog.flag_updated(lake.fin_reports.read(), updates))
 
 
@@ -162,7 +160,8 @@ def backfill_ebitda(
     counts = found.agg(F.count("ebitda").alias("filled"), F.count("*").alias("candidates"))
     metrics = counts.first().asDict()
     if metrics["filled"] and not dry_run:
-        lake.fin_statements.upsert(extraction.fill_ebitda(statements, found))
+        filled = extraction.fill_ebitda(lake.fin_statements.find(found), found)
+        lake.fin_statements.revise(checkpointed(filled))
     return finished("ebitda", metrics, found)
 
 

@@ -143,6 +143,10 @@ class KeyedTable:
             self._tidy(published)
         return counts
 
+    def revise(self, found: DataFrame, **metrics: Column) -> Metrics:
+        """Store altered rows from `find` in place of their originals, with no second search."""
+        return self.edit(found, found, **metrics)
+
     def upsert(
         self, rows: DataFrame, partitions: Collection[object] | None = None, **metrics: Column
     ) -> Metrics:
@@ -242,8 +246,14 @@ class KeyedTable:
         return dataclasses.replace(draft, data=draft.data | files, index=index), counts
 
     def _removing(self, draft: Manifest, rows: DataFrame) -> Manifest:
+        # A delete belongs to its file's partition, even if the row's own value has been altered.
+        partitions = {
+            name: F.regexp_extract(FILE, f"/{name}=([^/]+)", 1).try_cast(self.schema[name].dataType)
+            for name in self.partition_by
+        }
+        positions = _as_targets(rows, F.col(FILE)).withColumns(partitions)
         files, counts = self._deletes.write(
-            _as_targets(rows, F.col(FILE)), draft.version + 1, targets=F.collect_set("_target")
+            positions, draft.version + 1, targets=F.collect_set("_target")
         )
         if not files:
             return draft

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators import catalog, news
 from tapehouse.plans import bootstrap, gold, reports, silver
 from tapehouse.queries.views import Views
+from tapehouse.sources import sieve
 from tapehouse.sources.bronze import NEWS, PRICES
 from tapehouse.sources.manifests import by_partition
 from tapehouse.streaming import jobs
@@ -27,6 +28,12 @@ def odd(spark, odd_dir):
     return Views(spark, odd_dir)
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(monkeypatch):
+    """Search these small tables in the way that large ones are searched."""
+    monkeypatch.setattr(sieve, "MAX_UNSIFTED_BYTES", 0)
+
+
 def rows_written(table, before):
     """The rows in the data files that a table has gained since the manifest `before`."""
     names = table.manifest().data.keys() - before.data.keys()

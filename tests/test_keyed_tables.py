@@ -77,6 +77,14 @@ def test_rows_that_share_a_key_change_together_or_one_by_one(new_table, rows):
     assert tuples(table.read(), "id", "value") == [(1, 5), (2, 0)]
 
 
+def test_revising_a_found_row_leaves_the_others_of_its_key(new_table, rows):
+    table = new_table()
+    table.replace(rows((1, 1, 0), (1, 1, 1), (2, 1, 1)))
+    moved = table.find(rows((1, 0, 0))).where("value = 1").withColumn("month", F.lit(2))
+    assert table.revise(moved) == {"rows": 1}
+    assert tuples(table.read()) == [(1, 1, 0), (1, 2, 1), (2, 1, 1)]
+
+
 @pytest.mark.parametrize(("indexed", "sifted"), [(False, False), (True, False), (True, True)])
 def test_random_changes_equal_a_dictionary_through_tidying_and_cleaning(
     new_table, rows, monkeypatch, indexed, sifted
