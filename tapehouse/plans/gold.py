@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from tapehouse.operators.ranking import keep_first
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.sources.bronze import COMPANIES
 from tapehouse.sources.files import scratch_scope
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import materialized
+from tapehouse.sources.tables import Metrics, materialized
 
 
 def rebuild_dim_date(
@@ -60,22 +61,28 @@ def merge_company_snapshots(
     """
     if not days:
         return finished("dim_company", {"rows": 0, "opened": 0, "expired": 0})
+    merge = partial(_merge_into_history, lake, incoming, days)
+    return finished("dim_company", lake.dim_company.transact(merge))
+
+
+def _merge_into_history(
+    lake: Lakehouse, incoming: DataFrame, days: Collection[date], history: KeyedTable
+) -> Metrics:
     later = {day for day in lake.merged_company_days.read() if day > min(days)} - set(days)
     if later:
         replayed = _company_snapshots(lake, later).join(incoming, "ticker", "left_semi")
         incoming = incoming.unionByName(replayed)
-    if lake.dim_company.exists():
-        changes = companies.changed_versions(lake.dim_company.read(), incoming, min(days))
+    if history.exists():
+        changes = companies.changed_versions(history.read(), incoming, min(days))
     else:
         changes = companies.build_dimension(incoming)
     # Noted first: after a stop, a day too many in the log is only merged once more.
     lake.merged_company_days.add(days)
-    metrics = lake.dim_company.upsert(
+    return history.upsert(
         changes,
         opened=F.count_if(F.col("valid_from").isin(*days)),
         expired=F.count_if(F.col("valid_to").isin(*days)),
     )
-    return finished("dim_company", metrics)
 
 
 def rebuild_fact_prices(lake: Lakehouse, bars: DataFrame | None = None) -> Outcome:
@@ -108,15 +115,20 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
     if quarantined:
         lake.quarantined_bars.replace(_upserted(lake.quarantined_bars.read(), outside))
 
-    incoming = prices.as_facts(bars, days)
-    stored = lake.fact_prices.find(incoming, prices.months_of(bars))
-    compared, counts = materialized(prices.compare_with_stored(incoming, stored))
-    revised, changes = compared.where("supersedes"), compared.drop("stored")
-    outdated = revised.where(F.isnotnull("stored")).select("stored.*")
-    written = lake.fact_prices.edit(revised, outdated)["rows"]
-    lake.latest_bars.upsert(prices.newer_than_latest(changes, lake.latest_bars.read()))
-    metrics = {"rows": counts["rows"], "written": written, "quarantined": quarantined}
-    return finished("fact_prices", metrics, changes)
+    incoming, months = prices.as_facts(bars, days), prices.months_of(bars)
+
+    def store_revisions(facts: KeyedTable) -> tuple[DataFrame, Metrics]:
+        stored = facts.find(incoming, months)
+        compared, counts = materialized(prices.compare_with_stored(incoming, stored))
+        revised = compared.where("supersedes")
+        outdated = revised.where(F.isnotnull("stored")).select("stored.*")
+        return compared.drop("stored"), {**counts, "written": facts.edit(revised, outdated)["rows"]}
+
+    changes, metrics = lake.fact_prices.transact(store_revisions)
+    lake.latest_bars.transact(
+        lambda latest: latest.upsert(prices.newer_than_latest(changes, latest.read()))
+    )
+    return finished("fact_prices", {**metrics, "quarantined": quarantined}, changes)
 
 
 def rebuild_news(lake: Lakehouse) -> Outcome:
@@ -136,14 +148,18 @@ def append_news(lake: Lakehouse, run_date: date) -> Outcome:
     those that hold one of the day's ids are read.
     """
     landed = lake.silver_news.read_partition(run_date)
-    with scratch_scope():
-        stored, _ = materialized(lake.news_articles.find(landed))
+
+    def append(articles: KeyedTable) -> Metrics:
+        stored, _ = materialized(articles.find(landed))
         displaced = news.displaced_by(landed, stored)
         added = news.to_append(landed, stored, run_date).unionByName(
             displaced, allowMissingColumns=True
         )
         is_new = F.col("run_date") == F.lit(run_date)
-        counts = lake.news_articles.edit(added, displaced, appended=F.count_if(is_new))
+        return articles.edit(added, displaced, appended=F.count_if(is_new))
+
+    with scratch_scope():
+        counts = lake.news_articles.transact(append)
     return finished("news_articles", {"rows": counts["appended"]})
 
 

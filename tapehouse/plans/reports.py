@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tapehouse.sources.files import checkpointed
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.tables import materialized
+from tapehouse.sources.tables import Metrics, materialized
 
 REPORT_TABLES = ("fin_reports", "fin_statements", "fin_flows")
 
@@ -72,9 +73,13 @@ def index_reports(
     """Add the found reports that the catalog lacks, as not yet extracted."""
     if ticker is not None:
         found = found.where(F.col("ticker") == ticker)
-    flagged = checkpointed(catalog.flag_unlisted(found, lake.fin_reports.read()))
-    new = catalog.as_catalog_rows(flagged.where("inserted"), indexed_at=datetime.now(UTC))
-    return finished("fin_reports", {"rows": _append(lake.fin_reports, new, dry_run)}, flagged)
+
+    def add_unlisted(table: KeyedTable) -> Outcome:
+        flagged = checkpointed(catalog.flag_unlisted(found, table.read()))
+        new = catalog.as_catalog_rows(flagged.where("inserted"), indexed_at=datetime.now(UTC))
+        return finished("fin_reports", {"rows": _append(table, new, dry_run)}, flagged)
+
+    return lake.fin_reports.transact(add_unlisted)
 
 
 def extract_reports(
@@ -107,11 +112,15 @@ def load_statements(
     """Append a statement for each pending report that has a usable reply."""
     pending = catalog.pending(lake.fin_reports.read(), ticker, year, limit)
     statements = checkpointed(extraction.statements_from_replies(pending, payloads))
-    new = statements.join(lake.fin_statements.find(statements), READING_KEY, "left_anti")
+
+    def add_unstored(table: KeyedTable) -> int:
+        new = statements.join(table.find(statements), READING_KEY, "left_anti")
+        return _append(table, new.withColumn("model", F.lit(None)), dry_run)
+
     unbalanced = extraction.balance_gaps(statements)
     unusable = extraction.unusable_replies(pending, payloads)
     metrics = {
-        "rows": _append(lake.fin_statements, new.withColumn("model", F.lit(None)), dry_run),
+        "rows": lake.fin_statements.transact(add_unstored),
         "unbalanced": _warn(unbalanced, "Statements whose assets are not equity plus liabilities"),
         "unusable_replies": _warn(unusable, "Replies without usable JSON"),
     }
@@ -126,11 +135,15 @@ def load_flows(
     A stored reading that holds just some of these links was cut short, and is completed.
     """
     links = checkpointed(extraction.flows_from_replies(reports, payloads))
-    present = lake.fin_flows.find(links.select(READING_KEY).distinct())
-    # Links may repeat, so what a stopped run stored already is subtracted copy by copy.
-    wanted, present = (rows.select(lake.fin_flows.schema.names) for rows in (links, present))
-    new = wanted.exceptAll(present).join(present.exceptAll(wanted), READING_KEY, "left_anti")
-    return finished("fin_flows", {"rows": _append(lake.fin_flows, new, dry_run)}, links)
+
+    def add_unstored(table: KeyedTable) -> int:
+        present = table.find(links.select(READING_KEY).distinct())
+        # Links may repeat, so what a stopped run stored already is subtracted copy by copy.
+        wanted, present = (rows.select(table.schema.names) for rows in (links, present))
+        new = wanted.exceptAll(present).join(present.exceptAll(wanted), READING_KEY, "left_anti")
+        return _append(table, new, dry_run)
+
+    return finished("fin_flows", {"rows": lake.fin_flows.transact(add_unstored)}, links)
 
 
 def mark_extracted(lake: Lakehouse, loaded: DataFrame) -> Outcome:
@@ -138,8 +151,12 @@ def mark_extracted(lake: Lakehouse, loaded: DataFrame) -> Outcome:
 
     The outcome's rows are the new catalog.
     """
-    updates = checkpointed(catalog.as_extracted(lake.fin_reports.find(loaded), loaded))
-    metrics = {"marked": lake.fin_reports.revise(updates)["rows"]}
+
+    def mark(table: KeyedTable) -> tuple[DataFrame, Metrics]:
+        entries = checkpointed(catalog.as_extracted(table.find(loaded), loaded))
+        return entries, {"marked": table.revise(entries)["rows"]}
+
+    updates, metrics = lake.fin_reports.transact(mark)
     return finished("fin_reports", metrics, catalog.flag_updated(lake.fin_reports.read(), updates))
 
 
@@ -160,8 +177,7 @@ def backfill_ebitda(
     counts = found.agg(F.count("ebitda").alias("filled"), F.count("*").alias("candidates"))
     metrics = counts.first().asDict()
     if metrics["filled"] and not dry_run:
-        filled = extraction.fill_ebitda(lake.fin_statements.find(found), found)
-        lake.fin_statements.revise(checkpointed(filled))
+        lake.fin_statements.transact(partial(_fill_ebitda, found))
     return finished("ebitda", metrics, found)
 
 
@@ -180,6 +196,10 @@ def audit_flows(stored_flows: DataFrame, readings: DataFrame) -> Outcome:
     return finished("flow audit", metrics, audited)
 
 
+def _fill_ebitda(found: DataFrame, statements: KeyedTable) -> None:
+    statements.revise(checkpointed(extraction.fill_ebitda(statements.find(found), found)))
+
+
 def _append(table: KeyedTable, rows: DataFrame, dry_run: bool) -> int:
     return 0 if dry_run else table.append(rows)["rows"]
 

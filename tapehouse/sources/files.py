@@ -85,7 +85,8 @@ class Location:
         with closing(file_system.create(draft)) as stream:
             stream.write(text.encode())
         if not file_system.rename(draft, path):
-            raise OSError(f"Could not create {self.path}")
+            failure = FileExistsError if self.exists() else OSError
+            raise failure(f"Could not create {self.path}")
 
     def make(self) -> None:
         """Create the folder if it is missing."""

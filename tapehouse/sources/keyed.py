@@ -9,7 +9,8 @@ that lost no rows as plain Parquet, and drop the noted positions from the others
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from tapehouse.parallel import for_each
+from tapehouse.parallel import Result, for_each
 from tapehouse.sources import earlier_layout, schemas
 from tapehouse.sources.files import Location, scratch_scope
 from tapehouse.sources.key_index import KeyIndex
@@ -42,6 +43,8 @@ MAX_BROADCAST_DELETES = 1_000_000
 MAX_BATCHES = 16
 SMALL_FILE_BYTES = 8 * 2**20
 MAX_REMOVED_SHARE = 0.25
+# A change fails once other jobs have overtaken it this often.
+MAX_ATTEMPTS = 8
 
 _DELETE = schemas.required(schemas.STRING, "_target") + schemas.required(schemas.LONG, "_row")
 
@@ -52,7 +55,8 @@ class KeyedTable:
 
     `partition_by` names one column of integers or dates. An `indexed` table knows which files hold
     a key; any other is searched by scanning its keys. Writes return the number of rows that they
-    stored and any other metrics asked for. One job at a time may write a table.
+    stored and any other metrics asked for. A write that depends on what was read goes through
+    `transact`, so that several jobs may change a table at once.
     """
 
     folder: Location
@@ -61,6 +65,7 @@ class KeyedTable:
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = field(kw_only=True)
     indexed: bool = field(default=False, kw_only=True)
+    pinned: Manifest | None = field(default=None, kw_only=True, repr=False)
 
     def __post_init__(self) -> None:
         # Other values may be escaped in a path, and then no longer spell the file's name.
@@ -70,6 +75,8 @@ class KeyedTable:
 
     def manifest(self) -> Manifest:
         """The current version. A table that `is_outdated` is refused, lest it pass for empty."""
+        if self.pinned is not None:
+            return self.pinned
         current = Manifest.newest(self._manifests)
         if not current.version and self.is_outdated():
             raise earlier_layout.OutdatedLayout(
@@ -106,9 +113,26 @@ class KeyedTable:
             searched = searched.narrowed_to(self.index.holders(searched, keys))
         return matching(self._rows(searched), keys, self.key, sum(searched.data.values()))
 
+    def transact(self, change: Callable[[KeyedTable], Result]) -> Result:
+        """Run a function that reads the table and then writes it once, as if no other job ran.
+
+        It is given the table pinned to the current version. If another job publishes first, the
+        write is refused, and the function starts again on the newer version.
+        """
+        if self.pinned is not None:
+            return change(self)
+
+        def attempt() -> Result:
+            return change(dataclasses.replace(self, pinned=self.manifest()))
+
+        for _ in range(MAX_ATTEMPTS - 1):
+            with suppress(ConcurrentWrite):
+                return attempt()
+        return attempt()
+
     def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
         """Make `rows` the whole content. They may be derived from the table itself."""
-        emptied = Manifest(Manifest.newest(self._manifests).version)
+        emptied = Manifest((self.pinned or Manifest.newest(self._manifests)).version)
         draft, counts = self._adding(emptied, rows, metrics)
         self._publish(draft)
         return counts
@@ -117,7 +141,7 @@ class KeyedTable:
         self, rows: DataFrame, stamp: dict[str, Any] | None = None, **metrics: Column
     ) -> Metrics:
         """Add rows. The manifest keeps the `stamp` until another change is made."""
-        return self.edit(rows, None, stamp, **metrics)
+        return self.transact(lambda table: table.edit(rows, None, stamp, **metrics))
 
     def edit(
         self,
@@ -140,7 +164,9 @@ class KeyedTable:
         draft = dataclasses.replace(draft, deletes=done["removed"].deletes)
         if draft != current:
             published = self._publish(dataclasses.replace(draft, stamp=stamp))
-            self._tidy(published)
+            # The change stands. If another job gets in before the tidying, that job will tidy.
+            with suppress(ConcurrentWrite):
+                self._tidy(published)
         return counts
 
     def revise(self, found: DataFrame, **metrics: Column) -> Metrics:
@@ -155,19 +181,27 @@ class KeyedTable:
         If the rows have a column `is_removed`, true means that the key is only removed.
         """
         is_kept = ~F.col("is_removed") if "is_removed" in rows.columns else F.lit(True)
-        if not self.exists():
-            return self.append(rows.where(is_kept), **metrics)
-        with scratch_scope():
-            rows, _ = materialized(rows)
-            return self.edit(rows.where(is_kept), self.find(rows, partitions), **metrics)
+
+        def store(table: KeyedTable) -> Metrics:
+            if not table.exists():
+                return table.append(rows.where(is_kept), **metrics)
+            with scratch_scope():
+                fixed, _ = materialized(rows)
+                return table.edit(fixed.where(is_kept), table.find(fixed, partitions), **metrics)
+
+        return self.transact(store)
 
     def compact(self) -> Metrics:
         """Rewrite the files that have lost rows, and join up each partition's small files.
 
         Partitions without changes keep their files. Afterwards, a read is one plain scan.
         """
-        current = self.manifest()
-        return self._rewrite(current, current.touched() | _scattered(current, 2))
+
+        def rewrite(table: KeyedTable) -> Metrics:
+            current = table.manifest()
+            return table._rewrite(current, current.touched() | _scattered(current, 2))
+
+        return self.transact(rewrite)
 
     def superseded(self) -> list[Location]:
         """What no new reader will use. Whoever runs the lakehouse may remove it."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import month_key, utc_day
 from tapehouse.operators import news
 from tapehouse.sources.bronze import with_stored_line_id
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import materialized
 
@@ -32,11 +33,15 @@ def merge_late_news(lake: Lakehouse, lines: DataFrame, batch_id: int) -> None:
     new = landed.join(counted, _LINE, "left_anti").withColumns(
         {"first_run_date": run_date, "last_run_date": run_date, "copies": F.lit(1)}
     )
-    stored, _ = materialized(lake.news_by_day.find(new))
-    merged = _combine(stored.unionByName(new, allowMissingColumns=True))
-    is_unfolded = ~F.col("batch_id").eqNullSafe(batch_id)
-    revised = merged.where(is_unfolded).withColumn("batch_id", F.lit(batch_id))
-    lake.news_by_day.edit(revised, stored.where(is_unfolded))
+
+    def fold(table: KeyedTable) -> None:
+        stored, _ = materialized(table.find(new))
+        merged = _combine(stored.unionByName(new, allowMissingColumns=True))
+        is_unfolded = ~F.col("batch_id").eqNullSafe(batch_id)
+        revised = merged.where(is_unfolded).withColumn("batch_id", F.lit(batch_id))
+        table.edit(revised, stored.where(is_unfolded))
+
+    lake.news_by_day.transact(fold)
     lake.counted_news_lines.append(new.withColumn("batch_id", F.lit(batch_id)))
 
 

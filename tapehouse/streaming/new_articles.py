@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import news
 from tapehouse.operators.tagging import Tagger
+from tapehouse.sources.keyed import KeyedTable
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.manifests import Manifest
 from tapehouse.sources.tables import materialized
@@ -33,13 +34,17 @@ def append_unseen(
     and the table is not read at all. A replayed batch, or one into a table that other jobs load
     too, looks its unseen ids up in the table's index.
     """
-    table, (batch, _) = lake.news_articles, materialized(batch)
+    batch, _ = materialized(batch)
     sightings, copies = batch.where("is_sighting"), batch.where(~F.col("is_sighting"))
-    stamp = {"stream": stream_id, "batch": batch_id}
-    if not _holds_only_earlier_batches(table.manifest(), stream_id, batch_id):
-        sightings, stamp = sightings.join(table.find(sightings), "article_id", "left_anti"), None
-    new = news.first_copies(copies.join(sightings, "article_id", "left_semi"))
-    table.append(news.as_originals(tagger(new)), stamp)
+
+    def append(table: KeyedTable) -> None:
+        unseen, stamp = sightings, {"stream": stream_id, "batch": batch_id}
+        if not _holds_only_earlier_batches(table.manifest(), stream_id, batch_id):
+            unseen, stamp = sightings.join(table.find(sightings), "article_id", "left_anti"), None
+        new = news.first_copies(copies.join(unseen, "article_id", "left_semi"))
+        table.append(news.as_originals(tagger(new)), stamp)
+
+    lake.news_articles.transact(append)
 
 
 def _holds_only_earlier_batches(table: Manifest, stream_id: str, batch_id: int) -> bool:
