@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators import calendar, companies, macro, news, prices
-from tapehouse.operators.ranking import keep_first
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.sources.bronze import COMPANIES
 from tapehouse.sources.files import scratch_scope
@@ -113,18 +112,10 @@ def upsert_fact_prices(lake: Lakehouse, run_date: date) -> Outcome:
     outside = prices.outside_calendar(bars, days)
     quarantined = outside.count()
     if quarantined:
-        lake.quarantined_bars.replace(_upserted(lake.quarantined_bars.read(), outside))
+        lake.quarantined_bars.transact(partial(_store_revisions, outside))
 
-    incoming, months = prices.as_facts(bars, days), prices.months_of(bars)
-
-    def store_revisions(facts: KeyedTable) -> tuple[DataFrame, Metrics]:
-        stored = facts.find(incoming, months)
-        compared, counts = materialized(prices.compare_with_stored(incoming, stored))
-        revised = compared.where("supersedes")
-        outdated = revised.where(F.isnotnull("stored")).select("stored.*")
-        return compared.drop("stored"), {**counts, "written": facts.edit(revised, outdated)["rows"]}
-
-    changes, metrics = lake.fact_prices.transact(store_revisions)
+    store = partial(_store_revisions, prices.as_facts(bars, days), months=prices.months_of(bars))
+    changes, metrics = lake.fact_prices.transact(store)
     lake.latest_bars.transact(
         lambda latest: latest.upsert(prices.newer_than_latest(changes, latest.read()))
     )
@@ -184,8 +175,13 @@ def _company_snapshots(lake: Lakehouse, days: set[date]) -> DataFrame:
     return loaded.unionByName(companies.snapshots(lines))
 
 
-def _upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_stored", F.lit(True)).union(
-        incoming.select(*stored.columns, F.lit(False))
+def _store_revisions(
+    incoming: DataFrame, table: KeyedTable, months: Collection[int] | None = None
+) -> tuple[DataFrame, Metrics]:
+    """Store the bars that are new or supersede a stored one, and tell what became of each."""
+    compared, counts = materialized(
+        prices.compare_with_stored(incoming, table.find(incoming, months))
     )
-    return keep_first(both, prices.BAR_KEY, [F.desc("run_date"), "is_stored"])
+    revised = compared.where("supersedes")
+    outdated = revised.where(F.isnotnull("stored")).select("stored.*")
+    return compared.drop("stored"), {**counts, "written": table.edit(revised, outdated)["rows"]}

@@ -54,7 +54,9 @@ class Lakehouse:
         )
 
         quarantine = self.root / "quarantine"
-        self.quarantined_bars = VersionedTable(quarantine / "bars", schemas.BARS)
+        self.quarantined_bars = KeyedTable(
+            quarantine / "bars", schemas.BARS, key=("ticker", "date")
+        )
         self.corrupt_records = VersionedTable(quarantine / "price_files", schemas.CORRUPT_RECORDS)
 
         reports = self.root / "reports"

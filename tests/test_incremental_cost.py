@@ -64,6 +64,23 @@ def test_revised_bars_cost_readers_no_shuffle_and_compact_to_a_rebuild(spark, la
     assert compacted == tuples(facts.read())
 
 
+def test_the_quarantine_takes_only_new_bars_and_later_revisions(spark, lake):
+    history = [price(ticker, "1999-03-03", 1.0) for ticker in "ABC"]
+    later = [price(ticker, "1999-03-03", 2.0, SECOND) for ticker in "CD"]
+    lake.bronze.write(PRICES, frame(spark, "bronze_prices", history + later))
+    table = lake.quarantined_bars
+    for run_date in (FIRST, SECOND):
+        before = table.manifest()
+        silver.load_prices(lake.bronze, lake, run_date)
+        gold.upsert_fact_prices(lake, run_date)
+    assert tuples(rows_written(table, before), "ticker") == [("C",), ("D",)]
+
+    files = files_below(table)
+    assert gold.upsert_fact_prices(lake, FIRST).metrics["quarantined"] == 3
+    assert files_below(table) == files
+    assert tuples(table.read(), "ticker", "close") == [("A", 1), ("B", 1), ("C", 2), ("D", 2)]
+
+
 @pytest.fixture
 def daily_news(spark, odd, lake):
     """Gold with one old article from each of ten runs; the function appends a further day."""
