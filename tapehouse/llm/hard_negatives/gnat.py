@@ -96,26 +96,44 @@ class Search:
 
     A row qualifies if its score lies from `low` to `high`, its id is not the query's, and its label
     is the query's if and only if `same_label`. Once a query has enough, its window narrows.
+    `owners` gives each query's place in `anchors`, by default its own number. The queries of one
+    anchor differ only in their windows, so they share all inner products.
     """
 
     def __init__(
-        self, queries: Rows, low: np.ndarray, high: np.ndarray, count: int, same_label: bool
+        self,
+        anchors: Rows,
+        low: np.ndarray,
+        high: np.ndarray,
+        count: int,
+        same_label: bool,
+        owners: np.ndarray | None = None,
     ) -> None:
-        self.queries, self.low, self.high = queries, low.copy(), high
+        self._anchors, self.low, self.high = anchors, low.copy(), high
+        self._owners = np.arange(len(low)) if owners is None else owners
         self._same_label = same_label
         self.scores = np.full((len(low), count), -np.inf)
         self.ids = np.full((len(low), count), _NO_ID)
         self.pairs_scored = 0
 
+    def vectors_of(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of some queries, once per anchor, and each query's place among them."""
+        owners, places = np.unique(self._owners[asking], return_inverse=True)
+        return self._anchors.vectors[owners], places
+
     def score_leaf(self, leaf: Rows, asking: np.ndarray) -> None:
         """Score a leaf, which is in order of id, for the queries with the given numbers."""
-        scores = self.queries.vectors[asking] @ leaf.vectors.T
-        self.pairs_scored += scores.size
+        vectors, places = self.vectors_of(asking)
+        products = vectors @ leaf.vectors.T
+        self.pairs_scored += products.size
+        reached = products.max(axis=1)[places] >= self.low[asking]
+        asking, scores = asking[reached], products[places[reached]]
         fits = (scores >= self.low[asking, None]) & (scores <= self.high[asking, None])
         any_fit = fits.any(axis=1)
         asking, scores, fits = asking[any_fit], scores[any_fit], fits[any_fit]
-        fits &= (self.queries.labels[asking, None] == leaf.labels) == self._same_label
-        fits &= self.queries.ids[asking, None] != leaf.ids
+        owners = self._owners[asking]
+        fits &= (self._anchors.labels[owners, None] == leaf.labels) == self._same_label
+        fits &= self._anchors.ids[owners, None] != leaf.ids
         scores[~fits] = -np.inf
         all_scores, all_ids, own = [self.scores[asking]], [self.ids[asking]], np.arange(len(asking))
         for _ in range(self.scores.shape[1]):
@@ -144,9 +162,9 @@ class Branch:
 
     def search(self, search: Search, asking: np.ndarray) -> None:
         """Visit each query's nearest subtree first, so that its window narrows for the others."""
-        queries = search.queries.vectors[asking]
-        least, greatest = self.split.score_bounds(queries)
-        homes = self.split.sphere.distances(queries, self.split.points).argmin(axis=1)
+        vectors, places = search.vectors_of(asking)
+        least, greatest = (bounds[places] for bounds in self.split.score_bounds(vectors))
+        homes = self.split.sphere.distances(vectors, self.split.points).argmin(axis=1)[places]
         for at_home in (True, False):
             for number, subtree in enumerate(self.subtrees):
                 visits = (homes == number) == at_home

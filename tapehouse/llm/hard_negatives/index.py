@@ -2,7 +2,8 @@
 
 The root's split points come from a bounded sample, while its ranges cover all rows, so a search is
 exact. The rows nearest to one split point are a cell, and a crowded cell is dealt into several
-shards. A task builds the tree of one shard and searches it for one bounded block of queries.
+shards. A task builds the tree of one shard and searches it for one bounded block of anchors,
+each of which travels once with the windows of all its queries.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tapehouse.sources.tables import materialized
 
 # The root's table of ranges has the square of this many entries, and goes to every task.
 MAX_CELLS = 512
-# A task holds about this many vector components of rows, and as many of queries.
+# A task holds about this many vector components of rows, and as many of anchors.
 TASK_VALUES = 2**21
 
 # Up to this, floats hold every score and every sum of two exactly.
@@ -83,6 +84,7 @@ class VectorIndex:
         """The `id`, `score` and `rank` of the `count` best rows for each `query`, as in `Search`.
 
         Queries have a unique `query`, the columns of a row, and a window from `low` to `high`.
+        Those with the same `anchor` number, which must be few, differ only in their windows.
         Each is first sent to its own cell. That narrows its window, and it then goes to just those
         other cells that the root cannot eliminate.
         """
@@ -98,7 +100,7 @@ class VectorIndex:
         return best(at_home.drop("rank").union(elsewhere))
 
     def _routed(self, queries: DataFrame, at_home: bool) -> DataFrame:
-        """The queries with the `cells` that they have to visit."""
+        """Each anchor with its queries as `windows`, and the `cells` that any of them visits."""
         root, is_filled = self.root, np.array(self.shards) > 0
 
         @F.arrow_udf("array<int>")
@@ -115,7 +117,11 @@ class VectorIndex:
 
         windows = queries.withColumns({end: F.col(end).cast("double") for end in ("low", "high")})
         routed = windows.withColumn("cells", cells("vector", "low", "high"))
-        return materialized(routed.select("query", *_ROW, "low", "high", "cells"))[0]
+        bundled = routed.groupBy("anchor", *_ROW).agg(
+            F.collect_list(F.struct("query", "low", "high")).alias("windows"),
+            F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"),
+        )
+        return materialized(bundled)[0]
 
     def _visit(self, routed: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The best rows of every shard of every cell that a query visits."""
@@ -124,9 +130,9 @@ class VectorIndex:
         blocks = [math.ceil(visitors.get(n, 0) / self.task_rows) for n in range(len(self.shards))]
         shards, blocks = (F.get(F.lit(each), "cell") for each in (self.shards, blocks))
         rows = _tiled(self.rows.where(blocks > 0), "id", ("shard", shards), ("block", blocks))
-        queries = _tiled(visits, "query", ("block", blocks), ("shard", shards))
+        anchors = _tiled(visits, "anchor", ("block", blocks), ("shard", shards))
         root = self.root
-        return rows.cogroup(queries).applyInArrow(
+        return rows.cogroup(anchors).applyInArrow(
             lambda own, asking: _search_tile(root, count, same_label, own, asking), _HITS
         )
 
@@ -141,14 +147,16 @@ def _tiled(
 
 
 def _search_tile(
-    root: Split, count: int, same_label: bool, rows: pa.Table, queries: pa.Table
+    root: Split, count: int, same_label: bool, rows: pa.Table, anchors: pa.Table
 ) -> pa.Table:
     def unpacked(table: pa.Table) -> Rows:
         vectors = _matrix(table["vector"], root.points.shape[1] - 1)
         return Rows(table["id"].to_numpy(), table["label"].to_numpy(), vectors)
 
-    low, high = (queries[end].to_numpy() for end in ("low", "high"))
-    search = Search(unpacked(queries), low, high, count, same_label)
+    windows = anchors["windows"].combine_chunks()
+    queries, low, high = (field.to_numpy() for field in windows.flatten().flatten())
+    owners = pc.list_parent_indices(windows).to_numpy()
+    search = Search(unpacked(anchors), low, high, count, same_label, owners)
     if len(rows) and len(queries):
         tree = build_tree(unpacked(rows), root.sphere)
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -156,7 +164,7 @@ def _search_tile(
     asking, places = np.nonzero(np.isfinite(search.scores))
     return pa.table(
         {
-            "query": queries["query"].take(asking),
+            "query": queries[asking],
             "id": search.ids[asking, places],
             "score": search.scores[asking, places].astype(np.int64),
         }

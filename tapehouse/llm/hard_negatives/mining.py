@@ -55,7 +55,8 @@ def mine_hard_negatives(
             return empty_frame(spark, StructType.fromDDL(_TRIPLETS))
         any_score = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
         compact = {"vector": F.col("vector").cast("array<int>")}
-        anchors = _as_queries(rows.where("is_anchor").withColumns(any_score | compact))
+        numbered = _as_queries(rows.where("is_anchor").withColumns(any_score | compact))
+        anchors = numbered.withColumn("anchor", F.col("query"))
         positives = index.search(anchors, mining.positives, same_label=True).select(
             "query", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")
         )

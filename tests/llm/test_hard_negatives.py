@@ -66,6 +66,23 @@ def test_the_tree_is_exact_and_eliminates_what_it_can(width, spread, most_scored
     assert search.pairs_scored <= 4 * most_scored * scores.size
 
 
+def test_the_windows_of_one_anchor_share_its_inner_products():
+    draw = np.random.default_rng(0)
+    vectors = draw.integers(-50, 51, (2_000, 24)).astype(float)
+    rows = Rows(np.arange(2_000), draw.integers(3, size=2_000), vectors)
+    tree = build_tree(rows, Sphere((vectors**2).sum(axis=1).max()), leaf_rows=16)
+    owners, high = draw.integers(40, size=200), draw.integers(-9_000, 9_000, 200).astype(float)
+    apart = Search(rows[owners], high - 50, high, 3, same_label=False)
+    together = Search(rows[np.arange(40)], high - 50, high, 3, same_label=False, owners=owners)
+    for search in (apart, together):
+        tree.search(search, np.arange(200))
+
+    found = np.isfinite(apart.scores)
+    assert found.any() and (together.scores == apart.scores).all()
+    assert (together.ids[found] == apart.ids[found]).all()
+    assert together.pairs_scored <= 40 * 2_000 < apart.pairs_scored / 4
+
+
 def test_the_sample_is_mined_with_full_recall(spark, sample_dir):
     rows = [(r["vec_id"], r["embedding"], r["label"]) for r in read_input(sample_dir, "embeddings")]
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
@@ -97,7 +114,7 @@ def test_the_root_splits_a_crowded_cell_and_keeps_queries_from_far_ones(spark):
     index = VectorIndex.build(rows)
     assert max(index.shards) >= 5 and index.rows.count() == 3_000
     close_by = rows.where("id < 100").withColumns(
-        {"query": F.col("id"), "low": F.lit(990_000), "high": F.lit(10**6)}
+        {"query": F.col("id"), "anchor": F.col("id"), "low": F.lit(990_000), "high": F.lit(10**6)}
     )
     assert max(tuples(index._routed(close_by, at_home=False), F.size("cells"))) <= (4,)
 
