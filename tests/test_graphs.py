@@ -1,15 +1,17 @@
 """Graph algorithms on shapes that are hard for them: long chains, hubs and cycles."""
 
 import random
+import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.operators import joins
+from tapehouse.operators import graphs, joins
 from tapehouse.operators.graphs import connected_components, follow_to_the_top, walk_from_roots
 from tapehouse.operators.ownership import ultimate_controllers
 from tests.odd_tables import entity
-from tests.support import frame, settings, tuples
+from tests.support import frame, physical_plan, settings, tuples
 
 
 def test_a_long_chain_is_followed_to_its_top_beside_a_cycle(spark):
@@ -43,6 +45,20 @@ def test_walks_go_on_through_a_cycle_for_the_given_steps(spark, steps):
     assert sum(weight for (weight,) in weights) == sum(0.5**step for step in range(steps))
 
 
+@pytest.mark.parametrize("chains", [10_000, 40_000], ids=["one slice", "several slices"])
+def test_a_large_graph_is_walked_without_broadcasting_edges_or_walks(spark, chains):
+    nodes = spark.range(4 * chains)
+    edges = nodes.where("id % 4 < 3").selectExpr("id AS source", "id + 1 AS target", "0.5D weight")
+    with mock.patch.object(graphs, "materialized", wraps=graphs.materialized) as stored:
+        walks = walk_from_roots(edges, 3)
+    passes = [call.args[0] for call in stored.call_args_list]
+    plans = "".join(map(physical_plan, [*passes, walks]))
+    # Only the bounded list of hubs may be broadcast.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plans)) <= {"_key"}
+    found = walks.groupBy(F.col("root") % 4, F.col("node") - F.col("root"), "steps", "weight")
+    assert tuples(found.count()) == [(0, step, step, 0.5**step, chains) for step in (1, 2, 3)]
+
+
 def test_tranches_that_add_up_to_exactly_half_are_no_majority(spark):
     half = [("fund", 17.1), ("fund", 17.8), ("fund", 15.1)]
     entities = [entity("half", *half), entity("more", *half, ("fund", 1e-9))]
