@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import published_instant, utc_day, utc_midnight
 from tapehouse.functions.text import members
 from tapehouse.operators.calendar import month_windows
-from tapehouse.operators.ranking import Order, first_landed_first, keep_first
+from tapehouse.operators.ranking import Order, first_landed_first, keep_first, keep_first_gathered
+from tapehouse.sources.sieve import sift
 
 DESCRIPTION_LENGTH = 500
 DEFAULT_LANGUAGE = "ru"
 # How far back, by publication date, a daily append looks for copies that are already stored.
 LOOKBACK_DAYS = 14
 BACKFILL_MONTHS = 12
+# About the most articles of one run that a task sorts and writes to one file.
+ARTICLES_PER_SLICE = 150_000
 
 
 def usable(lines: DataFrame) -> DataFrame:
@@ -54,8 +57,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def articles_per_run(clean: DataFrame) -> DataFrame:
-    """Each run's first copy of every article, whichever feed brought it."""
-    return keep_first(clean, ["run_date", "article_id"], ["line_id"]).drop("line_id", "feed")
+    """Each run's first copy of every article, whichever feed brought it. Gathered by run date."""
+    keys = ["run_date", "article_id"]
+    firsts = keep_first_gathered(clean, keys, ["line_id"], F.col("run_date"), ARTICLES_PER_SLICE)
+    return firsts.drop("line_id", "feed")
 
 
 def first_copies(copies: DataFrame) -> DataFrame:
@@ -63,6 +68,26 @@ def first_copies(copies: DataFrame) -> DataFrame:
     return keep_first(copies, ["article_id"], first_landed_first(copies)).drop("line_id", "feed")
 
 
+def later_copies(per_run: DataFrame) -> DataFrame:
+    """The `article_id` and `run_date` of every silver row whose article an earlier run had too.
+
+    Silver holds an article once per run, so the calendar bounds the copies of any one.
+    """
+    first_run = F.min("run_date").over(Window.partitionBy("article_id"))
+    dated = per_run.select("article_id", "run_date", first_run.alias("first_run"))
+    return dated.where(F.col("run_date") > F.col("first_run")).drop("first_run")
+
+
+def without_copies(per_run: DataFrame, copies: DataFrame) -> DataFrame:
+    """The silver rows that are not among `later_copies`, still gathered by run date.
+
+    Only the copies, and the few rows that a Bloom filter mistakes for them, are shuffled.
+    """
+    doubtful, cleared = sift(per_run, copies, copies.columns)
+    mistaken = doubtful.join(copies.hint("merge"), copies.columns, "left_anti")
+    return cleared.unionByName(mistaken.hint("rebalance", "run_date"))
+
+
 def as_originals(articles: DataFrame) -> DataFrame:
     """Mark articles for storage as the first copies of their ids."""
     return articles.withColumn("is_repeat", F.lit(False))

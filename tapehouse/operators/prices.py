@@ -9,11 +9,13 @@ from tapehouse.functions.dates import leading_day, month_key
 from tapehouse.functions.evaluation import once
 from tapehouse.functions.numbers import finite, percent_change
 from tapehouse.operators.calendar import in_calendar
-from tapehouse.operators.ranking import keep_first, last_landed_first
+from tapehouse.operators.ranking import keep_first, keep_first_gathered, last_landed_first
 from tapehouse.sources.schemas import FACT_PRICES, PRICE_FIELDS
 
 BAR_KEY = ["ticker", "date"]
 BAR_VALUES = [*PRICE_FIELDS, "volume", "currency"]
+# About the most bars of one run or month that a task sorts and writes to one file.
+BARS_PER_SLICE = 750_000
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ def calendar_lines(lines: DataFrame) -> DataFrame:
 
 
 def bars_per_run(clean: DataFrame) -> DataFrame:
-    """What each run says about each bar: the line that landed last."""
-    return keep_first(clean, ["run_date", *BAR_KEY], [F.desc("line_id")])
+    """What each run says about each bar: the line that landed last. Gathered by run date."""
+    keys, order = ["run_date", *BAR_KEY], [F.desc("line_id")]
+    return keep_first_gathered(clean, keys, order, F.col("run_date"), BARS_PER_SLICE)
 
 
 def latest_revisions(bars: DataFrame) -> DataFrame:
@@ -48,6 +51,12 @@ def latest_revisions(bars: DataFrame) -> DataFrame:
     return keep_first(bars, BAR_KEY, last_landed_first(bars))
 
 
+def latest_revisions_by_month(bars: DataFrame) -> DataFrame:
+    """The rows of `latest_revisions`, gathered by the month that the facts store them under."""
+    order = last_landed_first(bars)
+    return keep_first_gathered(bars, BAR_KEY, order, month_key("date"), BARS_PER_SLICE)
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each ticker's newest bar in its latest revision, from clean lines, silver or gold rows."""
     return keep_first(bars, ["ticker"], [F.desc("date"), *last_landed_first(bars)]).drop("line_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.evaluation import once
 from tapehouse.functions.text import WORD_CHARACTER, or_empty
-from tapehouse.operators.keywords import MAX_BROADCAST_ENTRIES, build_matcher
+from tapehouse.operators.keywords import MAX_BROADCAST_ENTRIES, AutomatonMatcher, build_matcher
 
 # A tagger takes articles with `title`, `source` and `source_type` and adds the eight columns of
 # `schemas.TAGS`. Every job takes its tagger as an argument, so any such function can be swapped in.
@@ -67,6 +67,11 @@ class KeywordTagger:
             entries = entries.withColumn("keyword", _spaced_words(F.col("keyword")))
         self._matcher = build_matcher(entries, max_broadcast)
 
+    @property
+    def in_place(self) -> bool:
+        """Whether tagging leaves every article in the task that holds it."""
+        return isinstance(self._matcher, AutomatonMatcher)
+
     def __call__(self, articles: DataFrame) -> DataFrame:
         title = or_empty("title")
         with_source = self._searchable(F.concat_ws(" ", title, "source"))

@@ -89,7 +89,8 @@ def rebuild_fact_prices(lake: Lakehouse, bars: DataFrame | None = None) -> Outco
     bars = lake.silver_prices.read() if bars is None else bars
     days = _calendar(lake)
     set_aside = rebuild_quarantine(lake, bars).metrics["rows"]
-    metrics = lake.fact_prices.replace(prices.as_facts(prices.latest_revisions(bars), days))
+    facts = prices.as_facts(prices.latest_revisions_by_month(bars), days)
+    metrics = lake.fact_prices.replace(facts, gathered=True)
     lake.latest_bars.replace(prices.latest_bars(lake.fact_prices.read()))
     return finished("fact_prices", {**metrics, "quarantined": set_aside})
 
@@ -127,8 +128,10 @@ def rebuild_news(lake: Lakehouse) -> Outcome:
     copies = lake.silver_news.read()
     if copies.isEmpty():
         return finished("news_articles", {"rows": 0})
-    articles = news.as_originals(news.first_copies(copies))
-    return finished("news_articles", lake.news_articles.replace(articles))
+    with scratch_scope():
+        later, _ = materialized(news.later_copies(copies))
+        articles = news.as_originals(news.without_copies(copies, later))
+        return finished("news_articles", lake.news_articles.replace(articles, gathered=True))
 
 
 def append_news(lake: Lakehouse, run_date: date) -> Outcome:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators import companies, macro, news, prices
-from tapehouse.operators.tagging import Tagger
+from tapehouse.operators.tagging import KeywordTagger, Tagger
 from tapehouse.plans.outcome import Outcome, finished
 from tapehouse.sources.bronze import (
     COMPANIES,
@@ -32,7 +32,8 @@ def load_prices(
     bronze: Bronze, lake: Lakehouse, run_date: date | None = None, load: Load | None = Load.DAILY
 ) -> Outcome:
     """Store each run's bars. With `load` None, daily and history lines are loaded together."""
-    return _store_prices(bronze.lines(PRICES, run_date, load), lake, prices.bars_per_run)
+    lines = bronze.lines(PRICES, run_date, load)
+    return _store_prices(lines, lake, prices.bars_per_run, gathered=True)
 
 
 def backfill_prices(bronze: Bronze, lake: Lakehouse) -> Outcome:
@@ -73,13 +74,14 @@ def load_news(
     articles = _tagged_articles(bronze.lines(NEWS, run_date), tagger)
     if preview:
         return finished("silver_news", {"rows": 0}, articles.select(lake.silver_news.schema.names))
-    return finished("silver_news", lake.silver_news.replace_partitions(articles))
+    return finished("silver_news", lake.silver_news.replace_partitions(articles, gathered=True))
 
 
 def backfill_news(bronze: Bronze, lake: Lakehouse, tagger: Tagger) -> Outcome:
     """Store the articles of all run dates in one pass; dates without a usable line are skipped."""
     metrics = lake.silver_news.replace_partitions(
         _tagged_articles(bronze.lines(NEWS), tagger),
+        gathered=isinstance(tagger, KeywordTagger) and tagger.in_place,
         dates_written=F.sort_array(F.collect_set(F.col("run_date").cast("string"))),
     )
     skipped = sorted(set(map(str, bronze.run_dates(NEWS))) - set(metrics["dates_written"]))
@@ -92,12 +94,16 @@ def _tagged_articles(lines: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _store_prices(
-    lines: DataFrame, lake: Lakehouse, deduplicate: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    lake: Lakehouse,
+    deduplicate: Callable[[DataFrame], DataFrame],
+    gathered: bool = False,
 ) -> Outcome:
     counted, read = observed(lines)
     clean, accepted = observed(prices.clean_lines(counted))
+    bars = with_stored_line_id(deduplicate(clean))
     metrics = lake.silver_prices.replace_partitions(
-        with_stored_line_id(deduplicate(clean)), first_date=F.min("date"), last_date=F.max("date")
+        bars, gathered=gathered, first_date=F.min("date"), last_date=F.max("date")
     )
     # When no line is accepted, Spark prunes the empty branch together with its counters.
     rejected = read.get["rows"] - accepted.get["rows"] if metrics["rows"] else lines.count()

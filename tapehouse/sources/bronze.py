@@ -126,6 +126,10 @@ class BronzeTables:
 
 
 _FOLDER_LEVELS = ("feed", "load", "period")
+# JSON repeats every field name in every line, so even the fastest level saves most of the bytes.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# One task reads a gzip file whole, so a large run must lie in many.
+MAX_FILE_LINES = 250_000
 
 
 @dataclass(frozen=True)
@@ -134,6 +138,7 @@ class LandingZone:
 
     The period is the run date, except in history files, which may hold a year or everything.
     A feed without files is skipped. A damaged file fails the read, lest it pass for a holiday.
+    Files are written with gzip; plain ones are read as well.
     """
 
     root: Location
@@ -155,7 +160,9 @@ class LandingZone:
         filed = lines.withColumns(levels).drop("is_backfill").hint("rebalance", *_FOLDER_LEVELS)
         filed, observation = observed(filed, **metrics)
         writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        writer = writer.options(
+            timestampFormat=JSON_TIMESTAMP_FORMAT, maxRecordsPerFile=MAX_FILE_LINES, **_COMPRESSION
+        )
         writer.partitionBy(*_FOLDER_LEVELS).json((self.root / dataset.name).path)
         return observation.get
 

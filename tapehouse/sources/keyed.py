@@ -130,10 +130,13 @@ class KeyedTable:
                 return attempt()
         return attempt()
 
-    def replace(self, rows: DataFrame, **metrics: Column) -> Metrics:
-        """Make `rows` the whole content. They may be derived from the table itself."""
+    def replace(self, rows: DataFrame, *, gathered: bool = False, **metrics: Column) -> Metrics:
+        """Make `rows` the whole content. They may be derived from the table itself.
+
+        Rows that are `gathered` by partition already are not shuffled again.
+        """
         emptied = Manifest((self.pinned or Manifest.newest(self._manifests)).version)
-        draft, counts = self._adding(emptied, rows, metrics)
+        draft, counts = self._adding(emptied, rows, metrics, gathered)
         self._publish(draft)
         return counts
 
@@ -271,9 +274,9 @@ class KeyedTable:
         return self._deletes.read(names).drop(FILE, POSITION)
 
     def _adding(
-        self, draft: Manifest, rows: DataFrame, metrics: dict[str, Column]
+        self, draft: Manifest, rows: DataFrame, metrics: dict[str, Column], gathered: bool = False
     ) -> tuple[Manifest, Metrics]:
-        files, counts = self._data.write(rows, draft.version + 1, **metrics)
+        files, counts = self._data.write(rows, draft.version + 1, gathered=gathered, **metrics)
         index = draft.index
         if self.indexed and files:
             index = self.index.extended(draft, self._data.read(files), counts["rows"])
